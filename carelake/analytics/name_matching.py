@@ -17,8 +17,10 @@ from carelake.session import materialize
 # Nicknames in quotes, and remarks after a line break, a backslash or ", label:".
 _ANNOTATIONS = r'(?s)"[^"]*+"|[\n\\].*+|,\s*+\p{L}++:.*+'
 
-# Letters that Spanish speakers confuse in writing: accented and plain, b and v, s and z.
-_WRITTEN, _HEARD = "áéíóúüñvz", "aeiouunbs"
+_ACCENTED, _PLAIN = "áéíóúüñ", "aeiouun"
+
+# Letters that sound alike in Spanish, and so are confused in writing.
+_WRITTEN, _HEARD = "vz", "bs"
 
 # A word is a slip if a word one letter away is this many times as common.
 _SLIP_RATIO = 10
@@ -26,8 +28,8 @@ _CORRECTABLE_LENGTHS = (4, 40)
 
 
 def name_words(name: Column | str) -> Column:
-    """The lower-case words of a name without annotations; "Surnames, Given" is turned round."""
-    bare = F.regexp_replace(F.lower(name), _ANNOTATIONS, " ")
+    """A name's words, given name first, without case, accents and annotations."""
+    bare = F.regexp_replace(F.translate(F.lower(name), _ACCENTED, _PLAIN), _ANNOTATIONS, " ")
     given_first = F.regexp_replace(bare, r"\A([^,]*+),(.*+)\z", "$2 $1")
     return F.regexp_extract_all(F.regexp_replace(given_first, r"\p{M}", ""), F.lit(r"\p{L}++"), 0)
 

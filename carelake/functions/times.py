@@ -35,7 +35,7 @@ def instant(moment: datetime | date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp")
 
 
-def shift(time: Column | str, seconds: int) -> Column:
+def shift(time: Column | str, seconds: Column | int) -> Column:
     """The time that many seconds later, or earlier if negative."""
     return F.timestamp_add("SECOND", F.lit(seconds), time)
 

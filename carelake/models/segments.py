@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.lake import table_path
@@ -37,12 +37,12 @@ def _standardised_points(behaviours: DataFrame, model_dir: str) -> DataFrame:
 
 def _with_segments(points: DataFrame, segments: int, attempts: int) -> DataFrame:
     """Cluster from several random starts, and keep the tightest result."""
-    if points.limit(2).count() < 2:
-        return points.withColumn("segment", F.lit(0))
+    if points.count() <= segments:
+        return points.withColumn("segment", F.row_number().over(Window.orderBy("behaviour")) - 1)
     vectors = VectorAssembler(inputCols=list(BEHAVIOUR), outputCol="features").transform(points)
 
-    def attempt(seed: int):
-        learner = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3)
+    def attempt(seed: int) -> KMeansModel:
+        learner = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=1e-3)
         return learner.setWeightCol("customers").setPredictionCol("segment").fit(vectors)
 
     models = in_parallel(points.sparkSession, attempt, range(attempts))

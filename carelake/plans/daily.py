@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -28,13 +28,14 @@ from carelake.plans.extract import extract_sources
 from carelake.plans.publish import open_serving_tables, publish_clean_zone
 from carelake.plans.transform import transform_all
 from carelake.plans.validate import KPI_TABLE, REPORT_TABLE, validate_serving_zone
-from carelake.quality.report import status_tally
+from carelake.quality.report import quality_verdict, status_tally
 from carelake.schemas import SERVING_NAMES
 from carelake.session import work_folder
 from carelake.sinks.files import parquet_overwrite
 
 log = logging.getLogger(__name__)
 
+STAGES = ("extract", "transform", "publish", "validate", "summarise")
 SUMMARY_TABLE = "run_summary"
 
 
@@ -82,15 +83,14 @@ class DailyRun:
             self.spark, self._zone("serving"), self.report_dir, self.as_of, self.minimums
         )
 
-    def stages(self) -> dict[str, Callable[[], DataFrame]]:
-        """The stages in order. They share nothing but files, so each can also run alone."""
-        return {
-            "extract": self.extract,
-            "transform": self.transform,
-            "publish": self.publish,
-            "validate": self.validate,
-            "summarise": self.summarise,
-        }
+    def run_stage(self, name: str) -> DataFrame:
+        """Run one of the `STAGES`. They share nothing but files, so each can run alone."""
+        log.info("%s: starting %s", self.run_date, name)
+        return getattr(self, name)()
+
+    def succeeded(self) -> bool:
+        """The verdict of this day's quality report: whether no check failed."""
+        return quality_verdict(self._report_table(REPORT_TABLE)).first().success
 
     def run(self) -> DataFrame:
         """Run the stages and return the summary. Failed checks do not stop the run.
@@ -98,13 +98,12 @@ class DailyRun:
         After a stop, the same day's run goes on from its first unfinished stage. After a complete
         run it starts over, and so picks up corrected files.
         """
-        stages = self.stages()
         finished = self._finished_stages()
-        if len(finished) == len(stages):
+        if len(finished) == len(STAGES):
             finished = []
-        for name in list(stages)[len(finished) :]:
+        for name in STAGES[len(finished) :]:
             try:
-                result = self._attempt(name, stages[name])
+                result = self._run_with_retry(name)
             except Exception as error:
                 self._record(finished, failed=name)
                 raise StageError(f"{name} failed twice; later stages were skipped") from error
@@ -117,8 +116,8 @@ class DailyRun:
         raw = Lake(self.spark, self._zone("raw")).raw_tables()
         landed = row_counts({SERVING_NAMES[source]: df for source, df in raw.items()})
         published = row_counts(open_serving_tables(self.spark, self._zone("serving")))
-        report = self.spark.read.parquet(table_path(self.report_dir, REPORT_TABLE))
-        kpis = self.spark.read.parquet(table_path(self.report_dir, KPI_TABLE)).first()
+        report = self._report_table(REPORT_TABLE)
+        kpis = self._report_table(KPI_TABLE).first()
 
         counts = ["landed_rows", "published_rows", "checks", "warned", "failed"]
         per_table = union_all(
@@ -144,14 +143,16 @@ class DailyRun:
         )
         return parquet_overwrite(summary, table_path(self.report_dir, SUMMARY_TABLE))
 
-    def _attempt(self, name: str, stage: Callable[[], DataFrame]) -> DataFrame:
-        log.info("%s: starting %s", self.run_date, name)
+    def _run_with_retry(self, name: str) -> DataFrame:
         try:
-            return stage()
+            return self.run_stage(name)
         except Exception:
             log.exception("%s: %s failed, trying once more", self.run_date, name)
             time.sleep(self.retry_delay_seconds)
-            return stage()
+            return self.run_stage(name)
+
+    def _report_table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(table_path(self.report_dir, name))
 
     def _finished_stages(self) -> list[str]:
         """The zones are shared, so only the latest entry counts, and only if it is this day's."""

@@ -35,6 +35,19 @@ def json_sink(df: DataFrame, path: str) -> DataFrame:
     return json_scan(df.sparkSession, path, df.schema)
 
 
+def json_array_sink(df: DataFrame, path: str, rows_per_file: int = 10_000) -> None:
+    """Replace a folder of files that each hold one JSON array of about `rows_per_file` objects.
+
+    An array cannot be split when it is read, so the files are kept small.
+    """
+    files = df.count() // rows_per_file + 1
+    options = {"timestampFormat": TIME_FORMAT, "ignoreNullFields": "false"}
+    objects = df.select(F.to_json(F.struct("*"), options).alias("object")).repartition(files)
+    array = F.concat(F.lit("["), F.array_join(F.collect_list("object"), ",\n"), F.lit("]"))
+    arrays = objects.groupBy(F.spark_partition_id()).agg(array.alias("array")).select("array")
+    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+
+
 def output_manifest(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Per named Parquet table: whether it is `present`, and its rows, columns and bytes."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from carelake import filesystem
 from carelake.lake import Lake, table_path
-from carelake.operators.rows import union_all
-from carelake.schemas import SOURCES
+from carelake.operators.rows import empty_frame, union_all
+from carelake.schemas import REGULATOR_FILES, SOURCES
+
+log = logging.getLogger(__name__)
 
 REGULATOR = "regulador"
 
@@ -61,10 +64,13 @@ class Delivery:
         return self.crm_files().where(F.col("fuente") == source)
 
     def regulator_files(self) -> DataFrame:
-        """The regulator's files: `ruta` and the bytes `contenido`. An error if there are none."""
+        """The regulator's files: `ruta` and the bytes `contenido`. There may be none."""
         if self._is_packed("archivos_regulador"):
             return self._lake.table("archivos_regulador")
-        return self._read_loose(self._loose_paths(REGULATOR) or [f"{self.folder}/{REGULATOR}"])
+        if paths := self._loose_paths(REGULATOR):
+            return self._read_loose(paths)
+        log.warning("the optional source %s is absent from %s", REGULATOR, self.folder)
+        return empty_frame(self.spark, REGULATOR_FILES)
 
     @cached_property
     def file_counts(self) -> dict[str, int]:
