@@ -27,11 +27,18 @@ _SLIP_RATIO = 10
 _CORRECTABLE_LENGTHS = (4, 40)
 
 
-def name_words(name: Column | str) -> Column:
-    """A name's words, given name first, without case, accents and annotations."""
-    bare = F.regexp_replace(F.translate(F.lower(name), _ACCENTED, _PLAIN), _ANNOTATIONS, " ")
-    given_first = F.regexp_replace(bare, r"\A([^,]*+),(.*+)\z", "$2 $1")
-    return F.regexp_extract_all(F.regexp_replace(given_first, r"\p{M}", ""), F.lit(r"\p{L}++"), 0)
+def _bare(name: Column | str) -> Column:
+    """A name without case, accents and annotations."""
+    plain = F.regexp_replace(F.translate(F.lower(name), _ACCENTED, _PLAIN), r"\p{M}", "")
+    return F.regexp_replace(plain, _ANNOTATIONS, " ")
+
+
+def _given_name_first(name: Column) -> Column:
+    return F.regexp_replace(name, r"\A([^,]*+),(.*+)\z", "$2 $1")
+
+
+def _words(name: Column) -> Column:
+    return F.regexp_extract_all(name, F.lit(r"\p{L}++"), 0)
 
 
 def _key(words: Column | str) -> Column:
@@ -105,8 +112,10 @@ def match_names(
     that a person has a second account against the namesakes that words this common would have
     anyway, so common and short names score low. A short name is matched only if it is unambiguous.
     """
-    named = with_person_ids(customers).select(
-        "id_cliente", "nombre", "person_id", name_words("nombre").alias("words")
+    named = (
+        with_person_ids(customers)
+        .select("id_cliente", "nombre", "person_id")
+        .withColumn("words", _words(_given_name_first(_bare("nombre"))))
     )
     accounts = materialize(_with_name_keys(materialize(named).where(F.size("words") >= 2)))
     names = accounts.groupBy("key").agg(
@@ -119,7 +128,7 @@ def match_names(
     difference = (
         F.when(F.size(words) < F.size(match["words"]), "shortened")
         .when(_key(words) != _key(match["words"]), "misspelt")
-        .when(words != match["words"], "reordered")
+        .when(_words(_bare("nombre")) != _words(_bare(match["nombre"])), "reordered")
         .otherwise("none")
     )
     confidence = second_account_rate / (second_account_rate + F.col("namesakes"))

@@ -14,7 +14,7 @@ from carelake.quality.report import Check, enforce_unique, quality_verdict, run_
 
 
 def _run(spark: SparkSession, data_dir: str, chosen: Sequence[Check]) -> DataFrame:
-    return run_checks(spark, landed_tables_to_grade(spark, data_dir), chosen)
+    return run_checks(spark, landed_tables_to_grade(Lake(spark, data_dir)), chosen)
 
 
 def grade_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,18 +19,20 @@ from carelake.quality import audits, profiles, spellings
 from carelake.quality.checks import standard_checks
 from carelake.quality.report import FAIL, raise_on_failure, run_checks
 from carelake.schemas import KEYS, SERVING_NAMES
-from carelake.session import configure, in_parallel, materialize, spread, work_folder
+from carelake.session import in_parallel, materialize, spread, work_folder
 from carelake.sinks.files import parquet_overwrite
 
 
-def landed_tables_to_grade(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The landed tables that exist, by serving name, with NaN and unreadable times as null."""
-    configure(spark)
+def landed_tables_to_grade(lake: Lake) -> dict[str, DataFrame]:
+    """The landed tables that exist, by serving name, with NaN and unreadable times as null.
+
+    They are read with the columns they really have, so that a missing one shows.
+    """
     tables = {}
     for source, name in SERVING_NAMES.items():
-        path = table_path(data_dir, f"{source}_raw")
-        if filesystem.exists(spark, path):
-            table = nan_to_null(spark.read.parquet(path))
+        path = table_path(lake.data_dir, f"{source}_raw")
+        if filesystem.exists(lake.spark, path):
+            table = nan_to_null(lake.spark.read.parquet(path))
             times = {"fecha_apertura", "fecha_cierre"}.intersection(table.columns)
             tables[name] = table.withColumns({time: parse_timestamp(time) for time in times})
     return tables
@@ -48,7 +50,7 @@ def raw_quality_gate(
     The referential check examines every complaint. `stop_on_failure` raises `QualityError`.
     """
     checks = standard_checks(as_of, minimums, sample_size=None)
-    report = run_checks(spark, landed_tables_to_grade(spark, data_dir), checks).drop("detail")
+    report = run_checks(spark, landed_tables_to_grade(Lake(spark, data_dir)), checks).drop("detail")
     if stop_on_failure:
         report = materialize(report)
         raise_on_failure(report)

@@ -10,6 +10,7 @@ import pytest
 from carelake import schemas
 from carelake.catalogs import AS_OF, EARLIEST_TIME, TYPE_OF_SPELLING
 from carelake.inspection import single_checks
+from carelake.lake import Lake
 from carelake.plans.validate import quality_report
 from carelake.quality import checks, queries
 from carelake.quality.report import QualityError, quality_verdict, run_checks
@@ -67,7 +68,8 @@ def test_orphans_are_counted_as_distinct_ids(spark, orphans, status):
 
 
 def test_a_missing_table_or_column_fails_only_the_checks_that_need_it(spark, tmp_path):
-    tables = queries.landed_tables_to_grade(spark, write_lake(tmp_path, reclamos_raw=[complaint()]))
+    lake = Lake(spark, write_lake(tmp_path, reclamos_raw=[complaint()]))
+    tables = queries.landed_tables_to_grade(lake)
     tables["reclamos"] = tables["reclamos"].drop("csat_score")
     minimums = dict.fromkeys(tables, 0)
     del tables["clientes"]
