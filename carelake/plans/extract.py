@@ -21,7 +21,7 @@ from carelake.sinks.files import parquet_overwrite
 from carelake.sources import regulator
 from carelake.sources.delivery import REGULATOR, Delivery
 from carelake.sources.readers import optional_source
-from carelake.sources.records import accepted_records, parse_source, refused_input
+from carelake.sources.records import FILE_REASONS, accepted_records, refused_input
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +47,11 @@ def _rejected_path(raw_dir: str, source: str) -> str:
 def land_source(delivery: Delivery, source: str, raw_dir: str) -> Landing:
     """Replace the raw table of a required source. It is an error if the source has no file."""
     delivery.require(source)
-    with cached(parse_source(spread(delivery.files_of(source)), source)) as parsed:
+    with cached(delivery.parsed(source)) as parsed:
         table = parquet_overwrite(accepted_records(parsed), _landed_path(raw_dir, source))
         refused = parquet_overwrite(refused_input(parsed), _rejected_path(raw_dir, source))
-    whole_files, records = refused.agg(
-        F.count_if(F.isnull("record_no")), F.count("record_no")
-    ).first()
+    is_file = F.col("reason").isin(*FILE_REASONS)
+    whole_files, records = refused.agg(F.count_if(is_file), F.count_if(~is_file)).first()
     if whole_files or records:
         log.warning("%s: set aside %d files and %d records", source, whole_files, records)
     return Landing(source, table, delivery.file_counts[source], whole_files, len(table.columns))
@@ -155,3 +154,12 @@ def ingest_regulator_csv(
     if reports is None:
         reports = regulator.parse_reports(empty_frame(spark, REGULATOR_FILES))
     return regulator.describe_reports(reports)
+
+
+def land_regulator_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Land the regulator's files, and return their records under every column that any file has."""
+    raw_dir = out_dir or work_folder(spark, "raw")
+    land_regulator_reports(_regulator_reports(Delivery(spark, data_dir)), raw_dir)
+    return spark.read.parquet(_landed_path(raw_dir, REGULATOR))

@@ -1,17 +1,23 @@
 """Typed records out of delivered CSV files, with a reason for whatever is refused.
 
-Spark's CSV reader cannot refuse one file for its header while reading the others, and cannot tell
-a short record from one that ends in empty fields. So the text is split with regular expressions.
+Most files are small and come as rows of a table, where Spark's CSV reader cannot reach them; their
+text is split with regular expressions. Large files are left to that reader.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from carelake.functions.text import null_if_token, parse_as
-from carelake.operators.rows import with_computed_once
+from carelake.operators.rows import empty_frame, union_all, with_computed_once
+from carelake.schemas import CRM_FILES, TEXT
+from carelake.sources.readers import CSV_DIALECT
 
 WRONG_HEADER = "wrong_header"
 WRONG_FIELD_COUNT = "wrong_field_count"
@@ -39,7 +45,8 @@ def split_fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def has_unclosed_quote(record: Column) -> Column:
@@ -52,6 +59,10 @@ def without_first(items: Column) -> Column:
     return F.slice(items, 2, F.size(items))
 
 
+def _typed(field: Column, column: StructField) -> Column:
+    return parse_as(null_if_token(field), column.dataType).alias(column.name)
+
+
 def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
     """One row per record of the files (`ruta`, `contenido`), and one per file refused whole.
 
@@ -79,8 +90,68 @@ def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
         F.when(has_header, F.col("_index") + 1).alias("record_no"),
         "reason",
         F.when(F.isnotnull("reason"), record).alias("rejected_text"),
-        *[
-            parse_as(null_if_token(F.get(fields, index)), column.dataType).alias(column.name)
-            for index, column in enumerate(schema)
-        ],
+        *[_typed(F.get(fields, index), column) for index, column in enumerate(schema)],
+    )
+
+
+def scan_csv_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Like `parse_csv_files`, for files too large to hold in a row. Records are not numbered.
+
+    A first pass over the lines tells how each file has to be read. It is split among tasks unless
+    a quoted field spans lines, in which case it is streamed from its start.
+    """
+    alike = defaultdict(list)
+    for file in _inspect_lines(spark.read.text(list(paths)), schema).collect():
+        alike[file.has_header, file.is_utf8, file.spans_lines].append(unquote(file.ruta))
+    scans = [
+        _scan(spark, group, schema, is_utf8, spans_lines) if has_header else _refuse(spark, group)
+        for (has_header, is_utf8, spans_lines), group in alike.items()
+    ]
+    return union_all([parse_csv_files(empty_frame(spark, CRM_FILES), schema), *scans])
+
+
+def _file_uri() -> Column:
+    return F.col("_metadata.file_path").alias("ruta")
+
+
+def _inspect_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Per file: whether it starts with the header, is UTF-8, and has a field that spans lines."""
+    line = F.col("value")
+    in_first_split = (F.col("_metadata.file_block_start") == 0) & (line != "")
+    position = F.when(in_first_split, F.monotonically_increasing_id())
+    is_header = line.contains(schema.names[0]) & (split_fields(line) == F.lit(schema.names))
+    starts_with_header = F.min("position") == F.min(F.when(is_header, F.col("position")))
+    return (
+        lines.select(_file_uri(), line, position.alias("position"))
+        .groupBy("ruta")
+        .agg(
+            starts_with_header.eqNullSafe(True).alias("has_header"),
+            F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
+            F.bool_or(has_unclosed_quote(line)).alias("spans_lines"),
+        )
+    )
+
+
+def _refuse(spark: SparkSession, paths: list[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").load(paths)
+    return files.select(_file_uri(), F.lit(WRONG_HEADER).alias("reason"))
+
+
+def _scan(
+    spark: SparkSession, paths: list[str], schema: StructType, is_utf8: bool, spans_lines: bool
+) -> DataFrame:
+    as_text = StructType([StructField(name, TEXT) for name in [*schema.names, "rejected_text"]])
+    records = spark.read.options(**CSV_DIALECT, columnPruning=False).csv(
+        paths,
+        as_text,
+        encoding="UTF-8" if is_utf8 else "ISO-8859-1",
+        multiLine=spans_lines,
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord="rejected_text",
+    )
+    return records.select(
+        _file_uri(),
+        F.when(F.isnotnull("rejected_text"), WRONG_FIELD_COUNT).alias("reason"),
+        "rejected_text",
+        *[_typed(F.col(column.name), column) for column in schema],
     )

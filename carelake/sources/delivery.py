@@ -1,4 +1,4 @@
-"""A delivery of source files, seen as tables with one row per file."""
+"""Finding and reading the source files of one delivery."""
 
 from __future__ import annotations
 
@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from carelake import filesystem
 from carelake.lake import Lake, table_path
-from carelake.operators.rows import empty_frame, union_all
+from carelake.operators.counts import row_counts
+from carelake.operators.rows import union_all
 from carelake.schemas import REGULATOR_FILES, SOURCES
+from carelake.session import spread
+from carelake.sources.records import JSON_SOURCES, parse_source, scan_source
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +32,7 @@ def detect_encoding(content: Column) -> Column:
 
 def decode_text(content: Column) -> Column:
     """A file's bytes as text in the detected encoding, without a UTF-8 byte-order mark."""
-    utf8 = F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"\A﻿", "")
+    utf8 = F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"\A\uFEFF", "")
     return F.coalesce(utf8, F.decode(content, "ISO-8859-1"))
 
 
@@ -39,44 +42,48 @@ class Delivery:
     Loose: a file or a subfolder named after each source, such as `clientes.csv`, `logs_app/` or
     `regulador/`. Packed: the Parquet tables `archivos_crm` and `archivos_regulador`, which hold
     one file per row and spare the storage millions of small files.
+
+    Loose CSV files above `large_file_bytes` and all `.jsonl` files are scanned in pieces.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, large_file_bytes: int = 8 * 2**20):
         self._lake = Lake(spark, folder)
         self.spark = spark
         self.folder = folder
+        self.large_file_bytes = large_file_bytes
 
-    def crm_files(self) -> DataFrame:
-        """The files of the required sources: `ruta`, `fuente` and the text `contenido`."""
+    def parsed(self, source: str) -> DataFrame:
+        """All records and refused input of a required source, as `parse_source` gives them."""
         if self._is_packed("archivos_crm"):
-            return self._lake.table("archivos_crm")
-        found = {source: paths for source in SOURCES if (paths := self._loose_paths(source))}
-        if not found:
-            raise MissingSourceError(f"no source files in {self.folder}")
-        text = decode_text(F.col("contenido")).alias("contenido")
-        return union_all(
-            self._read_loose(paths).select("ruta", F.lit(source).alias("fuente"), text)
-            for source, paths in found.items()
-        )
-
-    def files_of(self, source: str) -> DataFrame:
-        """The files of one required source."""
-        return self.crm_files().where(F.col("fuente") == source)
+            files = self._lake.table("archivos_crm").where(F.col("fuente") == source)
+            return parse_source(spread(files), source)
+
+        files = self._loose_files(source)
+        if source in JSON_SOURCES:
+            is_scanned = F.col("_metadata.file_name").endswith(".jsonl")
+        else:
+            is_scanned = F.col("_metadata.file_size") > self.large_file_bytes
+        texts = files.where(~is_scanned).select("path", decode_text(F.col("content")))
+        parts = [parse_source(spread(texts.toDF("ruta", "contenido")), source)]
+        if scanned := [file.path for file in files.where(is_scanned).select("path").collect()]:
+            parts.append(scan_source(self.spark, scanned, source))
+        return union_all(parts)
 
     def regulator_files(self) -> DataFrame:
         """The regulator's files: `ruta` and the bytes `contenido`. There may be none."""
         if self._is_packed("archivos_regulador"):
             return self._lake.table("archivos_regulador")
-        if paths := self._loose_paths(REGULATOR):
-            return self._read_loose(paths)
-        log.warning("the optional source %s is absent from %s", REGULATOR, self.folder)
-        return empty_frame(self.spark, REGULATOR_FILES)
+        if not self._loose_paths(REGULATOR):
+            log.warning("the optional source %s is absent from %s", REGULATOR, self.folder)
+        return self._loose_files(REGULATOR).select("path", "content").toDF(*REGULATOR_FILES.names)
 
     @cached_property
     def file_counts(self) -> dict[str, int]:
         """The number of files of each required source."""
+        if not self._is_packed("archivos_crm"):
+            return dict(row_counts({name: self._loose_files(name) for name in SOURCES}).collect())
         per_source = [F.count_if(F.col("fuente") == source).alias(source) for source in SOURCES]
-        return self.crm_files().agg(*per_source).first().asDict()
+        return self._lake.table("archivos_crm").agg(*per_source).first().asDict()
 
     def require(self, *sources: str) -> None:
         """Raise `MissingSourceError` if one of the sources has no file."""
@@ -90,6 +97,6 @@ class Delivery:
         names = filesystem.list_names(self.spark, self.folder)
         return [f"{self.folder}/{name}" for name in names if name.partition(".")[0] == source]
 
-    def _read_loose(self, paths: list[str]) -> DataFrame:
-        files = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-        return files.select(F.col("path").alias("ruta"), F.col("content").alias("contenido"))
+    def _loose_files(self, source: str) -> DataFrame:
+        reader = self.spark.read.format("binaryFile")
+        return reader.load(self._loose_paths(source), recursiveFileLookup=True)

@@ -1,8 +1,10 @@
-"""App events out of delivered files that each hold one JSON array."""
+"""App events out of delivered files that hold one JSON array, or one JSON object per line."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
@@ -11,6 +13,7 @@ from carelake.operators.rows import with_computed_once
 from carelake.schemas import FLAG, TEXT
 
 NOT_AN_ARRAY_OF_OBJECTS = "not_an_array_of_objects"
+NOT_AN_OBJECT = "not_an_object"
 PAYLOAD = "detalle_json"
 
 _STRICT_JSON = {
@@ -22,7 +25,8 @@ _STRICT_JSON = {
 
 def with_nested_payload(schema: StructType) -> StructType:
     """The schema with the payload as any JSON value instead of text."""
-    return StructType([StructField(PAYLOAD, VariantType()) if f.name == PAYLOAD else f for f in schema])
+    nested = StructField(PAYLOAD, VariantType())
+    return StructType([nested if field.name == PAYLOAD else field for field in schema])
 
 
 def parse_json_files(files: DataFrame, schema: StructType) -> DataFrame:
@@ -61,3 +65,19 @@ def parse_json_files(files: DataFrame, schema: StructType) -> DataFrame:
         "rejected_text",
         *[value.alias(name) for name, value in values.items()],
     )
+
+
+def scan_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Like `parse_json_files`, for JSON Lines files of any size. Records are not numbered.
+
+    Each line is parsed as an array of one, so a damaged line is refused alone.
+    """
+    lines = spark.read.text(list(paths)).where(F.trim("value") != "")
+    arrays = lines.select("_metadata.file_path", F.concat(F.lit("["), "value", F.lit("]")))
+    return parse_json_files(arrays.toDF("ruta", "contenido"), schema).withColumns(
+        {
+            "record_no": F.lit(None).cast("int"),
+            "reason": F.when(F.isnotnull("reason"), NOT_AN_OBJECT),
+            "rejected_text": F.substring("rejected_text", 2, F.length("rejected_text") - 2),
+        }
+    )

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.schemas import SOURCES
-from carelake.sources.csv_files import parse_csv_files
-from carelake.sources.json_files import parse_json_files
+from carelake.sources.csv_files import WRONG_HEADER, parse_csv_files, scan_csv_files
+from carelake.sources.json_files import NOT_AN_ARRAY_OF_OBJECTS, parse_json_files, scan_json_lines
 
 JSON_SOURCES = ("logs_app",)
 
+# The reasons for which a whole file is refused. All others concern a single record.
+FILE_REASONS = (WRONG_HEADER, NOT_AN_ARRAY_OF_OBJECTS)
+
 _PARSING_COLUMNS = ("ruta", "record_no", "reason", "rejected_text")
 
 
@@ -20,11 +25,17 @@ def parse_source(files: DataFrame, source: str) -> DataFrame:
     return parse(files, SOURCES[source])
 
 
+def scan_source(spark: SparkSession, paths: Sequence[str], source: str) -> DataFrame:
+    """Like `parse_source`, for large CSV or JSON Lines files, which are never held whole."""
+    scan = scan_json_lines if source in JSON_SOURCES else scan_csv_files
+    return scan(spark, paths, SOURCES[source])
+
+
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The accepted records, with exactly the source's columns."""
     return parsed.where(F.isnull("reason")).drop(*_PARSING_COLUMNS)
 
 
 def refused_input(parsed: DataFrame) -> DataFrame:
-    """The refused records and files with their text; `record_no` is null for a whole file."""
+    """The refused records and files, with where they came from, the reason and their text."""
     return parsed.where(F.isnotnull("reason")).select(*_PARSING_COLUMNS)

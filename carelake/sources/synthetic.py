@@ -116,9 +116,14 @@ class SyntheticSources:
             "tipo_falla": (catalogs.FAULT_EVENT, self._pick("fault", FAULT_TYPES)),
             "intensidad_señal": (catalogs.FAULT_EVENT, self._between("signal", -120, -50)),
             "saldo_disponible_pen": ("consulta_saldo", self._between("balance", 0, 100_00) / 100),
-            "monto_pagado_pen": (catalogs.PAYMENT_EVENT, self._between("paid", 30_00, 300_00) / 100),
+            "monto_pagado_pen": (
+                catalogs.PAYMENT_EVENT,
+                self._between("paid", 30_00, 300_00) / 100,
+            ),
         }
-        payload = [F.when(event == kind, value).alias(name) for name, (kind, value) in members.items()]
+        payload = [
+            F.when(event == kind, value).alias(name) for name, (kind, value) in members.items()
+        ]
         return self._rows(
             self.app_log_count,
             id_log=F.format_string("LOG%08d", "id"),

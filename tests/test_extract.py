@@ -12,10 +12,26 @@ from carelake.analytics.queries import regulator_benchmark
 from carelake.inspection.contents import decoded_regulator_files, regulator_records
 from carelake.plans import extract
 from carelake.schemas import CALLS, SOURCES
-from carelake.sources.delivery import MissingSourceError
+from carelake.sources.delivery import Delivery, MissingSourceError
 from tests import plain_parsers as plain
-from tests.made_up import app_log, call, complaint, crm_file, customer, write_lake
-from tests.support import assert_same_rows, records, rows, supplied
+from tests.made_up import (
+    AWKWARD_TEXT,
+    app_log,
+    call,
+    complaint,
+    crm_file,
+    csv_text,
+    customer,
+    write_lake,
+)
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    records,
+    rows,
+    spark_settings,
+    supplied,
+)
 
 CSV_JOBS = {
     "clientes": extract.ingest_customers_csv,
@@ -61,7 +77,9 @@ def test_regulator_files_are_described_column_by_column(spark, delivery_dir):
             if values and all(map(plain.is_decimal, values)):
                 kind = "bigint" if all(map(plain.is_integer, values)) else "double"
             extremes = min(values, default=None), max(values, default=None)
-            expected.append((path, name, encoding, position, len(body), len(values), *extremes, kind))
+            expected.append(
+                (path, name, encoding, position, len(body), len(values), *extremes, kind)
+            )
     assert_same_rows(extract.ingest_regulator_csv(spark, delivery_dir), expected)
 
 
@@ -75,11 +93,21 @@ def test_regulator_columns_are_matched_by_name(spark, delivery_dir):
     assert_same_rows(result, expected)
 
 
+def test_the_landed_regulator_table_holds_every_accepted_value(spark, delivery_dir):
+    landed = rows(extract.land_regulator_table(spark, delivery_dir))
+    expected = [
+        sorted([path, *record.values()])
+        for path, _, _, body in plain.accepted_reports(delivery_dir)
+        for record in body
+    ]
+    assert sorted(sorted(filter(None, row)) for row in landed) == sorted(expected)
+
+
 def test_regulator_benchmark_adds_up_the_accepted_records(spark, data_dir):
     groups = defaultdict(list)
     for *_, body in plain.accepted_reports(data_dir):
         for record in body:
-            if "periodo" in record and "operador" in record and record.get("presentados", "").isdigit():
+            if {"periodo", "operador"} <= record.keys() and record.get("presentados", "").isdigit():
                 groups[record["periodo"], record["operador"]].append(record)
     filed = {key: sum(int(r["presentados"]) for r in group) for key, group in groups.items()}
 
@@ -122,7 +150,9 @@ def test_the_stage_reports_every_source_and_lands_nothing_twice(spark, delivery_
 
     assert_same_rows(report.drop("size_bytes"), expected)
     assert all(size > 0 for (size,) in rows(report.select("size_bytes")))
-    part = max(tmp_path.glob("reclamos_raw.parquet/*.parquet"), key=lambda file: file.stat().st_size)
+    part = max(
+        tmp_path.glob("reclamos_raw.parquet/*.parquet"), key=lambda file: file.stat().st_size
+    )
     assert pq.read_metadata(part).row_group(0).column(0).compression == "SNAPPY"
 
 
@@ -181,3 +211,57 @@ def test_loose_files_land_like_packed_ones(spark, tmp_path):
     assert_same_rows(report.select("source_name", "status", "landed_rows"), expected)
     (landed,) = plain.stored_rows(str(tmp_path / "raw"), "clientes_raw")
     assert (landed["dni"], landed["region"]) == ("00123456", "Valmerí")
+
+
+def test_a_loose_delivery_without_a_required_source_is_an_error(spark, tmp_path):
+    (tmp_path / "clientes.csv").write_text(SMALL_DELIVERY[0]["contenido"], "utf-8")
+    with pytest.raises(MissingSourceError, match="reclamos, logs_app, call_center"):
+        extract.extract_sources(spark, str(tmp_path))
+
+
+def test_large_csv_files_land_like_small_ones(spark, tmp_path):
+    def calls(agents: list[str], copies: int = 1, **dialect) -> str:
+        made = [call(f"A{n}", agente=agent) for n, agent in enumerate(agents * copies)]
+        return csv_text(CALLS.names, made, **dialect)
+
+    on_one_line = [text for text in AWKWARD_TEXT[:-1] if text.isprintable()]
+    damage = "too,short\n\nA1,C1,t,many,2,G,r\nA2,C1,t,1,2,G,r,surplus\n,,,,,,\n"
+    files = {
+        "split + marked %.csv": (calls(on_one_line, 300) + damage).encode("utf-8-sig"),
+        "spans lines.csv": (calls(AWKWARD_TEXT, lineterminator="\n") + damage).encode(),
+        "latin.csv": (calls(["G1"], 900) + "A9,C1,t,1,2,Junín,r").encode("latin-1"),
+        "reordered.csv": csv_text(CALLS.names[::-1], [call()]).encode(),
+        "late header.csv": ("junk\n" + calls(["G1"])).encode(),
+    }
+    folder = tmp_path / "in/call_center"
+    folder.mkdir(parents=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+
+    def land(large_file_bytes: int):
+        delivery = Delivery(spark, str(folder.parent), large_file_bytes)
+        raw_dir = f"{tmp_path}/raw{large_file_bytes}"
+        landing = extract.land_source(delivery, "call_center", raw_dir)
+        return landing, pq.read_table(f"{raw_dir}/rejected/call_center.parquet").select(["reason"])
+
+    small, refused_when_small = land(10**9)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        large, refused_when_large = land(0)
+
+    assert_same_table(large.table, small.table)
+    assert_same_table(refused_when_large, refused_when_small)
+    assert (large.files, large.rejected_files, len(refused_when_large)) == (5, 2, 6)
+
+
+def test_json_lines_land_beside_arrays_and_a_damaged_line_is_refused_alone(spark, tmp_path):
+    lines = [json.dumps(app_log("L2", detalle_json={"a": 1})), "", '{"id_log": "cut', "7"]
+    (tmp_path / "logs_app.jsonl").write_text("\n".join(lines))
+    (tmp_path / "logs_app.json").write_text(json.dumps([app_log("L1")]))
+
+    landing = extract.land_source(Delivery(spark, str(tmp_path)), "logs_app", f"{tmp_path}/raw")
+
+    assert rows(landing.table.select("id_log", "detalle_json")) == [("L1", "{}"), ("L2", '{"a":1}')]
+    assert (landing.files, landing.rejected_files) == (2, 0)
+    refused = pq.read_table(tmp_path / "raw/rejected/logs_app.parquet")
+    expected = [("not_an_object", line) for line in lines[2:]]
+    assert_same_rows(refused.select(["reason", "rejected_text"]), expected)
