@@ -1,4 +1,7 @@
-"""What clean app events say about coverage, releases, payments and retention."""
+"""What clean app events say about coverage, releases, payments and retention.
+
+Events are summed per customer before customers are joined, so a busy account joins as a few rows.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,6 @@ from carelake.functions import payload
 from carelake.functions.numbers import percentage
 from carelake.functions.text import normalize_text
 from carelake.functions.times import instant, month_start
-from carelake.operators.joins import lookup
 from carelake.operators.rows import with_computed_once
 
 WEAK_SIGNAL_DBM = -110
@@ -36,20 +38,30 @@ def with_fault_details(fault_reports: DataFrame) -> DataFrame:
 
 def fault_hotspots(fault_reports: DataFrame, customers: DataFrame) -> DataFrame:
     """Reports and signal strength per kind of fault and district of the reporting customer."""
-    places = customers.select("id_cliente", "region", "departamento")
     signal = F.col("signal_dbm")
-    return (
-        lookup(with_fault_details(fault_reports), places, "id_cliente")
-        .groupBy("region", "departamento", "fault_type")
+    per_customer = (
+        with_fault_details(fault_reports)
+        .groupBy("id_cliente", "fault_type")
         .agg(
             F.count("*").alias("reports"),
-            F.count_distinct("id_cliente").alias("customers"),
             F.count(signal).alias("measured"),
-            F.avg(signal).alias("avg_signal"),
+            F.sum(signal.cast("double")).alias("signal_sum"),
             F.min(signal).alias("min_signal"),
             F.count_if(signal <= WEAK_SIGNAL_DBM).alias("weak_reports"),
         )
     )
+    return (
+        per_customer.join(customers, "id_cliente", "left")
+        .groupBy("region", "departamento", "fault_type")
+        .agg(
+            F.sum("reports").alias("reports"),
+            F.count("*").alias("customers"),
+            F.sum("measured").alias("measured"),
+            F.try_divide(F.sum("signal_sum"), F.sum("measured")).alias("avg_signal"),
+            F.min("min_signal").alias("min_signal"),
+            F.sum("weak_reports").alias("weak_reports"),
+        )
+    )
 
 
 def release_health(app_logs: DataFrame) -> DataFrame:
@@ -80,24 +92,24 @@ def release_health(app_logs: DataFrame) -> DataFrame:
 
 def monthly_payments(payment_events: DataFrame, customers: DataFrame) -> DataFrame:
     """Bill payments per month and plan. Refunds count against the total."""
-    parsed = with_computed_once(payment_events, _payload=payload.parse_payload("detalle_json"))
-    payments = parsed.select(
-        "id_cliente",
-        month_start("timestamp").alias("month_start"),
-        payload.paid_pen(F.col("_payload")).alias("amount"),
-    )
     amount = F.col("amount")
-    return (
-        lookup(payments, customers.select("id_cliente", "tipo_plan"), "id_cliente")
-        .groupBy("month_start", "tipo_plan")
+    per_customer = (
+        with_computed_once(payment_events, _payload=payload.parse_payload("detalle_json"))
+        .withColumn("amount", payload.paid_pen(F.col("_payload")))
+        .groupBy("id_cliente", month_start("timestamp").alias("month_start"))
         .agg(
             F.count("*").alias("payments"),
-            F.count_distinct("id_cliente").alias("payers"),
+            F.lit(1).alias("payers"),
             F.count_if(amount.isNull()).alias("unreadable"),
             F.count_if(amount < 0).alias("refunds"),
             F.zeroifnull(F.sum(amount)).alias("total_pen"),
         )
     )
+    return (
+        per_customer.join(customers, "id_cliente", "left")
+        .groupBy("month_start", "tipo_plan")
+        .agg(*[F.sum(name).alias(name) for name in per_customer.columns[2:]])
+    )
 
 
 def retention_cohorts(app_logs: DataFrame, as_of: datetime = AS_OF) -> DataFrame:

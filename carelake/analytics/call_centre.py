@@ -12,6 +12,7 @@ from carelake.operators.quantiles import exact_percentiles
 from carelake.operators.rows import require_not_null
 from carelake.operators.running import with_ranks
 from carelake.operators.temporal import with_next_event
+from carelake.session import materialize
 
 WAIT, TALK = "tiempo_espera_seg", "tiempo_atencion_seg"
 UNFINISHED_RESULTS = (ABANDONED, "callback")
@@ -19,7 +20,7 @@ UNFINISHED_RESULTS = (ABANDONED, "callback")
 
 def agent_scorecard(calls: DataFrame) -> DataFrame:
     """Per agent: volume, waiting and talk times, outcomes, and rank by the share resolved."""
-    handled = require_not_null(calls, ["agente"])
+    handled = materialize(calls.select("agente", WAIT, TALK, "resultado").dropna(subset="agente"))
     outcomes = {"resolved_pct": "resuelto", "escalated_pct": "escalado", "abandoned_pct": ABANDONED}
     totals = handled.groupBy("agente").agg(
         F.count("*").alias("calls"),
@@ -27,8 +28,8 @@ def agent_scorecard(calls: DataFrame) -> DataFrame:
         F.avg(TALK).alias("avg_talk_sec"),
         *[percentage_where(F.col("resultado") == r).alias(name) for name, r in outcomes.items()],
     )
-    ranked = with_ranks(totals, "resolved_pct", "resolved_rank", block_width=0.1)
-    medians = exact_percentiles(handled, ["agente"], TALK, {"median_talk_sec": 50}, HOUR)
+    ranked = with_ranks(totals, "resolved_pct", "resolved_rank", bounds=(0, 100))
+    medians = exact_percentiles(handled, ["agente"], TALK, {"median_talk_sec": 50})
     return ranked.join(medians, "agente").select(
         "agente",
         "calls",
@@ -53,6 +54,7 @@ def load_by_hour_of_week(calls: DataFrame, answer_within_seconds: int = 60) -> D
         percentage_where(answered_in_time).alias("service_level_pct"),
     )
     week = calls.sparkSession.range(7 * 24, numPartitions=1).toDF("hour")
+    # What is broadcast has one row per hour of the week, and one for calls without a time.
     return (
         week.join(F.broadcast(busy_hours), "hour", "left")
         .fillna(0, ["calls", "talk_hours"])
@@ -107,9 +109,8 @@ def concurrency_peaks(calls: DataFrame) -> DataFrame:
 
 def callback_followup(calls: DataFrame, within_seconds: int = 2 * DAY) -> DataFrame:
     """For each abandoned or call-back call, the customer's next call if it came in time."""
-    known = require_not_null(calls, ["id_cliente", "fecha_llamada"]).select(
-        "id_cliente", "fecha_llamada", "id_atencion", "resultado", "agente"
-    )
+    shown = calls.select("id_cliente", "fecha_llamada", "id_atencion", "resultado", "agente")
+    known = materialize(require_not_null(shown, ["id_cliente", "fecha_llamada"]))
     followed = with_next_event(
         known.where(F.col("resultado").isin(*UNFINISHED_RESULTS)),
         known,

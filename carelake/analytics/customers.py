@@ -22,11 +22,12 @@ def customer_profiles(
     """
     is_valid = F.isnotnull("fecha_cierre")
     valid = F.count_if(is_valid)
+    solved_at_once = F.count_if(is_valid & F.col("resuelto_primer_contacto"))
     latest = F.max(F.when(is_valid, F.struct("fecha_apertura", "id_reclamo", "tipo_reclamo")))
     complaining = complaints.groupBy("id_cliente").agg(
         valid.alias("complaints"),
         F.avg("duracion_horas").alias("ttr_hours"),
-        percentage(F.count_if(is_valid & F.col("resuelto_primer_contacto")), valid).alias("fcr_pct"),
+        percentage(solved_at_once, valid).alias("fcr_pct"),
         F.avg(F.when(is_valid, F.col("csat_score"))).alias("csat_avg"),
         latest["tipo_reclamo"].alias("last_complaint_type"),
         F.count_if(~is_valid).alias("open_complaints"),

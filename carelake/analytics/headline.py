@@ -1,4 +1,7 @@
-"""The headline figures of the nightly job, rounded for display from exact decimal sums."""
+"""The headline figures of the nightly job, rounded for display from exact decimal sums.
+
+If the complaints have a column `copies`, each row counts that many times.
+"""
 
 from __future__ import annotations
 
@@ -8,54 +11,87 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.numbers import as_decimal, rounded_ratio
-from carelake.functions.service import KPI_PARTS, kpi_parts
+from carelake.functions.service import add_kpi_parts
+from carelake.session import materialize
 
 HEADLINE_COLUMNS = ("canal_ingreso", "duracion_horas", "resuelto_primer_contacto", "csat_score")
 
 
-def _exact(complaints: DataFrame) -> DataFrame:
-    measures = ("duracion_horas", "csat_score")
-    return complaints.withColumns({name: as_decimal(name) for name in measures})
+def _parts_by_channel(complaints: DataFrame) -> DataFrame:
+    copies = F.col("copies") if "copies" in complaints.columns else F.lit(1)
+
+    def count_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, copies).otherwise(0))
+
+    def exact_sum(name: str) -> Column:
+        return F.sum(as_decimal(name) * copies.cast("decimal(12, 0)"))
+
+    return complaints.groupBy("canal_ingreso").agg(
+        F.sum(copies).alias("complaints"),
+        exact_sum("duracion_horas").alias("hours_sum"),
+        count_if(F.isnotnull("duracion_horas")).alias("hours_count"),
+        count_if(F.col("resuelto_primer_contacto")).alias("fcr_count"),
+        exact_sum("csat_score").alias("csat_sum"),
+        count_if(F.isnotnull("csat_score")).alias("csat_count"),
+    )
+
 
+def _rounded_kpis(total: Callable[[str], Column]) -> list[Column]:
+    """The KPIs of all complaints, where `total` gives a part's total over all channels."""
 
-def _rounded_kpis(part: Callable[[str], Column]) -> list[Column]:
-    def mean(total: Column, count: str) -> Column:
-        return F.coalesce(rounded_ratio(total, part(count), 2), F.lit(0.0))
+    def mean(amount: Column, count: str) -> Column:
+        return F.coalesce(rounded_ratio(amount, total(count), 2), F.lit(0.0))
 
     return [
-        part("complaints").alias("complaints"),
-        part("fcr_count").alias("fcr_count"),
-        mean(part("fcr_count") * 100, "complaints").alias("fcr_pct"),
-        mean(part("hours_sum"), "hours_count").alias("ttr_hours"),
-        mean(part("csat_sum"), "csat_count").alias("csat_avg"),
+        F.zeroifnull(total("complaints")).alias("complaints"),
+        F.zeroifnull(total("fcr_count")).alias("fcr_count"),
+        mean(total("fcr_count") * 100, "complaints").alias("fcr_pct"),
+        mean(total("hours_sum"), "hours_count").alias("ttr_hours"),
+        mean(total("csat_sum"), "csat_count").alias("csat_avg"),
     ]
 
 
-def overall_kpis(complaints: DataFrame) -> DataFrame:
-    """One row with the service KPIs to two decimals, each 0 if there is nothing to average."""
-    return _exact(complaints).agg(*kpi_parts()).select(*_rounded_kpis(F.col))
+def _volume_and_share(all_complaints: Column) -> list[Column]:
+    volume = F.col("complaints")
+    share = rounded_ratio(volume * 100, all_complaints, 1)
+    return [volume.alias("total"), share.alias("share_pct")]
 
 
-def _channels_with_overall(complaints: DataFrame) -> DataFrame:
-    channels = _exact(complaints).groupBy("canal_ingreso").agg(*kpi_parts())
-    overall = channels.agg(F.struct(*[F.sum(part).alias(part) for part in KPI_PARTS])).scalar()
-    total = F.col("complaints")
-    return channels.withColumn("overall", overall).select(
-        "canal_ingreso",
-        total.alias("total"),
-        rounded_ratio(total * 100, F.col("overall.complaints"), 1).alias("share_pct"),
-        *_rounded_kpis(F.col("overall").getField),
-    )
+def overall_kpis(complaints: DataFrame) -> DataFrame:
+    """One row with the service KPIs to two decimals, each 0 if there is nothing to average."""
+    return _parts_by_channel(complaints).agg(*_rounded_kpis(F.sum))
 
 
 def channel_shares(complaints: DataFrame) -> DataFrame:
     """Per intake channel, its `total` of complaints and their percentage of all, to one decimal."""
-    return _channels_with_overall(complaints).select("canal_ingreso", "total", "share_pct")
+    channels = materialize(_parts_by_channel(complaints).select("canal_ingreso", "complaints"))
+    with_overall = channels.withColumn("overall", channels.agg(F.sum("complaints")).scalar())
+    return with_overall.select("canal_ingreso", *_volume_and_share(F.col("overall")))
 
 
 def kpi_summary(complaints: DataFrame, top: int = 3) -> DataFrame:
-    """The `top` busiest channels, ties by name, each beside the KPIs of all complaints."""
-    order = [F.desc("total"), F.asc_nulls_last("canal_ingreso")]
-    busiest = _channels_with_overall(complaints).orderBy(*order).limit(top)
-    rank = F.row_number().over(Window.orderBy(*order)).alias("channel_rank")
-    return busiest.select("canal_ingreso", rank, *busiest.columns[1:])
+    """The `top` busiest channels, ties by name, each beside the KPIs of all complaints.
+
+    The grand total travels as one more row ahead of the channels, so one pass gives both.
+    """
+    order = [F.desc("is_total"), F.desc("complaints"), F.asc_nulls_last("canal_ingreso")]
+    in_order = Window.orderBy(*order)
+    busiest = (
+        _parts_by_channel(complaints)
+        .rollup("canal_ingreso")
+        .agg(F.grouping("canal_ingreso").alias("is_total"), *add_kpi_parts())
+        .orderBy(*order)
+        .limit(top + 1)
+        .select(
+            "*",
+            F.first(F.struct("*")).over(in_order).alias("overall"),
+            (F.row_number().over(in_order) - 1).alias("channel_rank"),
+        )
+    )
+    overall = F.col("overall")
+    return busiest.where(F.col("channel_rank") > 0).select(
+        "canal_ingreso",
+        "channel_rank",
+        *_volume_and_share(overall["complaints"]),
+        *_rounded_kpis(overall.getField),
+    )

@@ -9,6 +9,7 @@ from carelake.catalogs import PLACEHOLDERS
 from carelake.functions.text import normalize_text
 from carelake.operators.graphs import connected_components
 from carelake.operators.joins import lookup
+from carelake.session import materialize
 
 
 def _identifier(column: str) -> Column:
@@ -17,13 +18,14 @@ def _identifier(column: str) -> Column:
     return F.when(~value.isin("", PLACEHOLDERS[column]), F.concat(F.lit(f"{column}:"), value))
 
 
-def with_person_ids(customers: DataFrame) -> DataFrame:
-    """Add `person_id`, the least id among the accounts that identifiers connect to this one.
+def with_person_ids(customers: DataFrame, *kept: str) -> DataFrame:
+    """Per account, the `kept` columns and `person_id`: the least id that identifiers connect it to.
 
     The holders of an identifier are each linked to the least of them, not to one another.
     """
+    accounts = materialize(customers.select("id_cliente", *kept, *PLACEHOLDERS))
     identifiers = F.explode(F.array(*map(_identifier, PLACEHOLDERS))).alias("identifier")
-    holders = customers.select(F.col("id_cliente").alias("node"), identifiers).where(
+    holders = accounts.select(F.col("id_cliente").alias("node"), identifiers).where(
         F.isnotnull("identifier")
     )
     shared = (
@@ -32,16 +34,14 @@ def with_person_ids(customers: DataFrame) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     components = connected_components(lookup(holders, shared, "identifier", "inner"))
-    return (
-        customers.join(components.withColumnRenamed("node", "id_cliente"), "id_cliente", "left")
-        .withColumn("person_id", F.coalesce("component", "id_cliente"))
-        .drop("component")
-    )
+    placed = accounts.join(components.withColumnRenamed("node", "id_cliente"), "id_cliente", "left")
+    person = F.coalesce("component", "id_cliente").alias("person_id")
+    return placed.select("id_cliente", *kept, person)
 
 
 def identity_clusters(customers: DataFrame, complaints: DataFrame) -> DataFrame:
     """Per account: its person, and that person's number of accounts and of complaints."""
-    accounts = with_person_ids(customers).select("id_cliente", "person_id")
+    accounts = with_person_ids(customers)
     persons = (
         accounts.join(complaints.groupBy("id_cliente").count(), "id_cliente", "left")
         .groupBy("person_id")

@@ -17,17 +17,16 @@ from carelake.functions.times import (
     shift,
     time_slot,
 )
-from carelake.operators.joins import lookup
 from carelake.operators.rows import require_not_null, union_all
 from carelake.operators.running import (
     Running,
     next_value,
     previous_value,
-    running_count,
+    rows_before,
     with_running,
 )
-from carelake.operators.temporal import with_events_in_range, with_next_event
-from carelake.session import materialize
+from carelake.operators.temporal import with_events_in_range
+from carelake.session import materialize, materialize_all
 
 # The kinds of contact from mildest to gravest, which also orders contacts of the same second.
 CONTACT_KINDS = ("fault", "chat", "call", "complaint")
@@ -59,14 +58,14 @@ def support_contacts(app_logs: DataFrame, calls: DataFrame, complaints: DataFram
 def _along_timeline(contacts: DataFrame, **aggregates: Running) -> DataFrame:
     gravity = F.array_position(F.lit(list(CONTACT_KINDS)), F.col("kind"))
     order = ["contact_at", gravity, "record_id"]
-    return with_running(contacts, ["id_cliente"], order, time_slot("contact_at", HOUR), **aggregates)
+    return with_running(materialize(contacts), ["id_cliente"], order, **aggregates)
 
 
 def contact_timeline(contacts: DataFrame) -> DataFrame:
     """Each customer's contacts numbered in time order, with the gap since the one before."""
     numbered = _along_timeline(
-        contacts, contact_no=running_count(), previous_at=previous_value(F.col("contact_at"))
-    )
+        contacts, earlier=rows_before(), previous_at=previous_value(F.col("contact_at"))
+    ).withColumn("contact_no", F.col("earlier") + 1)
     gap = seconds_between("previous_at", "contact_at").alias("gap_seconds")
     return numbered.select("id_cliente", "contact_no", "contact_at", "kind", "record_id", gap)
 
@@ -78,49 +77,69 @@ def contact_transitions(
     followed = _along_timeline(contacts, following=next_value(F.struct("contact_at", "kind")))
     gap = seconds_between("contact_at", "following.contact_at")
     goes_on = gap <= within_seconds
-    moves = followed.select(
+    per_customer = followed.groupBy(
         "id_cliente",
         F.col("kind").alias("from_kind"),
         F.when(goes_on, F.col("following.kind")).otherwise("end").alias("to_kind"),
-        F.when(goes_on, gap).alias("gap"),
-    )
-    same_origin = Window.partitionBy("tipo_plan", "from_kind")
+    ).agg(F.count("*").alias("moves"), F.sum(F.when(goes_on, gap)).alias("gap_seconds"))
+
+    moves, same_origin = F.sum("moves"), Window.partitionBy("tipo_plan", "from_kind")
     return (
-        lookup(moves, customers.select("id_cliente", "tipo_plan"), "id_cliente")
+        per_customer.join(customers, "id_cliente", "left")
         .groupBy("tipo_plan", "from_kind", "to_kind")
         .agg(
-            F.count("*").alias("transitions"),
-            (F.count("*") / F.sum(F.count("*")).over(same_origin)).alias("probability"),
-            (F.avg("gap") / HOUR).alias("avg_gap_hours"),
+            moves.alias("transitions"),
+            (moves / F.sum(moves).over(same_origin)).alias("probability"),
+            (F.sum("gap_seconds") / moves / HOUR).alias("avg_gap_hours"),
         )
     )
 
 
 def support_funnel(contacts: DataFrame, within_seconds: int = WEEK) -> DataFrame:
-    """Per month, how many of the days' first fault reports went on to a chat, a call, a complaint."""
+    """Per month, how many journeys from a fault went on to a chat, then a call, then a complaint.
+
+    A journey starts at a customer's first fault report of a day.
+    """
     contacts = materialize(contacts.drop("record_id"))
     first_kind, *steps = CONTACT_KINDS
+    kind, started = F.col("kind"), F.col("started_at")
+    stages = [
+        contacts.where(kind == first_kind)
+        .groupBy("id_cliente", "kind", F.to_date("contact_at"))
+        .agg(F.min("contact_at").alias("started_at"))
+        .select("id_cliente", started, kind, started.alias("reached_at"))
+    ]
+    for step in steps:
+        stages.append(_advance(stages[-1], contacts.where(kind == step), within_seconds))
+
+    hours_to_end = F.when(kind == steps[-1], hours_between(started, "reached_at"))
+    return (
+        union_all(stages)
+        .groupBy(month_start(started).alias("month_start"))
+        .agg(
+            F.count_if(kind == first_kind).alias("journeys"),
+            *[F.count_if(kind == step).alias(f"reached_{step}") for step in steps],
+            F.avg(hours_to_end).alias("avg_hours_to_complaint"),
+        )
+    )
 
-    def of_kind(kind: str) -> DataFrame:
-        return contacts.where(F.col("kind") == kind).drop("kind")
 
-    journeys = (
-        of_kind(first_kind)
-        .groupBy("id_cliente", F.to_date("contact_at"))
-        .agg(F.min("contact_at").alias(first_kind))
-        .select("id_cliente", first_kind)
-    )
-    deadline = shift(first_kind, within_seconds)
-    for reached, step in zip(CONTACT_KINDS, steps):
-        onward = with_next_event(
-            journeys, of_kind(step), ["id_cliente"], "contact_at", F.col(reached), deadline
-        )
-        journeys = onward.select(*journeys.columns, F.col("event.contact_at").alias(step))
+def _advance(journeys: DataFrame, contacts: DataFrame, within_seconds: int) -> DataFrame:
+    """The journeys that reach one of the contacts in time, each at its earliest such contact.
 
-    return journeys.groupBy(month_start(first_kind).alias("month_start")).agg(
-        F.count("*").alias("journeys"),
-        *[F.count(step).alias(f"reached_{step}") for step in steps],
-        F.avg(hours_between(first_kind, "complaint")).alias("avg_hours_to_complaint"),
+    Time is cut into slots as long as a journey may last. A customer starts one journey a day at
+    most, so a contact meets only the handful that started in its own slot or the one before.
+    """
+    first_slot = time_slot("started_at", within_seconds)
+    in_time = F.col("contact_at").between(F.col("reached_at"), shift("started_at", within_seconds))
+    slotted = contacts.withColumn("slot", time_slot("contact_at", within_seconds))
+    return (
+        journeys.drop("kind")
+        .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+        .join(slotted, ["id_cliente", "slot"])
+        .where(in_time)
+        .groupBy("id_cliente", "started_at", "kind")
+        .agg(F.min("contact_at").alias("reached_at"))
     )
 
 
@@ -128,10 +147,14 @@ def fault_before_complaint(
     complaints: DataFrame, fault_reports: DataFrame, within_seconds: int = 3 * DAY
 ) -> DataFrame:
     """Per complaint, how many faults its customer had just reported, and the last of them."""
-    reports = with_fault_details(fault_reports)
-    warned = with_events_in_range(
+    detailed = with_fault_details(fault_reports)
+    openings, reports = materialize_all(
         complaints.select("id_cliente", "id_reclamo", "fecha_apertura"),
-        reports.select("id_cliente", "timestamp", "id_log", "fault_type", "signal_dbm"),
+        detailed.select("id_cliente", "timestamp", "id_log", "fault_type", "signal_dbm"),
+    )
+    warned = with_events_in_range(
+        openings,
+        reports,
         ["id_cliente"],
         "timestamp",
         start=shift("fecha_apertura", -within_seconds),
@@ -150,14 +173,14 @@ def fault_before_complaint(
 
 def calls_during_complaint(complaints: DataFrame, calls: DataFrame) -> DataFrame:
     """Per valid complaint, the calls that its customer made while it was unresolved."""
-    effort = calls.select(
-        "id_cliente",
-        "fecha_llamada",
-        (F.col("resultado") == ABANDONED).cast("long").alias("abandoned"),
-        (F.col("tiempo_espera_seg") + F.col("tiempo_atencion_seg")).alias("call_seconds"),
+    abandoned = (F.col("resultado") == ABANDONED).cast("long").alias("abandoned")
+    seconds = (F.col("tiempo_espera_seg") + F.col("tiempo_atencion_seg")).alias("call_seconds")
+    spans, effort = materialize_all(
+        complaints.select("id_cliente", "id_reclamo", "fecha_apertura", "fecha_cierre"),
+        calls.select("id_cliente", "fecha_llamada", abandoned, seconds),
     )
     called = with_events_in_range(
-        complaints.select("id_cliente", "id_reclamo", "fecha_apertura", "fecha_cierre"),
+        spans,
         effort,
         ["id_cliente"],
         "fecha_llamada",

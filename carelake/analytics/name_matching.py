@@ -112,10 +112,8 @@ def match_names(
     that a person has a second account against the namesakes that words this common would have
     anyway, so common and short names score low. A short name is matched only if it is unambiguous.
     """
-    named = (
-        with_person_ids(customers)
-        .select("id_cliente", "nombre", "person_id")
-        .withColumn("words", _words(_given_name_first(_bare("nombre"))))
+    named = with_person_ids(customers, "nombre").withColumn(
+        "words", _words(_given_name_first(_bare("nombre")))
     )
     accounts = materialize(_with_name_keys(materialize(named).where(F.size("words") >= 2)))
     names = accounts.groupBy("key").agg(

@@ -77,7 +77,9 @@ def find_incidents(activity: DataFrame, sensitivity: Sensitivity = Sensitivity()
     )
 
     score = sum(map(F.col, signals))
-    unusual = scored.where((score >= sensitivity.hour_score) & (F.col("ratio") >= sensitivity.ratio))
+    unusual = scored.where(
+        (score >= sensitivity.hour_score) & (F.col("ratio") >= sensitivity.ratio)
+    )
     runs = merge_intervals(
         unusual, ["region"], "started_at", "ended_at", dict.fromkeys(signals, F.sum), HOUR
     )

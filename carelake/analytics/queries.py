@@ -30,7 +30,7 @@ from carelake.sources.delivery import Delivery
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline KPIs of the published complaints, beside the three busiest channels."""
-    return headline.kpi_summary(Lake(spark, data_dir).enriched_complaints())
+    return headline.kpi_summary(Lake(spark, data_dir).weighted_complaints())
 
 
 def kpi_by_channel_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,22 +57,26 @@ def top_complainers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ttr_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the time to resolution by type and escalations."""
-    return workload.ttr_percentiles(Lake(spark, data_dir).valid_complaints())
+    complaints = Lake(spark, data_dir).valid_complaints(up_to="num_reescalamientos")
+    return workload.ttr_percentiles(complaints)
 
 
 def backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unresolved complaints per region at the end of each day, open ones included."""
-    return workload.daily_backlog(Lake(spark, data_dir).valid_and_open_complaints())
+    complaints = Lake(spark, data_dir).valid_and_open_complaints(up_to="region")
+    return workload.daily_backlog(complaints)
 
 
 def resolution_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of complaints still unresolved after each number of days, by type."""
-    return workload.resolution_survival(Lake(spark, data_dir).valid_and_open_complaints())
+    complaints = Lake(spark, data_dir).valid_and_open_complaints(up_to="tipo_reclamo")
+    return workload.resolution_survival(complaints)
 
 
 def complaint_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a region's complaints jumped far above their recent level."""
-    return workload.spike_days(Lake(spark, data_dir).valid_and_open_complaints())
+    complaints = Lake(spark, data_dir).valid_and_open_complaints(up_to="region")
+    return workload.spike_days(complaints)
 
 
 def repeat_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +86,14 @@ def repeat_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_complaint_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true time to resolution: from each complaint to the close of its last repeat."""
-    return repeats.repeat_chains(Lake(spark, data_dir).valid_complaints())
+    complaints = Lake(spark, data_dir).valid_complaints(up_to="tipo_reclamo")
+    return repeats.repeat_chains(complaints)
 
 
 def complaint_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods during which each customer had something unresolved."""
-    return repeats.complaint_episodes(Lake(spark, data_dir).valid_complaints())
+    complaints = Lake(spark, data_dir).valid_complaints(up_to="tipo_reclamo")
+    return repeats.complaint_episodes(complaints)
 
 
 def csat_raking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,19 +159,22 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_with_open_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact list for follow-up: customers with a complaint that is still open."""
     lake = Lake(spark, data_dir)
-    return customers.with_open_complaints(lake.customers(), lake.valid_and_open_complaints())
+    complaints = lake.valid_and_open_complaints(up_to="fecha_cierre")
+    return customers.with_open_complaints(lake.customers(), complaints)
 
 
 def signup_cohort_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint rates by sign-up month and plan, and who complained in their first 90 days."""
     lake = Lake(spark, data_dir)
-    return customers.signup_cohorts(lake.customers(), lake.valid_and_open_complaints())
+    complaints = lake.valid_and_open_complaints(up_to="fecha_cierre")
+    return customers.signup_cohorts(lake.customers(), complaints)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped into persons by shared identifiers, with each person's complaints."""
     lake = Lake(spark, data_dir)
-    return identity.identity_clusters(lake.customers(), lake.valid_complaints())
+    complaints = lake.valid_complaints(up_to="fecha_cierre")
+    return identity.identity_clusters(lake.customers(), complaints)
 
 
 def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +184,8 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _contacts(lake: Lake) -> DataFrame:
     in_app = lake.app_events(FAULT_EVENT, CHAT_EVENT)
-    return journeys.support_contacts(in_app, lake.calls(), lake.valid_and_open_complaints())
+    complaints = lake.valid_and_open_complaints(up_to="fecha_cierre")
+    return journeys.support_contacts(in_app, lake.calls(), complaints)
 
 
 def customer_timeline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -201,13 +211,15 @@ def support_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def fault_before_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last fault reported in the three days before each complaint: a missed early warning."""
     lake = Lake(spark, data_dir)
-    return journeys.fault_before_complaint(lake.valid_complaints(), lake.fault_reports())
+    complaints = lake.valid_complaints(up_to="fecha_cierre")
+    return journeys.fault_before_complaint(complaints, lake.fault_reports())
 
 
 def calls_during_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer effort: the calls made while each complaint was unresolved."""
     lake = Lake(spark, data_dir)
-    return journeys.calls_during_complaint(lake.valid_complaints(), lake.calls())
+    complaints = lake.valid_complaints(up_to="fecha_cierre")
+    return journeys.calls_during_complaint(complaints, lake.calls())
 
 
 def outage_affected_customers(spark: SparkSession, data_dir: str) -> DataFrame:

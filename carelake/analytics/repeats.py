@@ -13,6 +13,7 @@ from carelake.operators.temporal import merge_intervals, with_events_in_range, w
 from carelake.session import materialize
 
 SAME_MATTER = ["id_cliente", "tipo_reclamo"]
+_SPAN = [*SAME_MATTER, "id_reclamo", "fecha_apertura", "fecha_cierre"]
 
 
 def _openings(complaints: DataFrame) -> DataFrame:
@@ -29,9 +30,10 @@ def repeat_complaints(complaints: DataFrame, within_seconds: int = WEEK) -> Data
 
     `flag_agrees` says whether the source's own `reabierto_7dias` tells the same story.
     """
+    spans = materialize(complaints.select(*_SPAN, "reabierto_7dias"))
     followed = with_events_in_range(
-        complaints.select(*SAME_MATTER, "id_reclamo", "fecha_cierre", "reabierto_7dias"),
-        _openings(complaints),
+        spans.drop("fecha_apertura"),
+        _openings(spans),
         SAME_MATTER,
         "fecha_apertura",
         *_after_closing(within_seconds),
@@ -48,22 +50,18 @@ def repeat_complaints(complaints: DataFrame, within_seconds: int = WEEK) -> Data
 
 def repeat_chains(complaints: DataFrame, within_seconds: int = WEEK) -> DataFrame:
     """Follow each complaint from repeat to repeat, to the one that ended the matter."""
+    spans = materialize(complaints.select(*_SPAN))
     followed = with_next_event(
-        complaints.select(*SAME_MATTER, "id_reclamo", "fecha_apertura", "fecha_cierre"),
-        _openings(complaints),
-        SAME_MATTER,
-        "fecha_apertura",
-        *_after_closing(within_seconds),
+        spans, _openings(spans), SAME_MATTER, "fecha_apertura", *_after_closing(within_seconds)
     )
-    node, target = F.col("id_reclamo").alias("node"), F.col("event.id_reclamo").alias("target")
-    linked = materialize(followed.select(node, target, "fecha_apertura", "fecha_cierre"))
+    links = followed.select("id_reclamo", "event.id_reclamo").toDF("node", "target").dropna()
 
-    closings = linked.select(F.col("node").alias("end"), F.col("fecha_cierre").alias("end_closed"))
-    chains = lookup(follow_chains(linked.where(F.isnotnull("target"))), closings, "end")
+    closings = spans.select("id_reclamo", "fecha_cierre").toDF("end", "end_closed")
+    chains = lookup(follow_chains(links), closings, "end").withColumnRenamed("node", "id_reclamo")
     final_close = F.coalesce("end_closed", "fecha_cierre")
-    return linked.join(chains, "node", "left").select(
-        F.col("node").alias("id_reclamo"),
-        F.coalesce("end", "node").alias("final_id"),
+    return spans.join(chains, "id_reclamo", "left").select(
+        "id_reclamo",
+        F.coalesce("end", "id_reclamo").alias("final_id"),
         F.zeroifnull("hops").alias("hops"),
         final_close.alias("final_close"),
         hours_between("fecha_apertura", final_close).alias("total_hours"),

@@ -22,7 +22,6 @@ def ttr_percentiles(complaints: DataFrame) -> DataFrame:
         ["tipo_reclamo", "escalations"],
         "duracion_horas",
         {"p50_hours": 50, "p90_hours": 90, "p99_hours": 99},
-        block_width=100,
     ).withColumnsRenamed({"count": "complaints", "mean": "mean_hours", "max": "max_hours"})
 
 
@@ -74,7 +73,9 @@ def resolution_survival(complaints: DataFrame, as_of: datetime = AS_OF) -> DataF
     by_age = (
         complaints.where(F.col("fecha_apertura") <= now)
         .groupBy("tipo_reclamo", F.floor(age / DAY).cast("int").alias("age_days"))
-        .agg(F.count("*").alias("ended"), F.count_if(F.col("fecha_cierre") <= now).alias("resolved"))
+        .agg(
+            F.count("*").alias("ended"), F.count_if(F.col("fecha_cierre") <= now).alias("resolved")
+        )
     )
     of_type = Window.partitionBy("tipo_reclamo")
     surviving = 1 - F.col("resolved") / F.col("at_risk")

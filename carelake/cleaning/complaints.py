@@ -17,7 +17,7 @@ from carelake.cleaning.rules import BAD_DURATION, BAD_TIME, MISSING_REQUIRED, Cl
 from carelake.functions.service import first_contact_flag
 from carelake.functions.text import impute_blank, map_to_catalog
 from carelake.functions.times import duration_hours, parse_timestamp, seconds_between
-from carelake.operators.dedup import dedup_by_key
+from carelake.operators.dedup import dedup_by_key, duplicate_keys
 from carelake.operators.joins import lookup
 from carelake.operators.rows import nan_to_null, project_rename, with_computed_once
 
@@ -57,20 +57,27 @@ def assess_complaints(rows: DataFrame) -> DataFrame:
 def standardise_complaints(
     assessed: DataFrame, catalog: Mapping[str, str] = TYPE_OF_SPELLING
 ) -> DataFrame:
-    """Type the times, apply the catalogs, and replace the agent's guesses with computed values."""
-    return assessed.withColumns(
-        {
-            "fecha_apertura": F.col("_opened"),
-            "fecha_cierre": F.col("_closed"),
-            "tipo_reclamo": map_to_catalog("tipo_reclamo", catalog, FALLBACK_TYPE),
-            "canal_ingreso": impute_blank(F.col("canal_ingreso"), UNKNOWN_CHANNEL),
-            "duracion_horas": duration_hours("_opened", "_closed"),
-            "resuelto_primer_contacto": first_contact_flag(F.col("num_reescalamientos")),
-        }
-    ).drop("_opened", "_closed", "reason")
+    """Type the times, apply the catalogs, and replace the agent's guesses with computed values.
 
+    Columns after the two times may be missing.
+    """
+    from_times = {
+        "fecha_apertura": F.col("_opened"),
+        "fecha_cierre": F.col("_closed"),
+        "duracion_horas": duration_hours("_opened", "_closed"),
+    }
+    others = {
+        "tipo_reclamo": map_to_catalog("tipo_reclamo", catalog, FALLBACK_TYPE),
+        "canal_ingreso": impute_blank(F.col("canal_ingreso"), UNKNOWN_CHANNEL),
+        "resuelto_primer_contacto": first_contact_flag(F.col("num_reescalamientos")),
+    }
+    present = {name: value for name, value in others.items() if name in assessed.columns}
+    return assessed.withColumns(from_times | present).drop("_opened", "_closed", "reason")
 
-COMPLAINT_RULES = CleaningRules(surviving_complaints, assess_complaints, standardise_complaints)
+
+COMPLAINT_RULES = CleaningRules(
+    surviving_complaints, assess_complaints, standardise_complaints, assessed_up_to="fecha_cierre"
+)
 
 
 def classify_complaints(rows: DataFrame) -> DataFrame:
@@ -100,3 +107,12 @@ def enrich_customers(complaints: DataFrame, customers: DataFrame) -> DataFrame:
     attributes = project_rename(customers, {"id_cliente": "id_cliente", **CUSTOMER_ATTRIBUTES})
     enriched = lookup(complaints, attributes, "id_cliente")
     return enriched.select("id_cliente", *enriched.drop("id_cliente").columns)
+
+
+def with_published_copies(complaints: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add `copies`, the rows that `enrich_customers` makes of a complaint, without making them.
+
+    Only the few repeated customers take part in the join, each as a single row.
+    """
+    repeated = duplicate_keys(customers, "id_cliente")
+    return lookup(complaints, repeated, "id_cliente").fillna({"copies": 1})

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.dedup import surplus_rows
+from carelake.operators.dedup import columns_up_to, surplus_rows
 from carelake.operators.rows import nan_to_null, union_all
+from carelake.session import materialize
 
 # Why a row is dropped. The first reason that applies is the one reported.
 DUPLICATES = "duplicates"
@@ -25,12 +26,14 @@ class CleaningRules:
     """How one source is cleaned. Clean rows, quarantine and counts all follow from these steps.
 
     `survivors` keeps one raw row per key, before any row is looked at for faults. `assess` adds
-    the column `reason`, null for a sound row. `standardise` turns assessed rows into clean ones.
+    the column `reason`, null for a sound row, and looks at no column after `assessed_up_to`.
+    `standardise` turns assessed rows into clean ones.
     """
 
     survivors: Step
     assess: Step
     standardise: Step
+    assessed_up_to: str
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The sound survivors in their standard form."""
@@ -42,11 +45,23 @@ class CleaningRules:
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """Every raw row that `clean` drops, whole, with its `reason`."""
-        survivors = self.survivors(raw)
-        copies = surplus_rows(nan_to_null(raw), survivors).withColumn("reason", F.lit(DUPLICATES))
-        unsound = self.assess(survivors).where(F.col("reason").isNotNull())
+        suspects = materialize(nan_to_null(self._suspects(raw)))
+        survivors = self.survivors(suspects)
+        copies = surplus_rows(suspects, survivors).withColumn("reason", F.lit(DUPLICATES))
+        unsound = self.assess(survivors).where(F.isnotnull("reason"))
         return copies.unionByName(unsound.select(*copies.columns))
 
+    def _suspects(self, raw: DataFrame) -> DataFrame:
+        """The few rows whose key, the first column, is repeated or has an unsound row."""
+        key = F.col(raw.columns[0])
+        doubtful = (
+            self.assess(raw)
+            .groupBy(key.alias("_key"))
+            .agg(((F.count("*") > 1) | (F.count("reason") > 0)).alias("_is_doubtful"))
+            .where("_is_doubtful")
+        )
+        return raw.join(doubtful, key.eqNullSafe(F.col("_key")), "left_semi")
+
     def funnel(self, raw: DataFrame) -> DataFrame:
         """One row: `rows_in`, the rows dropped for each reason, and `rows_kept`.
 
@@ -56,7 +71,7 @@ class CleaningRules:
         reason = F.col("reason")
         faults = (MISSING_REQUIRED, BAD_TIME, BAD_DURATION)
         arrived = raw.agg(F.count("*").alias("rows_in"))
-        survived = self.assess(self.survivors(raw)).agg(
+        survived = self.assess(self.survivors(columns_up_to(raw, self.assessed_up_to))).agg(
             F.count("*").alias("survivors"),
             *[F.count_if(reason == fault).alias(fault) for fault in faults],
             F.count_if(reason.isNull()).alias("rows_kept"),

@@ -67,9 +67,15 @@ def _standardise_calls(assessed: DataFrame) -> DataFrame:
     )
 
 
-CUSTOMER_RULES = CleaningRules(_surviving_customers, _assess_customers, _standardise_customers)
-APP_LOG_RULES = CleaningRules(_surviving_app_logs, _assess_app_logs, _standardise_app_logs)
-CALL_RULES = CleaningRules(_surviving_calls, _assess_calls, _standardise_calls)
+CUSTOMER_RULES = CleaningRules(
+    _surviving_customers, _assess_customers, _standardise_customers, assessed_up_to="nombre"
+)
+APP_LOG_RULES = CleaningRules(
+    _surviving_app_logs, _assess_app_logs, _standardise_app_logs, assessed_up_to="timestamp"
+)
+CALL_RULES = CleaningRules(
+    _surviving_calls, _assess_calls, _standardise_calls, assessed_up_to="tiempo_atencion_seg"
+)
 
 RULES = {
     "clientes": CUSTOMER_RULES,
@@ -79,6 +85,11 @@ RULES = {
 }
 
 
+def clean_customer_ids(raw: DataFrame) -> DataFrame:
+    """The ids of the clean customers. Nulls sort last, so any named row makes a named survivor."""
+    return _assess_customers(raw).where(F.isnull("reason")).select("id_cliente").distinct()
+
+
 def clean_app_events(raw: DataFrame, *events: str) -> DataFrame:
     """The clean logs of the named events. Copies are identical, so others are never shuffled."""
     return APP_LOG_RULES.clean(raw.where(normalize_text("evento").isin(*events)))

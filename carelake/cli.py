@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from carelake.jobs import all_jobs
 from carelake.plans.daily import STAGES, DailyRun
 from carelake.plans.publish import open_serving_tables
-from carelake.session import build_session
+from carelake.session import build_session, scratch_space
 from carelake.sources.synthetic import SyntheticSources
 
 CHECKS_FAILED = 3
@@ -91,7 +91,9 @@ def _run(options: argparse.Namespace) -> None:
     if options.out_dir and "out_dir" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} stores no tables; use --save to keep its result")
     where = {"out_dir": options.out_dir} if options.out_dir else {}
-    _deliver(job(build_session(), options.data_dir, **where), options)
+    spark = build_session()
+    with scratch_space(spark):
+        _deliver(job(spark, options.data_dir, **where), options)
 
 
 def _sql(options: argparse.Namespace) -> None:

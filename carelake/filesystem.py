@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,18 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(location).toUri().toASCIIString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder in `parent`. That folder alone is removed after the block."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    fs, location = _locate(spark, path)
+    fs.mkdirs(location)
+    try:
+        yield path
+    finally:
+        fs.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     fs, location = _locate(spark, path)

@@ -8,26 +8,27 @@ from pyspark.sql import functions as F
 from carelake.cleaning.complaints import OPEN, VALID, classify_complaints
 from carelake.functions.service import KPI_PARTS, kpi_parts, kpis_from_parts
 from carelake.functions.text import names_where
-from carelake.incremental.merge import INITIAL_BATCH, merge_by_key, refresh_derived
+from carelake.incremental.merge import INITIAL_BATCH, refresh_derived
 from carelake.operators.dedup import dedup_by_key
 from carelake.operators.rows import nan_to_null
 from carelake.schemas import COMPLAINTS
+from carelake.sinks.keyed_table import KeyedTable
 from carelake.sinks.layout import Layout, by_period
 from carelake.sinks.stored_table import StoredTable
 
 
 def latest_states(states: DataFrame) -> DataFrame:
-    """Per complaint the state of its latest change, whenever that arrived; any change beats none."""
+    """Per complaint the state of its latest change, whenever it arrived. Any change beats none."""
     newest_first = [F.desc_nulls_last("fecha_cambio"), F.desc_nulls_last("id_cambio")]
     return dedup_by_key(states, ["id_reclamo"], newest_first)
 
 
 def states_from_changes(changes: DataFrame) -> DataFrame:
-    """Each changed complaint's cleaned state. `standing` is null if it is deleted or unusable.
+    """The cleaned state after each change. `standing` is null if it is deleted or unusable.
 
     Such a state is kept all the same, so that an older change cannot bring the complaint back.
     """
-    states = classify_complaints(nan_to_null(latest_states(changes)))
+    states = classify_complaints(nan_to_null(changes))
     standing = F.when(~F.col("borrado"), F.col("standing"))
     return states.withColumn("standing", standing).drop("borrado")
 
@@ -49,13 +50,11 @@ def current_complaints(states: DataFrame) -> DataFrame:
 
 
 class ComplaintStore:
-    """The latest state of every complaint, partitioned by period of opening.
-
-    Most changes concern recent complaints, so most periods are not rewritten.
-    """
+    """The latest state of every complaint, partitioned by period of opening."""
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
-        self.states = StoredTable(spark, f"{folder}/states", Layout(by_period("fecha_apertura", grain)))
+        layout = Layout(by_period("fecha_apertura", grain))
+        self.states = KeyedTable(spark, f"{folder}/states", "id_reclamo", layout)
 
     def load(self, valid_complaints: DataFrame) -> None:
         """Write the starting table, unless there is one."""
@@ -64,7 +63,7 @@ class ComplaintStore:
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         """Merge a batch of the change feed. Batches may come in any order, or twice."""
-        merge_by_key(self.states, states_from_changes(changes), "id_reclamo", latest_states, batch)
+        self.states.merge(states_from_changes(changes), latest_states, batch)
 
     def complaints(self) -> DataFrame:
         """The clean complaint table as it now stands."""
@@ -80,7 +79,8 @@ class ComplaintKpiStore(ComplaintStore):
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
         super().__init__(spark, folder, grain)
-        self.daily = StoredTable(spark, f"{folder}/daily_kpis", Layout(by_period("opened_day", grain)))
+        layout = Layout(by_period("opened_day", grain))
+        self.daily = StoredTable(spark, f"{folder}/daily_kpis", layout)
 
     def load(self, valid_complaints: DataFrame) -> None:
         """Write the starting tables, unless there are some."""
@@ -139,6 +139,6 @@ def diff_complaints(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def preview_changes(valid_complaints: DataFrame, changes: DataFrame) -> DataFrame:
     """What applying the feed would change. Only complaints that it mentions are compared."""
-    states = states_from_changes(changes)
+    states = latest_states(states_from_changes(changes))
     mentioned = valid_complaints.join(states.select("id_reclamo"), "id_reclamo", "left_semi")
     return diff_complaints(mentioned, current_complaints(states))

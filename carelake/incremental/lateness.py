@@ -7,23 +7,22 @@ from pyspark.sql import functions as F
 
 from carelake.functions.numbers import percentage
 from carelake.functions.times import DAY, HOUR, MINUTE, WEEK, seconds_between
-from carelake.operators.running import running_max, with_range_blocks, with_running
+from carelake.operators.running import max_before, with_running
 
 # The greatest lateness of each bucket, in seconds. Anything later is `longer`.
 LATENESS_BUCKETS = {"on_time": 0, "minute": MINUTE, "hour": HOUR, "day": DAY, "week": WEEK}
 
 
 def lateness_profile(app_logs: DataFrame) -> DataFrame:
-    """Events by how far each lags behind the newest one that arrived up to it, in `id_log` order."""
-    arrivals = with_range_blocks(app_logs.select("id_log", "timestamp"), ["id_log"], "block")
-    timed = with_running(
-        arrivals, [], ["id_log"], F.col("block"), newest=running_max(F.col("timestamp"))
-    )
-    lateness = seconds_between("timestamp", "newest")
+    """Events by how far each lags behind the newest one before it in `id_log` order."""
+    arrivals = app_logs.select("id_log", "timestamp")
+    timed = with_running(arrivals, [], ["id_log"], newest=max_before(F.col("timestamp")))
+    lateness = F.greatest(seconds_between("timestamp", "newest"), F.lit(0))
     fitting = [F.when(lateness <= limit, name) for name, limit in LATENESS_BUCKETS.items()]
     buckets = timed.groupBy(F.coalesce(*fitting, F.lit("longer")).alias("bucket")).agg(
         F.count("*").alias("events"), F.max(lateness).alias("max_seconds")
     )
     all_buckets = Window.partitionBy()
     so_far = F.sum("events").over(all_buckets.orderBy("max_seconds"))
-    return buckets.withColumn("cumulative_pct", percentage(so_far, F.sum("events").over(all_buckets)))
+    total = F.sum("events").over(all_buckets)
+    return buckets.withColumn("cumulative_pct", percentage(so_far, total))

@@ -1,14 +1,12 @@
-"""Applying a batch to a stored table exactly once, rewriting only the partitions it touches."""
+"""Cutting a feed into batches, and updating aggregate tables only where a batch touches them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.joins import lookup
-from carelake.session import materialize
 from carelake.sinks.stored_table import StoredTable
 
 INITIAL_BATCH = "initial"
@@ -33,35 +31,6 @@ def feed_batches(feed: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]
             yield f"changes_{low}_to_{high}_rows_{rows}", feed.where(change_id.between(low, high))
 
 
-def rewrite_keys(
-    table: StoredTable, partitions: Sequence[str], updates: DataFrame, key: str, combine: Combine, batch: str
-) -> None:
-    """Within `partitions`, replace the rows of each updated key with `combine` of old and new.
-
-    The rows of other keys are carried over without being combined.
-    """
-    keys = updates.select(key).distinct()
-    stored = table.read(partitions, if_new=updates.schema)
-    combined = combine(updates.unionByName(lookup(stored, keys, key, "left_semi")))
-    table.replace(combined.unionByName(lookup(stored, keys, key, "left_anti")), batch, partitions)
-
-
-def merge_by_key(
-    table: StoredTable, updates: DataFrame, key: str, combine: Combine, batch: str
-) -> None:
-    """Merge `updates` into a table with one row per `key`, whose rows may change partition.
-
-    Of the whole table only the key and the partition's source column are read, to find where
-    the updated keys now live.
-    """
-    if table.has_applied(batch):
-        return
-    updates = materialize(updates)
-    present = table.read(if_new=updates.schema).join(updates, key, "left_semi")
-    touched = table.partitions_of(updates.unionByName(present))
-    rewrite_keys(table, touched, updates, key, combine, batch)
-
-
 def merge_totals(table: StoredTable, totals: DataFrame, combine: Combine, batch: str) -> None:
     """Add partial aggregates to a table of aggregates; `combine` sums rows of the same group."""
     if table.has_applied(batch):

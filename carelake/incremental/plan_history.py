@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.text import normalize_text
-from carelake.functions.times import HOUR, time_slot
+from carelake.functions.times import instant
 from carelake.incremental.merge import INITIAL_BATCH, pending_batches
 from carelake.operators.dedup import dedup_by_key
 from carelake.operators.joins import lookup
 from carelake.operators.rows import union_all
 from carelake.operators.running import (
-    Running,
+    across_blocks,
     next_value,
     previous_value,
-    running_count,
-    with_running,
+    rows_before,
+    split_hot_keys,
 )
 from carelake.operators.temporal import with_latest_event
-from carelake.session import materialize
-from carelake.sinks.layout import Layout, by_hash
+from carelake.session import materialize, materialize_all, scratch_space
+from carelake.sinks.keyed_table import KeyedTable
 from carelake.sinks.stored_table import StoredTable
 
 
@@ -46,11 +48,6 @@ def _entries(changes: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _in_time_order(entries: DataFrame, **aggregates: Running) -> DataFrame:
-    block = time_slot("valid_from", HOUR)
-    return with_running(entries, ["id_cliente"], ["valid_from"], block, **aggregates)
-
-
 def _as_versions(entries: DataFrame, number: Column, valid_to: Column) -> DataFrame:
     return entries.select(
         "id_cliente",
@@ -65,15 +62,15 @@ def _as_versions(entries: DataFrame, number: Column, valid_to: Column) -> DataFr
 
 def _versions(entries: DataFrame) -> DataFrame:
     """The last entry of each moment starts a version, if it differs from the one before."""
-    values = F.struct("tipo_plan", "region")
+    values, timeline = F.struct("tipo_plan", "region"), (["id_cliente"], ["valid_from"])
     settled = dedup_by_key(entries, ["id_cliente", "valid_from"], [F.desc("id_cambio")])
-    effective = (
-        _in_time_order(settled.drop("id_cambio"), earlier=previous_value(values))
-        .where(~values.eqNullSafe(F.col("earlier")))
-        .drop("earlier")
+    blocks = split_hot_keys(materialize(settled.drop("id_cambio")), *timeline)
+    compared = across_blocks(blocks, *timeline, previous=previous_value(values))
+    effective = compared.where(~values.eqNullSafe(F.col("previous")))
+    numbered = across_blocks(
+        effective, *timeline, earlier=rows_before(), until=next_value(F.col("valid_from"))
     )
-    numbered = _in_time_order(effective, n=running_count(), until=next_value(F.col("valid_from")))
-    return _as_versions(numbered, F.col("n"), F.col("until"))
+    return _as_versions(numbered, F.col("earlier") + 1, F.col("until"))
 
 
 def plan_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
@@ -88,10 +85,10 @@ class PlanHistory:
     entry is kept in a ledger, from which the versions of a batch's customers are rebuilt.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        layout = Layout(by_hash("id_cliente", buckets))
-        self.ledger = StoredTable(spark, f"{folder}/ledger", layout)
-        self.versions = StoredTable(spark, f"{folder}/versions", layout)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.ledger = StoredTable(spark, f"{folder}/ledger")
+        self.versions = KeyedTable(spark, f"{folder}/versions", "id_cliente")
 
     def load(self, customers: DataFrame) -> None:
         """Give every clean customer a first version, unless that has been done."""
@@ -109,34 +106,25 @@ class PlanHistory:
             self._rebuild(pending)
 
     def _rebuild(self, batch: str) -> None:
-        buckets = self.ledger.changed_by(batch)
         changed = self.ledger.written_by(batch).select("id_cliente").distinct()
-        rebuilt = _versions(lookup(self.ledger.read(buckets), changed, "id_cliente", "left_semi"))
-        others = lookup(self.versions.read(buckets), changed, "id_cliente", "left_anti")
-        self.versions.replace(others.unionByName(rebuilt), batch, buckets)
+        entries = lookup(self.ledger.read(), changed, "id_cliente", "left_semi")
+        with scratch_space(self.spark):
+            self.versions.upsert(_versions(entries), batch)
 
 
 def with_plan_at_opening(complaints: DataFrame, versions: DataFrame) -> DataFrame:
     """Each complaint once, with the version that held at its opening and the current plan."""
-    versions = materialize(versions)
-    version = F.struct("valid_from", "version_no", "tipo_plan", "region")
-    ends = versions.groupBy("id_cliente").agg(
-        F.min_by(version, "version_no").alias("first_version"),
-        F.max_by("tipo_plan", "version_no").alias("current_plan"),
-    )
-    openings = complaints.select("id_reclamo", "id_cliente", "fecha_apertura")
-    after_change = with_latest_event(
-        openings,
-        versions.select("id_cliente", "valid_from", "version_no", "tipo_plan", "region"),
-        ["id_cliente"],
-        "valid_from",
-        until=F.col("fecha_apertura"),
+    since = F.coalesce("valid_from", instant(date.min)).alias("since")
+    openings, periods = materialize_all(
+        complaints.select("id_reclamo", "id_cliente", "fecha_apertura"),
+        versions.select("id_cliente", since, "version_no", "tipo_plan", "region", "is_current"),
     )
-    held = F.coalesce("event", "first_version")
-    return lookup(after_change, ends, "id_cliente").select(
+    held = with_latest_event(openings, periods, ["id_cliente"], "since", F.col("fecha_apertura"))
+    current = periods.where("is_current").select("id_cliente", "tipo_plan")
+    return lookup(held, current, "id_cliente").select(
         *openings.columns,
-        held["version_no"].alias("version_no"),
-        held["tipo_plan"].alias("plan_at_opening"),
-        held["region"].alias("region_at_opening"),
-        "current_plan",
+        "event.version_no",
+        F.col("event.tipo_plan").alias("plan_at_opening"),
+        F.col("event.region").alias("region_at_opening"),
+        F.col("tipo_plan").alias("current_plan"),
     )

@@ -6,24 +6,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.catalogs import FALLBACK_TYPE, TYPE_OF_SPELLING, UNKNOWN_CHANNEL
-from carelake.cleaning.complaints import CUSTOMER_ATTRIBUTES, surviving_complaints
+from carelake.cleaning.complaints import CUSTOMER_ATTRIBUTES
 from carelake.cleaning.tables import CALL_RULES, RULES
 from carelake.functions.payload import parse_payload, serialize_payload
 from carelake.functions.service import first_contact_flag
 from carelake.functions.text import impute_blank, map_to_catalog, normalize_text
 from carelake.functions.times import duration_hours, parse_timestamp, total_minutes
 from carelake.lake import Lake
-from carelake.operators.rows import nan_to_null, project_rename, require_not_null, union_all
+from carelake.operators.rows import (
+    nan_to_null,
+    project_rename,
+    require_not_null,
+    union_all,
+    with_computed_once,
+)
 from carelake.schemas import KEYS
 
 
 def _beside(lake: Lake, source: str, *shown: str, **results: Column) -> DataFrame:
-    return lake.raw(source).withColumns(results).select(KEYS[source], *shown, *results)
+    return with_computed_once(lake.raw(source), **results).select(KEYS[source], *shown, *results)
 
 
 def deduplicated_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one raw row that is kept of each complaint."""
-    return surviving_complaints(Lake(spark, data_dir).raw("reclamos"))
+    return Lake(spark, data_dir).surviving_complaints()
 
 
 def complaints_without_nan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +51,8 @@ def parsed_complaint_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaints_with_readable_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complaints whose opening and closing can both be read."""
     times = ["opened", "closed"]
-    return require_not_null(parsed_complaint_times(spark, data_dir), times).select("id_reclamo", *times)
+    parsed = parsed_complaint_times(spark, data_dir).select("id_reclamo", *times)
+    return require_not_null(parsed, times)
 
 
 def chronological_complaints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,11 @@ def landed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.row_counts(Lake(spark, data_dir).raw_tables())
 
 
+def landed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls exactly as they were landed."""
+    return Lake(spark, data_dir).raw("call_center")
+
+
 def complaint_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed complaints are unclosed, escalated or reopened."""
     conditions = {
@@ -75,7 +80,7 @@ def unknown_complainer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_complaints(spark: SparkSession, data_dir: str, count: int = 1) -> DataFrame:
     """A preview of the valid complaints with the least ids."""
-    complaints = Lake(spark, data_dir).valid_complaints()
+    complaints = Lake(spark, data_dir).valid_complaints(up_to="tipo_reclamo")
     shown = complaints.select("id_reclamo", "tipo_reclamo", "duracion_horas")
     return shown.orderBy("id_reclamo").limit(count)
 

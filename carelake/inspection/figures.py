@@ -9,7 +9,7 @@ from carelake.lake import Lake
 
 
 def _overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    return headline.overall_kpis(Lake(spark, data_dir).enriched_complaints())
+    return headline.overall_kpis(Lake(spark, data_dir).weighted_complaints())
 
 
 def mean_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +29,10 @@ def mean_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intake channel's complaints and share."""
-    return headline.channel_shares(Lake(spark, data_dir).enriched_complaints())
+    return headline.channel_shares(Lake(spark, data_dir).weighted_complaints())
 
 
 def busiest_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three channels with the most complaints."""
-    summary = headline.kpi_summary(Lake(spark, data_dir).enriched_complaints())
+    summary = headline.kpi_summary(Lake(spark, data_dir).weighted_complaints())
     return summary.select("canal_ingreso", "channel_rank", "total", "share_pct")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake import schemas
 from carelake.catalogs import FAULT_EVENT
 from carelake.cleaning import complaints, tables
+from carelake.operators.dedup import columns_up_to
 from carelake.session import configure
 
 TABLE_SCHEMAS = {
@@ -24,7 +25,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 class Lake:
-    """Lazy DataFrames over the landed tables in `data_dir`, such as the extract stage writes."""
+    """Lazy DataFrames over the landed tables in `data_dir`, such as the extract stage writes.
+
+    Where a method takes `up_to`, it reads no landed column after that one. The duration is
+    computed from the times, and so is always there.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = configure(spark)
@@ -62,17 +67,30 @@ class Lake:
         """Clean customers, one per id."""
         return self.clean_table("clientes")
 
+    def customer_ids(self) -> DataFrame:
+        """Just the `id_cliente` of the clean customers."""
+        return tables.clean_customer_ids(self.raw("clientes"))
+
     def enriched_complaints(self) -> DataFrame:
         """Complaints as they are published, once per landed row of their customer."""
         return self.clean_table("reclamos")
 
-    def valid_complaints(self) -> DataFrame:
+    def weighted_complaints(self, up_to: str | None = None) -> DataFrame:
+        """Each published complaint once, with the number of its published `copies`."""
+        clean = complaints.COMPLAINT_RULES.clean(columns_up_to(self.raw("reclamos"), up_to))
+        return complaints.with_published_copies(clean, self.raw("clientes"))
+
+    def surviving_complaints(self, up_to: str | None = None) -> DataFrame:
+        """The one landed row that is kept of each complaint, before any cleaning."""
+        return complaints.surviving_complaints(columns_up_to(self.raw("reclamos"), up_to))
+
+    def valid_complaints(self, up_to: str | None = None) -> DataFrame:
         """Closed complaints with sound times, one per id."""
-        return complaints.valid_complaints(self.raw("reclamos"))
+        return complaints.valid_complaints(columns_up_to(self.raw("reclamos"), up_to))
 
-    def valid_and_open_complaints(self) -> DataFrame:
+    def valid_and_open_complaints(self, up_to: str | None = None) -> DataFrame:
         """Valid complaints, and open ones with a null `fecha_cierre`."""
-        return complaints.valid_and_open_complaints(self.raw("reclamos"))
+        return complaints.valid_and_open_complaints(columns_up_to(self.raw("reclamos"), up_to))
 
     def app_logs(self) -> DataFrame:
         """Clean app events, one per id."""

@@ -19,7 +19,8 @@ CHURN_CUTOFF = date(2025, 10, 1)
 # without one in as many days from it on.
 HORIZON_DAYS = 90
 
-FEATURES = ("tipo_plan", "recent_days", "older_days", "silence", "faults", "calls", "complaints")
+TROUBLES = ("faults", "calls", "complaints")
+FEATURES = ("tipo_plan", "recent_days", "older_days", "silence", *TROUBLES)
 
 
 def daily_activity(app_logs: DataFrame, calls: DataFrame, complaints: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def snapshots(activity: DataFrame, customers: DataFrame, cutoffs: Sequence[date]
         "recent_days": F.count_if(used_app & is_recent),
         "older_days": F.count_if(used_app & age.between(HORIZON_DAYS + 1, 4 * HORIZON_DAYS)),
         "silence": F.min(F.when(used_app & is_recent, age)),
-        **{name: F.sum(F.when(is_recent, F.col(name))) for name in ("faults", "calls", "complaints")},
+        **{name: F.sum(F.when(is_recent, F.col(name))) for name in TROUBLES},
     }
     returned = F.count_if(used_app & age.between(1 - HORIZON_DAYS, 0)) > 0
     return (

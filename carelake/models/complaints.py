@@ -51,7 +51,9 @@ def _scored(rows: DataFrame, model_dir: str) -> DataFrame:
     return with_risk(rows, model_dir).select("id_reclamo", F.col(LABEL).alias("actual"), "risk")
 
 
-def reopen_risk(features: DataFrame, model_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def reopen_risk(
+    features: DataFrame, model_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """For complaints closed from `cutoff` on, the risk of being reopened within a week."""
     rows = features.withColumnRenamed("reopened", LABEL)
     is_past = F.col("fecha_cierre") < instant(cutoff)

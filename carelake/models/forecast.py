@@ -48,7 +48,8 @@ def forecast_volume(
 
     factor = F.col("weekday_factor")
     level = F.try_divide(known, factor)
-    trend = F.regr_intercept(level, offset).over(channel) + offset * F.regr_slope(level, offset).over(channel)
+    slope = F.regr_slope(level, offset).over(channel)
+    trend = F.regr_intercept(level, offset).over(channel) + offset * slope
     return (
         grid.withColumn(
             "weekday_factor", F.try_divide(known_mean(F.weekday("forecast_day")), known_mean())

@@ -38,7 +38,9 @@ def train_classifier(examples: DataFrame, features: Sequence[str], model_dir: st
 
 def train_regression(examples: DataFrame, features: Sequence[str], model_dir: str) -> None:
     """Fit and save a least-squares regression of the numeric `label`."""
-    merged = examples.groupBy(*features).agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("weight"))
+    merged = examples.groupBy(*features).agg(
+        F.avg(LABEL).alias(LABEL), F.count("*").alias("weight")
+    )
     _train(LinearRegression(solver="l-bfgs", **_TRAINING), merged, features, model_dir)
 
 

@@ -33,7 +33,7 @@ def _complaint_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reopen_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """At closing, each complaint's risk of being reopened, so that risky ones are reviewed first."""
+    """At closing, each complaint's risk of being reopened, to review the risky ones first."""
     out_dir = out_dir or work_folder(spark, "reopen-risk")
     scores = complaints.reopen_risk(_complaint_features(spark, data_dir), f"{out_dir}/model")
     return _record(scores, partial(metrics.classification_quality, label="actual"), out_dir)
@@ -59,7 +59,8 @@ def app_churn_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Each active app customer's risk of not using the app in the next 90 days."""
     lake = Lake(spark, data_dir)
     out_dir = out_dir or work_folder(spark, "app-churn")
-    activity = churn.daily_activity(lake.app_logs(), lake.calls(), lake.valid_complaints())
+    closed = lake.valid_complaints(up_to="fecha_cierre")
+    activity = churn.daily_activity(lake.app_logs(), lake.calls(), closed)
     scores = churn.churn_risk(activity, lake.customers(), f"{out_dir}/model")
     return _record(scores, partial(metrics.classification_quality, label="churned"), out_dir)
 
@@ -68,7 +69,8 @@ def complaint_volume_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Daily complaints per channel four weeks ahead, beside what then happened."""
-    forecasts = forecast.forecast_volume(Lake(spark, data_dir).valid_and_open_complaints())
+    opened = Lake(spark, data_dir).valid_and_open_complaints(up_to="canal_ingreso")
+    forecasts = forecast.forecast_volume(opened)
     return _record(forecasts, metrics.forecast_quality, out_dir or work_folder(spark, "forecast"))
 
 

@@ -27,9 +27,10 @@ def daily_series(
     totals = active.agg(*aggregates)
 
     in_order = Window.partitionBy(*keys).orderBy("_active_day")
+    is_first = F.row_number().over(in_order) == 1
     spans = totals.withColumns(
         {
-            "_from": F.when(F.row_number().over(in_order) == 1, before).otherwise(F.col("_active_day")),
+            "_from": F.when(is_first, before).otherwise(F.col("_active_day")),
             "_to": F.coalesce(F.date_sub(F.lead("_active_day").over(in_order), 1), after),
         }
     )

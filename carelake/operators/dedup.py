@@ -35,6 +35,15 @@ def dedup_by_key(
     return top_per_group(df, keys, order_by or keys, 1, "_position").drop("_position")
 
 
+def columns_up_to(df: DataFrame, last: str | None) -> DataFrame:
+    """The columns from the first to `last`, or all: what `dedup_by_key` needs to settle these.
+
+    A later column only decides between rows that agree in all earlier ones. Spark cannot see
+    that, and would read and shuffle every column even if the result needs just a few.
+    """
+    return df.select(df.columns[: df.columns.index(last) + 1]) if last else df
+
+
 def drop_copies(df: DataFrame, *keys: str) -> DataFrame:
     """One row per key, where rows that share a key are known to be identical.
 

@@ -7,38 +7,29 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.running import running_sum, with_running
+from carelake.operators.running import sum_after, sum_before, with_running
+from carelake.session import materialize
 
 
 def exact_percentiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    percents: Mapping[str, int],
-    block_width: float,
+    df: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
     """Per group, the named percentiles of a column's non-null values, with `count`, `mean`, `max`.
 
     Percentile p lies at position (n - 1) p / 100 of the ascending values, interpolated linearly.
     Spark's own `percentile` holds a group's distinct values in memory. Here rows shrink to a
-    histogram before the shuffle, and positions are counted in blocks `block_width` wide.
+    histogram before the shuffle, and positions are running totals over that.
     """
-    amount, copies = F.col(value), F.col("_copies")
-    histogram = (
+    amount, copies, below = F.col(value), F.col("_copies"), F.col("_below")
+    histogram = materialize(
         df.where(amount.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
     )
     placed = with_running(
-        histogram,
-        keys,
-        [value],
-        F.floor(amount / block_width),
-        _below=running_sum(copies).excluding_row(),
-        _from_here=running_sum(copies).from_the_end(),
+        histogram, keys, [value], _below=sum_before(copies), _above=sum_after(copies)
     )
-    below = F.col("_below")
 
     def percentile(percent: int) -> Column:
-        position = (below + F.col("_from_here") - 1) * percent / 100
+        position = (below + copies + F.col("_above") - 1) * percent / 100
         lower = F.max(F.when(below <= F.floor(position), amount))
         upper = F.max(F.when(below <= F.ceil(position), amount))
         return lower + (upper - lower) * F.max(position - F.floor(position))

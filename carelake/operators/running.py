@@ -1,154 +1,200 @@
-"""Running totals and neighbouring values per key, without sending a whole key to one task.
+"""Running totals and neighbouring values per key, without sending a hot key to one task.
 
 A plain window partitioned by customer makes one task sort everything that a shared account ever
-did. Here each key is cut into consecutive blocks, such as hours, which are worked on in parallel.
-Only one summary row per block then meets the other blocks of its key, to work out what each block
-inherits from its neighbours.
+did. Here the keys are counted first, and ordinary ones get that plain window. The rows of hot keys
+are cut into consecutive, evenly filled blocks that are worked on in parallel. One summary row per
+block then tells each block what it inherits from the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carelake.operators.joins import lookup
+from carelake.operators.rows import union_all
 from carelake.session import materialize
 
-_SLICE = "_slice"
+BLOCK = "_block"
+
+# The session setting that says above how many rows a key is hot.
+HOT_KEY_ROWS = "spark.carelake.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 20_000
+
+# A key that is not among this many busiest has too small a share of the rows to hold up a stage.
+_BUSIEST_KEYS = 4096
+_VALUE_BLOCKS = 4096
+
+Order = Sequence[Column | str]
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a row and all rows of its key before it.
+    """An aggregate of `value` over the rows of a key that lie on one side of a row.
 
-    `fold` aggregates the values of a window frame. `combine` joins the result inside a block
-    with the one inherited from other blocks; either may be null.
+    `over` computes it from a column and an ordered window, of rows or of blocks alike. `summarise`
+    reduces a block to one value, given the column and each row's position. `combine` joins the
+    result inside a block with the inherited one, which may be null.
     """
 
     value: Column
-    fold: Callable[[Column], Column]
+    over: Callable[[str, WindowSpec], Column]
+    summarise: Callable[[str, Column], Column]
     combine: Callable[[Column, Column], Column]
-    includes_row: bool = True
-    backwards: bool = False
 
-    def excluding_row(self) -> Running:
-        """The same aggregate without the row itself."""
-        return replace(self, includes_row=False)
 
-    def from_the_end(self) -> Running:
-        """The same aggregate running from the key's last row towards its first."""
-        return replace(self, backwards=True)
+def _earlier(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _running_sum(value: Column, over: Callable[[str, WindowSpec], Column]) -> Running:
+    return Running(
+        value,
+        over=lambda name, in_order: F.zeroifnull(over(name, in_order)),
+        summarise=lambda name, position: F.sum(name),
+        combine=lambda own, inherited: own + F.zeroifnull(inherited),
+    )
+
+
+def sum_before(value: Column) -> Running:
+    """The sum over the earlier rows; 0 over none."""
+    return _running_sum(value, lambda name, in_order: F.sum(name).over(_earlier(in_order)))
+
 
+def sum_after(value: Column) -> Running:
+    """The sum of an integer over the later rows; 0 over none."""
 
-def running_sum(value: Column) -> Running:
-    """The sum so far; 0 over no values."""
-    return Running(value, F.sum, lambda own, other: F.zeroifnull(own) + F.zeroifnull(other))
+    # Spark would add up a frame that reaches to the end anew for every row.
+    def over(name: str, in_order: WindowSpec) -> Column:
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(name).over(whole) - F.zeroifnull(F.sum(name).over(so_far))
 
+    return _running_sum(value, over)
 
-def running_count() -> Running:
-    """The row's position, from 1."""
-    return running_sum(F.lit(1))
 
+def rows_before() -> Running:
+    """The number of earlier rows."""
+    return sum_before(F.lit(1))
 
-def running_max(value: Column) -> Running:
-    """The greatest value so far."""
-    return Running(value, F.max, F.greatest)
+
+def max_before(value: Column) -> Running:
+    """The greatest value of the earlier rows."""
+    return Running(
+        value,
+        over=lambda name, in_order: F.max(name).over(_earlier(in_order)),
+        summarise=lambda name, position: F.max(name),
+        combine=F.greatest,
+    )
 
 
 def previous_value(value: Column) -> Running:
     """The nearest non-null value before the row."""
-    return Running(value, lambda v: F.last(v, ignorenulls=True), F.coalesce).excluding_row()
+    return Running(
+        value,
+        over=lambda name, in_order: F.last(name, ignorenulls=True).over(_earlier(in_order)),
+        summarise=lambda name, position: F.max_by(name, F.when(F.isnotnull(name), position)),
+        combine=F.coalesce,
+    )
 
 
 def next_value(value: Column) -> Running:
     """The nearest non-null value after the row."""
-    return previous_value(value).from_the_end()
+    return Running(
+        value,
+        over=lambda name, in_order: F.expr(f"lead(`{name}`) IGNORE NULLS").over(in_order),
+        summarise=lambda name, position: F.min_by(name, F.when(F.isnotnull(name), position)),
+        combine=F.coalesce,
+    )
 
 
 def with_running(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[Column | str],
-    block: Column,
-    **aggregates: Running,
+    df: DataFrame, keys: Sequence[str], order_by: Order, **aggregates: Running
 ) -> DataFrame:
-    """Add the named running aggregates per key, in ascending `order_by` order.
+    """Add the named aggregates per key, along the ascending `order_by`.
 
-    `block` must never decrease along that order. Ties are broken by the remaining columns, so
-    a retried task gives the same answer; select only the columns needed before calling.
+    The order has to tell apart all rows that have a value. `df` is read more than once, so it
+    should be stored or cheap to compute.
     """
-    order = [*order_by, *[name for name in df.columns if name not in keys]]
-    rows = df.withColumn(_SLICE, F.struct(*keys, block.alias("_number")))
-
-    def in_block(running: Running, includes_row: bool) -> Column:
-        frame = _frame([_SLICE], order, running.backwards, includes_row)
-        return running.fold(running.value).over(frame)
-
-    own = rows.withColumns({n: in_block(r, r.includes_row) for n, r in aggregates.items()})
-
-    def block_total(running: Running) -> Column:
-        direction = _ordered([_SLICE], order, running.backwards)
-        is_final_row = F.lead(F.lit(False), 1, True).over(direction)
-        return F.when(is_final_row, in_block(running, includes_row=True))
-
-    totals = (
-        rows.select(_SLICE, *[block_total(r).alias(n) for n, r in aggregates.items()])
-        .groupBy(_SLICE)
-        .agg(*[F.any_value(name, True).alias(name) for name in aggregates])
-    )
+    blocks = split_hot_keys(df, keys, order_by)
+    return across_blocks(blocks, keys, order_by, **aggregates).drop(BLOCK)
 
-    def from_other_blocks(name: str, running: Running) -> Column:
-        same_key = [f"{_SLICE}.{key}" for key in keys]
-        frame = _frame(same_key, [f"{_SLICE}._number"], running.backwards, includes_row=False)
-        return running.fold(F.col(name)).over(frame).alias(f"_inherited_{name}")
 
-    inherited = totals.select(_SLICE, *[from_other_blocks(n, r) for n, r in aggregates.items()])
-    return own.join(inherited, _SLICE, "left").select(
-        *df.columns,
-        *[r.combine(F.col(n), F.col(f"_inherited_{n}")).alias(n) for n, r in aggregates.items()],
-    )
+def split_hot_keys(df: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
+    """If any key is hot, add its rows' `BLOCK`, null for others. No keys means a single hot one."""
+    if not keys:
+        return _in_range_blocks(df, order_by)
+    limit = int(df.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    key_hash = F.xxhash64(*keys)
+    crowded = df.groupBy(key_hash).count().where(F.col("count") > limit)
+    hot = [row[0] for row in crowded.orderBy(F.desc("count")).take(_BUSIEST_KEYS)]
+    if not hot:
+        return df
+    is_hot = key_hash.isin(hot)
+    return union_all([df.where(~is_hot), _in_range_blocks(df.where(is_hot), [*keys, *order_by])])
 
 
-def _ordered(keys: Sequence[str], order: Sequence[Column | str], backwards: bool) -> WindowSpec:
-    direction = F.desc if backwards else F.asc
-    return Window.partitionBy(*keys).orderBy(*[direction(column) for column in order])
+def _in_range_blocks(df: DataFrame, order_by: Order) -> DataFrame:
+    """Range boundaries come from a sample, so the rows are stored to keep their blocks fixed."""
+    ranges = df.repartitionByRange(*order_by, F.xxhash64(*df.columns))
+    return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
 
 
-def _frame(
-    keys: Sequence[str], order: Sequence[Column | str], backwards: bool, includes_row: bool
-) -> WindowSpec:
-    end = Window.currentRow if includes_row else -1
-    return _ordered(keys, order, backwards).rowsBetween(Window.unboundedPreceding, end)
+def in_value_blocks(df: DataFrame, value: Column, first: Column, last: Column) -> DataFrame:
+    """Add `BLOCK` without a look at the data, for rows ordered by a number with known bounds."""
+    return df.withColumn(BLOCK, F.width_bucket(value, first, last, _VALUE_BLOCKS))
 
 
-def with_range_blocks(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Add evenly filled block numbers along an order that has no natural blocks, such as text.
+def across_blocks(
+    rows: DataFrame, keys: Sequence[str], order_by: Order, **aggregates: Running
+) -> DataFrame:
+    """Like `with_running`, for rows from `split_hot_keys` or, without keys, `in_value_blocks`.
 
-    Range boundaries come from a sample, so the result is stored to keep them fixed.
+    The blocks stay, so an aggregate that depends on another needs no second shuffle.
     """
-    return materialize(df.repartitionByRange(*order_by).withColumn(name, F.spark_partition_id()))
+    group = [*keys, BLOCK] if BLOCK in rows.columns else keys
+    in_order = Window.partitionBy(*group).orderBy(*order_by)
+    values = rows.withColumns({name: running.value for name, running in aggregates.items()})
+    own = values.withColumns({name: r.over(name, in_order) for name, r in aggregates.items()})
+    if BLOCK not in rows.columns:
+        return own
+
+    position, other_blocks = F.struct(*order_by), Window.partitionBy(*keys).orderBy(BLOCK)
+    summaries = [r.summarise(name, position).alias(name) for name, r in aggregates.items()]
+    from_others = [r.over(name, other_blocks).alias(name) for name, r in aggregates.items()]
+    inherited = (
+        values.where(F.isnotnull(BLOCK))
+        .groupBy(*group)
+        .agg(*summaries)
+        .select(F.struct(*group).alias("_heir"), F.struct(*from_others).alias("_inherited"))
+    )
+    # What is broadcast has at most one row per block and one more per hot key.
+    joined = own.join(F.broadcast(inherited), F.struct(*group) == F.col("_heir"), "left")
+    return joined.withColumns(
+        {name: r.combine(F.col(name), F.col("_inherited")[name]) for name, r in aggregates.items()}
+    ).drop("_heir", "_inherited")
 
 
-def with_row_numbers(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], name: str
-) -> DataFrame:
+def with_row_numbers(df: DataFrame, keys: Sequence[str], order_by: Order, name: str) -> DataFrame:
     """Number the rows of each key from 1 along any ascending order."""
-    blocks = with_range_blocks(df, [*keys, *order_by], "_block")
-    numbered = with_running(blocks, keys, order_by, F.col("_block"), **{name: running_count()})
-    return numbered.drop("_block")
+    counted = with_running(df, keys, order_by, **{name: rows_before()})
+    return counted.withColumn(name, F.col(name) + 1)
+
 
+def with_ranks(df: DataFrame, score: str, name: str, bounds: tuple[float, float]) -> DataFrame:
+    """Add 1 plus the number of rows with a strictly greater `score`, so that equal scores tie.
 
-def with_ranks(df: DataFrame, score: str, name: str, block_width: float) -> DataFrame:
-    """Add 1 plus the number of rows with a strictly greater `score`, so that equal scores tie."""
-    from_the_top = -F.col(score)
-    scores = with_running(
-        df.groupBy(score).count().where(F.isnotnull(score)),
+    The work is shared evenly if the scores are spread between `bounds`.
+    """
+    lowest, highest = map(F.lit, bounds)
+    scores = df.groupBy(score).count().where(F.isnotnull(score))
+    placed = across_blocks(
+        in_value_blocks(scores, F.col(score), first=highest, last=lowest),
         keys=[],
-        order_by=[from_the_top],
-        block=F.floor(from_the_top / block_width),
-        _ahead=running_sum(F.col("count")).excluding_row(),
+        order_by=[-F.col(score)],
+        _ahead=sum_before(F.col("count")),
     )
-    return lookup(df, scores.select(score, (F.col("_ahead") + 1).alias(name)), score)
+    return lookup(df, placed.select(score, (F.col("_ahead") + 1).alias(name)), score)

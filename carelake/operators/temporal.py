@@ -1,7 +1,8 @@
 """As-of joins, range joins and interval merging that never pair rows with each other.
 
 Rows and events are laid on one timeline per key and answered from running aggregates, so the work
-is linear in the input even for an account whose every row overlaps thousands of others.
+is linear in the input even for an account whose every row overlaps thousands of others. The joins
+read their inputs more than once, so these should be stored or cheap to compute.
 """
 
 from __future__ import annotations
@@ -11,19 +12,16 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.times import DAY, HOUR, seconds_between, time_slot
+from carelake.functions.times import seconds_between
 from carelake.operators.rows import require_not_null, union_all
-from carelake.operators.running import (
-    Running,
-    next_value,
-    previous_value,
-    running_sum,
-    with_running,
-)
+from carelake.operators.running import Running, next_value, previous_value, sum_before, with_running
 
 # Where a row stands on the timeline relative to events of the very same time.
 _BEFORE, _EVENT, _AFTER = -1, 0, 1
 
+# Makes the epoch second of any time positive.
+_EPOCH_OFFSET = 2**40
+
 
 def _mark(time: Column, side: int) -> Column:
     return F.struct(time.alias("_at"), F.lit(side).alias("_side"))
@@ -46,8 +44,7 @@ def _read_timeline(
         F.struct(event_time, *details).alias("_event"),
     )
     timeline = union_all([happened, rows.select("*", F.inline(F.array(*marks)))])
-    order = ["_at", "_side", "_event"]
-    read = with_running(timeline, keys, order, time_slot("_at", HOUR), **readings)
+    read = with_running(timeline, keys, ["_at", "_side", "_event"], **readings)
     return read.where(F.col("_side") != _EVENT)
 
 
@@ -101,8 +98,9 @@ def with_events_in_range(
     """
     event, side = F.col("_event"), F.col("_side")
     amounts = {"events": event.isNotNull().cast("long"), **{name: event[name] for name in sums}}
-    readings = {name: running_sum(amount) for name, amount in amounts.items()}
-    results = {name: F.sum(F.when(start <= end, side * F.col(name)).otherwise(0)) for name in amounts}
+    readings = {name: sum_before(amount) for name, amount in amounts.items()}
+    sign = F.when(start <= end, side).otherwise(0)
+    results = {name: F.sum(sign * F.col(name)) for name in amounts}
 
     def read_at(mark: int, name: str) -> Column:
         nearest = F.any_value(F.when(side == mark, F.col(name)), True)
@@ -120,6 +118,13 @@ def with_events_in_range(
     return read.groupBy(*rows.columns).agg(*[value.alias(name) for name, value in results.items()])
 
 
+def _roundest_second(first: Column, last: Column) -> Column:
+    """Of the seconds from `first` to `last`, the one that the greatest power of two divides."""
+    before, last = first + (_EPOCH_OFFSET - 1), last + _EPOCH_OFFSET
+    power = F.pow(F.lit(2), F.floor(F.log2(before.bitwiseXOR(last)))).cast("long")
+    return last - last % power
+
+
 def merge_intervals(
     intervals: DataFrame,
     keys: Sequence[str],
@@ -131,25 +136,23 @@ def merge_intervals(
     """Merge a key's intervals that overlap or lie at most `max_gap_seconds` apart.
 
     `measures` maps columns to aggregates that can be applied to their own results, such as
-    `F.sum`. Intervals are merged within each day first. What is left of a day is disjoint, so
-    the second step sees a number of rows per key that the calendar bounds, not the traffic.
+    `F.sum`. Intervals with the same roundest second overlap there, so they are merged before the
+    shuffle. The calendar, not the traffic, then bounds the rows per key that the window sees.
     """
-
-    def merge_within(df: DataFrame, group: Sequence[str]) -> DataFrame:
-        in_order = Window.partitionBy(*group).orderBy(start, end)
-        reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        after_gap = seconds_between(reached, start) > max_gap_seconds
-        return (
-            df.withColumn("_after_gap", after_gap)
-            .withColumn("_run", F.count_if("_after_gap").over(in_order))
-            .groupBy(*group, "_run")
-            .agg(
-                F.min(start).alias(start),
-                F.max(end).alias(end),
-                *[aggregate(name).alias(name) for name, aggregate in measures.items()],
-            )
-            .select(*keys, start, end, *measures)
-        )
-
-    by_day = intervals.withColumn("_day", time_slot(start, DAY))
-    return merge_within(merge_within(by_day, [*keys, "_day"]), keys)
+    merged = [
+        F.min(start).alias(start),
+        F.max(end).alias(end),
+        *[aggregate(name).alias(name) for name, aggregate in measures.items()],
+    ]
+    anchor = _roundest_second(F.unix_seconds(start), F.unix_seconds(end) + max_gap_seconds)
+    in_order = Window.partitionBy(*keys).orderBy(start, end)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        intervals.groupBy(*keys, anchor.alias("_anchor"))
+        .agg(*merged)
+        .withColumn("_after_gap", seconds_between(reached, start) > max_gap_seconds)
+        .withColumn("_run", F.count_if("_after_gap").over(in_order))
+        .groupBy(*keys, "_run")
+        .agg(*merged)
+        .drop("_run")
+    )

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from carelake import catalogs
 from carelake.functions.numbers import as_decimal, rounded_ratio
-from carelake.functions.times import HOUR, instant, time_slot
+from carelake.functions.times import instant
 from carelake.lake import Lake
 from carelake.operators.rows import nan_to_null, union_all
-from carelake.operators.running import running_count, with_running
+from carelake.operators.running import across_blocks, in_value_blocks, rows_before
 from carelake.plans.transform import clean_path
 from carelake.quality.report import DuplicateKeyError, enforce_unique
 from carelake.schemas import SERVING_NAMES
@@ -137,6 +137,26 @@ def publish_serving_tables(
     return verify_load(full_refresh(spark, clean, out_dir or work_folder(spark, "serving")))
 
 
+def publish_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace only the served customers, as after a repair to that source, and read them back."""
+    customers = {"clientes": Lake(spark, data_dir).customers()}
+    return full_refresh(spark, customers, out_dir or work_folder(spark, "serving"))["clientes"]
+
+
+def serving_partition_sizes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the clean tables, and count the rows that a lookup in each partition has to face."""
+    serving_dir = out_dir or work_folder(spark, "serving")
+    published = full_refresh(spark, Lake(spark, data_dir).clean_tables(), serving_dir)
+    return union_all(
+        table.groupBy(F.lit(name), serving_layout(name).label)
+        .count()
+        .toDF("table_name", "partition_name", "row_count")
+        for name, table in published.items()
+    )
+
+
 def customer_unique_gate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -173,22 +193,22 @@ def find_complaints(
 
     Only the channel's folder is opened, and in it only row groups of that region and period.
     """
-    opened = F.col("fecha_apertura")
+    opened, start, end = F.col("fecha_apertura"), instant(opened_from), instant(opened_before)
     matching = table.read([channel if channel in catalogs.CHANNELS else OTHER]).where(
         (F.col("canal_ingreso") == channel)
         & (F.col("region") == region)
-        & (opened >= instant(opened_from))
-        & (opened < instant(opened_before))
+        & (opened >= start)
+        & (opened < end)
     )
     shown = ["id_cliente", "fecha_apertura", "tipo_reclamo", "estado", "duracion_horas"]
-    ranked = with_running(
-        matching.select("id_reclamo", *shown),
+    second = F.unix_seconds(opened)
+    ranked = across_blocks(
+        in_value_blocks(matching, second, first=F.unix_seconds(end), last=F.unix_seconds(start)),
         keys=[],
-        order_by=[-F.unix_seconds(opened), "id_reclamo"],
-        block=-time_slot(opened, HOUR),
-        recency_rank=running_count(),
+        order_by=[-second, "id_reclamo"],
+        newer=rows_before(),
     )
-    return ranked.select("id_reclamo", "recency_rank", *shown)
+    return ranked.select("id_reclamo", (F.col("newer") + 1).alias("recency_rank"), *shown)
 
 
 def channel_region_lookup(

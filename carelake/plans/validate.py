@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,8 @@ from carelake.catalogs import AS_OF, MINIMUM_ROWS
 from carelake.lake import Lake, table_path
 from carelake.plans.publish import open_serving_tables
 from carelake.quality.checks import standard_checks
-from carelake.quality.report import Tables, quality_verdict, run_checks
-from carelake.session import work_folder
+from carelake.quality.report import Check, Tables, graded_columns, quality_verdict, run_checks
+from carelake.session import materialize_all, work_folder
 from carelake.sinks.files import parquet_overwrite
 
 log = logging.getLogger(__name__)
@@ -24,14 +24,10 @@ KPI_TABLE = "kpi_summary"
 
 
 def grade_tables(
-    spark: SparkSession,
-    tables: Tables,
-    report_dir: str,
-    as_of: datetime = AS_OF,
-    minimums: Mapping[str, int] = MINIMUM_ROWS,
+    spark: SparkSession, tables: Tables, checks: Sequence[Check], report_dir: str
 ) -> DataFrame:
-    """Run the 21 checks, write the report, log the verdict, and return the report."""
-    report = run_checks(spark, tables, standard_checks(as_of, minimums))
+    """Run the checks, write their report as one file, log the verdict, and return the report."""
+    report = run_checks(spark, tables, checks)
     report = parquet_overwrite(report.repartition(1), table_path(report_dir, REPORT_TABLE))
     verdict = quality_verdict(report).first()
     log.log(
@@ -54,7 +50,7 @@ def validate_serving_zone(
 ) -> DataFrame:
     """Grade what the publish stage wrote, and write the report and the KPIs to `report_dir`."""
     tables = open_serving_tables(spark, serving_dir)
-    report = grade_tables(spark, tables, report_dir, as_of, minimums)
+    report = grade_tables(spark, tables, standard_checks(as_of, minimums), report_dir)
     if "reclamos" in tables and set(HEADLINE_COLUMNS) <= set(tables["reclamos"].columns):
         parquet_overwrite(kpi_summary(tables["reclamos"]), table_path(report_dir, KPI_TABLE))
     return report
@@ -67,6 +63,11 @@ def quality_report(
     as_of: datetime = AS_OF,
     minimums: Mapping[str, int] = MINIMUM_ROWS,
 ) -> DataFrame:
-    """Grade the tables that the landed data in `data_dir` would be published as."""
-    tables = Lake(spark, data_dir).clean_tables()
-    return grade_tables(spark, tables, out_dir or work_folder(spark, "report"), as_of, minimums)
+    """Grade the tables that the landed data in `data_dir` would be published as.
+
+    The graded columns are cleaned and stored once, instead of once for every check.
+    """
+    checks, clean = standard_checks(as_of, minimums), Lake(spark, data_dir).clean_tables()
+    graded = [table.select(graded_columns(checks, name)) for name, table in clean.items()]
+    tables = dict(zip(clean, materialize_all(*graded)))
+    return grade_tables(spark, tables, checks, out_dir or work_folder(spark, "report"))

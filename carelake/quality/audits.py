@@ -72,12 +72,18 @@ def orphan_customer_ids(
 def audit_sample(
     complaints: DataFrame, customers: DataFrame, size: int = AUDIT_SAMPLE_SIZE, seed: int = 42
 ) -> DataFrame:
-    """The complaints that the referential check samples, marked if their customer is unknown."""
-    shown = complaints.select("id_reclamo", "id_cliente", "tipo_reclamo", "duracion_horas")
-    sample = sample_n(shown, "id_reclamo", size, seed)
+    """The published complaints that the referential check samples, marked if they are orphans.
+
+    Each of a complaint's `copies` takes a place in the sample. Copies sort next to each other, so
+    only the first `size` complaints have to be multiplied.
+    """
+    shown = ["id_reclamo", "id_cliente", "tipo_reclamo", "duracion_horas"]
+    first = sample_n(complaints.select(*shown, "copies"), "id_reclamo", size, seed)
+    places = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size))))
+    sample = sample_n(first.select(*shown, places.alias("copy")), "id_reclamo", size, seed)
     orphan = (F.col("id_cliente") != "") & ~F.col("is_known")
     marked = _with_membership(sample, "id_cliente", customers, "is_known")
-    return marked.select(*sample.columns, orphan.alias("orphan"))
+    return marked.select("sample_position", *shown, orphan.alias("orphan"))
 
 
 def derived_field_audit(survivors: DataFrame) -> DataFrame:

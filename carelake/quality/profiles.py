@@ -11,7 +11,8 @@ from pyspark.sql.types import FractionalType, NumericType, StringType, StructFie
 from carelake import catalogs
 from carelake.functions.numbers import percentage
 from carelake.operators.rows import nan_to_null, union_all
-from carelake.operators.running import running_count, running_sum, with_range_blocks, with_running
+from carelake.operators.running import rows_before, sum_after, sum_before, with_running
+from carelake.session import materialize
 
 # The categorical columns of each source, with the values that they should have once clean.
 CATEGORICAL_COLUMNS = {
@@ -97,13 +98,13 @@ def category_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
     )
     placed = with_running(
-        with_range_blocks(counted, [*column, *order], "block"),
+        materialize(counted),
         column,
         order,
-        F.col("block"),
-        value_position=running_count(),
-        rows_before=running_sum(rows).excluding_row(),
-        rows_from_here=running_sum(rows).from_the_end(),
+        earlier_values=rows_before(),
+        earlier_rows=sum_before(rows),
+        later_rows=sum_after(rows),
     )
-    share = percentage(rows, F.col("rows_before") + F.col("rows_from_here")).alias("share_pct")
-    return placed.select(*column, "column_value", rows, share, "in_catalog", "value_position")
+    share = percentage(rows, F.col("earlier_rows") + rows + F.col("later_rows")).alias("share_pct")
+    position = (F.col("earlier_values") + 1).alias("value_position")
+    return placed.select(*column, "column_value", rows, share, "in_catalog", position)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from carelake import filesystem
 from carelake.catalogs import AS_OF, MINIMUM_ROWS
-from carelake.cleaning.complaints import surviving_complaints
 from carelake.cleaning.tables import RULES
 from carelake.functions.times import parse_timestamp
 from carelake.lake import Lake, table_path
@@ -86,10 +85,10 @@ def orphan_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer id in complaints, logs or calls without a clean customer, and the cause."""
     lake = Lake(spark, data_dir)
     return audits.orphan_customer_ids(
-        lake.valid_complaints(),
+        lake.valid_complaints(up_to="fecha_cierre"),
         lake.app_logs(),
         lake.calls(),
-        lake.customers(),
+        lake.customer_ids(),
         lake.raw("clientes"),
     )
 
@@ -97,12 +96,12 @@ def orphan_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 100 published complaints, marked where the customer is unknown."""
     lake = Lake(spark, data_dir)
-    return audits.audit_sample(lake.enriched_complaints(), lake.customers())
+    return audits.audit_sample(lake.weighted_complaints(up_to="tipo_reclamo"), lake.customer_ids())
 
 
 def derived_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, how far the typed duration and first-contact flag are from the computed ones."""
-    return audits.derived_field_audit(surviving_complaints(Lake(spark, data_dir).raw("reclamos")))
+    return audits.derived_field_audit(Lake(spark, data_dir).surviving_complaints())
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +117,7 @@ def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     return profiles.category_domains(
         {
-            "reclamos": lake.valid_complaints(),
+            "reclamos": lake.valid_complaints(up_to="estado"),
             "clientes": lake.customers(),
             "logs_app": lake.app_logs(),
             "call_center": lake.calls(),
@@ -128,7 +127,7 @@ def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaint_type_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hand-typed complaint types map to the catalog, and which silently become `otro`."""
-    return spellings.type_mapping(surviving_complaints(Lake(spark, data_dir).raw("reclamos")))
+    return spellings.type_mapping(Lake(spark, data_dir).surviving_complaints(up_to="tipo_reclamo"))
 
 
 def type_synonym_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) ->
     row_checks: dict[str, list[RowCheck]] = {}
     for check in checks:
         if missing := _missing_inputs(check, tables):
-            row = _report_row(check, F.lit(None), F.lit(FAIL), F.lit(f"missing {', '.join(missing)}"))
+            detail = F.lit(f"missing {', '.join(missing)}")
+            row = _report_row(check, F.lit(None), F.lit(FAIL), detail)
             parts.append(_as_rows(spark.range(1), [row]))
         elif isinstance(check, RowCheck):
             row_checks.setdefault(check.table, []).append(check)
@@ -77,6 +78,11 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) ->
     return union_all(parts)
 
 
+def graded_columns(checks: Sequence[Check], table: str) -> list[str]:
+    """The columns of a table that any of the checks reads."""
+    return sorted({column for check in checks for column in check.needs.get(table, ())})
+
+
 def _missing_inputs(check: Check, tables: Tables) -> list[str]:
     missing = []
     for table, columns in check.needs.items():

@@ -12,7 +12,7 @@ from carelake.functions.text import map_to_catalog, normalize_text
 
 
 def type_mapping(survivors: DataFrame, catalog: Mapping[str, str] = TYPE_OF_SPELLING) -> DataFrame:
-    """Per normalised spelling of the type: what it maps to, and whether by a match or by default."""
+    """Per normalised spelling of the type: what it maps to, and whether by match or default."""
     spellings = (
         survivors.groupBy("tipo_reclamo")
         .count()

@@ -7,11 +7,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake import filesystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -29,19 +32,33 @@ DEFAULT_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike INT96, this encoding has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM changes case as well as ICU does, without seconds of set-up on every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
-# On one machine, opening a file or listing a folder costs far less than starting a task.
+# On one machine, files, folders and small tasks cost far less than on a cluster.
 SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(256 * 1024),
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Enough to keep the generated code of one micro-batch for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def build_session(app_name: str = "carelake", settings: dict | None = None) -> SparkSession:
     """Start or reuse a session; the master and resources come from the launcher or `settings`."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return configure(builder.config(map=settings or {}).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (settings or {}))
+    return configure(builder.getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -87,9 +104,26 @@ def materialize(df: DataFrame) -> DataFrame:
     The copy cuts the lineage and outlives any executor. Being Parquet, it also gives later
     steps column pruning and a true size for choosing joins.
     """
-    path = work_folder(df.sparkSession, "step")
+    spark = df.sparkSession
+    path = f"{_scratch_folder.get() or shared_folder(spark)}/step-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several frames at the same time."""
+    return in_parallel(frames[0].sparkSession, materialize, frames)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the copies that `materialize` makes inside the block only until the block ends."""
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
 
 
 @contextmanager
@@ -105,7 +139,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work; large scans pass."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def in_parallel(
@@ -113,5 +147,8 @@ def in_parallel(
 ) -> list[Result]:
     """Submit one independent Spark action per item at once, so none leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in running]

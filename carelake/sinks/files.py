@@ -54,12 +54,13 @@ def output_manifest(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     def describe(name: str, path: str) -> DataFrame:
         present = filesystem.exists(spark, path)
         table = spark.read.parquet(path) if present else spark.range(0).select()
+        size = filesystem.size_bytes(spark, path) if present else 0
         return table.agg(
             F.lit(name).alias("table_name"),
             F.lit(present).alias("present"),
             F.count("*").alias("row_count"),
             F.lit(len(table.columns)).alias("column_count"),
-            F.lit(filesystem.size_bytes(spark, path) if present else 0).cast("long").alias("size_bytes"),
+            F.lit(size).cast("long").alias("size_bytes"),
         )
 
     return union_all(describe(name, path) for name, path in paths.items())

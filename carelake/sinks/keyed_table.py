@@ -1,0 +1,89 @@
+"""A stored table whose rows are replaced key by key, without rewriting the rest.
+
+Changes are scattered over all periods, so rewriting the partitions that a batch touches would
+rewrite nearly the whole table every time. Instead a batch stores only the new rows of its own keys,
+as a revision that hides the older ones. Revisions are folded into the partitions once they weigh a
+fair share of the table, which keeps the total written proportional to the changes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carelake import filesystem
+from carelake.operators.joins import lookup
+from carelake.session import cached
+from carelake.sinks.layout import Layout
+from carelake.sinks.stored_table import Commit, StoredTable
+
+# Revisions are folded in above this share of the table's bytes, or when there are this many.
+FOLD_ABOVE_SHARE = 0.2
+FOLD_AT_REVISIONS = 100
+
+_REVISIONS = "revisions"
+_REVISION = "_revision"
+
+
+class KeyedTable(StoredTable):
+    """The table at `path`, in which all rows with one non-null `key` are replaced together."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, layout: Layout | None = None):
+        super().__init__(spark, path, layout)
+        self.key = key
+
+    def merge(
+        self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str
+    ) -> None:
+        """Replace the rows of each updated key with `combine` of its old and new rows, once."""
+        if self.has_applied(batch):
+            return
+        with cached(updates.unionByName(self._stored(updates, "left_semi"))) as old_and_new:
+            merged = combine(old_and_new)
+            self.upsert(merged, batch, self.partitions_of(old_and_new.unionByName(merged)))
+
+    def upsert(self, rows: DataFrame, batch: str, changed: Collection[str] = ()) -> None:
+        """Put `rows` in the place of all stored rows of their keys.
+
+        `changed` is what `changed_by` will say, for tables that are derived from this one.
+        """
+        commit = self._commit()
+        if commit is None:
+            self._write(rows, batch, changed=changed)
+        elif self._is_time_to_fold(commit):
+            everything = self._stored(rows, "left_anti").unionByName(rows)
+            self._write(everything, batch, replaced=commit.partitions, changed=changed)
+        else:
+            revision = rows.withColumn(_REVISION, F.lit(len(self.applied_batches())))
+            self._write(revision, batch, layout=Layout(F.lit(_REVISIONS)), changed=changed)
+
+    def _stored(self, rows: DataFrame, how: str) -> DataFrame:
+        """The stored rows whose key is (`left_semi`) or is not (`left_anti`) among `rows`."""
+        keys = rows.select(self.key).distinct()
+        return lookup(self.read(if_new=rows.schema), keys, self.key, how)
+
+    def _is_time_to_fold(self, commit: Commit) -> bool:
+        def size(writes: Collection[str]) -> int:
+            return sum(filesystem.size_bytes(self.spark, f"{self.path}/data/{w}") for w in writes)
+
+        revisions = commit.partitions.get(_REVISIONS, [])
+        in_use = {write for writes in commit.partitions.values() for write in writes}
+        too_large = size(revisions) > FOLD_ABOVE_SHARE * size(in_use)
+        return too_large or len(revisions) >= FOLD_AT_REVISIONS
+
+    def _rows(self, commit: Commit, partitions: Collection[str] | None) -> DataFrame:
+        if _REVISIONS not in commit.partitions:
+            return super()._rows(commit, partitions)
+        if partitions is None:
+            rows = super()._rows(commit, None)
+        else:
+            is_wanted = self.layout.label.isin(list(partitions))
+            rows = super()._rows(commit, [*partitions, _REVISIONS]).where(is_wanted)
+        revised = super()._rows(commit, [_REVISIONS]).groupBy(self.key)
+        return (
+            lookup(rows, revised.agg(F.max(_REVISION).alias("_latest")), self.key)
+            .where(F.col(_REVISION).eqNullSafe(F.col("_latest")))
+            .drop(_REVISION, "_latest")
+        )

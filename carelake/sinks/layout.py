@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 PARTITION = "part"
 OTHER = "other"
 
+# Wrong clocks and mistyped years would make thousands of tiny partitions outside these years.
+_PARTITIONED_YEARS = range(2020, 2100)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -49,10 +52,13 @@ def by_category(column: str, catalog: Sequence[str]) -> Column:
 
 
 def by_period(time: Column | str, grain: str) -> Column:
-    """A partition per `day`, `week`, `month` or other calendar grain, named by its first day."""
-    return F.date_trunc(grain, time).cast("date")
-
+    """A partition per `day`, `week`, `month` or other calendar grain, named by its first day.
 
-def by_hash(column: str, buckets: int) -> Column:
-    """A fixed number of partitions, each key wholly in one of them."""
-    return F.pmod(F.xxhash64(column), F.lit(buckets))
+    All implausibly early times share one partition, and so do all implausibly late ones.
+    """
+    year, years = F.year(time), _PARTITIONED_YEARS
+    return (
+        F.when(year < years.start, F.lit("0001-01-01").cast("date"))
+        .when(year >= years.stop, F.lit(f"{years.stop}-01-01").cast("date"))
+        .otherwise(F.date_trunc(grain, time).cast("date"))
+    )

@@ -22,7 +22,9 @@ from carelake.sinks.layout import PARTITION, Layout
 
 
 @dataclass(frozen=True)
-class _Commit:
+class Commit:
+    """The table as one batch left it."""
+
     schema: dict
     # The writes whose files make up each partition.
     partitions: dict[str, list[str]]
@@ -66,18 +68,11 @@ class StoredTable:
 
         A table without any commit is an error, or is empty with the schema `if_new`.
         """
-        commit = self._commit()
-        if commit is None:
-            if if_new is None:
-                raise FileNotFoundError(f"no table has been committed at {self.path}")
-            return self._scan(if_new, [])
-        folders = [
-            self._folder(write, label)
-            for label, writes in commit.partitions.items()
-            if partitions is None or label in partitions
-            for write in writes
-        ]
-        return self._scan(StructType.fromJson(commit.schema), folders)
+        if commit := self._commit():
+            return self._rows(commit, partitions)
+        if if_new is None:
+            raise FileNotFoundError(f"no table has been committed at {self.path}")
+        return empty_frame(self.spark, if_new)
 
     def changed_by(self, batch: str) -> list[str]:
         """The labels of the partitions that a committed batch changed."""
@@ -99,7 +94,7 @@ class StoredTable:
 
     def append(self, df: DataFrame, batch: str) -> None:
         """Add the rows of `df`."""
-        self._write(df, batch, replaced=())
+        self._write(df, batch)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current table does not use."""
@@ -111,7 +106,23 @@ class StoredTable:
             if write not in current.get(label, ())
         ]
 
-    def _write(self, df: DataFrame, batch: str, replaced: Collection[str]) -> None:
+    def _rows(self, commit: Commit, partitions: Collection[str] | None) -> DataFrame:
+        folders = [
+            self._folder(write, label)
+            for label, writes in commit.partitions.items()
+            if partitions is None or label in partitions
+            for write in writes
+        ]
+        return self._scan(StructType.fromJson(commit.schema), folders)
+
+    def _write(
+        self,
+        df: DataFrame,
+        batch: str,
+        replaced: Collection[str] = (),
+        layout: Layout | None = None,
+        changed: Collection[str] | None = None,
+    ) -> None:
         number = len(self._commit_files())
         kept = {
             label: writes
@@ -119,21 +130,22 @@ class StoredTable:
             if label not in replaced
         }
         write = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        self.layout.write(df, f"{self.path}/data/{write}")
+        (layout or self.layout).write(df, f"{self.path}/data/{write}")
         added = {label: [*kept.get(label, ()), write] for label in self._labels_written(write)}
-        commit = _Commit(df.schema.jsonValue(), kept | added, write, sorted({*replaced, *added}))
+        changed = {*replaced, *added} if changed is None else changed
+        commit = Commit(df.schema.jsonValue(), kept | added, write, sorted(changed))
         commit_file = f"{self.path}/commits/{number:08d}-{batch}.json"
         filesystem.create_text(self.spark, commit_file, json.dumps(asdict(commit)))
 
     def _commit_files(self) -> list[str]:
         return filesystem.list_names(self.spark, f"{self.path}/commits")
 
-    def _commit(self, batch: str | None = None) -> _Commit | None:
+    def _commit(self, batch: str | None = None) -> Commit | None:
         names = [name for name in self._commit_files() if batch in (None, _batch_of(name))]
         if not names:
             return None
         text = filesystem.read_text(self.spark, f"{self.path}/commits/{names[-1]}")
-        return _Commit(**json.loads(text))
+        return Commit(**json.loads(text))
 
     def _current_partitions(self) -> dict[str, list[str]]:
         commit = self._commit()

@@ -1,7 +1,7 @@
 """A blocked Bloom filter kept as a table, so that no machine has to build or hold it whole.
 
 A key sets a few bits of a single 64-bit word. Building is therefore one aggregation and probing
-one equi-join, which Spark turns into a broadcast when it measures the filter to be small.
+one equi-join: a broadcast up to a known size of the filter, and a shuffle beyond it.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.joins import lookup
-
 # Two bytes per key, for about 0.4% false positives.
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 6
 
+# Enough for 32 million keys, and a few hundred megabytes as a hash table.
+_BROADCAST_UP_TO_WORDS = 8_000_000
+
 
 def _word(key: str, words: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(words))
@@ -25,7 +26,9 @@ def _word(key: str, words: int) -> Column:
 
 def _bits(key: str) -> Column:
     digest, one = F.xxhash64(F.lit("bits"), key), F.lit(1).cast("long")
-    positions = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY)]
+    positions = [
+        F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY)
+    ]
     return reduce(
         lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, at) for at in positions]
     )
@@ -44,6 +47,8 @@ def certainly_absent(df: DataFrame, key: str, bloom_filter: DataFrame) -> DataFr
     any_row = bloom_filter.first()
     if any_row is None:
         return df
-    probed = lookup(df.withColumn("word", _word(key, any_row.words)), bloom_filter, "word")
+    if any_row.words <= _BROADCAST_UP_TO_WORDS:
+        bloom_filter = F.broadcast(bloom_filter)
+    probed = df.withColumn("word", _word(key, any_row.words)).join(bloom_filter, "word", "left")
     unset = _bits(key).bitwiseAND(F.bitwise_not(F.zeroifnull("bits")))
     return probed.where(unset != 0).select(*df.columns)

@@ -32,10 +32,11 @@ def approx_active_customers(
 def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many customers used two of the app, calls and complaints."""
     lake = Lake(spark, data_dir)
+    complaints = lake.valid_complaints(up_to="fecha_cierre")
     routes = {
         "app": lake.app_logs().select("id_cliente", "timestamp"),
         "call": lake.calls().select("id_cliente", "fecha_llamada"),
-        "complaint": lake.valid_complaints().select("id_cliente", "fecha_apertura"),
+        "complaint": complaints.select("id_cliente", "fecha_apertura"),
     }
     return audiences.route_overlap({r: df.toDF("id_cliente", "at") for r, df in routes.items()})
 
@@ -58,7 +59,7 @@ def approx_orphan_screen(
     Raw events are screened before they are cleaned, so only the suspects are deduplicated.
     """
     lake = Lake(spark, data_dir)
-    known = bloom.build_filter(lake.customers(), "id_cliente", lake.raw("clientes").count())
+    known = bloom.build_filter(lake.customer_ids(), "id_cliente", lake.raw("clientes").count())
     known = _store(known, out_dir, "customer_id_filter")
     identified = lake.raw("logs_app").where(F.col("id_cliente") != "")
     orphaned = APP_LOG_RULES.clean(bloom.certainly_absent(identified, "id_cliente", known))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.catalogs import CHAT_EVENT, FAULT_EVENT
 from carelake.cleaning.tables import APP_LOG_RULES
 from carelake.functions.times import MINUTE, shift
-from carelake.incremental.merge import rewrite_keys
+from carelake.operators.joins import lookup
 from carelake.operators.temporal import merge_intervals
 from carelake.sinks.layout import OTHER, Layout
 from carelake.sinks.stored_table import StoredTable
@@ -80,7 +80,14 @@ class AppSessions(EventJob):
         reach = [shift("session_start", side * SESSION_GAP_SECONDS) for side in (-1, 1)]
         nearby = visits.select(F.explode(F.array(*reach)).alias("session_start"))
         periods = sessions.partitions_of(nearby.withColumn("session_end", F.col("session_start")))
-        rewrite_keys(sessions, [*periods, OTHER], visits, "id_cliente", merge_sessions, batch)
+        touched = [*periods, OTHER]
+
+        stored = sessions.read(touched, if_new=visits.schema)
+        visitors = visits.select("id_cliente").distinct()
+        earlier = lookup(stored, visitors, "id_cliente", "left_semi")
+        of_others = lookup(stored, visitors, "id_cliente", "left_anti")
+        merged = merge_sessions(visits.unionByName(earlier))
+        sessions.replace(merged.unionByName(of_others), batch, touched)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -9,10 +9,11 @@ from carelake.catalogs import CSAT_RANGE, EARLIEST_TIME
 from carelake.cleaning.complaints import COMPLAINT_RULES, surviving_complaints
 from carelake.functions.times import instant, parse_timestamp
 from carelake.incremental.complaints import ComplaintKpiStore
-from carelake.incremental.merge import merge_by_key, merge_totals
+from carelake.incremental.merge import merge_totals
 from carelake.operators.rows import nan_to_null, require_not_null
 from carelake.quality.report import FAIL, PASS, WARN
 from carelake.session import cached, spread
+from carelake.sinks.keyed_table import KeyedTable
 from carelake.sinks.stored_table import StoredTable
 from carelake.sources.records import accepted_records, parse_source, refused_input
 from carelake.streaming.job import EventJob, StreamJob
@@ -25,9 +26,9 @@ class ComplaintFiles(StreamJob):
     complaint's raw survivor, and the row-by-row cleaning is applied when it is read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
-        super().__init__(spark, folder, grain)
-        self.survivors = self.table("survivors", self.period(parse_timestamp("fecha_apertura")))
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.survivors = KeyedTable(spark, f"{folder}/survivors", "id_reclamo")
         self.rejected = self.table("rejected")
 
     def prepare(self, files: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ class ComplaintFiles(StreamJob):
                 self.rejected.append(refused_input(parsed), batch)
             records = require_not_null(accepted_records(parsed), ["id_reclamo"])
             arrived = records.withColumn("copies", F.lit(1).cast("long"))
-            merge_by_key(self.survivors, arrived, "id_reclamo", _survivors_with_copies, batch)
+            self.survivors.merge(arrived, _survivors_with_copies, batch)
 
     def result(self) -> DataFrame:
         return COMPLAINT_RULES.clean_rows(self.survivors.read())
@@ -73,11 +74,9 @@ class ComplaintKpis(StreamJob):
 def _feed_rules() -> dict[str, tuple[Column, str]]:
     """Per rule, what breaks it and the status of a day on which something does."""
     opened, closed = parse_timestamp("fecha_apertura"), parse_timestamp("fecha_cierre")
-    incomplete = (
-        F.isnull("id_cliente") | opened.isNull() | F.isnull("tipo_reclamo") | F.isnull("canal_ingreso")
-    )
+    incomplete = F.isnull("id_cliente") | F.isnull("tipo_reclamo") | F.isnull("canal_ingreso")
     return {
-        "not_null": (incomplete, FAIL),
+        "not_null": (incomplete | opened.isNull(), FAIL),
         "not_before": (opened < instant(EARLIEST_TIME), WARN),
         "not_future": (opened > F.col("fecha_cambio"), FAIL),
         "date_order": (closed < opened, FAIL),

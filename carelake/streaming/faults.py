@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.analytics.app_usage import with_fault_details
@@ -12,7 +12,7 @@ from carelake.catalogs import FAULT_EVENT
 from carelake.cleaning.tables import APP_LOG_RULES
 from carelake.functions.times import DAY, MINUTE, instant, shift, time_slot
 from carelake.incremental.merge import refresh_derived
-from carelake.operators.dedup import dedup_by_key
+from carelake.operators.dedup import dedup_by_key, top_per_group
 from carelake.operators.joins import lookup
 from carelake.operators.temporal import with_events_in_range
 from carelake.session import materialize
@@ -103,7 +103,7 @@ class FaultAlerts(EventJob):
         def of_customers(df: DataFrame, how: str = "left_semi") -> DataFrame:
             return lookup(df, customers, "id_cliente", how)
 
-        candidates = alert_candidates(of_customers(events.read(lead_in + affected)))
+        candidates = alert_candidates(materialize(of_customers(events.read(lead_in + affected))))
         # The alerts just before stand, and may still be holding back later ones.
         standing = of_customers(alerts.read(lead_in, if_new=candidates.schema))
         raised = space_out(materialize(standing.unionByName(candidates.where(is_affected))))
@@ -115,19 +115,22 @@ class FaultAlerts(EventJob):
 
 
 def alert_candidates(reports: DataFrame) -> DataFrame:
-    """The reports that are at least their customer's third within 24 hours."""
-    same_second = Window.partitionBy("id_cliente", "timestamp").orderBy("id_log")
+    """The reports that could raise an alert: at least their customer's third within 24 hours.
+
+    An alert silences the rest of its second, so only a second's first three reports can raise one.
+    """
+    moment = ["id_cliente", "timestamp"]
     counted = with_events_in_range(
-        reports.withColumn("in_second", F.row_number().over(same_second)),
-        reports.select("id_cliente", "timestamp"),
+        top_per_group(reports, moment, ["id_log"], ALERT_FROM_FAULTS, "in_second"),
+        reports.select(moment),
         ["id_cliente"],
         "timestamp",
         start=shift("timestamp", -DAY),
         end=shift("timestamp", -1),
     )
-    recent = (F.col("events") + F.col("in_second")).alias("recent_faults")
-    return counted.select("id_log", "id_cliente", F.col("timestamp").alias("alert_at"), recent).where(
-        F.col("recent_faults") >= ALERT_FROM_FAULTS
+    recent = F.col("events") + F.col("in_second")
+    return counted.where(recent >= ALERT_FROM_FAULTS).select(
+        "id_log", "id_cliente", F.col("timestamp").alias("alert_at"), recent.alias("recent_faults")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators.dedup import drop_copies
-from carelake.session import cached, configure
+from carelake.session import cached, configure, scratch_space
 from carelake.sinks.layout import Layout, by_period
 from carelake.sinks.stored_table import StoredTable
 
@@ -40,10 +40,15 @@ class StreamJob(ABC):
 
     def start(self, *raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch `every` interval, such as "1 minute", or else until caught up."""
+
+        def take(rows: DataFrame, number: int) -> None:
+            with scratch_space(self.spark):
+                self.apply(rows, f"batch_{number}")
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*raw)
-            .writeStream.foreachBatch(lambda rows, number: self.apply(rows, f"batch_{number}"))
+            .writeStream.foreachBatch(take)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

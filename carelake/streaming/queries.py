@@ -23,7 +23,10 @@ REPLAY_BATCHES = 3
 
 
 def _catch_up(
-    make_job: Callable[[SparkSession, str], StreamJob], lake: Lake, out_dir: str | None, *tables: str
+    make_job: Callable[[SparkSession, str], StreamJob],
+    lake: Lake,
+    out_dir: str | None,
+    *tables: str,
 ) -> DataFrame:
     job = make_job(lake.spark, out_dir or work_folder(lake.spark, "stream"))
     staging_dir = f"{job.folder}/replay"
