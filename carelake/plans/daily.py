@@ -3,7 +3,7 @@
 When to run it is up to the scheduler that calls it. The warehouse folder is laid out as
 
     raw/  clean/  serving/    the three zones, replaced by every run
-    runs/<date>/              that day's quality report, KPIs and run summary
+    runs/<date>/              that day's account of each stage, quality report, KPIs and summary
     journal/                  one small file per finished or abandoned stage
 """
 
@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from carelake import filesystem
 from carelake.catalogs import AS_OF, MINIMUM_ROWS
-from carelake.lake import Lake, table_path
-from carelake.operators.counts import row_counts
+from carelake.lake import table_path
 from carelake.operators.rows import union_all
 from carelake.plans.extract import extract_sources
-from carelake.plans.publish import open_serving_tables, publish_clean_zone
+from carelake.plans.publish import publish_clean_zone
 from carelake.plans.transform import transform_all
 from carelake.plans.validate import KPI_TABLE, REPORT_TABLE, validate_serving_zone
 from carelake.quality.report import quality_verdict, status_tally
@@ -36,6 +35,9 @@ from carelake.sinks.files import parquet_overwrite
 log = logging.getLogger(__name__)
 
 STAGES = ("extract", "transform", "publish", "validate", "summarise")
+LANDING_TABLE = "landed_sources"
+CLEANING_TABLE = "cleaning_counts"
+LOAD_TABLE = "load_verification"
 SUMMARY_TABLE = "run_summary"
 
 
@@ -61,21 +63,24 @@ class DailyRun:
 
     @property
     def report_dir(self) -> str:
-        """The folder of this day's quality report, KPIs and summary."""
+        """The folder of this day's reports."""
         return self._zone(f"runs/{self.run_date}")
 
     def extract(self) -> DataFrame:
         """Land the delivered files in the raw zone."""
-        return extract_sources(self.spark, self.delivery_dir, self._zone("raw"))
+        landed = extract_sources(self.spark, self.delivery_dir, self._zone("raw"))
+        return self._file_report(landed, LANDING_TABLE)
 
     def transform(self) -> DataFrame:
         """Clean the raw zone into the clean zone."""
-        return transform_all(self.spark, self._zone("raw"), self._zone("clean"))
+        counts = transform_all(self.spark, self._zone("raw"), self._zone("clean"))
+        return self._file_report(counts, CLEANING_TABLE)
 
     def publish(self) -> DataFrame:
         """Replace the serving tables with the clean zone."""
         clean_dir, serving_dir = self._zone("clean"), self._zone("serving")
-        return publish_clean_zone(self.spark, clean_dir, serving_dir, self.minimums)
+        verification = publish_clean_zone(self.spark, clean_dir, serving_dir, self.minimums)
+        return self._file_report(verification, LOAD_TABLE)
 
     def validate(self) -> DataFrame:
         """Grade the serving tables and compute their KPIs."""
@@ -113,17 +118,16 @@ class DailyRun:
 
     def summarise(self) -> DataFrame:
         """Write the run summary: rows and checks per table, with the KPIs and the verdict."""
-        raw = Lake(self.spark, self._zone("raw")).raw_tables()
-        landed = row_counts({SERVING_NAMES[source]: df for source, df in raw.items()})
-        published = row_counts(open_serving_tables(self.spark, self._zone("serving")))
+        landed = self._report_table(CLEANING_TABLE).replace(SERVING_NAMES, subset=["table_name"])
+        published = self._report_table(LOAD_TABLE)
         report = self._report_table(REPORT_TABLE)
         kpis = self._report_table(KPI_TABLE).first()
 
         counts = ["landed_rows", "published_rows", "checks", "warned", "failed"]
         per_table = union_all(
             [
-                landed.withColumnRenamed("row_count", "landed_rows"),
-                published.withColumnRenamed("row_count", "published_rows"),
+                landed.select("table_name", F.col("rows_in").alias("landed_rows")),
+                published.select("table_name", F.col("row_count").alias("published_rows")),
                 report.groupBy("table_name").agg(*status_tally()),
             ]
         )
@@ -141,7 +145,7 @@ class DailyRun:
                 (F.sum("failed").over(Window.partitionBy()) == 0).alias("success"),
             )
         )
-        return parquet_overwrite(summary, table_path(self.report_dir, SUMMARY_TABLE))
+        return self._file_report(summary, SUMMARY_TABLE)
 
     def _run_with_retry(self, name: str) -> DataFrame:
         try:
@@ -151,6 +155,10 @@ class DailyRun:
             time.sleep(self.retry_delay_seconds)
             return self.run_stage(name)
 
+    def _file_report(self, rows: DataFrame, name: str) -> DataFrame:
+        """A report has a row per table, so it is kept as a single file."""
+        return parquet_overwrite(rows.repartition(1), table_path(self.report_dir, name))
+
     def _report_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.report_dir, name))
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from carelake.functions import payload
 from carelake.lake import Lake
-from carelake.operators.rows import with_computed_once
-from carelake.session import work_folder
+from carelake.operators.rows import union_all, with_computed_once
+from carelake.schemas import KEYS, SERVING_NAMES
+from carelake.session import in_parallel, work_folder
 from carelake.sinks.documents import FolderStore, bulk_load
 from carelake.sinks.files import csv_sink, json_sink
 
@@ -42,6 +43,39 @@ def export_app_logs_json(
     return exported.withColumns(fields).drop("detalle_json")
 
 
+def export_calls_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the clean calls as CSV for shift-planning tools."""
+    path = f"{out_dir or work_folder(spark, 'export')}/call_center.csv"
+    return csv_sink(Lake(spark, data_dir).calls(), path)
+
+
+def export_customers_json(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export the clean customers as JSON Lines, which keeps null apart from empty text."""
+    path = f"{out_dir or work_folder(spark, 'export')}/clientes.json"
+    return json_sink(Lake(spark, data_dir).customers(), path)
+
+
+def bulk_load_collections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load all four clean tables into document collections, and count what each store took."""
+    lake, out_dir = Lake(spark, data_dir), out_dir or work_folder(spark, "documents")
+
+    def load(source: str) -> DataFrame:
+        collection = SERVING_NAMES[source]
+        store = FolderStore(spark, f"{out_dir}/{collection}", required=KEYS[source])
+        result = bulk_load(lake.clean_table(source), store)
+        return store.documents().agg(
+            F.lit(collection).alias("collection"),
+            *[F.lit(count).cast("long").alias(name) for name, count in result._asdict().items()],
+            F.count("*").alias("stored"),
+        )
+
+    return union_all(in_parallel(spark, load, SERVING_NAMES))
+
+
 def bulk_load_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -54,5 +88,6 @@ def bulk_load_documents(
     log.info("documents: %d written, %d refused", *bulk_load(complaints, store))
 
     members = F.map_values(F.from_json("document", "map<string, string>"))
-    stored = with_computed_once(store.documents(), values=F.from_json("document", complaints.schema))
+    values = F.from_json("document", complaints.schema)
+    stored = with_computed_once(store.documents(), values=values)
     return stored.select("values.*", F.size(F.filter(members, F.isnull)).alias("null_members"))

@@ -88,3 +88,11 @@ def clean_app_logs(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def clean_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the clean call table: each possible call once, with its total minutes."""
     return _clean(spark, data_dir, "call_center", out_dir)
+
+
+def clean_complaints_once(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Replace the clean complaint table, enriched from clean customers so that none is repeated."""
+    lake, clean_dir = Lake(spark, data_dir), out_dir or work_folder(spark, "clean")
+    return transform_source(lake, "reclamos", clean_dir, enrich_from_clean=True).table

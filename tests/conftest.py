@@ -3,30 +3,38 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import SparkSession
 
-from carelake.session import configure
+from carelake.session import build_session
 from tests.made_up import awkward_tables, write_lake
-from tests.support import supplied
+from tests.support import AS_IF_LARGE, spark_settings, supplied
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries need neither large memory pages nor the optimising compiler.
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
+    }
+    session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield configure(session)
+    yield session
     session.stop()
 
 
+@pytest.fixture(params=["small", "as_if_large"])
+def any_size(request, spark):
+    """Run a test with the plans of small tables, and again with those of large, skewed ones."""
+    with spark_settings(spark, AS_IF_LARGE if request.param == "as_if_large" else {}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def supplied_dir() -> str:
     return supplied("sf0.001")

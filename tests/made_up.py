@@ -100,7 +100,9 @@ def arrow_table(rows: list[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema, timestamp_utc=False))
 
 
-def frame(spark: SparkSession, rows: list[dict] | list[tuple], schema: StructType | str) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[dict] | list[tuple], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of literal rows, whose zoneless times mean UTC."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
@@ -128,7 +130,9 @@ def crm_file(source: str, content: str | list[dict], name: str = "1") -> dict:
     """A delivered file, from its text or its records."""
     if not isinstance(content, str):
         as_json = source == "logs_app"
-        content = json.dumps(content) if as_json else csv_text(schemas.SOURCES[source].names, content)
+        content = json.dumps(content) if as_json else csv_text(
+            schemas.SOURCES[source].names, content
+        )
     return {"ruta": f"{source}/{name}", "fuente": source, "contenido": content}
 
 
@@ -183,7 +187,9 @@ class Awkward:
 
     def customer_id(self) -> str | None:
         other = f"C{self.random.randrange(45)}"
-        return self.one_of(*["C0"] * 4, "C1", "C2", other, other, self.one_of(None, "", "c1", "C2 "))
+        return self.one_of(
+            *["C0"] * 4, "C1", "C2", other, other, self.one_of(None, "", "c1", "C2 ")
+        )
 
     def region(self) -> str | None:
         return self.one_of(*["Valmerí"] * 4, " Valmerí ", "VALMERÍ", "Ñaurel", "", None)
@@ -202,7 +208,9 @@ class Awkward:
             "region": self.region(),
             "departamento": self.one_of("Centro", "Centro ", "Sur", None),
             "tipo_plan": self.plan(),
-            "fecha_alta": self.one_of("2025-07-03", "2025-07-04", "2025-10-01", "2025-2-3", "", None),
+            "fecha_alta": self.one_of(
+                "2025-07-03", "2025-07-04", "2025-10-01", "2025-2-3", "", None
+            ),
         }
 
     def complaint(self, ids: int) -> dict:
@@ -213,7 +221,9 @@ class Awkward:
             "fecha_apertura": self.written(opened),
             "fecha_cierre": self.one_of(*[self.written(self.later(opened))] * 7, None),
             "tipo_reclamo": self.one_of("cobro", " SEÑAL ", "señal", "senal", "simm", "", None),
-            "canal_ingreso": self.one_of(*["call_center"] * 4, "app_movil", " a/b=c", " ", "\t", None),
+            "canal_ingreso": self.one_of(
+                *["call_center"] * 4, "app_movil", " a/b=c", " ", "\t", None
+            ),
             "region": self.region(),
             "departamento": self.one_of(*AWKWARD_TEXT[:-1], None),
             "estado": self.one_of("cerrado", "otro", "", None),
@@ -233,7 +243,9 @@ class Awkward:
             "evento": self.one_of(*events, *events, "", None),
             "detalle_json": self.one_of(*self.PAYLOADS),
             "canal": self.one_of("app_movil", "", None),
-            "version_app": self.one_of("5.9.1", "5.10.0", "5.010.0", "5.9", "6.0.0-beta", "5.9.2\n", None),
+            "version_app": self.one_of(
+                "5.9.1", "5.10.0", "5.010.0", "5.9", "6.0.0-beta", "5.9.2\n", None
+            ),
             "sistema_operativo": self.one_of("Android", " android", "iOS", None),
         }
 

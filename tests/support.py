@@ -17,8 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake import filesystem
 from carelake.lake import TABLE_SCHEMAS
+from carelake.operators.running import HOT_KEY_ROWS
 from carelake.sql_definitions import load_sql
 
+# Small tables take the paths of large ones: keys are hot, and no side of a join is small.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS: "8",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def supplied(scale: str) -> str:
     """The folder of the supplied tables at one scale."""
@@ -81,7 +89,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected) -> None:
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both tables have the same columns and rows."""
-    assert actual.schema.names == expected.schema.names, (actual.schema.names, expected.schema.names)
+    assert actual.schema.names == expected.schema.names, (
+        actual.schema.names,
+        expected.schema.names,
+    )
     assert_same_rows(actual, rows(expected))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelake import schemas
@@ -17,7 +18,7 @@ from carelake.functions.times import duration_hours, parse_timestamp
 from carelake.inspection.cleaning_steps import serialized_payloads
 from carelake.lake import Lake
 from tests.made_up import NAN, call, complaint, customer, frame
-from tests.support import assert_same_rows, assert_same_table, rows
+from tests.support import assert_same_rows, assert_same_table, executed_plan, rows
 
 
 def assert_maps(spark, expression, expected: dict):
@@ -50,7 +51,9 @@ def test_text_that_spells_no_value_becomes_null(spark):
     integers = {"-07": -7, "1.0": None, "9" * 30: None}
     assert_maps(spark, parse_as(text, schemas.INTEGER), integers | junk)
     assert_maps(spark, parse_as(text, schemas.NUMBER), {"-1.50": -1.5, "3": 3.0} | junk)
-    assert_maps(spark, parse_as(text, schemas.FLAG), {"TRUE": True, "false": False, "1": None} | junk)
+    assert_maps(
+        spark, parse_as(text, schemas.FLAG), {"TRUE": True, "false": False, "1": None} | junk
+    )
 
 
 def test_only_whole_json_objects_are_payloads(spark, awkward_dir):
@@ -123,3 +126,16 @@ def test_order_partitioning_and_copies_do_not_matter(spark, awkward_dir):
     raw = Lake(spark, awkward_dir).raw("reclamos")
     scrambled = raw.union(raw).repartition(5).sortWithinPartitions(F.rand(1))
     assert_same_table(rules.valid_complaints(scrambled), rules.valid_complaints(raw))
+
+
+@pytest.mark.parametrize("last", ["fecha_cierre", "tipo_reclamo", "num_reescalamientos"])
+def test_leading_columns_are_settled_without_reading_the_rest(spark, awkward_dir, last):
+    lake = Lake(spark, awkward_dir)
+    leading = lake.valid_and_open_complaints(up_to=last)
+    assert_same_table(leading, lake.valid_and_open_complaints().select(leading.columns))
+    assert "csat_score" not in executed_plan(leading)
+
+
+def test_customer_ids_are_those_of_the_clean_customers(spark, data_dir):
+    lake = Lake(spark, data_dir)
+    assert_same_table(lake.customer_ids(), lake.customers().select("id_cliente"))

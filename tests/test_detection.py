@@ -36,7 +36,9 @@ def test_variants_of_a_name_are_matched_and_explained(spark):
         "E1": "",
     }
     planted = [customer(id_cliente, nombre=name) for id_cliente, name in names.items()]
-    linked = [customer(id_cliente, nombre="Zenésio Garomález", dni="01") for id_cliente in ("D0", "D1")]
+    linked = [
+        customer(id_cliente, nombre="Zenésio Garomález", dni="01") for id_cliente in ("D0", "D1")
+    ]
 
     matches = match_names(frame(spark, crowd + planted + linked, schemas.CUSTOMERS))
 
@@ -47,7 +49,9 @@ def test_variants_of_a_name_are_matched_and_explained(spark):
 
 def test_names_recover_the_persons_that_hidden_identifiers_define(spark):
     data_dir = supplied("sf0.01")
-    persons = rows(defined("customer_identity_clusters", data_dir).select(["id_cliente", "person_id"]))
+    persons = rows(
+        defined("customer_identity_clusters", data_dir).select(["id_cliente", "person_id"])
+    )
     hidden = dict.fromkeys(("dni", "telefono", "email"), F.lit(None).cast("string"))
 
     matches = match_names(Lake(spark, data_dir).customers().withColumns(hidden))
@@ -59,7 +63,9 @@ def test_names_recover_the_persons_that_hidden_identifiers_define(spark):
 
 
 def test_name_matches_never_share_an_identity_cluster(spark, data_dir):
-    person = dict(rows(defined("customer_identity_clusters", data_dir).select(["id_cliente", "person_id"])))
+    person = dict(
+        rows(defined("customer_identity_clusters", data_dir).select(["id_cliente", "person_id"]))
+    )
     for match in records(queries.customer_fuzzy_match(spark, data_dir)):
         assert person[match["id_cliente"]] != person[match["matched_id"]]
         assert 0.5 <= match["confidence"] <= 1
@@ -102,4 +108,5 @@ def test_incidents_of_a_region_never_overlap(spark, data_dir):
     incidents = sorted(rows(queries.outage_incidents(spark, data_dir)))
     for (region, _, ended, *_), (next_region, next_start, *_) in zip(incidents, incidents[1:]):
         assert region != next_region or ended < next_start
-    assert queries.outage_affected_customers(spark, data_dir).count() == sum(i[4] for i in incidents)
+    affected = queries.outage_affected_customers(spark, data_dir)
+    assert affected.count() == sum(incident[4] for incident in incidents)

@@ -23,7 +23,8 @@ def change(id_cambio: int, hour: int, borrado: bool = False, **state) -> dict:
 
 def test_batches_may_come_backwards_and_twice(spark, awkward_dir, tmp_path):
     lake = Lake(spark, awkward_dir)
-    store, history = ComplaintKpiStore(spark, str(tmp_path), "day"), PlanHistory(spark, str(tmp_path))
+    store = ComplaintKpiStore(spark, str(tmp_path), "day")
+    history = PlanHistory(spark, str(tmp_path))
     store.load(lake.valid_complaints())
     history.load(lake.customers())
 
@@ -45,15 +46,21 @@ def test_batches_may_come_backwards_and_twice(spark, awkward_dir, tmp_path):
         (queries.customer_plan_history, "customer_plan_history"),
     ],
 )
-def test_a_job_that_stops_after_every_commit_still_finishes(spark, awkward_dir, tmp_path, job, definition):
+def test_a_job_that_stops_after_every_commit_still_finishes(
+    spark, awkward_dir, tmp_path, job, definition
+):
     for _ in range(5):
         with stop_before_commit(2), pytest.raises(OSError, match="stopped"):
             job(spark, awkward_dir, str(tmp_path), batches=2)
-    assert_same_table(job(spark, awkward_dir, str(tmp_path), batches=2), defined(definition, awkward_dir))
+    assert_same_table(
+        job(spark, awkward_dir, str(tmp_path), batches=2), defined(definition, awkward_dir)
+    )
 
 
 def test_only_touched_periods_are_rewritten_and_deletions_stick(spark, tmp_path):
-    raw = [complaint(f"R{month}", fecha_apertura=f"2024-0{month}-01 00:00:00") for month in (1, 2, 3)]
+    raw = [
+        complaint(f"R{month}", fecha_apertura=f"2024-0{month}-01 00:00:00") for month in (1, 2, 3)
+    ]
     store = ComplaintKpiStore(spark, str(tmp_path))
     store.load(Lake(spark, write_lake(tmp_path / "in", reclamos_raw=raw)).valid_complaints())
     march_files = store.daily.read(["2024-03-01"]).inputFiles()

@@ -88,7 +88,9 @@ def test_volume_forecast_beats_the_flat_baseline(spark):
     for row in result.itertuples():
         before = [date(2025, 12, 4) - timedelta(days=back) for back in range(1, 29)]
         assert row.actual == counts.get((row.canal_ingreso, row.forecast_day), 0)
-        assert row.baseline == pytest.approx(np.mean([counts.get((row.canal_ingreso, d), 0) for d in before]))
+        assert row.baseline == pytest.approx(
+            np.mean([counts.get((row.canal_ingreso, d), 0) for d in before])
+        )
     errors = result[["forecast", "baseline"]].sub(result.actual, axis=0).abs().sum()
     assert errors.forecast <= 0.85 * errors.baseline
 
@@ -132,7 +134,9 @@ def test_later_outcomes_never_change_a_prediction(spark, awkward_dir, tmp_path,
     features = complaints.complaint_features(lake.valid_complaints(), lake.customers())
     is_past = F.col("fecha_cierre") < "2025-07-01"
     outcomes = {"reopened": True, "escalated": True, "duracion_horas": 9999.0}
-    altered = features.withColumns({n: F.when(is_past, F.col(n)).otherwise(v) for n, v in outcomes.items()})
+    altered = features.withColumns(
+        {n: F.when(is_past, F.col(n)).otherwise(v) for n, v in outcomes.items()}
+    )
 
     a, b = model(features, str(tmp_path / "a")), model(altered, str(tmp_path / "b"))
 
@@ -143,11 +147,15 @@ def test_later_activity_changes_neither_churn_risk_nor_the_forecast(spark, suppl
     lake = Lake(spark, supplied_dir)
     activity = churn.daily_activity(lake.app_logs(), lake.calls(), lake.valid_complaints())
     a = churn.churn_risk(activity, lake.customers(), str(tmp_path / "a"))
-    b = churn.churn_risk(activity.where("day < '2025-10-01'"), lake.customers(), str(tmp_path / "b"))
+    b = churn.churn_risk(
+        activity.where("day < '2025-10-01'"), lake.customers(), str(tmp_path / "b")
+    )
     assert_same_predictions(a.drop("churned"), b.drop("churned"))
 
     everything = lake.valid_and_open_complaints()
-    a, b = map(forecast.forecast_volume, [everything, everything.where("fecha_apertura < '2025-12-04'")])
+    a, b = map(
+        forecast.forecast_volume, [everything, everything.where("fecha_apertura < '2025-12-04'")]
+    )
     shown = [F.concat_ws(" ", "canal_ingreso", "forecast_day"), "forecast"]
     assert_same_predictions(a.select(shown), b.select(shown))
 
@@ -157,7 +165,10 @@ def test_models_cope_without_any_history(spark, awkward_dir, empty_dir, tmp_path
     recent = lake.valid_complaints().where("fecha_apertura >= '2025-07-01'")
     features = complaints.complaint_features(recent, lake.customers())
 
-    assert set(rows(complaints.reopen_risk(features, str(tmp_path / "a")).select("risk"))) == {(0.5,)}
+    risks = complaints.reopen_risk(features, str(tmp_path / "a"))
+    assert set(rows(risks.select("risk"))) == {(0.5,)}
     hours = complaints.resolution_time(features, str(tmp_path / "b"))
-    assert hours.where("predicted_hours > 0 AND promised_hours >= predicted_hours").count() == recent.count()
-    assert rows(queries.complaint_volume_forecast(spark, empty_dir).select("forecast")) == [(0.0,)] * 168
+    sound = hours.where("predicted_hours > 0 AND promised_hours >= predicted_hours")
+    assert sound.count() == recent.count()
+    forecasts = queries.complaint_volume_forecast(spark, empty_dir)
+    assert rows(forecasts.select("forecast")) == [(0.0,)] * 168

@@ -56,7 +56,9 @@ def test_a_run_goes_from_files_to_serving_tables_and_a_summary(spark, awkward_di
 
 def test_files_without_records_give_zero_kpis_and_a_failed_verdict(spark, tmp_path):
     data_dir = write_lake(tmp_path, archivos_crm=[crm_file(s, []) for s in schemas.SOURCES])
-    summary = daily_run(spark, data_dir).select("published_rows", "ttr_hours", "csat_avg", "success")
+    summary = daily_run(spark, data_dir).select(
+        "published_rows", "ttr_hours", "csat_avg", "success"
+    )
     assert_same_rows(summary, [(0, 0.0, 0.0, False)] * 4)
 
 

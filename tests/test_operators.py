@@ -19,9 +19,10 @@ from carelake.operators.graphs import connected_components, follow_chains
 from carelake.operators.quantiles import exact_percentiles
 from carelake.operators.sampling import sample_n, stratified_sample
 from tests.made_up import frame
-from tests.support import assert_same_rows, assert_same_table, rows
+from tests.support import AS_IF_LARGE, assert_same_rows, assert_same_table, rows, spark_settings
 
 few_examples = settings(max_examples=5, deadline=None, derandomize=True, database=None)
+few_keys = st.sampled_from(["a", "b", None])
 
 
 def moment(minutes: int) -> datetime:
@@ -33,55 +34,84 @@ def draw() -> random.Random:
     return random.Random(3)
 
 
-@few_examples
-@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.none() | st.integers(-9, 9)), min_size=30))
-def test_running_aggregates_cross_block_boundaries(spark, items):
-    table = [(key, at, value) for at, (key, value) in enumerate(items)]
+def with_all_aggregates(df):
     value = F.col("value")
-    result = running.with_running(
-        frame(spark, table, "key string, at long, value long"),
+    return running.with_running(
+        df,
         ["key"],
         ["at"],
-        F.floor(F.col("at") / 4),
-        position=running.running_count(),
-        before=running.running_sum(value).excluding_row(),
-        from_here=running.running_sum(value).from_the_end(),
-        peak=running.running_max(value),
+        earlier=running.rows_before(),
+        before=running.sum_before(value),
+        after=running.sum_after(value),
+        peak=running.max_before(value),
         previous=running.previous_value(value),
         following=running.next_value(value),
     )
 
+
+@few_examples
+@given(st.lists(st.tuples(few_keys, st.none() | st.integers(-9, 9)), min_size=30))
+def test_running_aggregates_cross_block_boundaries(spark, items):
+    table = [(key, at, value) for at, (key, value) in enumerate([*items, ("cold", 1), ("cold", 2)])]
+    df = frame(spark, table, "key string, at long, value long")
+
     expected = []
     for key, at, own in table:
         earlier = [v for k, a, v in table if k == key and a < at]
         before = [v for v in earlier if v is not None]
         after = [v for k, a, v in table if k == key and a > at and v is not None]
-        here = [] if own is None else [own]
-        totals = len(earlier) + 1, sum(before), sum(here + after), max(before + here, default=None)
+        totals = len(earlier), sum(before), sum(after), max(before, default=None)
         expected.append((key, at, own, *totals, ([None] + before)[-1], (after + [None])[0]))
-    assert_same_rows(result, expected)
 
+    assert_same_rows(with_all_aggregates(df), expected)
+    with spark_settings(spark, AS_IF_LARGE):
+        assert_same_rows(with_all_aggregates(df), expected)
+
+
+def test_running_aggregates_of_a_key_that_outgrows_the_window_buffer(spark):
+    every_5000th = F.when(F.col("id") % 5000 == 0, F.col("id")).alias("value")
+    df = spark.range(12_000).select(F.lit("k").alias("key"), F.col("id").alias("at"), every_5000th)
+    neighbours = with_all_aggregates(df).groupBy("previous", "following").count()
+    expected = [(None, 5000, 1), (0, 5000, 4999), (0, 10_000, 1), (5000, 10_000, 4999)]
+    assert_same_rows(neighbours, [*expected, (5000, None, 1), (10_000, None, 1999)])
+
+
+def test_only_hot_keys_are_split_and_even_if_all_their_rows_tie(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).alias("key")
+    df = spark.range(90_000).select("id", key, F.lit(0).alias("at"))
+    assert running.BLOCK not in running.split_hot_keys(df.dropna(), ["key"], ["at"]).columns
 
-def test_row_numbers_and_ranks_without_natural_blocks(spark, draw):
+    with spark_settings(spark, AS_IF_LARGE):
+        blocks = running.split_hot_keys(df, ["key"], ["at"])
+
+    sizes = dict(rows(blocks.groupBy(running.BLOCK).count()))
+    assert sizes.pop(None) == 60_000 and max(sizes.values()) < 30_000 / 4
+
+
+def test_row_numbers_and_ranks_without_natural_blocks(spark, draw, any_size):
     table = [(f"id{draw.random()}", float(draw.randrange(12))) for _ in range(300)]
     df = frame(spark, table, "name string, score double")
 
     numbered = running.with_row_numbers(df, [], ["name"], "n")
     assert_same_rows(numbered, [(*row, n) for n, row in enumerate(sorted(table), 1)])
     ranks = [(name, own, 1 + sum(other > own for _, other in table)) for name, own in table]
-    assert_same_rows(running.with_ranks(df, "score", "rank", block_width=2.5), ranks)
+    assert_same_rows(running.with_ranks(df, "score", "rank", bounds=(2, 9)), ranks)
 
 
-def test_temporal_joins_agree_with_comparing_every_pair(spark, draw):
+def test_temporal_joins_agree_with_comparing_every_pair(spark, draw, any_size):
     def key():
         return draw.choice(["hot", "hot", "hot", "cold", None])
 
     events = [(key(), moment(20 * draw.randrange(60)), n, draw.randrange(5)) for n in range(90)]
     starts = [20 * draw.randrange(-3, 63) for _ in range(150)]
-    ranges = [(key(), n, moment(s), moment(s + 20 * draw.randrange(-2, 12))) for n, s in enumerate(starts)]
+    ranges = [
+        (key(), n, moment(s), moment(s + 20 * draw.randrange(-2, 12))) for n, s in enumerate(starts)
+    ]
     inputs = (
         frame(spark, ranges, "key string, id long, start timestamp, end timestamp"),
-        frame(spark, [*events, ("hot", None, -1, 1)], "key string, at timestamp, n long, cost long"),
+        frame(
+            spark, [*events, ("hot", None, -1, 1)], "key string, at timestamp, n long, cost long"
+        ),
         ["key"],
         "at",
     )
@@ -98,14 +128,20 @@ def test_temporal_joins_agree_with_comparing_every_pair(spark, draw):
     assert_same_rows(temporal.with_latest_event(*inputs, end).select("id", "event.n"), latest)
     following = temporal.with_next_event(*inputs, start, end).select("id", "event.n")
     assert_same_rows(following, [(summary[0], summary[3]) for summary in summaries])
-    summarised = temporal.with_events_in_range(*inputs, start, end, sums=["cost"], first=True, last=True)
-    assert_same_rows(summarised.select("id", "events", "cost", "first_event.n", "last_event.n"), summaries)
+    summarised = temporal.with_events_in_range(
+        *inputs, start, end, sums=["cost"], first=True, last=True
+    )
+    assert_same_rows(
+        summarised.select("id", "events", "cost", "first_event.n", "last_event.n"), summaries
+    )
 
 
 @pytest.mark.parametrize("gap_minutes", [0, 30])
 def test_intervals_merge_across_days(spark, draw, gap_minutes):
     starts = [30 * draw.randrange(2000) for _ in range(300)]
-    spans = sorted((moment(s), moment(s + draw.choice([0, 30, 60, 60, 90] * 8 + [4320]))) for s in starts)
+    spans = sorted(
+        (moment(s), moment(s + draw.choice([0, 30, 60, 60, 90] * 8 + [4320]))) for s in starts
+    )
     merged = []
     for start, end in spans:
         if merged and start <= merged[-1][2] + timedelta(minutes=gap_minutes):
@@ -113,16 +149,20 @@ def test_intervals_merge_across_days(spark, draw, gap_minutes):
         else:
             merged.append(["k", start, end, 1])
 
-    df = frame(spark, [("k", *span, 1) for span in spans], "key string, a timestamp, b timestamp, n long")
-    assert_same_rows(temporal.merge_intervals(df, ["key"], "a", "b", {"n": F.sum}, gap_minutes * 60), merged)
+    df = frame(
+        spark, [("k", *span, 1) for span in spans], "key string, a timestamp, b timestamp, n long"
+    )
+    assert_same_rows(
+        temporal.merge_intervals(df, ["key"], "a", "b", {"n": F.sum}, gap_minutes * 60), merged
+    )
 
 
-def test_percentiles_are_exact(spark, draw):
+def test_percentiles_are_exact(spark, draw, any_size):
     groups = {"one": [4.0], "two": [1.0, 9.0], None: [draw.randrange(40) / 2 for _ in range(201)]}
     table = [(key, value) for key, values in groups.items() for value in [*values, None]]
     percents = {f"p{percent}": percent for percent in (0, 50, 90, 99, 100)}
 
-    result = exact_percentiles(frame(spark, table, "key string, v double"), ["key"], "v", percents, 3)
+    result = exact_percentiles(frame(spark, table, "key string, v double"), ["key"], "v", percents)
 
     expected = [
         (key, len(v), *np.percentile(v, list(percents.values())).tolist(), sum(v) / len(v), max(v))
@@ -132,7 +172,13 @@ def test_percentiles_are_exact(spark, draw):
 
 
 def test_a_daily_series_has_every_day_and_loses_nothing(spark):
-    days = [date(2020, 1, 1), date(2024, 1, 1), date(2025, 3, 11), date(2025, 3, 11), date(2030, 1, 1)]
+    days = [
+        date(2020, 1, 1),
+        date(2024, 1, 1),
+        date(2025, 3, 11),
+        date(2025, 3, 11),
+        date(2030, 1, 1),
+    ]
     df = frame(spark, [(None, day) for day in days], "key string, day date")
     period = date(2025, 3, 10), date(2025, 3, 12)
 

@@ -36,12 +36,36 @@ def test_row_counts_warn_strictly_above_nine_tenths(spark, count, status):
 @pytest.mark.parametrize(
     "check, column, sound, broken, status",
     [
-        (checks.check_not_before, "fecha_apertura timestamp", [EARLIEST_TIME, None], [EARLIEST_TIME - SECOND], "WARN"),
-        (checks.check_not_future, "fecha_apertura timestamp", [AS_OF, None], [AS_OF + SECOND], "FAIL"),
-        (checks.check_duration_range, "duracion_horas double", [0.05, 8760.0], [0.0, 8760.01, None], "WARN"),
+        (
+            checks.check_not_before,
+            "fecha_apertura timestamp",
+            [EARLIEST_TIME, None],
+            [EARLIEST_TIME - SECOND],
+            "WARN",
+        ),
+        (
+            checks.check_not_future,
+            "fecha_apertura timestamp",
+            [AS_OF, None],
+            [AS_OF + SECOND],
+            "FAIL",
+        ),
+        (
+            checks.check_duration_range,
+            "duracion_horas double",
+            [0.05, 8760.0],
+            [0.0, 8760.01, None],
+            "WARN",
+        ),
         (checks.check_csat_range, "csat_score double", [1.0, 5.0], [0.9, 5.1, None], "WARN"),
         (checks.check_type_catalog, "tipo_reclamo string", ["otro", None], ["cobro", ""], "FAIL"),
-        (checks.check_channel_catalog, "canal_ingreso string", ["desconocido"], [" app_movil "], "WARN"),
+        (
+            checks.check_channel_catalog,
+            "canal_ingreso string",
+            ["desconocido"],
+            [" app_movil "],
+            "WARN",
+        ),
     ],
 )
 def test_bounds_of_the_complaint_checks(spark, check, column, sound, broken, status):
@@ -61,7 +85,9 @@ def test_a_missing_closing_is_out_of_order(spark):
 @pytest.mark.parametrize("orphans, status", [(0, "PASS"), (1, "WARN"), (5, "WARN"), (6, "FAIL")])
 def test_orphans_are_counted_as_distinct_ids(spark, orphans, status):
     ids = ["known", "", None] + [f"lost{n}" for n in range(orphans)] * 2
-    complaints = frame(spark, [(f"R{n}", c) for n, c in enumerate(ids)], "id_reclamo string, id_cliente string")
+    complaints = frame(
+        spark, [(f"R{n}", c) for n, c in enumerate(ids)], "id_reclamo string, id_cliente string"
+    )
     customers = frame(spark, [("known",)], "id_cliente string")
     result = graded(spark, checks.check_referential(), reclamos=complaints, clientes=customers)
     assert result == [(orphans, status)]
@@ -91,7 +117,9 @@ def test_a_missing_table_or_column_fails_only_the_checks_that_need_it(spark, tmp
 def test_the_report_applies_the_gates_rules_to_the_clean_tables(spark, data_dir):
     def as_landed(name: str, schema) -> object:
         clean = defined(name, data_dir).to_pylist()
-        texts = [{k: str(v) if isinstance(v, datetime) else v for k, v in row.items()} for row in clean]
+        texts = [
+            {k: str(v) if isinstance(v, datetime) else v for k, v in row.items()} for row in clean
+        ]
         return arrow_table(texts, schema)
 
     expected = defined(

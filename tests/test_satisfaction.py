@@ -16,10 +16,14 @@ def assert_raked(cells) -> None:
     represented = cells.weight * cells.respondents
     factors = []
     for margin in (cells.canal_ingreso, cells.tipo_reclamo):
-        assert np.allclose(represented.groupby(margin).sum(), cells.complaints.groupby(margin).sum(), rtol=1e-6)
+        assert np.allclose(
+            represented.groupby(margin).sum(), cells.complaints.groupby(margin).sum(), rtol=1e-6
+        )
         factors += [margin == value for value in margin.unique()]
     design = np.array(factors, dtype=float).T
-    assert np.allclose(design @ np.linalg.lstsq(design, np.log(cells.weight))[0], np.log(cells.weight))
+    assert np.allclose(
+        design @ np.linalg.lstsq(design, np.log(cells.weight))[0], np.log(cells.weight)
+    )
     assert np.allclose(cells.weighted_csat, np.average(cells.csat_avg, weights=represented))
 
 
@@ -37,9 +41,16 @@ def test_raking_matches_channels_and_types(spark, data_dir):
 
 
 def test_raking_converges_when_groups_are_barely_connected(spark):
-    cells = [("a", "otro", 3000, 1), ("a", "equipos", 1, 1), ("b", "equipos", 2000, 2000), ("c", "velocidad", 9, 2)]
+    cells = [
+        ("a", "otro", 3000, 1),
+        ("a", "equipos", 1, 1),
+        ("b", "equipos", 2000, 2000),
+        ("c", "velocidad", 9, 2),
+    ]
     table = [
-        complaint(canal_ingreso=channel, tipo_reclamo=kind, csat_score=3.0 if n < answered else None)
+        complaint(
+            canal_ingreso=channel, tipo_reclamo=kind, csat_score=3.0 if n < answered else None
+        )
         for channel, kind, total, answered in cells
         for n in range(total)
     ]
@@ -71,10 +82,14 @@ def test_effects_are_null_where_they_are_not_unique(spark):
             for n in range(count)
         ]
 
-    collinear = [row | {"num_reescalamientos": 3 * row["reabierto_7dias"]} for row in group("collinear")]
+    collinear = [
+        row | {"num_reescalamientos": 3 * row["reabierto_7dias"]} for row in group("collinear")
+    ]
     table = group("few", 3) + group("constant", duracion_horas=0.3) + group("flat", csat_score=3.3)
 
     result = satisfaction.satisfaction_effects(frame(spark, table + collinear, schemas.COMPLAINTS))
 
-    undetermined = [(kind, n, *[None] * 5) for kind, n in [("few", 3), ("constant", 12), ("collinear", 12)]]
+    undetermined = [
+        (kind, n, *[None] * 5) for kind, n in [("few", 3), ("constant", 12), ("collinear", 12)]
+    ]
     assert_same_rows(result, [*undetermined, ("flat", 12, 3.3, 0.0, 0.0, 0.0, None)])

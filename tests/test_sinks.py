@@ -15,6 +15,7 @@ from carelake.inspection.contents import customer_documents, table_manifest
 from carelake.plans import exports
 from carelake.sinks.documents import FolderStore, batched_write, bulk_load, to_documents
 from carelake.sinks.files import csv_sink, json_array_sink, output_manifest
+from carelake.sinks.keyed_table import KeyedTable
 from carelake.sinks.layout import Layout
 from carelake.sinks.stored_table import StoredTable
 from carelake.sources.readers import csv_scan, json_scan
@@ -74,6 +75,32 @@ def test_a_table_without_commits_cannot_be_read(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).read()
 
 
+def test_a_keyed_table_stores_only_a_batch_until_revisions_are_worth_folding(spark, tmp_path):
+    def valued(keys: range, value: int):
+        filler = F.md5(F.col("id").cast("string")).alias("filler")
+        return spark.range(keys.start, keys.stop).select("id", filler, F.lit(value).alias("value"))
+
+    def add_up(df):
+        return df.groupBy("id", "filler").agg(F.sum("value").cast("int").alias("value"))
+
+    def keys_by_value(partitions=None) -> dict[int, int]:
+        return dict(rows(table.read(partitions).groupBy("value").count()))
+
+    table = KeyedTable(spark, str(tmp_path), "id", Layout(F.col("value")))
+    table.replace(valued(range(10_000), 1), "first")
+    first_files = set(table.read().inputFiles())
+
+    for batch, keys in [("a", range(10)), ("a", range(10)), ("b", range(-5000, 5))]:
+        table.merge(valued(keys, 1), add_up, batch)
+    assert table.written_by("a").count() == 10 and first_files < set(table.read().inputFiles())
+    assert keys_by_value() == {1: 14_990, 2: 5, 3: 5} and keys_by_value(["2"]) == {2: 5}
+    assert (table.changed_by("a"), table.changed_by("b")) == (["1", "2"], ["1", "2", "3"])
+
+    table.merge(valued(range(1), 1), add_up, "c")
+    assert keys_by_value() == {1: 14_990, 2: 5, 3: 4, 4: 1}
+    assert (table.partitions(), table.changed_by("c")) == (["1", "2", "3", "4"], ["3", "4"])
+
+
 def test_csv_keeps_every_kind_of_text(spark, tmp_path):
     pairs = [(a, b) for a in [*AWKWARD_TEXT, None] for b in [*AWKWARD_TEXT, None]]
     df = frame(spark, pairs, "a string, b string")
@@ -115,7 +142,8 @@ def test_exports_use_the_agreed_formats(spark, tmp_path):
     assert "sin_señal" in line and '"timestamp":"2025-01-05 10:00:00"' in line
     assert json.loads(line)["detalle_json"] == payload
     text = "".join(file.read_text("utf-8") for file in tmp_path.glob("reclamos.csv/part-*"))
-    assert "C1,R1,2025-01-05 10:00:00,2025-01-05 12:00:00,cobertura,call_center,Valmerí,Centro,,0" in text
+    start = "C1,R1,2025-01-05 10:00:00,2025-01-05 12:00:00,cobertura,call_center,Valmerí,Centro,,0"
+    assert start in text
 
 
 def test_documents_have_explicit_nulls(spark, awkward_dir):
@@ -127,7 +155,9 @@ def test_documents_have_explicit_nulls(spark, awkward_dir):
 
 
 def test_a_bulk_load_is_batched_survives_refusals_and_replaces_the_last(spark, tmp_path):
-    df = spark.range(12_001, numPartitions=1).select(F.when(F.col("id") > 1, F.col("id")).alias("key"))
+    df = spark.range(12_001, numPartitions=1).select(
+        F.when(F.col("id") > 1, F.col("id")).alias("key")
+    )
     store = FolderStore(spark, str(tmp_path / "a store"), required="key")
 
     bulk_load(df.limit(5), store, batch_size=1)
@@ -141,7 +171,8 @@ def test_batches_that_are_sent_again_store_nothing_twice(spark, tmp_path):
     store = FolderStore(spark, str(tmp_path), required="key")
     writer = store.start_load()
     for seed in (1, 2):
-        df = spark.range(100).sortWithinPartitions(F.rand(seed)).select((F.col("id") % 7).alias("key"))
+        shuffled = spark.range(100).sortWithinPartitions(F.rand(seed))
+        df = shuffled.select((F.col("id") % 7).alias("key"))
         batched_write(to_documents(df), writer, batch_size=4)
     assert_same_table(store.documents(), to_documents(df))
 
@@ -151,4 +182,5 @@ def test_the_manifest_describes_present_and_missing_tables(spark, awkward_dir):
         stored = stored_rows(awkward_dir, table["table_name"])
         size = Path(awkward_dir, f"{table['table_name']}.parquet").stat().st_size
         assert list(table.values())[1:] == [True, len(stored), len(stored[0]), size]
-    assert rows(output_manifest(spark, {"lost": f"{awkward_dir}/lost"})) == [("lost", False, 0, 0, 0)]
+    lost = output_manifest(spark, {"lost": f"{awkward_dir}/lost"})
+    assert rows(lost) == [("lost", False, 0, 0, 0)]

@@ -41,7 +41,9 @@ def test_route_overlap(spark, data_dir):
     }
     users = defaultdict(lambda: defaultdict(set))
     for route, (definition, time) in routes.items():
-        for customer, at in rows(defined(definition, data_dir).select(["id_cliente", time]).drop_null()):
+        for customer, at in rows(
+            defined(definition, data_dir).select(["id_cliente", time]).drop_null()
+        ):
             users[at.date().replace(day=1)][route].add(customer)
 
     result = rows(queries.approx_channel_overlap(spark, data_dir))
@@ -59,7 +61,9 @@ def test_sketches_hold_up_beyond_their_exact_range(spark):
         day = F.lit("2025-03-01").cast("timestamp").alias("at")
         return spark.range(first, last).select(F.col("id").cast("string").alias("id_cliente"), day)
 
-    (overlap,) = rows(audiences.route_overlap({"a": customers(0, 300_000), "b": customers(200_000, 400_000)}))
+    (overlap,) = rows(
+        audiences.route_overlap({"a": customers(0, 300_000), "b": customers(200_000, 400_000)})
+    )
     assert overlap[3:] == pytest.approx((300_000, 200_000, 400_000, 100_000), rel=0.05)
 
     sketches = audiences.daily_sketches(customers(0, 300_000).withColumnRenamed("at", "timestamp"))
@@ -103,7 +107,9 @@ def test_heavy_values_are_found_among_more_values_than_the_sketch_holds(spark):
     value = F.when(place < 5, "heavy").when(place < 8, "light").when(place < 341, "hot")
     df = spark.range(1_000_000).select(value.otherwise(F.col("id").cast("string")).alias("value"))
 
-    found = {value: estimate for value, estimate, _ in rows(distributions.heavy_hitters(df, "value"))}
+    found = {
+        value: estimate for value, estimate, _ in rows(distributions.heavy_hitters(df, "value"))
+    }
 
     assert found == pytest.approx({"heavy": 5_000, "hot": 333_000}, abs=1_000)
 
@@ -150,7 +156,8 @@ def test_sample_kpis_are_within_five_standard_errors(spark, tmp_path):
             ("fcr_pct", [100.0 * bool(c["resuelto_primer_contacto"]) for c in channel], size),
             ("csat_avg", scores, row["csat_values"]),
         ]:
-            error = 5 * statistics.pstdev(values) / math.sqrt(sampled) if size < len(channel) else 1e-9
+            standard_error = statistics.pstdev(values) / math.sqrt(sampled)
+            error = 5 * standard_error if size < len(channel) else 1e-9
             assert row[name] == pytest.approx(statistics.fmean(values), abs=error)
     weights = pq.read_table(tmp_path / "complaint_sample.parquet")["sample_weight"].to_pylist()
     assert sum(weights) == pytest.approx(sum(map(len, channels.values())))

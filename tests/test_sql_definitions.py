@@ -18,6 +18,11 @@ DEFINITIONS = {name: name for name in JOBS if name in definition_names()} | {
     "bulk_load_documents": "stored_complaint_documents",
     "export_complaints_csv": "exported_complaints",
     "export_app_logs_json": "app_logs_with_payload_fields",
+    "export_calls_csv": "exported_calls",
+    "export_customers_json": "clean_customers",
+    "bulk_load_collections": "loaded_collections",
+    "clean_complaints_once": "complaints_with_clean_customers",
+    "publish_customers": "clean_customers",
     "complaints_upsert": "current_complaints",
     "kpi_incremental_refresh": "current_daily_kpis",
     "stream_clean_app_logs": "app_logs_by_day",

@@ -45,7 +45,9 @@ def test_a_stream_stopped_in_mid_batch_resumes_exactly(spark, awkward_dir, tmp_p
             pq.write_table(table[half::2], tmp_path / name / f"{half}.parquet")
 
     def catch_up():
-        streams = [spark.readStream.schema(TABLE_SCHEMAS[n]).parquet(str(tmp_path / n)) for n in tables]
+        streams = [
+            spark.readStream.schema(TABLE_SCHEMAS[n]).parquet(str(tmp_path / n)) for n in tables
+        ]
         return make_job(spark, str(tmp_path / "job"), grain="day").catch_up(*streams)
 
     deliver(1)
@@ -61,7 +63,9 @@ def test_a_stream_stopped_in_mid_batch_resumes_exactly(spark, awkward_dir, tmp_p
 def test_complaint_files_give_the_valid_complaints_of_all_records(spark, data_dir):
     landed = landed_records(data_dir, "reclamos")
     ids = [record["id_reclamo"] for record in landed]
-    valid = defined("valid_complaints", data_dir, reclamos_raw=arrow_table(landed, schemas.COMPLAINTS))
+    valid = defined(
+        "valid_complaints", data_dir, reclamos_raw=arrow_table(landed, schemas.COMPLAINTS)
+    )
     expected = [(*row, ids.count(row[0])) for row in rows(valid)]
     assert_same_rows(stream_complaint_files(spark, data_dir), expected)
 
