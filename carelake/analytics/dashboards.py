@@ -4,18 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.catalogs import REPORT_PERIOD
 from carelake.functions.numbers import percentage
-from carelake.functions.service import (
-    KPI_PARTS,
-    add_kpi_parts,
-    kpi_parts,
-    kpis_from_parts,
-    service_kpis,
-)
+from carelake.functions.service import KPI_PARTS, kpi_parts, kpis_from_parts, service_kpis
 from carelake.functions.times import month_start
 from carelake.operators.calendar import daily_series
 from carelake.operators.dedup import top_per_group
@@ -47,24 +41,37 @@ def kpi_cube(complaints: DataFrame, customers: DataFrame) -> DataFrame:
     """KPIs for every combination of type, channel and plan, with all subtotals.
 
     `rolled_up` adds 4, 2 and 1 for the dimensions left out, which tells a subtotal from a null
-    plan. Complaints are summed per customer first, so a busy account joins as a few rows.
+    plan. For each subtotal, just one of a customer's cells is marked as counting them. Distinct
+    customers can then be added up, and only the finest cells, not the complaints, are cubed.
     """
-    per_customer = complaints.groupBy("id_cliente", "tipo_reclamo", "canal_ingreso").agg(
-        *kpi_parts(), F.count_if("reabierto_7dias").alias("reopened")
-    )
-    dimensions = ["tipo_reclamo", "canal_ingreso", "tipo_plan"]
+    kind, channel = "tipo_reclamo", "canal_ingreso"
+    dimensions = [kind, channel, "tipo_plan"]
+    scopes = {"overall": [], "in_type": [kind], "in_channel": [channel]}
+
+    def is_first_cell(scope: list[str]) -> Column:
+        cells = Window.partitionBy("id_cliente", *scope).orderBy(kind, channel)
+        return (F.row_number().over(cells) == 1).cast("int")
+
+    sums = [F.sum(name).alias(name) for name in (*KPI_PARTS, "reopened", "in_cell", *scopes)]
     cube = (
-        per_customer.join(customers.select("id_cliente", "tipo_plan"), "id_cliente", "left")
+        complaints.groupBy("id_cliente", kind, channel)
+        .agg(*kpi_parts(), F.count_if("reabierto_7dias").alias("reopened"))
+        .withColumn("in_cell", F.lit(1))
+        .withColumns({name: is_first_cell(scope) for name, scope in scopes.items()})
+        .join(customers.select("id_cliente", "tipo_plan"), "id_cliente", "left")
+        .groupBy(*dimensions)
+        .agg(*sums)
         .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *add_kpi_parts(),
-            F.sum("reopened").alias("reopened"),
-            F.count_distinct("id_cliente").alias("customers"),
-        )
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
+    )
+    by_level = F.array("in_cell", "in_type", "in_channel", "overall")
+    return cube.select(
+        "rolled_up",
+        *dimensions,
+        *kpis_from_parts(),
+        percentage(F.col("reopened"), F.col("complaints")).alias("reopened_pct"),
+        F.get(by_level, F.shiftright("rolled_up", 1)).alias("customers"),
     )
-    reopened_pct = percentage(F.col("reopened"), F.col("complaints")).alias("reopened_pct")
-    return cube.select("rolled_up", *dimensions, *kpis_from_parts(), reopened_pct, "customers")
 
 
 def rolling_kpis(

@@ -17,7 +17,7 @@ from carelake.session import materialize
 HEADLINE_COLUMNS = ("canal_ingreso", "duracion_horas", "resuelto_primer_contacto", "csat_score")
 
 
-def _parts_by_channel(complaints: DataFrame) -> DataFrame:
+def _exact_parts(complaints: DataFrame, *group: str) -> DataFrame:
     copies = F.col("copies") if "copies" in complaints.columns else F.lit(1)
 
     def count_if(condition: Column) -> Column:
@@ -26,7 +26,7 @@ def _parts_by_channel(complaints: DataFrame) -> DataFrame:
     def exact_sum(name: str) -> Column:
         return F.sum(as_decimal(name) * copies.cast("decimal(12, 0)"))
 
-    return complaints.groupBy("canal_ingreso").agg(
+    return complaints.groupBy(*group).agg(
         F.sum(copies).alias("complaints"),
         exact_sum("duracion_horas").alias("hours_sum"),
         count_if(F.isnotnull("duracion_horas")).alias("hours_count"),
@@ -59,12 +59,13 @@ def _volume_and_share(all_complaints: Column) -> list[Column]:
 
 def overall_kpis(complaints: DataFrame) -> DataFrame:
     """One row with the service KPIs to two decimals, each 0 if there is nothing to average."""
-    return _parts_by_channel(complaints).agg(*_rounded_kpis(F.sum))
+    return _exact_parts(complaints).select(*_rounded_kpis(F.col))
 
 
 def channel_shares(complaints: DataFrame) -> DataFrame:
     """Per intake channel, its `total` of complaints and their percentage of all, to one decimal."""
-    channels = materialize(_parts_by_channel(complaints).select("canal_ingreso", "complaints"))
+    volumes = _exact_parts(complaints, "canal_ingreso").select("canal_ingreso", "complaints")
+    channels = materialize(volumes)
     with_overall = channels.withColumn("overall", channels.agg(F.sum("complaints")).scalar())
     return with_overall.select("canal_ingreso", *_volume_and_share(F.col("overall")))
 
@@ -77,7 +78,7 @@ def kpi_summary(complaints: DataFrame, top: int = 3) -> DataFrame:
     order = [F.desc("is_total"), F.desc("complaints"), F.asc_nulls_last("canal_ingreso")]
     in_order = Window.orderBy(*order)
     busiest = (
-        _parts_by_channel(complaints)
+        _exact_parts(complaints, "canal_ingreso")
         .rollup("canal_ingreso")
         .agg(F.grouping("canal_ingreso").alias("is_total"), *add_kpi_parts())
         .orderBy(*order)

@@ -40,8 +40,14 @@ def hourly_activity(contacts: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("id_cliente", F.date_trunc("hour", "contact_at").alias("hour"))
         .agg(*[F.count_if(kind == signal).alias(name) for signal, name in SIGNALS.items()])
     )
-    placed = customers.where(F.col("region") != "").select("id_cliente", "region")
-    return materialize(lookup(activity, placed, "id_cliente", "inner"))
+    return materialize(lookup(activity, _home_regions(customers), "id_cliente", "inner"))
+
+
+def _home_regions(customers: DataFrame) -> DataFrame:
+    """Each customer's region in its usual spelling, whatever the case that it was typed in."""
+    placed = customers.where(F.col("region") != "").withColumn("place", F.lower("region"))
+    usual = placed.groupBy("place").agg(F.mode("region", deterministic=True).alias("region"))
+    return lookup(placed.select("id_cliente", "place"), usual, "place").drop("place")
 
 
 def _surprise(seen: Column, expected: Column) -> Column:

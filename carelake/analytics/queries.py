@@ -1,7 +1,9 @@
-"""The reports, run on a folder of landed tables with their default parameters."""
+"""The reports, run on a folder of landed tables."""
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.analytics import (
@@ -19,7 +21,7 @@ from carelake.analytics import (
     satisfaction,
     workload,
 )
-from carelake.catalogs import CHAT_EVENT, FAULT_EVENT, PAYMENT_EVENT
+from carelake.catalogs import AS_OF, CHAT_EVENT, FAULT_EVENT, PAYMENT_EVENT, REPORT_PERIOD
 from carelake.lake import Lake
 from carelake.session import spread, work_folder
 from carelake.sinks.layout import Layout
@@ -44,9 +46,11 @@ def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.kpi_cube(lake.valid_complaints(), lake.customers())
 
 
-def kpi_rolling_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_rolling_daily(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORT_PERIOD
+) -> DataFrame:
     """Daily trend lines of the service KPIs per channel over the trailing 28 days."""
-    return dashboards.rolling_kpis(Lake(spark, data_dir).valid_complaints())
+    return dashboards.rolling_kpis(Lake(spark, data_dir).valid_complaints(), period)
 
 
 def top_complainers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,22 +65,26 @@ def ttr_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.ttr_percentiles(complaints)
 
 
-def backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_daily(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORT_PERIOD
+) -> DataFrame:
     """The unresolved complaints per region at the end of each day, open ones included."""
     complaints = Lake(spark, data_dir).valid_and_open_complaints(up_to="region")
-    return workload.daily_backlog(complaints)
+    return workload.daily_backlog(complaints, period)
 
 
-def resolution_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolution_survival(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The share of complaints still unresolved after each number of days, by type."""
     complaints = Lake(spark, data_dir).valid_and_open_complaints(up_to="tipo_reclamo")
-    return workload.resolution_survival(complaints)
+    return workload.resolution_survival(complaints, as_of)
 
 
-def complaint_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_spike_days(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORT_PERIOD
+) -> DataFrame:
     """Days on which a region's complaints jumped far above their recent level."""
     complaints = Lake(spark, data_dir).valid_and_open_complaints(up_to="region")
-    return workload.spike_days(complaints)
+    return workload.spike_days(complaints, period)
 
 
 def repeat_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +151,9 @@ def app_payments_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_usage.monthly_payments(lake.app_events(PAYMENT_EVENT), lake.customers())
 
 
-def app_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_retention_cohorts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many customers keep using the app in each month after their first use."""
-    return app_usage.retention_cohorts(Lake(spark, data_dir).app_logs())
+    return app_usage.retention_cohorts(Lake(spark, data_dir).app_logs(), as_of)
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,11 +164,13 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customers_with_open_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_with_open_complaints(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The contact list for follow-up: customers with a complaint that is still open."""
     lake = Lake(spark, data_dir)
     complaints = lake.valid_and_open_complaints(up_to="fecha_cierre")
-    return customers.with_open_complaints(lake.customers(), complaints)
+    return customers.with_open_complaints(lake.customers(), complaints, as_of)
 
 
 def signup_cohort_complaints(spark: SparkSession, data_dir: str) -> DataFrame:

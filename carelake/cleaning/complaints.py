@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.catalogs import FALLBACK_TYPE, TYPE_OF_SPELLING, UNKNOWN_CHANNEL
-from carelake.cleaning.rules import BAD_DURATION, BAD_TIME, MISSING_REQUIRED, CleaningRules
+from carelake.cleaning.rules import (
+    BAD_DURATION,
+    BAD_TIME,
+    MISSING_REQUIRED,
+    CleaningRules,
+    survivors,
+)
 from carelake.functions.service import first_contact_flag
 from carelake.functions.text import impute_blank, map_to_catalog
 from carelake.functions.times import duration_hours, parse_timestamp, seconds_between
-from carelake.operators.dedup import dedup_by_key, duplicate_keys
+from carelake.operators.dedup import duplicate_keys
 from carelake.operators.joins import lookup
-from carelake.operators.rows import nan_to_null, project_rename, with_computed_once
+from carelake.operators.rows import project_rename, with_computed_once
 
 VALID, OPEN = "valid", "open"
 
@@ -35,11 +41,6 @@ CUSTOMER_ATTRIBUTES = {
 }
 
 
-def surviving_complaints(raw: DataFrame) -> DataFrame:
-    """One raw row per `id_reclamo`."""
-    return dedup_by_key(nan_to_null(raw), ["id_reclamo"])
-
-
 def assess_complaints(rows: DataFrame) -> DataFrame:
     """Read both times and add the `reason`, if any, for which the row cannot be used."""
     timed = with_computed_once(
@@ -76,7 +77,7 @@ def standardise_complaints(
 
 
 COMPLAINT_RULES = CleaningRules(
-    surviving_complaints, assess_complaints, standardise_complaints, assessed_up_to="fecha_cierre"
+    assess_complaints, standardise_complaints, assessed_up_to="fecha_cierre"
 )
 
 
@@ -98,7 +99,7 @@ def valid_complaints(raw: DataFrame) -> DataFrame:
 
 def valid_and_open_complaints(raw: DataFrame) -> DataFrame:
     """The valid and the open complaints, cleaned. Open ones have no closing and no duration."""
-    classified = classify_complaints(surviving_complaints(raw.where(F.isnotnull("id_reclamo"))))
+    classified = classify_complaints(survivors(raw.where(F.isnotnull("id_reclamo"))))
     return classified.where(F.isnotnull("standing")).drop("standing")
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.dedup import columns_up_to, surplus_rows
+from carelake.operators.dedup import columns_up_to, dedup_by_key, surplus_rows
 from carelake.operators.rows import nan_to_null, union_all
 from carelake.session import materialize
 
@@ -21,23 +21,26 @@ BAD_DURATION = "bad_duration"
 Step = Callable[[DataFrame], DataFrame]
 
 
+def survivors(raw: DataFrame) -> DataFrame:
+    """One raw row per key, the first column. It is chosen before any row is examined for faults."""
+    return dedup_by_key(nan_to_null(raw), raw.columns[:1])
+
+
 @dataclass(frozen=True)
 class CleaningRules:
     """How one source is cleaned. Clean rows, quarantine and counts all follow from these steps.
 
-    `survivors` keeps one raw row per key, before any row is looked at for faults. `assess` adds
-    the column `reason`, null for a sound row, and looks at no column after `assessed_up_to`.
-    `standardise` turns assessed rows into clean ones.
+    `assess` adds the column `reason` to the `survivors`, null for a sound row, and looks at no
+    column after `assessed_up_to`. `standardise` turns assessed rows into clean ones.
     """
 
-    survivors: Step
     assess: Step
     standardise: Step
     assessed_up_to: str
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The sound survivors in their standard form."""
-        return self.clean_rows(self.survivors(raw))
+        return self.clean_rows(survivors(raw))
 
     def clean_rows(self, rows: DataFrame) -> DataFrame:
         """Like `clean` but row by row, without deduplicating, so it also works on a stream."""
@@ -46,9 +49,9 @@ class CleaningRules:
     def rejected(self, raw: DataFrame) -> DataFrame:
         """Every raw row that `clean` drops, whole, with its `reason`."""
         suspects = materialize(nan_to_null(self._suspects(raw)))
-        survivors = self.survivors(suspects)
-        copies = surplus_rows(suspects, survivors).withColumn("reason", F.lit(DUPLICATES))
-        unsound = self.assess(survivors).where(F.isnotnull("reason"))
+        kept = survivors(suspects)
+        copies = surplus_rows(suspects, kept).withColumn("reason", F.lit(DUPLICATES))
+        unsound = self.assess(kept).where(F.isnotnull("reason"))
         return copies.unionByName(unsound.select(*copies.columns))
 
     def _suspects(self, raw: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ class CleaningRules:
         reason = F.col("reason")
         faults = (MISSING_REQUIRED, BAD_TIME, BAD_DURATION)
         arrived = raw.agg(F.count("*").alias("rows_in"))
-        survived = self.assess(self.survivors(columns_up_to(raw, self.assessed_up_to))).agg(
+        survived = self.assess(survivors(columns_up_to(raw, self.assessed_up_to))).agg(
             F.count("*").alias("survivors"),
             *[F.count_if(reason == fault).alias(fault) for fault in faults],
             F.count_if(reason.isNull()).alias("rows_kept"),

@@ -9,14 +9,10 @@ from carelake.cleaning.complaints import COMPLAINT_RULES
 from carelake.cleaning.rules import BAD_DURATION, BAD_TIME, MISSING_REQUIRED, CleaningRules
 from carelake.functions.text import normalize_text
 from carelake.functions.times import parse_timestamp, total_minutes
-from carelake.operators.dedup import dedup_by_key, drop_copies
+from carelake.operators.dedup import drop_copies
 from carelake.operators.rows import with_computed_once
 
 
-def _surviving_customers(raw: DataFrame) -> DataFrame:
-    return dedup_by_key(raw, ["id_cliente"])
-
-
 def _assess_customers(rows: DataFrame) -> DataFrame:
     nameless = F.isnull("id_cliente") | F.isnull("nombre")
     return rows.withColumn("reason", F.when(nameless, MISSING_REQUIRED))
@@ -32,10 +28,6 @@ def _standardise_customers(assessed: DataFrame) -> DataFrame:
     )
 
 
-def _surviving_app_logs(raw: DataFrame) -> DataFrame:
-    return drop_copies(raw, "id_log")
-
-
 def _assess_app_logs(rows: DataFrame) -> DataFrame:
     reason = F.when(F.isnull("id_cliente"), MISSING_REQUIRED).when(F.isnull("_time"), BAD_TIME)
     return with_computed_once(rows, _time=parse_timestamp("timestamp")).withColumn("reason", reason)
@@ -46,10 +38,6 @@ def _standardise_app_logs(assessed: DataFrame) -> DataFrame:
     return assessed.withColumns(standard).drop("_time", "reason")
 
 
-def _surviving_calls(raw: DataFrame) -> DataFrame:
-    return drop_copies(raw, "id_atencion")
-
-
 def _assess_calls(rows: DataFrame) -> DataFrame:
     """A call without customer or time still took an agent's time, so only durations matter."""
     possible = (F.col("tiempo_espera_seg") >= 0) & (F.col("tiempo_atencion_seg") > 0)
@@ -67,15 +55,9 @@ def _standardise_calls(assessed: DataFrame) -> DataFrame:
     )
 
 
-CUSTOMER_RULES = CleaningRules(
-    _surviving_customers, _assess_customers, _standardise_customers, assessed_up_to="nombre"
-)
-APP_LOG_RULES = CleaningRules(
-    _surviving_app_logs, _assess_app_logs, _standardise_app_logs, assessed_up_to="timestamp"
-)
-CALL_RULES = CleaningRules(
-    _surviving_calls, _assess_calls, _standardise_calls, assessed_up_to="tiempo_atencion_seg"
-)
+CUSTOMER_RULES = CleaningRules(_assess_customers, _standardise_customers, assessed_up_to="nombre")
+APP_LOG_RULES = CleaningRules(_assess_app_logs, _standardise_app_logs, assessed_up_to="timestamp")
+CALL_RULES = CleaningRules(_assess_calls, _standardise_calls, assessed_up_to="tiempo_atencion_seg")
 
 RULES = {
     "clientes": CUSTOMER_RULES,
@@ -91,5 +73,15 @@ def clean_customer_ids(raw: DataFrame) -> DataFrame:
 
 
 def clean_app_events(raw: DataFrame, *events: str) -> DataFrame:
-    """The clean logs of the named events. Copies are identical, so others are never shuffled."""
-    return APP_LOG_RULES.clean(raw.where(normalize_text("evento").isin(*events)))
+    """The clean logs, of the named events if any, for reports that read few of their columns.
+
+    An event that is sent again is unchanged, so any copy will do. Other events and unused columns
+    are therefore never shuffled.
+    """
+    wanted = raw.where(normalize_text("evento").isin(*events)) if events else raw
+    return APP_LOG_RULES.clean_rows(drop_copies(wanted, "id_log"))
+
+
+def clean_call_records(raw: DataFrame) -> DataFrame:
+    """The clean calls for reports. As with events, any copy of a call will do."""
+    return CALL_RULES.clean_rows(drop_copies(raw, "id_atencion"))

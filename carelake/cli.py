@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from carelake.jobs import all_jobs
 from carelake.plans.daily import STAGES, DailyRun
 from carelake.plans.publish import open_serving_tables
 from carelake.session import build_session, scratch_space
+from carelake.sinks.stored_table import StoredTable
 from carelake.sources.synthetic import SyntheticSources
 
 CHECKS_FAILED = 3
@@ -56,6 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--out-dir", help="where a job that stores tables keeps them")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
 
     sql = add("sql", _sql, output)
     sql.add_argument("warehouse_dir")
@@ -66,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--scale", type=float, default=1, help="1 is 430,000 rows")
     generate.add_argument("--seed", type=int, default=42)
 
+    add("superseded", _superseded).add_argument("table_dirs", nargs="+")
     add("list", _list)
     return parser
 
@@ -88,12 +94,31 @@ def _daily(options: argparse.Namespace) -> int:
 def _run(options: argparse.Namespace) -> None:
     """run any job on a folder of landed tables"""
     job = all_jobs()[options.job]
-    if options.out_dir and "out_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} stores no tables; use --save to keep its result")
-    where = {"out_dir": options.out_dir} if options.out_dir else {}
+    given = dict(setting.partition("=")[::2] for setting in options.set)
+    if options.out_dir:
+        given["out_dir"] = options.out_dir
+    parameters = inspect.signature(job).parameters.values()
+    defaults = {p.name: p.default for p in parameters if p.default is not p.empty}
+    if unknown := given.keys() - defaults.keys():
+        known = ", ".join(defaults) or "none"
+        raise SystemExit(f"{options.job} has no parameter {min(unknown)}; it has {known}")
+    values = {name: _parse_like(defaults[name], text) for name, text in given.items()}
+
     spark = build_session()
     with scratch_space(spark):
-        _deliver(job(spark, options.data_dir, **where), options)
+        _deliver(job(spark, options.data_dir, **values), options)
+
+
+def _parse_like(default: object, text: str) -> object:
+    """Read a parameter as the type of its default: ISO dates, comma-separated pairs, else JSON."""
+    match default:
+        case str() | None:
+            return text
+        case date():
+            return type(default).fromisoformat(text)
+        case tuple():
+            return tuple(map(_parse_like, default, text.split(",")))
+    return json.loads(text)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -109,6 +134,14 @@ def _generate(options: argparse.Namespace) -> None:
     sources.scaled(options.scale).write_delivery(options.delivery_dir)
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """list the folders that stored tables no longer use, for a retention policy to expire"""
+    spark = build_session()
+    for table_dir in options.table_dirs:
+        for folder in StoredTable(spark, table_dir).superseded_folders():
+            print(folder)
+
+
 def _list(options: argparse.Namespace) -> None:
     """list the jobs"""
     for name, job in all_jobs().items():

@@ -80,3 +80,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if fs.exists(location) or not fs.rename(draft, location):
         raise FileExistsError(path)
+
+
+def remember(spark: SparkSession, path: str, choice: str) -> str:
+    """The choice that is on record at `path`; `choice` goes on record if there is none yet."""
+    if not exists(spark, path):
+        create_text(spark, path, choice)
+    return read_text(spark, path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake import filesystem
 from carelake.cleaning.complaints import OPEN, VALID, classify_complaints
 from carelake.functions.service import KPI_PARTS, kpi_parts, kpis_from_parts
 from carelake.functions.text import names_where
@@ -50,10 +51,14 @@ def current_complaints(states: DataFrame) -> DataFrame:
 
 
 class ComplaintStore:
-    """The latest state of every complaint, partitioned by period of opening."""
+    """The latest state of every complaint, partitioned by period of opening.
+
+    `grain` is the length of a period; an existing folder keeps the one it began with.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
-        layout = Layout(by_period("fecha_apertura", grain))
+        self.grain = filesystem.remember(spark, f"{folder}/grain", grain)
+        layout = Layout(by_period("fecha_apertura", self.grain))
         self.states = KeyedTable(spark, f"{folder}/states", "id_reclamo", layout)
 
     def load(self, valid_complaints: DataFrame) -> None:
@@ -79,7 +84,7 @@ class ComplaintKpiStore(ComplaintStore):
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
         super().__init__(spark, folder, grain)
-        layout = Layout(by_period("opened_day", grain))
+        layout = Layout(by_period("opened_day", self.grain))
         self.daily = StoredTable(spark, f"{folder}/daily_kpis", layout)
 
     def load(self, valid_complaints: DataFrame) -> None:

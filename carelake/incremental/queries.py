@@ -5,9 +5,12 @@ Given the same `out_dir` again, a job resumes: it skips what is stored and appli
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.analytics.app_usage import with_plausible_clock
+from carelake.catalogs import AS_OF
 from carelake.incremental.complaints import ComplaintKpiStore, ComplaintStore, preview_changes
 from carelake.incremental.lateness import lateness_profile
 from carelake.incremental.merge import feed_batches
@@ -28,8 +31,9 @@ def complaints_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = FEED_BATCHES
 ) -> DataFrame:
     """The clean complaint table after the inserts, updates and deletions of the change feed."""
-    store = ComplaintStore(spark, out_dir or work_folder(spark, "complaints"))
-    _apply_complaint_feed(Lake(spark, data_dir), store, batches)
+    lake, folder = Lake(spark, data_dir), out_dir or work_folder(spark, "complaints")
+    store = ComplaintStore(spark, folder, lake.partition_grain("reclamos_raw"))
+    _apply_complaint_feed(lake, store, batches)
     return store.complaints()
 
 
@@ -37,8 +41,9 @@ def kpi_incremental_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = FEED_BATCHES
 ) -> DataFrame:
     """Daily KPIs per channel, kept right by rewriting only the periods that changes touch."""
-    store = ComplaintKpiStore(spark, out_dir or work_folder(spark, "daily-kpis"))
-    _apply_complaint_feed(Lake(spark, data_dir), store, batches)
+    lake, folder = Lake(spark, data_dir), out_dir or work_folder(spark, "daily-kpis")
+    store = ComplaintKpiStore(spark, folder, lake.partition_grain("reclamos_raw"))
+    _apply_complaint_feed(lake, store, batches)
     return store.daily_kpis()
 
 
@@ -67,6 +72,6 @@ def complaints_plan_at_opening(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_plan_at_opening(lake.valid_complaints(), versions)
 
 
-def log_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_lateness_profile(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many app events arrive on time, or up to a minute, hour, day or week late."""
-    return lateness_profile(with_plausible_clock(Lake(spark, data_dir).app_logs()))
+    return lateness_profile(with_plausible_clock(Lake(spark, data_dir).app_logs(), as_of))

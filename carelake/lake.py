@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake import schemas
+from carelake import filesystem, schemas
 from carelake.catalogs import FAULT_EVENT
-from carelake.cleaning import complaints, tables
+from carelake.cleaning import complaints, rules, tables
 from carelake.operators.dedup import columns_up_to
 from carelake.session import configure
 
@@ -18,6 +18,8 @@ TABLE_SCHEMAS = {
     "archivos_regulador": schemas.REGULATOR_FILES,
 }
 
+_DAILY_PARTITIONS_ABOVE_BYTES = 100 * 2**30
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a zone keeps the table `name`, as one Parquet file or a folder of them."""
@@ -39,6 +41,11 @@ class Lake:
         """A table as stored, with its declared schema. A missing table is an error."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(self.data_dir, name))
 
+    def partition_grain(self, name: str) -> str:
+        """The period that tables kept from this one should be partitioned by, given its size."""
+        size = filesystem.size_bytes(self.spark, table_path(self.data_dir, name))
+        return "day" if size > _DAILY_PARTITIONS_ABOVE_BYTES else "month"
+
     def raw(self, source: str) -> DataFrame:
         """One of the four required sources, as landed."""
         return self.table(f"{source}_raw")
@@ -82,7 +89,7 @@ class Lake:
 
     def surviving_complaints(self, up_to: str | None = None) -> DataFrame:
         """The one landed row that is kept of each complaint, before any cleaning."""
-        return complaints.surviving_complaints(columns_up_to(self.raw("reclamos"), up_to))
+        return rules.survivors(columns_up_to(self.raw("reclamos"), up_to))
 
     def valid_complaints(self, up_to: str | None = None) -> DataFrame:
         """Closed complaints with sound times, one per id."""
@@ -94,10 +101,10 @@ class Lake:
 
     def app_logs(self) -> DataFrame:
         """Clean app events, one per id."""
-        return self.clean_table("logs_app")
+        return self.app_events()
 
     def app_events(self, *events: str) -> DataFrame:
-        """Clean app events of the named kinds."""
+        """Clean app events of the named kinds, or of all."""
         return tables.clean_app_events(self.raw("logs_app"), *events)
 
     def fault_reports(self) -> DataFrame:
@@ -106,4 +113,4 @@ class Lake:
 
     def calls(self) -> DataFrame:
         """Clean calls, one per id. Customer and time may be null."""
-        return self.clean_table("call_center")
+        return tables.clean_call_records(self.raw("call_center"))

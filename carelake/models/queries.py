@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,45 +33,69 @@ def _complaint_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return complaints.complaint_features(lake.valid_complaints(), lake.customers())
 
 
-def reopen_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reopen_risk_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime = complaints.TRAINING_CUTOFF,
+) -> DataFrame:
     """At closing, each complaint's risk of being reopened, to review the risky ones first."""
     out_dir = out_dir or work_folder(spark, "reopen-risk")
-    scores = complaints.reopen_risk(_complaint_features(spark, data_dir), f"{out_dir}/model")
+    features = _complaint_features(spark, data_dir)
+    scores = complaints.reopen_risk(features, f"{out_dir}/model", cutoff)
     return _record(scores, partial(metrics.classification_quality, label="actual"), out_dir)
 
 
 def escalation_risk_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime = complaints.TRAINING_CUTOFF,
 ) -> DataFrame:
     """At intake, each complaint's risk of escalation, to route risky ones to senior staff."""
     out_dir = out_dir or work_folder(spark, "escalation-risk")
-    scores = complaints.escalation_risk(_complaint_features(spark, data_dir), f"{out_dir}/model")
+    features = _complaint_features(spark, data_dir)
+    scores = complaints.escalation_risk(features, f"{out_dir}/model", cutoff)
     return _record(scores, partial(metrics.classification_quality, label="actual"), out_dir)
 
 
-def ttr_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ttr_prediction(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime = complaints.TRAINING_CUTOFF,
+) -> DataFrame:
     """At intake, how long each complaint will take and what can be promised to the customer."""
     out_dir = out_dir or work_folder(spark, "resolution-time")
-    scores = complaints.resolution_time(_complaint_features(spark, data_dir), f"{out_dir}/model")
+    features = _complaint_features(spark, data_dir)
+    scores = complaints.resolution_time(features, f"{out_dir}/model", cutoff)
     return _record(scores, metrics.duration_quality, out_dir)
 
 
-def app_churn_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def app_churn_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: date = churn.CHURN_CUTOFF,
+) -> DataFrame:
     """Each active app customer's risk of not using the app in the next 90 days."""
     lake = Lake(spark, data_dir)
     out_dir = out_dir or work_folder(spark, "app-churn")
     closed = lake.valid_complaints(up_to="fecha_cierre")
     activity = churn.daily_activity(lake.app_logs(), lake.calls(), closed)
-    scores = churn.churn_risk(activity, lake.customers(), f"{out_dir}/model")
+    scores = churn.churn_risk(activity, lake.customers(), f"{out_dir}/model", cutoff)
     return _record(scores, partial(metrics.classification_quality, label="churned"), out_dir)
 
 
 def complaint_volume_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date = forecast.FORECAST_START,
 ) -> DataFrame:
     """Daily complaints per channel four weeks ahead, beside what then happened."""
     opened = Lake(spark, data_dir).valid_and_open_complaints(up_to="canal_ingreso")
-    forecasts = forecast.forecast_volume(opened)
+    forecasts = forecast.forecast_volume(opened, start)
     return _record(forecasts, metrics.forecast_quality, out_dir or work_folder(spark, "forecast"))
 
 

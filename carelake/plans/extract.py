@@ -61,14 +61,13 @@ def land_regulator_reports(reports: DataFrame, raw_dir: str) -> Landing:
     """Replace the raw regulator table with the accepted reports, columns matched by name."""
     with cached(reports):
         files, rejected = reports.agg(F.count("*"), F.count("reason")).first()
-        names = regulator.header_names(reports)
-        records = regulator.report_records(reports, names)
+        records, columns = regulator.combine_reports(reports)
         table = parquet_overwrite(records, _landed_path(raw_dir, REGULATOR))
         refused = reports.where(F.isnotnull("reason")).select("ruta", "reason", "rejected_text")
         parquet_overwrite(refused, _rejected_path(raw_dir, REGULATOR))
     if rejected or not files:
         log.warning("%s: accepted %d of %d files", REGULATOR, files - rejected, files)
-    return Landing(REGULATOR, table if files > rejected else None, files, rejected, len(names))
+    return Landing(REGULATOR, table if files > rejected else None, files, rejected, columns)
 
 
 def _regulator_reports(delivery: Delivery) -> DataFrame:

@@ -67,7 +67,13 @@ def quality_report(
 
     The graded columns are cleaned and stored once, instead of once for every check.
     """
-    checks, clean = standard_checks(as_of, minimums), Lake(spark, data_dir).clean_tables()
+    checks, lake = standard_checks(as_of, minimums), Lake(spark, data_dir)
+    clean = {
+        "reclamos": lake.enriched_complaints(),
+        "clientes": lake.customers(),
+        "logs_app": lake.app_logs(),
+        "atenciones_callcenter": lake.calls(),
+    }
     graded = [table.select(graded_columns(checks, name)) for name, table in clean.items()]
     tables = dict(zip(clean, materialize_all(*graded)))
     return grade_tables(spark, tables, checks, out_dir or work_folder(spark, "report"))

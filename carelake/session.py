@@ -27,7 +27,9 @@ REQUIRED_SETTINGS = {
 
 # Applied only where the session has no value of its own.
 DEFAULT_SETTINGS = {
-    # Split a hot join key even when that costs the next step a shuffle.
+    # Split a hot join key early, and even when that costs the next step a shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike INT96, this encoding has statistics, so filters on time skip row groups.
@@ -38,8 +40,10 @@ DEFAULT_SETTINGS = {
 
 # On one machine, files, folders and small tasks cost far less than on a cluster.
 SINGLE_MACHINE_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(256 * 1024),
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 

@@ -40,9 +40,9 @@ class KeyedTable(StoredTable):
         """Replace the rows of each updated key with `combine` of its old and new rows, once."""
         if self.has_applied(batch):
             return
-        with cached(updates.unionByName(self._stored(updates, "left_semi"))) as old_and_new:
-            merged = combine(old_and_new)
-            self.upsert(merged, batch, self.partitions_of(old_and_new.unionByName(merged)))
+        with cached(self._stored(updates, "left_semi")) as earlier:
+            merged = combine(updates.unionByName(earlier))
+            self.upsert(merged, batch, changed=self.partitions_of(merged.unionByName(earlier)))
 
     def upsert(self, rows: DataFrame, batch: str, changed: Collection[str] = ()) -> None:
         """Put `rows` in the place of all stored rows of their keys.
@@ -75,7 +75,7 @@ class KeyedTable(StoredTable):
 
     def _rows(self, commit: Commit, partitions: Collection[str] | None) -> DataFrame:
         if _REVISIONS not in commit.partitions:
-            return super()._rows(commit, partitions)
+            return super()._rows(commit, partitions).drop(_REVISION)
         if partitions is None:
             rows = super()._rows(commit, None)
         else:

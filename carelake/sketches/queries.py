@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.cleaning.tables import APP_LOG_RULES
+from carelake.cleaning.tables import clean_app_events
 from carelake.functions.service import service_kpis
 from carelake.lake import Lake, table_path
 from carelake.operators.sampling import stratified_sample
@@ -62,7 +62,7 @@ def approx_orphan_screen(
     known = bloom.build_filter(lake.customer_ids(), "id_cliente", lake.raw("clientes").count())
     known = _store(known, out_dir, "customer_id_filter")
     identified = lake.raw("logs_app").where(F.col("id_cliente") != "")
-    orphaned = APP_LOG_RULES.clean(bloom.certainly_absent(identified, "id_cliente", known))
+    orphaned = clean_app_events(bloom.certainly_absent(identified, "id_cliente", known))
     return orphaned.groupBy("id_cliente").agg(
         F.count("*").alias("events"),
         F.min("timestamp").alias("first_seen"),

@@ -51,17 +51,32 @@ def _accepted(reports: DataFrame) -> DataFrame:
     return reports.where(F.isnull("reason"))
 
 
-def header_names(reports: DataFrame) -> list[str]:
-    """The distinct header names of the accepted reports: the schema of their combined table."""
-    names = _accepted(reports).select(F.explode("header").alias("name")).distinct()
-    return sorted(row.name for row in names.collect())
+def combine_reports(reports: DataFrame, max_columns: int = 200) -> tuple[DataFrame, int]:
+    """All accepted records in one table, and the number of distinct header names behind it.
+
+    Files that lost their header can bring any number of names. Beyond the `max_columns` commonest,
+    values are kept by name in the map `other_fields`.
+    """
+    uses = _accepted(reports).select(F.explode("header").alias("name")).groupBy("name").count()
+    commonest = [row.name for row in uses.orderBy(F.desc("count"), "name").take(max_columns)]
+    distinct = len(commonest) if len(commonest) < max_columns else uses.count()
+    return report_records(reports, sorted(commonest), distinct > max_columns), distinct
 
 
-def report_records(reports: DataFrame, names: Sequence[str]) -> DataFrame:
+def report_records(
+    reports: DataFrame, names: Sequence[str], with_other_fields: bool = False
+) -> DataFrame:
     """The accepted records: `ruta` and the named columns as text, null where a file lacks one."""
     records = _accepted(reports).select("ruta", "header", F.explode("records").alias("fields"))
-    positions = [F.array_position("header", name).cast("int") - 1 for name in names]
-    values = [null_if_token(F.get("fields", position)) for position in positions]
+
+    def value_of(name: Column | str) -> Column:
+        return null_if_token(F.get("fields", F.array_position("header", name).cast("int") - 1))
+
+    values = [value_of(name) for name in names]
+    if with_other_fields:
+        others = F.array_except("header", F.lit(list(names)))
+        values.append(F.map_from_arrays(others, F.transform(others, value_of)))
+        names = [*names, "other_fields"]
     return records.select("ruta", *values).toDF(*_storable_names(["ruta", *names]))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.catalogs import CSAT_RANGE, EARLIEST_TIME
-from carelake.cleaning.complaints import COMPLAINT_RULES, surviving_complaints
+from carelake.cleaning.complaints import COMPLAINT_RULES
+from carelake.cleaning.rules import survivors
 from carelake.functions.times import instant, parse_timestamp
 from carelake.incremental.complaints import ComplaintKpiStore
 from carelake.incremental.merge import merge_totals
@@ -26,8 +27,8 @@ class ComplaintFiles(StreamJob):
     complaint's raw survivor, and the row-by-row cleaning is applied when it is read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
+        super().__init__(spark, folder, grain)
         self.survivors = KeyedTable(spark, f"{folder}/survivors", "id_reclamo")
         self.rejected = self.table("rejected")
 
@@ -48,7 +49,7 @@ class ComplaintFiles(StreamJob):
 
 def _survivors_with_copies(records: DataFrame) -> DataFrame:
     copies = records.groupBy("id_reclamo").agg(F.sum("copies").alias("copies"))
-    return surviving_complaints(records.drop("copies")).join(copies, "id_reclamo")
+    return survivors(records.drop("copies")).join(copies, "id_reclamo")
 
 
 class ComplaintKpis(StreamJob):

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from carelake import filesystem
 from carelake.operators.dedup import drop_copies
 from carelake.session import cached, configure, scratch_space
 from carelake.sinks.layout import Layout, by_period
@@ -18,13 +19,13 @@ class StreamJob(ABC):
     """A job whose tables and stream checkpoint live together in `folder`.
 
     `grain` is the period that tables are partitioned by. Choose `day` once a month of data is
-    more than a micro-batch should read; it cannot be changed for an existing folder.
+    more than a micro-batch should read; an existing folder keeps the grain it began with.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
         self.spark = configure(spark)
         self.folder = folder
-        self.grain = grain
+        self.grain = filesystem.remember(spark, f"{folder}/grain", grain)
 
     @abstractmethod
     def prepare(self, *raw: DataFrame) -> DataFrame:

@@ -23,12 +23,10 @@ REPLAY_BATCHES = 3
 
 
 def _catch_up(
-    make_job: Callable[[SparkSession, str], StreamJob],
-    lake: Lake,
-    out_dir: str | None,
-    *tables: str,
+    make_job: Callable[..., StreamJob], lake: Lake, out_dir: str | None, *tables: str
 ) -> DataFrame:
-    job = make_job(lake.spark, out_dir or work_folder(lake.spark, "stream"))
+    folder = out_dir or work_folder(lake.spark, "stream")
+    job = make_job(lake.spark, folder, grain=lake.partition_grain(tables[0]))
     staging_dir = f"{job.folder}/replay"
     return job.catch_up(*[replay_table(lake, name, staging_dir, REPLAY_BATCHES) for name in tables])
 

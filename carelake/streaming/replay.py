@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from carelake import filesystem
 from carelake.lake import Lake, table_path
 
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 def replay_table(lake: Lake, name: str, staging_dir: str, batches: int) -> DataFrame:
-    """A file stream that delivers the table in about `batches` micro-batches.
+    """A file stream that delivers the table in about `batches` micro-batches, more if it is huge.
 
     A table that is a folder is streamed in place, so files added later arrive too. Spark cannot
     stream a single file, so such a table is first copied into `staging_dir` in pieces, once.
@@ -23,6 +25,7 @@ def replay_table(lake: Lake, name: str, staging_dir: str, batches: int) -> DataF
         if not filesystem.exists(spark, f"{path}/_SUCCESS"):
             rows_per_file = math.ceil(table.count() / batches)
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
+    batches = max(batches, math.ceil(filesystem.size_bytes(spark, path) / MAX_BATCH_BYTES))
     files = len(filesystem.list_names(spark, path))
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(path)

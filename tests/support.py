@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextlib
-import io
 import itertools
 import math
 import os
@@ -98,10 +97,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 
 def executed_plan(df: DataFrame) -> str:
     """The physical plan as text; once `df` has been collected, only the plan that really ran."""
-    text = io.StringIO()
-    with contextlib.redirect_stdout(text):
-        df.explain()
-    return text.getvalue().partition("\n+- == Initial Plan ==")[0]
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.partition("\n+- == Initial Plan ==")[0]
 
 
 @contextlib.contextmanager
@@ -125,10 +122,10 @@ def stop_before_commit(number: int):
     """Make the `number`-th commit of any stored table fail, after its data has been written."""
     create_text, commits = filesystem.create_text, itertools.count(1)
 
-    def create_or_stop(*arguments):
-        if next(commits) == number:
+    def create_or_stop(spark, path, text):
+        if "/commits/" in path and next(commits) == number:
             raise OSError("stopped for the test")
-        create_text(*arguments)
+        create_text(spark, path, text)
 
     with mock.patch.object(filesystem, "create_text", create_or_stop):
         yield

@@ -139,3 +139,10 @@ def test_leading_columns_are_settled_without_reading_the_rest(spark, awkward_dir
 def test_customer_ids_are_those_of_the_clean_customers(spark, data_dir):
     lake = Lake(spark, data_dir)
     assert_same_table(lake.customer_ids(), lake.customers().select("id_cliente"))
+
+
+def test_the_published_survivor_of_a_call_is_fixed_even_if_its_copies_differ(spark):
+    versions = [call(agente="G2"), call(agente=None), call(agente="G1")]
+    for raw in (versions, versions[::-1]):
+        clean = CALL_RULES.clean(frame(spark, raw, schemas.CALLS))
+        assert rows(clean.select("agente")) == [("G1",)]

@@ -11,7 +11,8 @@ import pytest
 from carelake.analytics.queries import regulator_benchmark
 from carelake.inspection.contents import decoded_regulator_files, regulator_records
 from carelake.plans import extract
-from carelake.schemas import CALLS, SOURCES
+from carelake.schemas import CALLS, REGULATOR_FILES, SOURCES
+from carelake.sources import regulator
 from carelake.sources.delivery import Delivery, MissingSourceError
 from tests import plain_parsers as plain
 from tests.made_up import (
@@ -22,6 +23,7 @@ from tests.made_up import (
     crm_file,
     csv_text,
     customer,
+    frame,
     write_lake,
 )
 from tests.support import (
@@ -103,6 +105,14 @@ def test_the_landed_regulator_table_holds_every_accepted_value(spark, delivery_d
     assert sorted(sorted(filter(None, row)) for row in landed) == sorted(expected)
 
 
+def test_rare_header_names_go_into_a_map_once_there_are_too_many(spark):
+    files = [("a", b"x,y\n1,2\n"), ("b", b"z,x,w\n3,4\n")]
+    reports = regulator.parse_reports(frame(spark, files, REGULATOR_FILES))
+    table, names = regulator.combine_reports(reports, max_columns=1)
+    assert names == 4 and table.columns == ["ruta", "x", "other_fields"]
+    assert rows(table) == [("a", "1", [("y", "2")]), ("b", "4", [("z", "3"), ("w", None)])]
+
+
 def test_regulator_benchmark_adds_up_the_accepted_records(spark, data_dir):
     groups = defaultdict(list)
     for *_, body in plain.accepted_reports(data_dir):

@@ -1,49 +1,17 @@
-"""The plans that a dominant customer calls for give the same rows, and share out the work."""
+"""A dominant key neither lands in one task nor multiplies rows on the way to a small result."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from carelake.analytics.queries import kpi_summary
+from carelake.lake import Lake
 from carelake.operators.dedup import dedup_by_key
 from carelake.operators.joins import lookup
 from carelake.operators.temporal import merge_intervals, with_events_in_range
 from carelake.quality.queries import complaint_audit_sample
 from tests.made_up import complaint, customer, write_lake
-from tests.support import (
-    AS_IF_LARGE,
-    assert_same_table,
-    defined,
-    executed_plan,
-    rows,
-    spark_settings,
-)
-from tests.test_sql_definitions import DEFINITIONS, JOBS
-
-JOBS_THAT_SPLIT_HOT_KEYS = [
-    "agent_scorecard",
-    "callback_followup",
-    "calls_during_complaint",
-    "category_domains",
-    "complaints_plan_at_opening",
-    "contact_transitions",
-    "customer_plan_history",
-    "customer_timeline",
-    "fault_before_complaint",
-    "log_lateness_profile",
-    "repeat_complaint_chains",
-    "repeat_complaints",
-    "stream_calls_after_fault",
-    "stream_fault_alerts",
-    "ttr_percentiles",
-]
-
-
-@pytest.mark.parametrize("job", JOBS_THAT_SPLIT_HOT_KEYS)
-def test_splitting_hot_keys_changes_no_row(spark, awkward_dir, job):
-    with spark_settings(spark, AS_IF_LARGE):
-        assert_same_table(JOBS[job](spark, awkward_dir), defined(DEFINITIONS[job], awkward_dir))
+from tests.support import AS_IF_LARGE, executed_plan, rows, spark_settings
 
 
 def test_a_lookup_splits_a_hot_key_even_against_a_deduplicated_dimension(spark):
@@ -62,7 +30,7 @@ def test_a_lookup_splits_a_hot_key_even_against_a_deduplicated_dimension(spark):
 
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, awkward_dir):
-    plan = executed_plan(JOBS["deduplicated_complaints"](spark, awkward_dir))
+    plan = executed_plan(Lake(spark, awkward_dir).surviving_complaints())
     assert "row_number(), 1, Partial" in plan.partition("Exchange")[2]
 
 

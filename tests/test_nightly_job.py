@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 
 from carelake import cli, schemas
 from carelake.analytics.headline import overall_kpis
-from carelake.catalogs import AS_OF, EARLIEST_TIME
+from carelake.catalogs import AS_OF, CALL_RESULTS, EARLIEST_TIME
 from carelake.jobs import all_jobs
 from carelake.lake import Lake
 from carelake.plans import publish
@@ -176,5 +176,20 @@ def test_the_command_line_from_generating_to_querying(spark, tmp_path, capsys):
     capsys.readouterr()
     cli.main(["sql", warehouse, "SELECT count(*) AS n FROM atenciones_callcenter"])
     assert "| 60|" in capsys.readouterr().out
+    cli.main(["daily", delivery, warehouse, "--stage", "publish"])
+    capsys.readouterr()
+    cli.main(["superseded", f"{warehouse}/serving/atenciones_callcenter"])
+    assert len(capsys.readouterr().out.splitlines()) == len(CALL_RESULTS)
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
+
+
+def test_the_command_line_passes_parameters_to_a_job(spark, awkward_dir, tmp_path):
+    command = ["run", "backlog_daily", awkward_dir, "--save", str(tmp_path / "saved"), "--set"]
+    with pytest.raises(SystemExit, match="no parameter days; it has period"):
+        cli.main([*command, "days=2"])
+
+    cli.main([*command, "period=2025-10-01,2025-10-02"])
+
+    days = set(pq.read_table(tmp_path / "saved")["report_day"].to_pylist())
+    assert days == {date(2025, 10, 1), date(2025, 10, 2)}

@@ -90,7 +90,8 @@ def test_a_keyed_table_stores_only_a_batch_until_revisions_are_worth_folding(spa
     table.replace(valued(range(10_000), 1), "first")
     first_files = set(table.read().inputFiles())
 
-    for batch, keys in [("a", range(10)), ("a", range(10)), ("b", range(-5000, 5))]:
+    batches = [("empty", range(0)), ("a", range(10)), ("a", range(10)), ("b", range(-5000, 5))]
+    for batch, keys in batches:
         table.merge(valued(keys, 1), add_up, batch)
     assert table.written_by("a").count() == 10 and first_files < set(table.read().inputFiles())
     assert keys_by_value() == {1: 14_990, 2: 5, 3: 5} and keys_by_value(["2"]) == {2: 5}

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from carelake.jobs import all_jobs
 from carelake.sql_definitions import definition_names
-from tests.support import assert_same_table, defined, executed_plan
+from tests.support import AS_IF_LARGE, assert_same_table, defined, executed_plan
 
 JOBS = all_jobs()
 
@@ -37,10 +41,59 @@ DEFINITIONS = {name: name for name in JOBS if name in definition_names()} | {
     "load_preview": "load_verification",
 }
 
+JOBS_THAT_SPLIT_HOT_KEYS = [
+    "agent_scorecard",
+    "callback_followup",
+    "calls_during_complaint",
+    "category_domains",
+    "complaints_plan_at_opening",
+    "contact_transitions",
+    "customer_plan_history",
+    "customer_timeline",
+    "fault_before_complaint",
+    "log_lateness_profile",
+    "repeat_complaint_chains",
+    "repeat_complaints",
+    "stream_calls_after_fault",
+    "stream_fault_alerts",
+    "ttr_percentiles",
+]
+
+# A job, and the fixtures that give its tables and its session.
+CASES = [
+    *itertools.product(DEFINITIONS, ["supplied_dir", "awkward_dir", "empty_dir"], ["spark"]),
+    *itertools.product(JOBS_THAT_SPLIT_HOT_KEYS, ["awkward_dir"], ["spark_as_if_large"]),
+]
+
 
-@pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_matches_its_definition(spark, data_dir, job):
+def compare(job: str, data_dir: str, spark: SparkSession) -> None:
     result = JOBS[job](spark, data_dir)
     assert_same_table(result, defined(DEFINITIONS[job], data_dir))
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert unscalable not in executed_plan(result)
+
+
+@pytest.fixture(scope="module")
+def spark_as_if_large(spark) -> SparkSession:
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """All selected cases, several running at a time, since a small job keeps only one core busy."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [test.callspec.params["case"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (job, *fixtures): pool.submit(compare, job, *map(request.getfixturevalue, fixtures))
+            for job, *fixtures in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_definition(comparisons, case):
+    comparisons[case].result()
