@@ -15,10 +15,15 @@ def parse_payload(text: Column | str) -> Column:
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
     first element of an array shows trailing garbage: the end mark is then not the second one.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_object = F.regexp_like(text, F.lit(r"^\s*\{"))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
-    return F.when(is_whole & is_object, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    def if_whole(wrapped: Column) -> Column:
+        is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    # As the argument of a lambda, the text is parsed once however often the result is used.
+    payload = F.transform(F.array(parsed), if_whole)[0]
+    return F.when(F.regexp_like(text, F.lit(r"^\s*\{")), payload)
 
 
 def serialize_payload(value: Column) -> Column:

@@ -18,7 +18,7 @@ TABLE_SCHEMAS = {
     "archivos_regulador": schemas.REGULATOR_FILES,
 }
 
-_DAILY_PARTITIONS_ABOVE_BYTES = 100 * 2**30
+_GIB = 2**30
 
 
 def table_path(folder: str, name: str) -> str:
@@ -44,7 +44,7 @@ class Lake:
     def partition_grain(self, name: str) -> str:
         """The period that tables kept from this one should be partitioned by, given its size."""
         size = filesystem.size_bytes(self.spark, table_path(self.data_dir, name))
-        return "day" if size > _DAILY_PARTITIONS_ABOVE_BYTES else "month"
+        return "day" if size > 100 * _GIB else "month" if size > _GIB else "quarter"
 
     def raw(self, source: str) -> DataFrame:
         """One of the four required sources, as landed."""

@@ -53,8 +53,9 @@ class KeyedTable(StoredTable):
         if commit is None:
             self._write(rows, batch, changed=changed)
         elif self._is_time_to_fold(commit):
-            everything = self._stored(rows, "left_anti").unionByName(rows)
-            self._write(everything, batch, replaced=commit.partitions, changed=changed)
+            with cached(rows):
+                everything = self._stored(rows, "left_anti").unionByName(rows)
+                self._write(everything, batch, replaced=commit.partitions, changed=changed)
         else:
             revision = rows.withColumn(_REVISION, F.lit(len(self.applied_batches())))
             self._write(revision, batch, layout=Layout(F.lit(_REVISIONS)), changed=changed)

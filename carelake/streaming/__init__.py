@@ -2,7 +2,7 @@
 
 Records arrive up to months late, twice, or from clocks that are years off, so no watermark could
 close a window without losing some. The jobs therefore keep no state in Spark's state store. What
-they need to remember is in tables partitioned by event time, and a micro-batch reads and corrects
-only the periods that it touches. Each commit is named after its micro-batch, so one that Spark
-delivers again after a restart takes effect once.
+they need to remember is in tables partitioned by event time. A micro-batch reads the periods that
+it touches, and works out again only the results that its rows can change. Each commit is named
+after its micro-batch, so one that Spark delivers again after a restart takes effect once.
 """

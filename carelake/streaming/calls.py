@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from carelake.catalogs import ABANDONED
 from carelake.cleaning.tables import CALL_RULES
 from carelake.functions.times import HOUR, seconds_between, shift
-from carelake.incremental.merge import merge_totals, refresh_derived
+from carelake.incremental.merge import merge_totals
 from carelake.operators.rows import require_not_null
 from carelake.operators.temporal import with_events_in_range
+from carelake.session import materialize
+from carelake.sinks.keyed_table import KeyedTable
 from carelake.sinks.stored_table import StoredTable
 from carelake.streaming.faults import arriving_faults
 from carelake.streaming.job import EventJob
@@ -76,9 +78,9 @@ class CallsAfterFault(EventJob):
         return self.table("events", F.col("period"))
 
     @property
-    def matches(self) -> StoredTable:
-        """The result table."""
-        return self.table("matches", self.period("fecha_llamada"))
+    def matches(self) -> KeyedTable:
+        """The result table. Reports only ever add up, so a matched call never has to go."""
+        return self.keyed_table("matches", "id_atencion")
 
     def prepare(self, raw_calls: DataFrame, raw_logs: DataFrame) -> DataFrame:
         columns = ("is_call", "record_id", "id_cliente", "at", "period")
@@ -94,7 +96,9 @@ class CallsAfterFault(EventJob):
         return calls.toDF(*columns).unionByName(faults.toDF(*columns))
 
     def update(self, batch: str) -> None:
-        refresh_derived(self.events, self.matches, _match_calls)
+        if not self.matches.has_applied(batch):
+            related = materialize(self.events_sharing(batch, "id_cliente", "period"))
+            self.matches.upsert(_match_calls(related), batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -14,7 +14,6 @@ from carelake.incremental.merge import merge_totals
 from carelake.operators.rows import nan_to_null, require_not_null
 from carelake.quality.report import FAIL, PASS, WARN
 from carelake.session import cached, spread
-from carelake.sinks.keyed_table import KeyedTable
 from carelake.sinks.stored_table import StoredTable
 from carelake.sources.records import accepted_records, parse_source, refused_input
 from carelake.streaming.job import EventJob, StreamJob
@@ -29,7 +28,7 @@ class ComplaintFiles(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
         super().__init__(spark, folder, grain)
-        self.survivors = KeyedTable(spark, f"{folder}/survivors", "id_reclamo")
+        self.survivors = self.keyed_table("survivors", "id_reclamo")
         self.rejected = self.table("rejected")
 
     def prepare(self, files: DataFrame) -> DataFrame:

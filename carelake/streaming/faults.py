@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.analytics.app_usage import with_fault_details
 from carelake.catalogs import FAULT_EVENT
 from carelake.cleaning.tables import APP_LOG_RULES
-from carelake.functions.times import DAY, MINUTE, instant, shift, time_slot
-from carelake.incremental.merge import refresh_derived
+from carelake.functions.times import DAY, MINUTE, shift, time_slot
 from carelake.operators.dedup import dedup_by_key, top_per_group
 from carelake.operators.joins import lookup
 from carelake.operators.temporal import with_events_in_range
 from carelake.session import materialize
+from carelake.sinks.keyed_table import KeyedTable
 from carelake.sinks.stored_table import StoredTable
 from carelake.streaming.job import EventJob
 
@@ -30,7 +28,7 @@ def arriving_faults(raw_logs: DataFrame) -> DataFrame:
 class FaultWindows(EventJob):
     """Fault reports per clock hour and region of the customer, to notice outages.
 
-    Distinct customers cannot be added up, so the periods that a batch touches are recounted.
+    Distinct customers cannot be added up, so the hours that a batch touches are recounted.
     """
 
     event_key = ("id_log",)
@@ -40,28 +38,30 @@ class FaultWindows(EventJob):
     ):
         super().__init__(spark, folder, grain)
         self._regions = materialize(customers.select("id_cliente", "region"))
-        self.hours = self.table("hours", self.period("window_start"))
+        self.hours = self.keyed_table("hours", "window_start")
 
     @property
     def events(self) -> StoredTable:
-        return self.table("reports", self.period("timestamp"))
+        return self.table("reports", self.period("window_start"))
 
     def prepare(self, raw_logs: DataFrame) -> DataFrame:
+        hour = F.date_trunc("hour", "timestamp").alias("window_start")
         reports = with_fault_details(arriving_faults(raw_logs))
-        return reports.select("id_log", "id_cliente", "timestamp", "signal_dbm")
+        return reports.select("id_log", "id_cliente", hour, "signal_dbm")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         super().apply(lookup(rows, self._regions, "id_cliente"), batch)
 
     def update(self, batch: str) -> None:
-        refresh_derived(self.events, self.hours, _hourly_faults)
+        if not self.hours.has_applied(batch):
+            self.hours.upsert(_hourly_faults(self.events_sharing(batch, "window_start")), batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
 
 def _hourly_faults(reports: DataFrame) -> DataFrame:
-    return reports.groupBy(F.date_trunc("hour", "timestamp").alias("window_start"), "region").agg(
+    return reports.groupBy("window_start", "region").agg(
         F.count("*").alias("reports"),
         F.count_distinct("id_cliente").alias("customers"),
         F.avg("signal_dbm").alias("avg_signal"),
@@ -71,48 +71,56 @@ def _hourly_faults(reports: DataFrame) -> DataFrame:
 class FaultAlerts(EventJob):
     """Alerts on a customer's third fault within 24 hours, and then pauses for 24 hours.
 
-    A late report can shift all of its customer's later alerts, so these are worked out again from
-    the earliest period that the batch touches.
+    A late report changes the counts of the next 24 hours only, but through the pauses it can shift
+    all later alerts. So the few reports that qualify are kept as `candidates`, and a customer's
+    alerts are chosen again from those.
     """
 
     event_key = ("id_log",)
 
     @property
     def events(self) -> StoredTable:
-        return self.table("reports", self.period("timestamp"))
+        return self.table("reports", self.period("day"))
+
+    @property
+    def candidates(self) -> KeyedTable:
+        """The reports that would raise an alert if there were no pause."""
+        return self.keyed_table("candidates", "id_log")
 
     @property
-    def alerts(self) -> StoredTable:
+    def alerts(self) -> KeyedTable:
         """The result table."""
-        return self.table("alerts", self.period("alert_at"))
+        return self.keyed_table("alerts", "id_cliente")
 
     def prepare(self, raw_logs: DataFrame) -> DataFrame:
-        return arriving_faults(raw_logs).select("id_log", "id_cliente", "timestamp")
+        day = F.to_date("timestamp").alias("day")
+        return arriving_faults(raw_logs).select("id_log", "id_cliente", "timestamp", day)
 
     def update(self, batch: str) -> None:
-        events, alerts = self.events, self.alerts
-        if alerts.has_applied(batch):
-            return
-        earliest = min(events.changed_by(batch), default=date.max.isoformat())
-        periods = events.partitions()
-        affected = [period for period in periods if period >= earliest]
-        lead_in = [period for period in periods if period < earliest][-1:]
-        is_affected = F.col("alert_at") >= instant(date.fromisoformat(earliest))
-        customers = events.written_by(batch).select("id_cliente").distinct()
-
-        def of_customers(df: DataFrame, how: str = "left_semi") -> DataFrame:
-            return lookup(df, customers, "id_cliente", how)
-
-        candidates = alert_candidates(materialize(of_customers(events.read(lead_in + affected))))
-        # The alerts just before stand, and may still be holding back later ones.
-        standing = of_customers(alerts.read(lead_in, if_new=candidates.schema))
-        raised = space_out(materialize(standing.unionByName(candidates.where(is_affected))))
-        others = of_customers(alerts.read(affected, if_new=candidates.schema), "left_anti")
-        alerts.replace(others.unionByName(raised.where(is_affected)), batch, affected)
+        arrived = self.events.written_by(batch)
+        if not self.candidates.has_applied(batch):
+            self.candidates.upsert(self._candidates_near(arrived), batch)
+        if not self.alerts.has_applied(batch):
+            customers = arrived.select("id_cliente").distinct()
+            theirs = lookup(self.candidates.read(), customers, "id_cliente", "left_semi")
+            self.alerts.upsert(space_out(theirs), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _candidates_near(self, arrived: DataFrame) -> DataFrame:
+        """The candidates on a new report's day and the next, which also need the day before."""
+
+        def days(first: int, last: int) -> DataFrame:
+            span = F.sequence(F.date_add("day", first), F.date_add("day", last))
+            return arrived.select("id_cliente", F.explode(span).alias("day")).distinct()
+
+        key, needed = ["id_cliente", "day"], days(-1, 1)
+        reports = self.events.read(self.events.partitions_of(needed)).join(needed, key, "left_semi")
+        candidates = alert_candidates(materialize(reports))
+        dated = candidates.withColumn("day", F.to_date("alert_at"))
+        return dated.join(days(0, 1), key, "left_semi").select(candidates.columns)
+
 
 def alert_candidates(reports: DataFrame) -> DataFrame:
     """The reports that could raise an alert: at least their customer's third within 24 hours.
@@ -161,4 +169,5 @@ def space_out(candidates: DataFrame, pause_seconds: int = DAY) -> DataFrame:
         "id_cliente", F.timestamp_seconds("second").alias("alert_at")
     )
     moment = ["id_cliente", "alert_at"]
-    return dedup_by_key(candidates, moment, ["id_log"]).join(times, moment, "left_semi")
+    first_in_second = dedup_by_key(candidates, moment, ["id_log"])
+    return first_in_second.join(times, moment, "left_semi").select(candidates.columns)

@@ -6,11 +6,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake import filesystem
 from carelake.operators.dedup import drop_copies
+from carelake.operators.joins import lookup
 from carelake.session import cached, configure, scratch_space
+from carelake.sinks.keyed_table import KeyedTable
 from carelake.sinks.layout import Layout, by_period
 from carelake.sinks.stored_table import StoredTable
 
@@ -68,6 +71,10 @@ class StreamJob(ABC):
         """One of the job's stored tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}", Layout(partition))
 
+    def keyed_table(self, name: str, key: str) -> KeyedTable:
+        """One of the job's tables whose rows are replaced by key."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", key)
+
 
 class EventJob(StreamJob):
     """A job that logs each event once, and updates its result from what is new in the log.
@@ -86,6 +93,13 @@ class EventJob(StreamJob):
     def update(self, batch: str) -> None:
         """Bring the result up to date with a batch that the log has committed."""
 
+    def events_sharing(self, batch: str, *columns: str) -> DataFrame:
+        """The logged events of a batch's periods that agree with a new event in `columns`."""
+        events, shared = self.events, F.struct(*columns)
+        new = events.written_by(batch).select(shared.alias("_shared")).distinct()
+        logged = events.read(events.changed_by(batch)).withColumn("_shared", shared)
+        return lookup(logged, new, "_shared", "left_semi").drop("_shared")
+
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Append the events not seen before, then update the result."""
         events, key = self.events, list(self.event_key)

@@ -31,9 +31,14 @@ JOBS = {
     "daily_feed_quality": (QualityMonitor, ["reclamos_cambios"]),
 }
 
+# Each job stops between two commits of one batch, unless it makes only one.
+STOPS = [(name, 1 if name == "app_logs_by_day" else 2) for name in JOBS] + [("fault_alerts", 3)]
 
-@pytest.mark.parametrize("definition", JOBS)
-def test_a_stream_stopped_in_mid_batch_resumes_exactly(spark, awkward_dir, tmp_path, definition):
+
+@pytest.mark.parametrize("definition, commit", STOPS)
+def test_a_stream_stopped_in_mid_batch_resumes_exactly(
+    spark, awkward_dir, tmp_path, definition, commit
+):
     make_job, tables = JOBS[definition]
     if make_job is FaultWindows:
         make_job = partial(FaultWindows, customers=Lake(spark, awkward_dir).customers())
@@ -53,7 +58,6 @@ def test_a_stream_stopped_in_mid_batch_resumes_exactly(spark, awkward_dir, tmp_p
     deliver(1)
     catch_up()
     deliver(0)
-    commit = 1 if make_job is CleanAppLogs else 2
     with stop_before_commit(commit), pytest.raises(StreamingQueryException, match="stopped"):
         catch_up()
 
@@ -122,3 +126,10 @@ def test_files_added_to_a_landed_folder_arrive_on_the_next_run(spark, tmp_path):
         pq.write_table(logs, landed / f"{number}.parquet")
         result = stream_clean_app_logs(spark, str(tmp_path), str(tmp_path / "job"))
     assert rows(result.select("id_log")) == [("L1",), ("L2",), ("L3",)]
+
+
+def test_a_folder_keeps_the_grain_it_began_with(spark, tmp_path):
+    for grain in ("day", "month"):
+        job = CleanAppLogs(spark, str(tmp_path), grain)
+        report_at(spark, job, grain, "03-15 10:00:00")
+    assert job.events.partitions() == ["2025-03-15"] and job.result().count() == 1
