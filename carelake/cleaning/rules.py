@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.dedup import columns_up_to, dedup_by_key, surplus_rows
+from carelake.operators.joins import rows_of_counted_keys
 from carelake.operators.rows import nan_to_null, union_all
 from carelake.session import materialize
 
@@ -56,14 +57,14 @@ class CleaningRules:
 
     def _suspects(self, raw: DataFrame) -> DataFrame:
         """The few rows whose key, the first column, is repeated or has an unsound row."""
-        key = F.col(raw.columns[0])
+        key = raw.columns[0]
         doubtful = (
             self.assess(raw)
-            .groupBy(key.alias("_key"))
-            .agg(((F.count("*") > 1) | (F.count("reason") > 0)).alias("_is_doubtful"))
-            .where("_is_doubtful")
+            .groupBy(key)
+            .agg(F.count("*").alias("count"), F.count("reason").alias("unsound"))
+            .where((F.col("count") > 1) | (F.col("unsound") > 0))
         )
-        return raw.join(doubtful, key.eqNullSafe(F.col("_key")), "left_semi")
+        return rows_of_counted_keys(raw, doubtful, key)
 
     def funnel(self, raw: DataFrame) -> DataFrame:
         """One row: `rows_in`, the rows dropped for each reason, and `rows_kept`.

@@ -11,7 +11,7 @@ from carelake.functions.text import normalize_text
 from carelake.functions.times import instant
 from carelake.incremental.merge import INITIAL_BATCH, pending_batches
 from carelake.operators.dedup import dedup_by_key
-from carelake.operators.joins import lookup
+from carelake.operators.joins import lookup, semi_join
 from carelake.operators.rows import union_all
 from carelake.operators.running import (
     across_blocks,
@@ -39,7 +39,7 @@ def _registrations(customers: DataFrame) -> DataFrame:
 
 def _entries(changes: DataFrame, customers: DataFrame) -> DataFrame:
     """The changes of known customers, standardised as customers are."""
-    return lookup(changes, customers.select("id_cliente"), "id_cliente", "left_semi").select(
+    return semi_join(changes, customers, "id_cliente").select(
         "id_cambio",
         F.col("fecha_cambio").alias("valid_from"),
         "id_cliente",
@@ -106,8 +106,7 @@ class PlanHistory:
             self._rebuild(pending)
 
     def _rebuild(self, batch: str) -> None:
-        changed = self.ledger.written_by(batch).select("id_cliente").distinct()
-        entries = lookup(self.ledger.read(), changed, "id_cliente", "left_semi")
+        entries = semi_join(self.ledger.read(), self.ledger.written_by(batch), "id_cliente")
         with scratch_space(self.spark):
             self.versions.upsert(_versions(entries), batch)
 

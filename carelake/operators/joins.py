@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.skew import hot_key_filter
+from carelake.session import materialize
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join facts to a dimension on `key`, in a shape that lets Spark split a hot key.
@@ -21,6 +26,34 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
     return facts.join(known, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
 
 
+def semi_join(df: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The rows of `df` whose keys occur in `other`, null equal to null; shaped like `lookup`."""
+    return _join_on_presence(df, other, keys, "left_semi")
+
+
+def anti_join(df: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The rows of `df` that `semi_join` leaves out."""
+    return _join_on_presence(df, other, keys, "left_anti")
+
+
+def _join_on_presence(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    present = other.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
+    return df.join(present, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
+
+
+def rows_of_counted_keys(df: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
+    """A `semi_join` to keys whose `count` of rows in `df` is known.
+
+    The rows of hot keys are picked by a filter and never shuffled. This also covers masses of
+    exact copies, which compress too well for Spark to see them as skew.
+    """
+    sizes = materialize(sizes)
+    is_hot = hot_key_filter(sizes, [key])
+    if is_hot is None:
+        return semi_join(df, sizes, key)
+    return df.where(is_hot).unionByName(semi_join(df.where(~is_hot), sizes, key))
+
+
 def existing_keys(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
     """The distinct keys of `parent` that `child` uses."""
     return parent.select(key).distinct().join(child.select(key).distinct(), key, "left_semi")

@@ -16,17 +16,12 @@ from pyspark.sql import functions as F
 
 from carelake.operators.joins import lookup
 from carelake.operators.rows import union_all
+from carelake.operators.skew import hot_key_filter
 from carelake.session import materialize
 
 BLOCK = "_block"
 
-# The session setting that says above how many rows a key is hot.
-HOT_KEY_ROWS = "spark.carelake.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 20_000
-
-# A key that is not among this many busiest has too small a share of the rows to hold up a stage.
-_BUSIEST_KEYS = 4096
-_VALUE_BLOCKS = 4096
+_SCORE_BLOCKS = 4096
 
 Order = Sequence[Column | str]
 
@@ -127,13 +122,9 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], order_by: Order) -> DataF
     """If any key is hot, add its rows' `BLOCK`, null for others. No keys means a single hot one."""
     if not keys:
         return _in_range_blocks(df, order_by)
-    limit = int(df.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    key_hash = F.xxhash64(*keys)
-    crowded = df.groupBy(key_hash).count().where(F.col("count") > limit)
-    hot = [row[0] for row in crowded.orderBy(F.desc("count")).take(_BUSIEST_KEYS)]
-    if not hot:
+    is_hot = hot_key_filter(df.groupBy(*keys).count(), keys)
+    if is_hot is None:
         return df
-    is_hot = key_hash.isin(hot)
     return union_all([df.where(~is_hot), _in_range_blocks(df.where(is_hot), [*keys, *order_by])])
 
 
@@ -143,15 +134,10 @@ def _in_range_blocks(df: DataFrame, order_by: Order) -> DataFrame:
     return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
 
 
-def in_value_blocks(df: DataFrame, value: Column, first: Column, last: Column) -> DataFrame:
-    """Add `BLOCK` without a look at the data, for rows ordered by a number with known bounds."""
-    return df.withColumn(BLOCK, F.width_bucket(value, first, last, _VALUE_BLOCKS))
-
-
 def across_blocks(
     rows: DataFrame, keys: Sequence[str], order_by: Order, **aggregates: Running
 ) -> DataFrame:
-    """Like `with_running`, for rows from `split_hot_keys` or, without keys, `in_value_blocks`.
+    """Like `with_running`, for rows that `split_hot_keys` has already seen.
 
     The blocks stay, so an aggregate that depends on another needs no second shuffle.
     """
@@ -190,9 +176,10 @@ def with_ranks(df: DataFrame, score: str, name: str, bounds: tuple[float, float]
     The work is shared evenly if the scores are spread between `bounds`.
     """
     lowest, highest = map(F.lit, bounds)
+    block = F.width_bucket(score, highest, lowest, _SCORE_BLOCKS)
     scores = df.groupBy(score).count().where(F.isnotnull(score))
     placed = across_blocks(
-        in_value_blocks(scores, F.col(score), first=highest, last=lowest),
+        scores.withColumn(BLOCK, block),
         keys=[],
         order_by=[-F.col(score)],
         _ahead=sum_before(F.col("count")),

@@ -13,7 +13,7 @@ from carelake.functions.numbers import as_decimal, rounded_ratio
 from carelake.functions.times import instant
 from carelake.lake import Lake
 from carelake.operators.rows import nan_to_null, union_all
-from carelake.operators.running import across_blocks, in_value_blocks, rows_before
+from carelake.operators.running import with_row_numbers
 from carelake.plans.transform import clean_path
 from carelake.quality.report import DuplicateKeyError, enforce_unique
 from carelake.schemas import SERVING_NAMES
@@ -201,14 +201,9 @@ def find_complaints(
         & (opened < end)
     )
     shown = ["id_cliente", "fecha_apertura", "tipo_reclamo", "estado", "duracion_horas"]
-    second = F.unix_seconds(opened)
-    ranked = across_blocks(
-        in_value_blocks(matching, second, first=F.unix_seconds(end), last=F.unix_seconds(start)),
-        keys=[],
-        order_by=[-second, "id_reclamo"],
-        newer=rows_before(),
-    )
-    return ranked.select("id_reclamo", (F.col("newer") + 1).alias("recency_rank"), *shown)
+    newest_first = [-F.unix_seconds(opened), "id_reclamo"]
+    ranked = with_row_numbers(matching, ["canal_ingreso", "region"], newest_first, "recency_rank")
+    return ranked.select("id_reclamo", "recency_rank", *shown)
 
 
 def channel_region_lookup(

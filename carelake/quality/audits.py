@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.cleaning.complaints import VALID, classify_complaints
 from carelake.functions.text import names_where
-from carelake.operators.dedup import duplicate_keys
-from carelake.operators.joins import lookup
+from carelake.operators.joins import lookup, rows_of_counted_keys
 from carelake.operators.rows import nan_to_null, union_all
 from carelake.operators.sampling import sample_n
 from carelake.quality.checks import AUDIT_SAMPLE_SIZE
@@ -21,10 +20,9 @@ def conflicting_copies(raw: DataFrame, key: str) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | (F.min(name) != F.max(name))
 
-    repeated = duplicate_keys(raw, key).select(F.col(key).alias("row_key"))
+    repeated = raw.groupBy(key).count().where(F.col("count") > 1)
     versions = (
-        nan_to_null(raw)
-        .join(repeated, F.col(key).eqNullSafe(F.col("row_key")), "left_semi")
+        rows_of_counted_keys(nan_to_null(raw), repeated, key)
         .groupBy(*raw.columns)
         .agg(F.count("*").alias("copies"))
     )

@@ -73,12 +73,13 @@ def rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys of every landed table, and the columns in which their copies disagree."""
-    return union_all(
-        audits.conflicting_copies(raw, KEYS[source]).select(
-            F.lit(f"{source}_raw").alias("table_name"), "*"
-        )
-        for source, raw in Lake(spark, data_dir).raw_tables().items()
-    )
+    lake = Lake(spark, data_dir)
+
+    def report(source: str) -> DataFrame:
+        conflicts = audits.conflicting_copies(lake.raw(source), KEYS[source])
+        return conflicts.select(F.lit(f"{source}_raw").alias("table_name"), "*")
+
+    return union_all(in_parallel(spark, report, KEYS))
 
 
 def orphan_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:

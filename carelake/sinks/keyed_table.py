@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake import filesystem
-from carelake.operators.joins import lookup
+from carelake.operators.joins import anti_join, lookup, semi_join
 from carelake.session import cached
 from carelake.sinks.layout import Layout
 from carelake.sinks.stored_table import Commit, StoredTable
@@ -40,7 +40,7 @@ class KeyedTable(StoredTable):
         """Replace the rows of each updated key with `combine` of its old and new rows, once."""
         if self.has_applied(batch):
             return
-        with cached(self._stored(updates, "left_semi")) as earlier:
+        with cached(semi_join(self.read(if_new=updates.schema), updates, self.key)) as earlier:
             merged = combine(updates.unionByName(earlier))
             self.upsert(merged, batch, changed=self.partitions_of(merged.unionByName(earlier)))
 
@@ -54,17 +54,12 @@ class KeyedTable(StoredTable):
             self._write(rows, batch, changed=changed)
         elif self._is_time_to_fold(commit):
             with cached(rows):
-                everything = self._stored(rows, "left_anti").unionByName(rows)
+                everything = anti_join(self.read(), rows, self.key).unionByName(rows)
                 self._write(everything, batch, replaced=commit.partitions, changed=changed)
         else:
             revision = rows.withColumn(_REVISION, F.lit(len(self.applied_batches())))
             self._write(revision, batch, layout=Layout(F.lit(_REVISIONS)), changed=changed)
 
-    def _stored(self, rows: DataFrame, how: str) -> DataFrame:
-        """The stored rows whose key is (`left_semi`) or is not (`left_anti`) among `rows`."""
-        keys = rows.select(self.key).distinct()
-        return lookup(self.read(if_new=rows.schema), keys, self.key, how)
-
     def _is_time_to_fold(self, commit: Commit) -> bool:
         def size(writes: Collection[str]) -> int:
             return sum(filesystem.size_bytes(self.spark, f"{self.path}/data/{w}") for w in writes)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.catalogs import CHAT_EVENT, FAULT_EVENT
 from carelake.cleaning.tables import APP_LOG_RULES
 from carelake.functions.times import MINUTE, shift
-from carelake.operators.joins import lookup
+from carelake.operators.joins import anti_join, semi_join
 from carelake.operators.temporal import merge_intervals
 from carelake.sinks.layout import OTHER, Layout
 from carelake.sinks.stored_table import StoredTable
@@ -83,10 +83,8 @@ class AppSessions(EventJob):
         touched = [*periods, OTHER]
 
         stored = sessions.read(touched, if_new=visits.schema)
-        visitors = visits.select("id_cliente").distinct()
-        earlier = lookup(stored, visitors, "id_cliente", "left_semi")
-        of_others = lookup(stored, visitors, "id_cliente", "left_anti")
-        merged = merge_sessions(visits.unionByName(earlier))
+        merged = merge_sessions(visits.unionByName(semi_join(stored, visits, "id_cliente")))
+        of_others = anti_join(stored, visits, "id_cliente")
         sessions.replace(merged.unionByName(of_others), batch, touched)
 
     def result(self) -> DataFrame:

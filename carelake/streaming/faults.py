@@ -10,7 +10,7 @@ from carelake.catalogs import FAULT_EVENT
 from carelake.cleaning.tables import APP_LOG_RULES
 from carelake.functions.times import DAY, MINUTE, shift, time_slot
 from carelake.operators.dedup import dedup_by_key, top_per_group
-from carelake.operators.joins import lookup
+from carelake.operators.joins import lookup, semi_join
 from carelake.operators.temporal import with_events_in_range
 from carelake.session import materialize
 from carelake.sinks.keyed_table import KeyedTable
@@ -101,8 +101,7 @@ class FaultAlerts(EventJob):
         if not self.candidates.has_applied(batch):
             self.candidates.upsert(self._candidates_near(arrived), batch)
         if not self.alerts.has_applied(batch):
-            customers = arrived.select("id_cliente").distinct()
-            theirs = lookup(self.candidates.read(), customers, "id_cliente", "left_semi")
+            theirs = semi_join(self.candidates.read(), arrived, "id_cliente")
             self.alerts.upsert(space_out(theirs), batch)
 
     def result(self) -> DataFrame:
@@ -113,13 +112,13 @@ class FaultAlerts(EventJob):
 
         def days(first: int, last: int) -> DataFrame:
             span = F.sequence(F.date_add("day", first), F.date_add("day", last))
-            return arrived.select("id_cliente", F.explode(span).alias("day")).distinct()
+            return arrived.select("id_cliente", F.explode(span).alias("day"))
 
         key, needed = ["id_cliente", "day"], days(-1, 1)
-        reports = self.events.read(self.events.partitions_of(needed)).join(needed, key, "left_semi")
+        reports = semi_join(self.events.read(self.events.partitions_of(needed)), needed, *key)
         candidates = alert_candidates(materialize(reports))
         dated = candidates.withColumn("day", F.to_date("alert_at"))
-        return dated.join(days(0, 1), key, "left_semi").select(candidates.columns)
+        return semi_join(dated, days(0, 1), *key).drop("day")
 
 
 def alert_candidates(reports: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake import filesystem
 from carelake.operators.dedup import drop_copies
-from carelake.operators.joins import lookup
+from carelake.operators.joins import semi_join
 from carelake.session import cached, configure, scratch_space
 from carelake.sinks.keyed_table import KeyedTable
 from carelake.sinks.layout import Layout, by_period
@@ -95,10 +94,8 @@ class EventJob(StreamJob):
 
     def events_sharing(self, batch: str, *columns: str) -> DataFrame:
         """The logged events of a batch's periods that agree with a new event in `columns`."""
-        events, shared = self.events, F.struct(*columns)
-        new = events.written_by(batch).select(shared.alias("_shared")).distinct()
-        logged = events.read(events.changed_by(batch)).withColumn("_shared", shared)
-        return lookup(logged, new, "_shared", "left_semi").drop("_shared")
+        events = self.events
+        return semi_join(events.read(events.changed_by(batch)), events.written_by(batch), *columns)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Append the events not seen before, then update the result."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake import filesystem
 from carelake.lake import TABLE_SCHEMAS
-from carelake.operators.running import HOT_KEY_ROWS
+from carelake.operators.skew import HOT_KEY_ROWS
 from carelake.sql_definitions import load_sql
 
 # Small tables take the paths of large ones: keys are hot, and no side of a join is small.

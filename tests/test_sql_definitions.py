@@ -46,12 +46,15 @@ JOBS_THAT_SPLIT_HOT_KEYS = [
     "callback_followup",
     "calls_during_complaint",
     "category_domains",
+    "channel_region_lookup",
     "complaints_plan_at_opening",
     "contact_transitions",
     "customer_plan_history",
     "customer_timeline",
+    "duplicate_key_report",
     "fault_before_complaint",
     "log_lateness_profile",
+    "rejected_rows",
     "repeat_complaint_chains",
     "repeat_complaints",
     "stream_calls_after_fault",
