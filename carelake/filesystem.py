@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -40,6 +40,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those that match a glob pattern, however many they are."""
+    fs, location = _locate(spark, pattern)
+    matches = fs.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and return its full URI."""
     fs, location = _locate(spark, path)

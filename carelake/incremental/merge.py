@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ def merge_totals(table: StoredTable, totals: DataFrame, combine: Combine, batch:
 
 def pending_batches(source: StoredTable, derived: StoredTable) -> list[str]:
     """The batches that `source` has and `derived` lacks, as after a stop between their commits."""
-    done = set(derived.applied_batches())
-    return [batch for batch in source.applied_batches() if batch not in done]
+    newest_first = takewhile(lambda batch: not derived.has_applied(batch), source.applied_batches())
+    return list(newest_first)[::-1]
 
 
 def refresh_derived(source: StoredTable, derived: StoredTable, derive: Combine) -> None:

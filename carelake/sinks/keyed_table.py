@@ -57,7 +57,7 @@ class KeyedTable(StoredTable):
                 everything = anti_join(self.read(), rows, self.key).unionByName(rows)
                 self._write(everything, batch, replaced=commit.partitions, changed=changed)
         else:
-            revision = rows.withColumn(_REVISION, F.lit(len(self.applied_batches())))
+            revision = rows.withColumn(_REVISION, F.lit(commit.number + 1))
             self._write(revision, batch, layout=Layout(F.lit(_REVISIONS)), changed=changed)
 
     def _is_time_to_fold(self, commit: Commit) -> bool:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ from carelake.sinks.layout import PARTITION, Layout
 class Commit:
     """The table as one batch left it."""
 
+    number: int
+    batch: str
     schema: dict
     # The writes whose files make up each partition.
     partitions: dict[str, list[str]]
@@ -41,17 +43,18 @@ class StoredTable:
         self.path = path
         self.layout = layout or Layout()
 
-    def applied_batches(self) -> list[str]:
-        """The names of all committed batches, oldest first."""
-        return [_batch_of(name) for name in self._commit_files()]
+    def applied_batches(self) -> Iterator[str]:
+        """The names of the committed batches, newest first."""
+        for number in reversed(range(self._next_number())):
+            yield self._commit(number=number).batch
 
     def has_applied(self, batch: str) -> bool:
         """Whether a batch of that name was committed."""
-        return batch in self.applied_batches()
+        return self._commit(batch) is not None
 
     def exists(self) -> bool:
         """Whether anything was committed."""
-        return bool(self._commit_files())
+        return self._commit() is not None
 
     def partitions(self) -> list[str]:
         """The labels of the partitions that hold rows."""
@@ -82,8 +85,7 @@ class StoredTable:
         """The rows that a committed batch wrote."""
         commit = self._commit(batch)
         labels = [label for label, writes in commit.partitions.items() if commit.write in writes]
-        folders = [self._folder(commit.write, label) for label in labels]
-        return self._scan(StructType.fromJson(commit.schema), folders)
+        return self._scan(commit, [self._folder(commit.write, label) for label in labels])
 
     def replace(
         self, df: DataFrame, batch: str = "load", partitions: Collection[str] | None = None
@@ -96,14 +98,20 @@ class StoredTable:
         """Add the rows of `df`."""
         self._write(df, batch)
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders that the current table does not use."""
+    def compact(self, max_writes: int = 100) -> None:
+        """Rewrite the partitions that more than `max_writes` appends have left in small files."""
         current = self._current_partitions()
+        if scattered := [label for label in current if len(current[label]) > max_writes]:
+            self._write(self.read(scattered), "compaction", replaced=scattered, changed=())
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders of earlier writes that the current table does not use."""
+        unfinished_from, current = f"{self._next_number():08d}", self._current_partitions()
         return [
             self._folder(write, label)
             for write in filesystem.list_names(self.spark, f"{self.path}/data")
             for label in self._labels_written(write)
-            if write not in current.get(label, ())
+            if write < unfinished_from and write not in current.get(label, ())
         ]
 
     def _rows(self, commit: Commit, partitions: Collection[str] | None) -> DataFrame:
@@ -113,7 +121,7 @@ class StoredTable:
             if partitions is None or label in partitions
             for write in writes
         ]
-        return self._scan(StructType.fromJson(commit.schema), folders)
+        return self._scan(commit, folders)
 
     def _write(
         self,
@@ -123,29 +131,26 @@ class StoredTable:
         layout: Layout | None = None,
         changed: Collection[str] | None = None,
     ) -> None:
-        number = len(self._commit_files())
-        kept = {
-            label: writes
-            for label, writes in self._current_partitions().items()
-            if label not in replaced
-        }
+        number, current = self._next_number(), self._current_partitions()
         write = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         (layout or self.layout).write(df, f"{self.path}/data/{write}")
+
+        kept = {label: writes for label, writes in current.items() if label not in replaced}
         added = {label: [*kept.get(label, ()), write] for label in self._labels_written(write)}
         changed = {*replaced, *added} if changed is None else changed
-        commit = Commit(df.schema.jsonValue(), kept | added, write, sorted(changed))
+        commit = Commit(number, batch, df.schema.jsonValue(), kept | added, write, sorted(changed))
         commit_file = f"{self.path}/commits/{number:08d}-{batch}.json"
         filesystem.create_text(self.spark, commit_file, json.dumps(asdict(commit)))
 
-    def _commit_files(self) -> list[str]:
-        return filesystem.list_names(self.spark, f"{self.path}/commits")
+    def _commit(self, batch: str = "*", number: int | None = None) -> Commit | None:
+        """The latest commit, or the latest with the given batch name or number."""
+        digits = "?" * 8 if number is None else f"{number:08d}"
+        path = filesystem.last_match(self.spark, f"{self.path}/commits/{digits}-{batch}.json")
+        return Commit(**json.loads(filesystem.read_text(self.spark, path))) if path else None
 
-    def _commit(self, batch: str | None = None) -> Commit | None:
-        names = [name for name in self._commit_files() if batch in (None, _batch_of(name))]
-        if not names:
-            return None
-        text = filesystem.read_text(self.spark, f"{self.path}/commits/{names[-1]}")
-        return Commit(**json.loads(text))
+    def _next_number(self) -> int:
+        commit = self._commit()
+        return commit.number + 1 if commit else 0
 
     def _current_partitions(self) -> dict[str, list[str]]:
         commit = self._commit()
@@ -158,11 +163,8 @@ class StoredTable:
     def _folder(self, write: str, label: str) -> str:
         return f"{self.path}/data/{write}/{PARTITION}={label}"
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+    def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
         if not folders:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-
-
-def _batch_of(commit_file: str) -> str:
-    return commit_file.removesuffix(".json").partition("-")[2]

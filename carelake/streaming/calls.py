@@ -9,6 +9,7 @@ from carelake.catalogs import ABANDONED
 from carelake.cleaning.tables import CALL_RULES
 from carelake.functions.times import HOUR, seconds_between, shift
 from carelake.incremental.merge import merge_totals
+from carelake.operators.joins import semi_join
 from carelake.operators.rows import require_not_null
 from carelake.operators.temporal import with_events_in_range
 from carelake.session import materialize
@@ -97,8 +98,9 @@ class CallsAfterFault(EventJob):
 
     def update(self, batch: str) -> None:
         if not self.matches.has_applied(batch):
-            related = materialize(self.events_sharing(batch, "id_cliente", "period"))
-            self.matches.upsert(_match_calls(related), batch)
+            logged = self.events.read(self.events.changed_by(batch))
+            related = semi_join(logged, self.events.written_by(batch), "id_cliente", "period")
+            self.matches.upsert(_match_calls(materialize(related)), batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()

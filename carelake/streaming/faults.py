@@ -54,7 +54,9 @@ class FaultWindows(EventJob):
 
     def update(self, batch: str) -> None:
         if not self.hours.has_applied(batch):
-            self.hours.upsert(_hourly_faults(self.events_sharing(batch, "window_start")), batch)
+            recounted = _hourly_faults(self.events.read(self.events.changed_by(batch)))
+            arrived = self.events.written_by(batch)
+            self.hours.upsert(semi_join(recounted, arrived, "window_start"), batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()

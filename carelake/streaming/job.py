@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake import filesystem
 from carelake.operators.dedup import drop_copies
-from carelake.operators.joins import semi_join
 from carelake.session import cached, configure, scratch_space
 from carelake.sinks.keyed_table import KeyedTable
 from carelake.sinks.layout import Layout, by_period
@@ -92,11 +91,6 @@ class EventJob(StreamJob):
     def update(self, batch: str) -> None:
         """Bring the result up to date with a batch that the log has committed."""
 
-    def events_sharing(self, batch: str, *columns: str) -> DataFrame:
-        """The logged events of a batch's periods that agree with a new event in `columns`."""
-        events = self.events
-        return semi_join(events.read(events.changed_by(batch)), events.written_by(batch), *columns)
-
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Append the events not seen before, then update the result."""
         events, key = self.events, list(self.event_key)
@@ -107,3 +101,4 @@ class EventJob(StreamJob):
                 seen = stored.join(arrived, key, "left_semi")
                 events.append(arrived.join(seen, key, "left_anti").select(*rows.columns), batch)
         self.update(batch)
+        events.compact()

@@ -36,7 +36,7 @@ def test_batches_may_come_backwards_and_twice(spark, awkward_dir, tmp_path):
     assert_same_table(store.complaints(), defined("current_complaints", awkward_dir))
     assert_same_table(store.daily_kpis(), defined("current_daily_kpis", awkward_dir))
     assert_same_table(history.versions.read(), defined("customer_plan_history", awkward_dir))
-    assert store.states.applied_batches() == ["initial", "b", "a", "b_again"]
+    assert list(store.states.applied_batches()) == ["b_again", "a", "b", "initial"]
 
 
 @pytest.mark.parametrize(

@@ -21,7 +21,14 @@ from carelake.sinks.stored_table import StoredTable
 from carelake.sources.readers import csv_scan, json_scan
 from tests.made_up import AWKWARD_TEXT, NAN, app_log, complaint, frame, write_lake
 from tests.plain_parsers import stored_rows
-from tests.support import assert_same_rows, assert_same_table, defined, records, rows
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    defined,
+    records,
+    rows,
+    stop_before_commit,
+)
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -55,7 +62,24 @@ def test_appends_are_recorded_by_batch(spark, table):
 
     assert numbers(table.read(["2", "3"])) == [*range(20, 30), 29, 30]
     assert numbers(table.written_by("second")) == [29, 30]
-    assert table.applied_batches() == ["first", "second", "nothing"]
+    assert list(table.applied_batches()) == ["nothing", "second", "first"]
+
+
+def test_compaction_rewrites_only_scattered_partitions_and_forgets_no_batch(spark, table):
+    untouched = table.read(["0"]).inputFiles()
+    table.append(spark.range(29, 30), "second")
+
+    table.compact(max_writes=1)
+
+    assert numbers(table.read()) == [*range(30), 29] and len(table.read(["2"]).inputFiles()) == 1
+    assert table.read(["0"]).inputFiles() == untouched
+    assert numbers(table.written_by("second")) == [29]
+
+
+def test_a_write_that_is_not_committed_yet_is_never_listed_as_superseded(spark, table):
+    with stop_before_commit(1), pytest.raises(OSError, match="stopped"):
+        table.replace(spark.range(1), "second")
+    assert table.superseded_folders() == []
 
 
 def test_readers_see_neither_a_failed_nor_a_later_write(spark, table):
