@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -11,25 +12,34 @@ from pyspark.sql import functions as F
 from carelake.sinks.stored_table import StoredTable
 
 INITIAL_BATCH = "initial"
+_BATCH_NAME = re.compile(r"up_to_(-?\d+)_changes_(\d+)")
 
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def feed_batches(feed: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a change feed into `count` consecutive ranges of `id_cambio`, each with a name.
+def feed_batches(
+    feed: DataFrame, count: int, applied: Iterable[str] = ()
+) -> Iterator[tuple[str, DataFrame]]:
+    """Cut what follows the `applied` batches, newest first, into `count` named ranges of ids.
 
-    The name gives the range and its rows, so a range that has gained rows is applied again.
+    A name records its range's last `id_cambio` and the number of changes up to there. If that
+    number no longer holds, a change with an old id has come late, and the whole feed is cut again.
     """
     change_id = F.col("id_cambio")
+    ids = feed.select(change_id).distinct()
+    if latest := next(filter(None, map(_BATCH_NAME.fullmatch, applied)), None):
+        reached, changes = map(int, latest.groups())
+        if ids.where(change_id <= reached).count() == changes:
+            feed = feed.where(change_id > reached)
+
     first, last = feed.agg(F.min(change_id), F.max(change_id)).first()
     if first is None:
         return
     width = (last - first) // count + 1
     ranges = [(low, min(low + width - 1, last)) for low in range(first, last + 1, width)]
-    sizes = feed.agg(*[F.count_if(change_id.between(*ids)) for ids in ranges]).first()
-    for (low, high), rows in zip(ranges, sizes):
-        if rows:
-            yield f"changes_{low}_to_{high}_rows_{rows}", feed.where(change_id.between(low, high))
+    totals = ids.agg(*[F.count_if(change_id <= high) for _, high in ranges]).first()
+    for (low, high), total in zip(ranges, totals):
+        yield f"up_to_{high}_changes_{total}", feed.where(change_id.between(low, high))
 
 
 def merge_totals(table: StoredTable, totals: DataFrame, combine: Combine, batch: str) -> None:

@@ -91,24 +91,25 @@ class PlanHistory:
         self.versions = KeyedTable(spark, f"{folder}/versions", "id_cliente")
 
     def load(self, customers: DataFrame) -> None:
-        """Give every clean customer a first version, unless that has been done."""
+        """Give every clean customer a first version, unless that has been done, and catch up."""
         if not self.ledger.exists():
             self.ledger.replace(_registrations(customers), INITIAL_BATCH)
         if not self.versions.exists():
             registered = self.ledger.written_by(INITIAL_BATCH)
             self.versions.replace(_as_versions(registered, F.lit(1), F.lit(None)), INITIAL_BATCH)
+        self._catch_up()
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         """Merge a batch of the feed. Batches may come in any order, or twice."""
         if not self.ledger.has_applied(batch):
             self.ledger.append(_entries(changes, self.ledger.written_by(INITIAL_BATCH)), batch)
-        for pending in pending_batches(self.ledger, self.versions):
-            self._rebuild(pending)
+        self._catch_up()
 
-    def _rebuild(self, batch: str) -> None:
-        entries = semi_join(self.ledger.read(), self.ledger.written_by(batch), "id_cliente")
-        with scratch_space(self.spark):
-            self.versions.upsert(_versions(entries), batch)
+    def _catch_up(self) -> None:
+        for batch in pending_batches(self.ledger, self.versions):
+            entries = semi_join(self.ledger.read(), self.ledger.written_by(batch), "id_cliente")
+            with scratch_space(self.spark):
+                self.versions.upsert(_versions(entries), batch)
 
 
 def with_plan_at_opening(complaints: DataFrame, versions: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ FEED_BATCHES = 3
 
 def _apply_complaint_feed(lake: Lake, store: ComplaintStore, batches: int) -> None:
     store.load(lake.valid_complaints())
-    for name, changes in feed_batches(lake.table("reclamos_cambios"), batches):
+    feed = lake.table("reclamos_cambios")
+    for name, changes in feed_batches(feed, batches, store.states.applied_batches()):
         store.apply(changes, name)
 
 
@@ -60,7 +61,8 @@ def customer_plan_history(
     lake = Lake(spark, data_dir)
     history = PlanHistory(spark, out_dir or work_folder(spark, "plan-history"))
     history.load(lake.customers())
-    for name, changes in feed_batches(lake.table("clientes_cambios"), batches):
+    feed = lake.table("clientes_cambios")
+    for name, changes in feed_batches(feed, batches, history.ledger.applied_batches()):
         history.apply(changes, name)
     return history.versions.read()
 

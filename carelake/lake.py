@@ -37,6 +37,10 @@ class Lake:
         self.spark = configure(spark)
         self.data_dir = data_dir
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the table."""
+        return filesystem.exists(self.spark, table_path(self.data_dir, name))
+
     def table(self, name: str) -> DataFrame:
         """A table as stored, with its declared schema. A missing table is an error."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(self.data_dir, name))

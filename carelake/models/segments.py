@@ -67,5 +67,6 @@ def segment_customers(
     centres = parquet_overwrite(centres, table_path(model_dir, "centres"))
 
     distance = F.sqrt(sum((F.col(name) - F.col("centre")[name]) ** 2 for name in BEHAVIOUR))
+    # What is broadcast has one row per segment.
     placed = points.join(F.broadcast(centres), "segment").withColumn("distance", distance)
     return lookup(behaviours, placed, "behaviour").select("id_cliente", "segment", "distance")

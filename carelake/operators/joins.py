@@ -19,7 +19,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
     from a shuffle, and a dimension just deduplicated or grouped by `key` does not. The null-safe
     comparison gives both sides a shuffle of their own. Null keys still match nothing.
 
-    Partitions are judged by compressed size, so narrow facts that repeat exactly may go
+    Spark finds skew by compressed size, so narrow facts that repeat exactly may go
     unnoticed. Aggregate those per key first.
     """
     known = dimension.where(F.col(key).isNotNull()).withColumnRenamed(key, "_key")

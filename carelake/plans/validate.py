@@ -14,7 +14,7 @@ from carelake.lake import Lake, table_path
 from carelake.plans.publish import open_serving_tables
 from carelake.quality.checks import standard_checks
 from carelake.quality.report import Check, Tables, graded_columns, quality_verdict, run_checks
-from carelake.session import materialize_all, work_folder
+from carelake.session import in_parallel, materialize, work_folder
 from carelake.sinks.files import parquet_overwrite
 
 log = logging.getLogger(__name__)
@@ -56,6 +56,17 @@ def validate_serving_zone(
     return report
 
 
+def _publishable_tables(lake: Lake) -> dict[str, DataFrame]:
+    """The clean tables whose landed inputs exist; the checks on any other will fail."""
+    views = {
+        "reclamos": (lake.enriched_complaints, ["reclamos_raw", "clientes_raw"]),
+        "clientes": (lake.customers, ["clientes_raw"]),
+        "logs_app": (lake.app_logs, ["logs_app_raw"]),
+        "atenciones_callcenter": (lake.calls, ["call_center_raw"]),
+    }
+    return {name: view() for name, (view, inputs) in views.items() if all(map(lake.has, inputs))}
+
+
 def quality_report(
     spark: SparkSession,
     data_dir: str,
@@ -67,13 +78,7 @@ def quality_report(
 
     The graded columns are cleaned and stored once, instead of once for every check.
     """
-    checks, lake = standard_checks(as_of, minimums), Lake(spark, data_dir)
-    clean = {
-        "reclamos": lake.enriched_complaints(),
-        "clientes": lake.customers(),
-        "logs_app": lake.app_logs(),
-        "atenciones_callcenter": lake.calls(),
-    }
+    checks, clean = standard_checks(as_of, minimums), _publishable_tables(Lake(spark, data_dir))
     graded = [table.select(graded_columns(checks, name)) for name, table in clean.items()]
-    tables = dict(zip(clean, materialize_all(*graded)))
+    tables = dict(zip(clean, in_parallel(spark, materialize, graded)))
     return grade_tables(spark, tables, checks, out_dir or work_folder(spark, "report"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake import filesystem
-from carelake.lake import Lake, table_path
+from carelake.lake import Lake
 from carelake.operators.counts import row_counts
 from carelake.operators.rows import union_all
 from carelake.schemas import REGULATOR_FILES, SOURCES
@@ -54,7 +54,7 @@ class Delivery:
 
     def parsed(self, source: str) -> DataFrame:
         """All records and refused input of a required source, as `parse_source` gives them."""
-        if self._is_packed("archivos_crm"):
+        if self._lake.has("archivos_crm"):
             files = self._lake.table("archivos_crm").where(F.col("fuente") == source)
             return parse_source(spread(files), source)
 
@@ -71,7 +71,7 @@ class Delivery:
 
     def regulator_files(self) -> DataFrame:
         """The regulator's files: `ruta` and the bytes `contenido`. There may be none."""
-        if self._is_packed("archivos_regulador"):
+        if self._lake.has("archivos_regulador"):
             return self._lake.table("archivos_regulador")
         if not self._loose_paths(REGULATOR):
             log.warning("the optional source %s is absent from %s", REGULATOR, self.folder)
@@ -80,7 +80,7 @@ class Delivery:
     @cached_property
     def file_counts(self) -> dict[str, int]:
         """The number of files of each required source."""
-        if not self._is_packed("archivos_crm"):
+        if not self._lake.has("archivos_crm"):
             return dict(row_counts({name: self._loose_files(name) for name in SOURCES}).collect())
         per_source = [F.count_if(F.col("fuente") == source).alias(source) for source in SOURCES]
         return self._lake.table("archivos_crm").agg(*per_source).first().asDict()
@@ -90,9 +90,6 @@ class Delivery:
         if missing := [source for source in sources if not self.file_counts[source]]:
             raise MissingSourceError(f"no file for {', '.join(missing)} in {self.folder}")
 
-    def _is_packed(self, table: str) -> bool:
-        return filesystem.exists(self.spark, table_path(self.folder, table))
-
     def _loose_paths(self, source: str) -> list[str]:
         names = filesystem.list_names(self.spark, self.folder)
         return [f"{self.folder}/{name}" for name in names if name.partition(".")[0] == source]

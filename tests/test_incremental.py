@@ -76,3 +76,15 @@ def test_only_touched_periods_are_rewritten_and_deletions_stick(spark, tmp_path)
     apply("delete", change(2, hour=5, id_reclamo="R2", borrado=True))
     apply("late", change(3, hour=4, id_reclamo="R2"))
     assert rows(store.complaints().select("id_reclamo", "last_change")) == [("R1", 1), ("R3", None)]
+
+
+def test_a_later_run_takes_only_new_changes_unless_an_old_id_came_late(spark):
+    def batches(ids: list[int], applied: list[str]) -> dict[str, list[tuple]]:
+        feed = frame(spark, [(number,) for number in ids], "id_cambio long")
+        return {name: rows(changes) for name, changes in feed_batches(feed, 1, applied)}
+
+    applied = [*batches([1, 3], []), "initial"]
+
+    assert batches([1, 3, 3], applied) == {}
+    assert list(batches([1, 1, 3, 4], applied).values()) == [[(4,)]]
+    assert batches([1, 2, 3], applied) == {"up_to_3_changes_3": [(1,), (2,), (3,)]}

@@ -14,7 +14,7 @@ from carelake.lake import Lake
 from carelake.plans.validate import quality_report
 from carelake.quality import checks, queries
 from carelake.quality.report import QualityError, quality_verdict, run_checks
-from tests.made_up import arrow_table, complaint, frame, write_lake
+from tests.made_up import arrow_table, call, complaint, frame, write_lake
 from tests.support import assert_same_rows, defined, records, rows
 
 SECOND = timedelta(seconds=1)
@@ -114,6 +114,16 @@ def test_a_missing_table_or_column_fails_only_the_checks_that_need_it(spark, tmp
     assert rows(quality_verdict(report)) == [(21, 17, 0, 4, False)]
 
 
+def test_the_report_grades_the_other_tables_when_a_landed_one_is_missing(spark, tmp_path):
+    pq.write_table(arrow_table([call()], schemas.CALLS), tmp_path / "call_center_raw.parquet")
+
+    report = quality_report(spark, str(tmp_path))
+
+    observed = report.dropna().select("table_name", "observed")
+    assert_same_rows(observed, [("atenciones_callcenter", 1), ("atenciones_callcenter", 0)])
+    assert rows(quality_verdict(report)) == [(21, 1, 0, 20, False)]
+
+
 def test_the_report_applies_the_gates_rules_to_the_clean_tables(spark, data_dir):
     def as_landed(name: str, schema) -> object:
         clean = defined(name, data_dir).to_pylist()
