@@ -99,6 +99,43 @@ def rolling_kpis(
     )
 
 
+def ttr_change_breakdown(complaints: DataFrame) -> DataFrame:
+    """Each type's part in the change of the mean time to resolution since the month before.
+
+    `speed_hours` comes from the type taking longer, and `mix_hours` from slow types becoming more
+    common. Over all types the two add up to `change_hours` (Kitagawa, "Components of a Difference
+    Between Two Rates", 1955). A type that is absent from either month changes only the mix.
+    """
+    month, count, hours = Window.partitionBy("month_start"), F.count("*"), F.sum("duracion_horas")
+    figures = F.struct(
+        (count / F.sum(count).over(month)).alias("share"),
+        (hours / count).alias("mean"),
+        (F.sum(hours).over(month) / F.sum(count).over(month)).alias("overall"),
+    )
+    paired = (
+        complaints.withColumn("month_start", month_start("fecha_apertura"))
+        .groupBy("month_start", "tipo_reclamo")
+        .agg(figures.alias("figures"))
+        .withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy(F.add_months("month_start", "age").alias("month_start"), "tipo_reclamo")
+        .agg(
+            F.max(F.when(F.col("age") == 0, F.col("figures"))).alias("now"),
+            F.max(F.when(F.col("age") == 1, F.col("figures"))).alias("before"),
+        )
+    )
+    share, share_before = F.zeroifnull("now.share"), F.zeroifnull("before.share")
+    mean, mean_before = F.coalesce("now.mean", "before.mean"), F.coalesce("before.mean", "now.mean")
+    overall, overall_before = F.max("now.overall").over(month), F.max("before.overall").over(month)
+    slower_than_most = (mean + mean_before - overall - overall_before) / 2
+    return paired.select(
+        "month_start",
+        "tipo_reclamo",
+        ((mean - mean_before) * (share + share_before) / 2).alias("speed_hours"),
+        ((share - share_before) * slower_than_most).alias("mix_hours"),
+        (overall - overall_before).alias("change_hours"),
+    ).dropna(subset="change_hours")
+
+
 def top_complainers(complaints: DataFrame, customers: DataFrame, per_region: int = 10) -> DataFrame:
     """The customers of each region with the most complaints, ties by id, and their KPIs."""
     kpis = complaints.groupBy("id_cliente").agg(*service_kpis())

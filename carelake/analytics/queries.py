@@ -21,7 +21,14 @@ from carelake.analytics import (
     satisfaction,
     workload,
 )
-from carelake.catalogs import AS_OF, CHAT_EVENT, FAULT_EVENT, PAYMENT_EVENT, REPORT_PERIOD
+from carelake.catalogs import (
+    AS_OF,
+    CHAT_EVENT,
+    DEADLINE_WORKING_DAYS,
+    FAULT_EVENT,
+    PAYMENT_EVENT,
+    REPORT_PERIOD,
+)
 from carelake.lake import Lake
 from carelake.session import spread, work_folder
 from carelake.sinks.layout import Layout
@@ -53,6 +60,12 @@ def kpi_rolling_daily(
     return dashboards.rolling_kpis(Lake(spark, data_dir).valid_complaints(), period)
 
 
+def ttr_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each month's time to resolution moved through slower work or another mix of types."""
+    complaints = Lake(spark, data_dir).valid_complaints(up_to="tipo_reclamo")
+    return dashboards.ttr_change_breakdown(complaints)
+
+
 def top_complainers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the most complaints in each region, for retention teams."""
     lake = Lake(spark, data_dir)
@@ -79,6 +92,17 @@ def resolution_survival(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return workload.resolution_survival(complaints, as_of)
 
 
+def deadline_compliance(
+    spark: SparkSession,
+    data_dir: str,
+    working_days: int = DEADLINE_WORKING_DAYS,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """How many complaints met a deadline in working days, counting overdue open ones as missed."""
+    complaints = Lake(spark, data_dir).valid_and_open_complaints(up_to="tipo_reclamo")
+    return workload.deadline_compliance(complaints, working_days, as_of)
+
+
 def complaint_spike_days(
     spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORT_PERIOD
 ) -> DataFrame:
@@ -98,6 +122,12 @@ def repeat_complaint_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.repeat_chains(complaints)
 
 
+def double_filed_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints filed again while the same matter was still unresolved, for agents to merge."""
+    complaints = Lake(spark, data_dir).valid_and_open_complaints(up_to="canal_ingreso")
+    return repeats.double_filings(complaints)
+
+
 def complaint_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods during which each customer had something unresolved."""
     complaints = Lake(spark, data_dir).valid_complaints(up_to="tipo_reclamo")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.catalogs import COMPLAINT_TYPES
-from carelake.functions.times import WEEK, hours_between, seconds_between, shift
+from carelake.functions.times import WEEK, hours_between, instant, seconds_between, shift
 from carelake.operators.graphs import follow_chains
 from carelake.operators.joins import lookup
+from carelake.operators.running import max_before, with_running
 from carelake.operators.temporal import merge_intervals, with_events_in_range, with_next_event
 from carelake.session import materialize
 
@@ -68,6 +71,29 @@ def repeat_chains(complaints: DataFrame, within_seconds: int = WEEK) -> DataFram
     )
 
 
+def double_filings(complaints: DataFrame) -> DataFrame:
+    """The valid and open complaints filed while one of the same customer and type was unresolved.
+
+    Deduplication by id misses them. `earlier_id` is the earlier complaint that stays unresolved
+    the longest, and `other_channel` shows customers who tried a second way in.
+    """
+    closed = F.coalesce("fecha_cierre", instant(datetime.max)).alias("closed")
+    filed = F.struct(closed, "id_reclamo", "fecha_apertura", "canal_ingreso")
+    compared = with_running(
+        materialize(complaints.select(*_SPAN, "canal_ingreso")),
+        SAME_MATTER,
+        ["fecha_apertura", "id_reclamo"],
+        earlier=max_before(filed),
+    )
+    return compared.where(F.col("fecha_apertura") < F.col("earlier.closed")).select(
+        "id_reclamo",
+        *SAME_MATTER,
+        F.col("earlier.id_reclamo").alias("earlier_id"),
+        seconds_between("earlier.fecha_apertura", "fecha_apertura").alias("gap_seconds"),
+        (F.col("canal_ingreso") != F.col("earlier.canal_ingreso")).alias("other_channel"),
+    )
+
+
 def complaint_episodes(complaints: DataFrame) -> DataFrame:
     """The unbroken periods during which a customer had at least one complaint unresolved."""
     type_number = F.array_position(F.lit(list(COMPLAINT_TYPES)), F.col("tipo_reclamo"))

@@ -7,8 +7,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.catalogs import AS_OF, REPORT_PERIOD
-from carelake.functions.times import DAY, instant, seconds_between
+from carelake.catalogs import AS_OF, DEADLINE_WORKING_DAYS, REPORT_PERIOD
+from carelake.functions.numbers import percentage
+from carelake.functions.times import DAY, add_working_days, instant, month_start, seconds_between
 from carelake.operators.calendar import daily_series
 from carelake.operators.quantiles import exact_percentiles
 
@@ -87,6 +88,31 @@ def resolution_survival(complaints: DataFrame, as_of: datetime = AS_OF) -> DataF
     )
 
 
+def deadline_compliance(
+    complaints: DataFrame, working_days: int = DEADLINE_WORKING_DAYS, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Per month of opening and type, how valid and open complaints stand against a deadline.
+
+    They were closed `on_time` or `late`, or are unresolved at `as_of` and `overdue` or `pending`.
+    Pending ones may still go either way, so they stay out of `on_time_pct`.
+    """
+    now, due = instant(as_of), add_working_days("fecha_apertura", working_days)
+    is_resolved = (F.col("fecha_cierre") <= now).eqNullSafe(True)
+    is_past_due = F.to_date(F.least("fecha_cierre", now)) > due
+    on_time, pending = (F.count_if(state & ~is_past_due) for state in (is_resolved, ~is_resolved))
+    return (
+        complaints.where(F.col("fecha_apertura") <= now)
+        .groupBy(month_start("fecha_apertura").alias("month_start"), "tipo_reclamo")
+        .agg(
+            on_time.alias("on_time"),
+            F.count_if(is_resolved & is_past_due).alias("late"),
+            F.count_if(~is_resolved & is_past_due).alias("overdue"),
+            pending.alias("pending"),
+            percentage(on_time, F.count("*") - pending).alias("on_time_pct"),
+        )
+    )
+
+
 def spike_days(
     complaints: DataFrame,
     period: tuple[date, date] = REPORT_PERIOD,

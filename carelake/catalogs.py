@@ -75,6 +75,9 @@ MINIMUM_ROWS = {
     "atenciones_callcenter": 29_000,
 }
 
+# The time within which a complaint should be resolved.
+DEADLINE_WORKING_DAYS = 15
+
 # Bounds of plausible values. All times are UTC.
 CSAT_RANGE = (1, 5)
 MAX_DURATION_HOURS = 8760

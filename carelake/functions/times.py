@@ -65,6 +65,13 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(time, "month")
 
 
+def add_working_days(time: Column | str, days: int) -> Column:
+    """The day that is that many days from Monday to Friday later. Holidays are not known."""
+    weekday = F.least(F.weekday(time), F.lit(4))
+    weekends = F.floor((weekday + days) / 5).cast("int")
+    return F.date_add(F.trunc(time, "week"), weekday + days + 2 * weekends)
+
+
 def time_slot(time: Column | str, seconds: int) -> Column:
     """The number of the `seconds`-long slot that holds the time, counted from the epoch."""
     return F.floor(F.unix_seconds(time) / seconds)

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake import filesystem
-from carelake.catalogs import AS_OF, MINIMUM_ROWS
+from carelake.catalogs import AS_OF, MINIMUM_ROWS, REPORT_PERIOD
 from carelake.cleaning.tables import RULES
 from carelake.functions.times import parse_timestamp
 from carelake.lake import Lake, table_path
 from carelake.operators.rows import nan_to_null, union_all
-from carelake.quality import audits, profiles, spellings
+from carelake.quality import audits, completeness, profiles, spellings
 from carelake.quality.checks import standard_checks
 from carelake.quality.report import FAIL, raise_on_failure, run_checks
-from carelake.schemas import KEYS, SERVING_NAMES
+from carelake.schemas import KEYS, SERVING_NAMES, SOURCES
 from carelake.session import in_parallel, materialize, spread, work_folder
 from carelake.sinks.files import parquet_overwrite
+from carelake.sources.delivery import Delivery
 
 
 def landed_tables_to_grade(lake: Lake) -> dict[str, DataFrame]:
@@ -57,6 +58,30 @@ def raw_quality_gate(
     return report.withColumn("success", F.bool_and(F.col("status") != FAIL).over(all_checks))
 
 
+def delivery_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade each delivered file without landing it, to tell source owners which to send again."""
+    delivery = Delivery(spark, data_dir)
+
+    def report(source: str) -> DataFrame:
+        files = completeness.grade_files(delivery.file_names(source), delivery.parsed(source))
+        return files.select(F.lit(source).alias("source_name"), "*")
+
+    return union_all(map(report, SOURCES))
+
+
+def daily_volume_check(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORT_PERIOD
+) -> DataFrame:
+    """Grade each day's complaints, app events and calls against their usual number, for gaps."""
+    lake = Lake(spark, data_dir)
+    times = {
+        "reclamos": lake.valid_and_open_complaints(up_to="fecha_cierre").select("fecha_apertura"),
+        "logs_app": lake.app_logs().select("timestamp"),
+        "call_center": lake.calls().select("fecha_llamada"),
+    }
+    return completeness.grade_daily_volumes(times, period)
+
+
 def rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine every row that cleaning drops, whole and with its reason, and list them."""
     lake = Lake(spark, data_dir)
@@ -79,7 +104,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
         conflicts = audits.conflicting_copies(lake.raw(source), KEYS[source])
         return conflicts.select(F.lit(f"{source}_raw").alias("table_name"), "*")
 
-    return union_all(in_parallel(spark, report, KEYS))
+    return union_all(in_parallel(spark, report, SOURCES))
 
 
 def orphan_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 REGULATOR = "regulador"
 
+_FILE_URI = "_metadata.file_path"
+
 
 class MissingSourceError(FileNotFoundError):
     """A required source has no file in the delivery."""
@@ -55,20 +57,25 @@ class Delivery:
     def parsed(self, source: str) -> DataFrame:
         """All records and refused input of a required source, as `parse_source` gives them."""
         if self._lake.has("archivos_crm"):
-            files = self._lake.table("archivos_crm").where(F.col("fuente") == source)
-            return parse_source(spread(files), source)
+            return parse_source(spread(self._packed_files(source)), source)
 
         files = self._loose_files(source)
         if source in JSON_SOURCES:
             is_scanned = F.col("_metadata.file_name").endswith(".jsonl")
         else:
             is_scanned = F.col("_metadata.file_size") > self.large_file_bytes
-        texts = files.where(~is_scanned).select("path", decode_text(F.col("content")))
+        texts = files.where(~is_scanned).select(_FILE_URI, decode_text(F.col("content")))
         parts = [parse_source(spread(texts.toDF("ruta", "contenido")), source)]
         if scanned := [file.path for file in files.where(is_scanned).select("path").collect()]:
             parts.append(scan_source(self.spark, scanned, source))
         return union_all(parts)
 
+    def file_names(self, source: str) -> DataFrame:
+        """The `ruta` of each file of a required source."""
+        if self._lake.has("archivos_crm"):
+            return self._packed_files(source).select("ruta")
+        return self._loose_files(source).select(F.col(_FILE_URI).alias("ruta"))
+
     def regulator_files(self) -> DataFrame:
         """The regulator's files: `ruta` and the bytes `contenido`. There may be none."""
         if self._lake.has("archivos_regulador"):
@@ -90,6 +97,9 @@ class Delivery:
         if missing := [source for source in sources if not self.file_counts[source]]:
             raise MissingSourceError(f"no file for {', '.join(missing)} in {self.folder}")
 
+    def _packed_files(self, source: str) -> DataFrame:
+        return self._lake.table("archivos_crm").where(F.col("fuente") == source)
+
     def _loose_paths(self, source: str) -> list[str]:
         names = filesystem.list_names(self.spark, self.folder)
         return [f"{self.folder}/{name}" for name in names if name.partition(".")[0] == source]

@@ -41,6 +41,7 @@ class ComplaintFiles(StreamJob):
             records = require_not_null(accepted_records(parsed), ["id_reclamo"])
             arrived = records.withColumn("copies", F.lit(1).cast("long"))
             self.survivors.merge(arrived, _survivors_with_copies, batch)
+        self.rejected.compact()
 
     def result(self) -> DataFrame:
         return COMPLAINT_RULES.clean_rows(self.survivors.read())

@@ -17,7 +17,7 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def _records(text: str) -> list[list[str]]:
+def csv_records(text: str) -> list[list[str]]:
     return [record for record in csv.reader(io.StringIO(text, newline=""), strict=True) if record]
 
 
@@ -42,7 +42,7 @@ def _typed(text: str, data_type):
 
 
 def _csv_file(text: str, source: str) -> list[dict] | None:
-    schema, records = SOURCES[source], _records(text)
+    schema, records = SOURCES[source], csv_records(text)
     if records[:1] != [schema.names]:
         return None
     return [
@@ -87,7 +87,7 @@ def accepted_reports(data_dir: str) -> list[tuple[str, str, list[str], list[dict
         except UnicodeDecodeError:
             text, encoding = file["contenido"].decode("latin-1"), "latin-1"
         try:
-            header, *body = _records(text)
+            header, *body = csv_records(text)
         except (csv.Error, ValueError):
             continue
         if len(set(header)) == len(header) and all(len(record) <= len(header) for record in body):

@@ -11,6 +11,7 @@ import pytest
 from carelake.analytics.queries import regulator_benchmark
 from carelake.inspection.contents import decoded_regulator_files, regulator_records
 from carelake.plans import extract
+from carelake.quality.queries import delivery_file_report
 from carelake.schemas import CALLS, REGULATOR_FILES, SOURCES
 from carelake.sources import regulator
 from carelake.sources.delivery import Delivery, MissingSourceError
@@ -166,6 +167,21 @@ def test_the_stage_reports_every_source_and_lands_nothing_twice(spark, delivery_
     assert pq.read_metadata(part).row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_every_delivered_file_is_graded(spark, delivery_dir):
+    files, expected = plain.stored_rows(delivery_dir, "archivos_crm"), []
+    for source in SOURCES:
+        own = [file for file in files if file["fuente"] == source]
+        for file, accepted in zip(own, plain.parsed_files(delivery_dir, source)):
+            if accepted is None:
+                expected.append((source, file["ruta"], 0, 0, "FAIL"))
+                continue
+            offered = accepted if source == "logs_app" else plain.csv_records(file["contenido"])[1:]
+            refused = len(offered) - len(accepted)
+            status = "PASS" if accepted and not refused else "WARN"
+            expected.append((source, file["ruta"], len(accepted), refused, status))
+    assert_same_rows(delivery_file_report(spark, delivery_dir).drop("file_reason"), expected)
+
+
 def test_refused_input_is_set_aside_with_its_reason(spark, tmp_path):
     damaged = ",".join(CALLS.names) + '\nA1,C1,t,1,2,G,r\ntoo,short\nA2,C1,t,1,2,G,"open\nA3\n'
     files = [crm_file("call_center", damaged), crm_file("call_center", "wrong\n1\n", name="2")]
@@ -272,6 +288,8 @@ def test_json_lines_land_beside_arrays_and_a_damaged_line_is_refused_alone(spark
 
     assert rows(landing.table.select("id_log", "detalle_json")) == [("L1", "{}"), ("L2", '{"a":1}')]
     assert (landing.files, landing.rejected_files) == (2, 0)
+    graded = delivery_file_report(spark, str(tmp_path)).select("refused_records", "status")
+    assert rows(graded) == [(0, "PASS"), (2, "WARN")]
     refused = pq.read_table(tmp_path / "raw/rejected/logs_app.parquet")
     expected = [("not_an_object", line) for line in lines[2:]]
     assert_same_rows(refused.select(["reason", "rejected_text"]), expected)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -193,3 +195,8 @@ def test_the_command_line_passes_parameters_to_a_job(spark, awkward_dir, tmp_pat
 
     days = set(pq.read_table(tmp_path / "saved")["report_day"].to_pylist())
     assert days == {date(2025, 10, 1), date(2025, 10, 2)}
+
+
+def test_the_documentation_lists_every_job():
+    text = (Path(__file__).parent.parent / "docs/jobs.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(all_jobs())

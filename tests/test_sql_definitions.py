@@ -51,6 +51,7 @@ JOBS_THAT_SPLIT_HOT_KEYS = [
     "contact_transitions",
     "customer_plan_history",
     "customer_timeline",
+    "double_filed_complaints",
     "duplicate_key_report",
     "fault_before_complaint",
     "log_lateness_profile",
