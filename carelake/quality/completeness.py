@@ -39,13 +39,16 @@ def grade_files(file_names: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def grade_daily_volumes(
-    times: Mapping[str, DataFrame], period: tuple[date, date] = REPORT_PERIOD
+    times: Mapping[str, DataFrame],
+    period: tuple[date, date] = REPORT_PERIOD,
+    tolerance: float = 0.25,
 ) -> DataFrame:
     """Per table, given as its one column of times, each day's records against the usual number.
 
     Usual is the median of that weekday in the four weeks before, which one outage or one lost day
-    hardly moves. A shortfall beyond chance, three Poisson deviations, warns; it fails if more than
-    half is missing. The period's first four weeks have no baseline and are not graded.
+    hardly moves. A day warns if it is short by more than the share `tolerance` and by more than
+    three Poisson deviations, and then fails if over half is missing. The period's first four weeks
+    have no baseline and are not graded.
     """
     first, last = period
     dated = union_all(
@@ -59,7 +62,7 @@ def grade_daily_volumes(
     same_weekday = Window.partitionBy("table_name", F.weekday("report_day")).orderBy("report_day")
     before = same_weekday.rowsBetween(-4, -1)
     extremes = F.min(records).over(before) + F.max(records).over(before)
-    is_short = usual - records > 3 * F.sqrt(usual)
+    is_short = usual - records > F.greatest(tolerance * usual, 3 * F.sqrt(usual))
     status = F.when(~is_short, PASS).when(records * 2 < usual, FAIL).otherwise(WARN)
     return (
         daily.withColumn("usual_records", (F.sum(records).over(before) - extremes) / 2)

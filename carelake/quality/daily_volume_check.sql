@@ -16,6 +16,7 @@ SELECT
     today.records,
     median(earlier.records) AS usual_records,
     CASE
+        WHEN today.records >= 0.75 * usual_records THEN 'PASS'
         WHEN usual_records - today.records <= 3 * sqrt(usual_records) THEN 'PASS'
         WHEN today.records < usual_records / 2 THEN 'FAIL'
         ELSE 'WARN'

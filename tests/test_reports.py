@@ -54,3 +54,10 @@ def test_lost_days_are_flagged_but_quiet_sundays_and_the_weeks_after_a_surge_are
 
     flagged = graded.where("status != 'PASS'").select("report_day", "status")
     assert_same_rows(flagged, [(date(2025, 4, 8), "FAIL"), (date(2025, 4, 17), "WARN")])
+
+
+def test_an_ordinary_dip_in_a_large_volume_passes(spark):
+    day = F.date_add(F.lit(date(2025, 3, 1)), (F.col("id") / 10_000).cast("int")).alias("at")
+    times = spark.range(28 * 10_000 + 9_000).select(day)
+    graded = grade_daily_volumes({"events": times}, (date(2025, 3, 1), date(2025, 3, 29)))
+    assert_same_rows(graded, [("events", date(2025, 3, 29), 9_000, 10_000.0, "PASS")])
