@@ -19,6 +19,7 @@ from carelake.sinks.stored_table import StoredTable
 class StreamJob(ABC):
     """A job whose tables and stream checkpoint live together in `folder`.
 
+    The tables know a batch by its number in the checkpoint, so keep or discard both together.
     `grain` is the period that tables are partitioned by. Choose `day` once a month of data is
     more than a micro-batch should read; an existing folder keeps the grain it began with.
     """
