@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 _END_MARK = "end of payload"
 _NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE)"
 
+# In JSON text: all up to the next number outside a string, and that number.
+NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
 
-def parse_payload(text: Column | str) -> Column:
-    """The payload as a variant, or null unless the whole text is one JSON object.
+# An escaped backslash, or an escaped character that is neither ASCII nor half of a pair.
+_ESCAPES = r"\\\\|\\u(?!00[0-9]|[dD][89a-fA-F])[0-9a-fA-F]{4}"
+
+
+def parse_whole_json(text: Column | str) -> Column:
+    """The text as a variant, or null unless the whole of it is one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
     first element of an array shows trailing garbage: the end mark is then not the second one.
@@ -22,8 +28,12 @@ def parse_payload(text: Column | str) -> Column:
 
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     # As the argument of a lambda, the text is parsed once however often the result is used.
-    payload = F.transform(F.array(parsed), if_whole)[0]
-    return F.when(F.regexp_like(text, F.lit(r"^\s*\{")), payload)
+    return F.transform(F.array(parsed), if_whole)[0]
+
+
+def parse_payload(text: Column | str) -> Column:
+    """The payload as a variant, or null unless the whole text is one JSON object."""
+    return F.when(F.regexp_like(text, F.lit(r"^\s*\{")), parse_whole_json(text))
 
 
 def serialize_payload(value: Column) -> Column:
@@ -32,6 +42,20 @@ def serialize_payload(value: Column) -> Column:
     return F.when(text.startswith("{"), text).otherwise("{}")
 
 
+def payload_on_one_line(text: Column) -> Column:
+    """A whole JSON object as it was written, without line breaks and escaped accents; else `{}`."""
+
+    def unescaped(escape: Column) -> Column:
+        character = F.decode(F.unhex(F.substring(escape, 3, 4)), "UTF-16BE")
+        return F.when(F.length(escape) == 6, character).otherwise(escape)
+
+    gaps, escapes = F.split(text, _ESCAPES), F.regexp_extract_all(text, F.lit(_ESCAPES), 0)
+    parts = F.zip_with(gaps, escapes, lambda gap, escape: F.concat_ws("", gap, unescaped(escape)))
+    plain = F.when(text.contains("\\u"), F.concat_ws("", parts)).otherwise(text)
+    one_line = F.regexp_replace(plain, r"[\r\n]", "")
+    return F.when(parse_payload(text).isNotNull(), one_line).otherwise("{}")
+
+
 def _member(payload: Column, name: str, json_types: str, sql_type: str) -> Column:
     member = F.try_variant_get(payload, f'$["{name}"]', "variant")
     return F.when(F.schema_of_variant(member).rlike(json_types), member.try_cast(sql_type))

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from carelake import filesystem
 from carelake.lake import table_path
-from carelake.operators.rows import empty_frame, union_all
-from carelake.schemas import REGULATOR_FILES, SOURCES
-from carelake.session import cached, in_parallel, spread, work_folder
+from carelake.operators.rows import union_all
+from carelake.schemas import SOURCES
+from carelake.session import cached, in_parallel, materialize, spread, work_folder
 from carelake.sinks.files import parquet_overwrite
 from carelake.sources import regulator
 from carelake.sources.delivery import REGULATOR, Delivery
-from carelake.sources.readers import optional_source
 from carelake.sources.records import FILE_REASONS, accepted_records, refused_input
 
 log = logging.getLogger(__name__)
@@ -30,10 +29,10 @@ class Landing(NamedTuple):
     """What landing one source came to. `table` is None if the source was skipped."""
 
     source: str
-    table: DataFrame | None = None
-    files: int = 0
-    rejected_files: int = 0
-    columns: int = 0
+    table: DataFrame | None
+    files: int
+    rejected_files: int
+    columns: int
 
 
 def _landed_path(raw_dir: str, source: str) -> str:
@@ -58,20 +57,27 @@ def land_source(delivery: Delivery, source: str, raw_dir: str) -> Landing:
 
 
 def land_regulator_reports(reports: DataFrame, raw_dir: str) -> Landing:
-    """Replace the raw regulator table with the accepted reports, columns matched by name."""
-    with cached(reports):
-        files, rejected = reports.agg(F.count("*"), F.count("reason")).first()
-        records, columns = regulator.combine_reports(reports)
-        table = parquet_overwrite(records, _landed_path(raw_dir, REGULATOR))
-        refused = reports.where(F.isnotnull("reason")).select("ruta", "reason", "rejected_text")
-        parquet_overwrite(refused, _rejected_path(raw_dir, REGULATOR))
+    """Replace the raw regulator table with the accepted reports, columns matched by name.
+
+    Without any, the table becomes empty, so that an earlier delivery's rows never pass as current.
+    """
+    files, rejected = _count_reports(reports)
+    table = parquet_overwrite(regulator.combine_reports(reports), _landed_path(raw_dir, REGULATOR))
+    refused = reports.where(F.isnotnull("reason")).select("ruta", "reason", "rejected_text")
+    parquet_overwrite(refused, _rejected_path(raw_dir, REGULATOR))
+    columns = len(table.columns) - 1
+    return Landing(REGULATOR, table if files > rejected else None, files, rejected, columns)
+
+
+def _count_reports(reports: DataFrame) -> tuple[int, int]:
+    files, rejected = reports.agg(F.count("*"), F.count("reason")).first()
     if rejected or not files:
         log.warning("%s: accepted %d of %d files", REGULATOR, files - rejected, files)
-    return Landing(REGULATOR, table if files > rejected else None, files, rejected, columns)
+    return files, rejected
 
 
 def _regulator_reports(delivery: Delivery) -> DataFrame:
-    return regulator.parse_reports(spread(delivery.regulator_files()))
+    return materialize(regulator.parse_reports(spread(delivery.regulator_files())))
 
 
 def extract_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,12 +90,9 @@ def extract_sources(spark: SparkSession, data_dir: str, out_dir: str | None = No
     raw_dir = out_dir or work_folder(spark, "raw")
 
     def land(source: str) -> Landing:
-        if source != REGULATOR:
-            return land_source(delivery, source, raw_dir)
-        landing = optional_source(
-            source, lambda: land_regulator_reports(_regulator_reports(delivery), raw_dir)
-        )
-        return landing or Landing(source)
+        if source == REGULATOR:
+            return land_regulator_reports(_regulator_reports(delivery), raw_dir)
+        return land_source(delivery, source, raw_dir)
 
     def summarise(landing: Landing) -> DataFrame:
         skipped = landing.table is None
@@ -143,15 +146,8 @@ def ingest_regulator_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Land the regulator's files and describe their columns; no rows if the source is absent."""
-
-    def land() -> DataFrame:
-        reports = _regulator_reports(Delivery(spark, data_dir))
-        land_regulator_reports(reports, out_dir or work_folder(spark, "raw"))
-        return reports
-
-    reports = optional_source(REGULATOR, land)
-    if reports is None:
-        reports = regulator.parse_reports(empty_frame(spark, REGULATOR_FILES))
+    reports = _regulator_reports(Delivery(spark, data_dir))
+    land_regulator_reports(reports, out_dir or work_folder(spark, "raw"))
     return regulator.describe_reports(reports)
 
 
@@ -162,3 +158,18 @@ def land_regulator_table(
     raw_dir = out_dir or work_folder(spark, "raw")
     land_regulator_reports(_regulator_reports(Delivery(spark, data_dir)), raw_dir)
     return spark.read.parquet(_landed_path(raw_dir, REGULATOR))
+
+
+def regulator_typed_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the regulator's records with numbers as numbers, and list every stored value.
+
+    One word among a column's numbers keeps the whole column text, so that no value is lost.
+    """
+    reports = _regulator_reports(Delivery(spark, data_dir))
+    _count_reports(reports)
+    types = regulator.column_types(reports)
+    path = table_path(out_dir or work_folder(spark, "raw"), f"{REGULATOR}_typed")
+    table = parquet_overwrite(regulator.typed_records(reports, types), path)
+    return regulator.typed_values(table, list(types))

@@ -1,23 +1,24 @@
 """Typed records out of delivered CSV files, with a reason for whatever is refused.
 
-Most files are small and come as rows of a table, where Spark's CSV reader cannot reach them; their
-text is split with regular expressions. Large files are left to that reader.
+One grammar of regular expressions splits all of them, whatever their size: packed files, which are
+rows of a table, and loose files, which are read in pieces.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from carelake.functions.text import null_if_token, parse_as
-from carelake.operators.rows import empty_frame, union_all, with_computed_once
-from carelake.schemas import CRM_FILES, TEXT
-from carelake.sources.readers import CSV_DIALECT
+from carelake.operators.rows import union_all, with_computed_once
+
+# The session setting that says how many lines of a loose file make a piece.
+PIECE_LINES = "spark.carelake.csvPieceLines"
+_DEFAULT_PIECE_LINES = 4096
+_PIECE = ["ruta", "split", "piece"]
 
 WRONG_HEADER = "wrong_header"
 WRONG_FIELD_COUNT = "wrong_field_count"
@@ -70,16 +71,23 @@ def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
     (null if accepted) and, if refused, its `rejected_text`. Null tokens become null, and so does
     text that is no value of its column's type.
     """
-    records, record, fields = F.col("_records"), F.col("_record"), F.col("_fields")
-    has_header = F.col("_has_header")
-    expected_header = split_fields(F.get(records, 0)).eqNullSafe(F.lit(schema.names))
+    records, has_header = F.col("_records"), F.col("has_header")
     pieces = F.when(has_header, without_first(records)).otherwise(F.array("contenido"))
     exploded = (
         with_computed_once(files, _records=split_records("contenido"))
-        .withColumn("_has_header", expected_header)
-        .select("ruta", has_header, F.posexplode(pieces).alias("_index", "_record"))
+        .withColumn("has_header", _is_header(F.get(records, 0), schema))
+        .select("ruta", has_header, F.posexplode(pieces).alias("index", "record"))
     )
-    split = with_computed_once(exploded, _fields=F.when(has_header, split_fields(record)))
+    return _parse_records(exploded.withColumn("record_no", F.col("index") + 1), schema)
+
+
+def _is_header(record: Column, schema: StructType) -> Column:
+    return split_fields(record).eqNullSafe(F.lit(schema.names))
+
+
+def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+    record, fields, has_header = F.col("record"), F.col("_fields"), F.col("has_header")
+    split = with_computed_once(records, _fields=F.when(has_header, split_fields(record)))
     reason = (
         F.when(~has_header, WRONG_HEADER)
         .when(has_unclosed_quote(record), UNCLOSED_QUOTE)
@@ -87,7 +95,7 @@ def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
     )
     return split.withColumn("reason", reason).select(
         "ruta",
-        F.when(has_header, F.col("_index") + 1).alias("record_no"),
+        F.when(has_header, F.col("record_no").cast("long")).alias("record_no"),
         "reason",
         F.when(F.isnotnull("reason"), record).alias("rejected_text"),
         *[_typed(F.get(fields, index), column) for index, column in enumerate(schema)],
@@ -95,63 +103,100 @@ def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
 
 
 def scan_csv_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Like `parse_csv_files`, for files too large to hold in a row. Records are not numbered.
+    """Like `parse_csv_files`, for loose files of any size. A refused file's text is not copied.
 
-    A first pass over the lines tells how each file has to be read. It is split among tasks unless
-    a quoted field spans lines, in which case it is streamed from its start.
+    A piece cannot tell whether it begins inside a quoted field, so it is summarised both ways.
+    One small row per piece then settles how each begins and which number its first record has.
     """
-    alike = defaultdict(list)
-    for file in _inspect_lines(spark.read.text(list(paths)), schema).collect():
-        alike[file.has_header, file.is_utf8, file.spans_lines].append(unquote(file.ruta))
-    scans = [
-        _scan(spark, group, schema, is_utf8, spans_lines) if has_header else _refuse(spark, group)
-        for (has_header, is_utf8, spans_lines), group in alike.items()
-    ]
-    return union_all([parse_csv_files(empty_frame(spark, CRM_FILES), schema), *scans])
-
-
-def _file_uri() -> Column:
-    return F.col("_metadata.file_path").alias("ruta")
-
-
-def _inspect_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Per file: whether it starts with the header, is UTF-8, and has a field that spans lines."""
-    line = F.col("value")
-    in_first_split = (F.col("_metadata.file_block_start") == 0) & (line != "")
-    position = F.when(in_first_split, F.monotonically_increasing_id())
-    is_header = line.contains(schema.names[0]) & (split_fields(line) == F.lit(schema.names))
-    starts_with_header = F.min("position") == F.min(F.when(is_header, F.col("position")))
-    return (
-        lines.select(_file_uri(), line, position.alias("position"))
-        .groupBy("ruta")
-        .agg(
-            starts_with_header.eqNullSafe(True).alias("has_header"),
-            F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
-            F.bool_or(has_unclosed_quote(line)).alias("spans_lines"),
-        )
+    pieces = _read_pieces(spark, paths)
+    places = _place_pieces(pieces, schema)
+    sound = places.where("has_header")
+    whole = _record_parts(pieces, sound).where("NOT is_fragment")
+    fragments = _record_parts(pieces, sound.where("begins_inside OR ends_inside"))
+    in_order = F.sort_array(F.collect_list(F.struct(*_PIECE, "record")))["record"]
+    rejoined = (
+        fragments.where("is_fragment")
+        .groupBy("ruta", "has_header", "record_no")
+        .agg(F.array_join(in_order, "").alias("record"))
+    )
+    body = union_all([whole, rejoined]).where(F.col("record_no") > 0)
+    refused = places.where("NOT has_header").select("ruta", "has_header").distinct()
+    return _parse_records(union_all([body, refused]), schema)
+
+
+def _record_parts(pieces: DataFrame, places: DataFrame) -> DataFrame:
+    """The decoded records of pieces, of which the first and the last may be fragments."""
+    text, begins_inside, index = F.col("text"), F.col("begins_inside"), F.col("index")
+    decoded = F.when(F.col("is_utf8"), text).otherwise(F.decode(text.cast("binary"), "ISO-8859-1"))
+    records = split_records(F.when(begins_inside, _reopened(decoded)).otherwise(decoded))
+    is_continued = begins_inside & (index == 0)
+    is_unfinished = F.col("ends_inside") & (index == F.col("parts") - 1)
+    parts = pieces.join(places, _PIECE).select("*", F.posexplode(records).alias("index", "record"))
+    return parts.select(
+        *_PIECE,
+        "has_header",
+        (F.col("first_record") + index).alias("record_no"),
+        F.substr("record", F.when(is_continued, 2).otherwise(1)).alias("record"),
+        (is_continued | is_unfinished).alias("is_fragment"),
     )
 
 
-def _refuse(spark: SparkSession, paths: list[str]) -> DataFrame:
-    files = spark.read.format("binaryFile").load(paths)
-    return files.select(_file_uri(), F.lit(WRONG_HEADER).alias("reason"))
+def _reopened(text: Column) -> Column:
+    return F.concat(F.lit('"'), text)
 
 
-def _scan(
-    spark: SparkSession, paths: list[str], schema: StructType, is_utf8: bool, spans_lines: bool
-) -> DataFrame:
-    as_text = StructType([StructField(name, TEXT) for name in [*schema.names, "rejected_text"]])
-    records = spark.read.options(**CSV_DIALECT, columnPruning=False).csv(
-        paths,
-        as_text,
-        encoding="UTF-8" if is_utf8 else "ISO-8859-1",
-        multiLine=spans_lines,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="rejected_text",
+def _read_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Runs of whole lines with their own line ends, as a `text` that is not decoded yet."""
+    size = int(spark.conf.get(PIECE_LINES, str(_DEFAULT_PIECE_LINES)))
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("ruta"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.concat("value", F.lit("\n")).alias("line"),
     )
-    return records.select(
-        _file_uri(),
-        F.when(F.isnotnull("rejected_text"), WRONG_FIELD_COUNT).alias("reason"),
-        "rejected_text",
-        *[_typed(F.col(column.name), column) for column in schema],
+    piece = F.call_function("div", "position", F.lit(size)).alias("piece")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
+    return lines.groupBy("ruta", "split", piece).agg(F.array_join(in_order, "").alias("text"))
+
+
+def _place_pieces(pieces: DataFrame, schema: StructType) -> DataFrame:
+    """Per piece: how it begins and ends, its `parts` of records from `first_record` on."""
+
+    def reading(text: Column) -> Column:
+        def summary(records: Column) -> Column:
+            is_open = has_unclosed_quote(F.try_element_at(records, F.lit(-1))).eqNullSafe(True)
+            return F.struct(F.size(records).alias("parts"), is_open.alias("is_open"))
+
+        return F.transform(F.array(split_records(text)), summary)[0]
+
+    text, outside, inside = F.col("text"), F.col("outside"), F.col("inside")
+    first_record = F.nullif(F.regexp_extract(text, _RECORD, 0), F.lit(""))
+    summaries = pieces.select(
+        *_PIECE,
+        F.is_valid_utf8(text).alias("is_utf8"),
+        F.when(first_record.isNotNull(), _is_header(first_record, schema)).alias("has_header"),
+        reading(text).alias("outside"),
+        reading(_reopened(text)).alias("inside"),
+    )
+
+    # A piece keeps the state that it begins in, flips it, or ends the same either way.
+    in_order = Window.partitionBy("ruta").orderBy("split", "piece")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opens, stays_open, flips = outside["is_open"], inside["is_open"], F.col("flips")
+    settled = F.last(F.when(opens == stays_open, opens.cast("int") + flips), True).over(in_order)
+    begun = F.col("parts") - F.col("begins_inside").cast("int")
+    return (
+        summaries.withColumn("flips", F.count_if(opens & ~stays_open).over(in_order))
+        .withColumn("ends_inside", (F.zeroifnull(settled) + flips) % 2 == 1)
+        .withColumn("begins_inside", F.lag("ends_inside", default=False).over(in_order))
+        .withColumn("parts", F.when(F.col("begins_inside"), inside).otherwise(outside)["parts"])
+        .select(
+            *_PIECE,
+            "begins_inside",
+            "ends_inside",
+            "parts",
+            (F.sum(begun).over(in_order) - F.col("parts")).alias("first_record"),
+            F.bool_and("is_utf8").over(whole_file).alias("is_utf8"),
+            F.first("has_header", True).over(whole_file).eqNullSafe(True).alias("has_header"),
+        )
     )

@@ -14,6 +14,8 @@ from carelake.operators.counts import row_counts
 from carelake.operators.rows import union_all
 from carelake.schemas import REGULATOR_FILES, SOURCES
 from carelake.session import spread
+from carelake.sources.json_files import JSON_LINES
+from carelake.sources.readers import optional_source
 from carelake.sources.records import JSON_SOURCES, parse_source, scan_source
 
 log = logging.getLogger(__name__)
@@ -45,30 +47,25 @@ class Delivery:
     `regulador/`. Packed: the Parquet tables `archivos_crm` and `archivos_regulador`, which hold
     one file per row and spare the storage millions of small files.
 
-    Loose CSV files above `large_file_bytes` and all `.jsonl` files are scanned in pieces.
+    Loose CSV and `.jsonl` files are read in pieces, whatever their size.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, large_file_bytes: int = 8 * 2**20):
+    def __init__(self, spark: SparkSession, folder: str):
         self._lake = Lake(spark, folder)
         self.spark = spark
         self.folder = folder
-        self.large_file_bytes = large_file_bytes
 
     def parsed(self, source: str) -> DataFrame:
         """All records and refused input of a required source, as `parse_source` gives them."""
         if self._lake.has("archivos_crm"):
             return parse_source(spread(self._packed_files(source)), source)
 
-        files = self._loose_files(source)
-        if source in JSON_SOURCES:
-            is_scanned = F.col("_metadata.file_name").endswith(".jsonl")
-        else:
-            is_scanned = F.col("_metadata.file_size") > self.large_file_bytes
-        texts = files.where(~is_scanned).select(_FILE_URI, decode_text(F.col("content")))
-        parts = [parse_source(spread(texts.toDF("ruta", "contenido")), source)]
-        if scanned := [file.path for file in files.where(is_scanned).select("path").collect()]:
-            parts.append(scan_source(self.spark, scanned, source))
-        return union_all(parts)
+        scanned = scan_source(self.spark, self._loose_paths(source), source)
+        if source not in JSON_SOURCES:
+            return scanned
+        arrays = self._loose_files(source).where(~F.col("_metadata.file_name").endswith(JSON_LINES))
+        texts = arrays.select(_FILE_URI, decode_text(F.col("content"))).toDF("ruta", "contenido")
+        return union_all([parse_source(spread(texts), source), scanned])
 
     def file_names(self, source: str) -> DataFrame:
         """The `ruta` of each file of a required source."""
@@ -77,7 +74,10 @@ class Delivery:
         return self._loose_files(source).select(F.col(_FILE_URI).alias("ruta"))
 
     def regulator_files(self) -> DataFrame:
-        """The regulator's files: `ruta` and the bytes `contenido`. There may be none."""
+        """The regulator's files: `ruta` and the bytes `contenido`. None if they are unreadable."""
+        return optional_source(self.spark, REGULATOR, self._read_regulator_files, REGULATOR_FILES)
+
+    def _read_regulator_files(self) -> DataFrame:
         if self._lake.has("archivos_regulador"):
             return self._lake.table("archivos_regulador")
         if not self._loose_paths(REGULATOR):

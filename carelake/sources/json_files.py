@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from carelake.functions.payload import serialize_payload
+from carelake.functions.payload import NEXT_NUMBER, serialize_payload
 from carelake.operators.rows import with_computed_once
-from carelake.schemas import FLAG, TEXT
+from carelake.schemas import TEXT
 
 NOT_AN_ARRAY_OF_OBJECTS = "not_an_array_of_objects"
 NOT_AN_OBJECT = "not_an_object"
 PAYLOAD = "detalle_json"
+JSON_LINES = ".jsonl"
+
+_END_MARK = "end of the delivered file"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -36,19 +39,16 @@ def parse_json_files(files: DataFrame, schema: StructType) -> DataFrame:
     is no object. The file is parsed inside an envelope because Spark would otherwise accept a
     lone object, and anything after the array.
     """
-    envelope = (
-        StructType()
-        .add("elements", ArrayType(with_nested_payload(schema)))
-        .add("read_to_end", FLAG)
-        .add("malformed", TEXT)
-    )
-    wrapped = F.concat(F.lit('{"elements":'), "contenido", F.lit(',"read_to_end":true}'))
-    parsed = with_computed_once(files, _file=F.from_json(wrapped, envelope, _STRICT_JSON))
+    nested = with_nested_payload(schema)
+    parsed = with_computed_once(files, _file=_parse(F.col("contenido"), nested))
 
     elements, element, accepted = F.col("_file.elements"), F.col("_element"), F.col("_accepted")
     is_sound = (
-        F.col("_file.read_to_end") & F.isnull("_file.malformed") & F.forall(elements, F.isnotnull)
+        F.isnull("_file.malformed")
+        & F.forall(elements, F.isnotnull)
+        & (F.json_object_keys(_in_envelope(F.col("contenido"))) == F.lit(["elements", _END_MARK]))
     )
+    elements = _with_numbers_as_written(elements, F.col("contenido"), nested)
     exploded = parsed.withColumn("_accepted", is_sound.eqNullSafe(True)).select(
         "ruta",
         F.when(~accepted, NOT_AN_ARRAY_OF_OBJECTS).alias("reason"),
@@ -60,23 +60,42 @@ def parse_json_files(files: DataFrame, schema: StructType) -> DataFrame:
     values[PAYLOAD] = serialize_payload(values[PAYLOAD])
     return exploded.select(
         "ruta",
-        F.when(F.isnull("reason"), F.col("_index") + 1).alias("record_no"),
+        F.when(F.isnull("reason"), F.col("_index") + 1).cast("long").alias("record_no"),
         "reason",
         "rejected_text",
         *[value.alias(name) for name, value in values.items()],
     )
 
 
+def _in_envelope(text: Column) -> Column:
+    return F.concat(F.lit('{"elements":'), text, F.lit(f',"{_END_MARK}":true}}'))
+
+
+def _parse(text: Column, element: StructType) -> Column:
+    envelope = StructType().add("elements", ArrayType(element)).add("malformed", TEXT)
+    return F.from_json(_in_envelope(text), envelope, _STRICT_JSON)
+
+
+def _with_numbers_as_written(elements: Column, text: Column, element: StructType) -> Column:
+    """Spark respells a number that it reads as text, so such a file is read again with quotes."""
+    names = "|".join(name for name in element.names if name != PAYLOAD)
+    may_have_numbers = text.rlike(rf'"(?:{names})"\s*+:\s*+[\d-]|\\u00[5-7]')
+    quoted = _parse(F.regexp_replace(text, NEXT_NUMBER, '$1"$2"'), element)["elements"]
+    mended = F.zip_with(quoted, elements, lambda own, plain: own.withField(PAYLOAD, plain[PAYLOAD]))
+    return F.when(may_have_numbers, mended).otherwise(elements)
+
+
 def scan_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Like `parse_json_files`, for JSON Lines files of any size. Records are not numbered.
 
     Each line is parsed as an array of one, so a damaged line is refused alone.
     """
-    lines = spark.read.text(list(paths)).where(F.trim("value") != "")
+    lines = spark.read.text(list(paths), recursiveFileLookup=True, pathGlobFilter=f"*{JSON_LINES}")
+    lines = lines.where(F.trim("value") != "")
     arrays = lines.select("_metadata.file_path", F.concat(F.lit("["), "value", F.lit("]")))
     return parse_json_files(arrays.toDF("ruta", "contenido"), schema).withColumns(
         {
-            "record_no": F.lit(None).cast("int"),
+            "record_no": F.lit(None).cast("long"),
             "reason": F.when(F.isnotnull("reason"), NOT_AN_OBJECT),
             "rejected_text": F.substring("rejected_text", 2, F.length("rejected_text") - 2),
         }

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carelake.functions.times import TIME_FORMAT
+from carelake.operators.rows import empty_frame
 
 log = logging.getLogger(__name__)
 
-Loaded = TypeVar("Loaded")
-
 # Doubled quotes instead of backslash escapes, and no trimming.
 CSV_DIALECT = {
     "header": True,
@@ -51,13 +49,17 @@ def json_scan(spark: SparkSession, path: str, schema: StructType, **options: obj
     return reader.json(path, schema=schema)
 
 
-def optional_source(name: str, load: Callable[[], Loaded]) -> Loaded | None:
-    """The result of `load`, or a warning and None if the source is absent or unreadable.
+def optional_source(
+    spark: SparkSession, name: str, read: Callable[[], DataFrame], schema: StructType
+) -> DataFrame:
+    """What `read` gives, or a warning and no rows if the source is absent or unreadable.
 
-    Reads are lazy, so `load` has to run the actions that should be guarded.
+    Reads are lazy, so the source is read through once here. Whatever fails later is a real error.
     """
     try:
-        return load()
+        source = read()
+        source.write.format("noop").mode("append").save()
+        return source
     except (PySparkException, Py4JJavaError) as error:
         log.warning("going on without the optional source %s: %s", name, error)
-        return None
+        return empty_frame(spark, schema)

@@ -26,7 +26,7 @@ def parse_source(files: DataFrame, source: str) -> DataFrame:
 
 
 def scan_source(spark: SparkSession, paths: Sequence[str], source: str) -> DataFrame:
-    """Like `parse_source`, for large CSV or JSON Lines files, which are never held whole."""
+    """Like `parse_source`, for loose CSV or JSON Lines files, which are never held whole."""
     scan = scan_json_lines if source in JSON_SOURCES else scan_csv_files
     return scan(spark, paths, SOURCES[source])
 

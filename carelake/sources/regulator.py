@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, null_if_token
@@ -18,6 +18,11 @@ from carelake.sources.csv_files import (
 )
 from carelake.sources.delivery import decode_text, detect_encoding
 
+_CELLS = (
+    "array<struct<column_name string, stored_type string,"
+    " bigint_value bigint, double_value double, string_value string>>"
+)
+
 
 def parse_reports(files: DataFrame) -> DataFrame:
     """One row per file: `ruta`, `encoding`, `header`, `records` and a `reason` if it is refused.
@@ -51,33 +56,55 @@ def _accepted(reports: DataFrame) -> DataFrame:
     return reports.where(F.isnull("reason"))
 
 
-def combine_reports(reports: DataFrame, max_columns: int = 200) -> tuple[DataFrame, int]:
-    """All accepted records in one table, and the number of distinct header names behind it.
+def combine_reports(reports: DataFrame) -> DataFrame:
+    """All accepted records in one table, with a text column for every header name."""
+    names = _accepted(reports).select(F.explode("header")).distinct()
+    return report_records(reports, sorted(name for (name,) in names.collect()))
+
+
+def _records(reports: DataFrame) -> DataFrame:
+    records = _accepted(reports).select("*", F.posexplode("records").alias("index", "fields"))
+    return records.withColumn("record_no", (F.col("index") + 1).cast("long"))
 
-    Files that lost their header can bring any number of names. Beyond the `max_columns` commonest,
-    values are kept by name in the map `other_fields`.
-    """
-    uses = _accepted(reports).select(F.explode("header").alias("name")).groupBy("name").count()
-    commonest = [row.name for row in uses.orderBy(F.desc("count"), "name").take(max_columns)]
-    distinct = len(commonest) if len(commonest) < max_columns else uses.count()
-    return report_records(reports, sorted(commonest), distinct > max_columns), distinct
 
+def _value_of(name: str) -> Column:
+    return null_if_token(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
-def report_records(
-    reports: DataFrame, names: Sequence[str], with_other_fields: bool = False
-) -> DataFrame:
+
+def report_records(reports: DataFrame, names: Sequence[str]) -> DataFrame:
     """The accepted records: `ruta` and the named columns as text, null where a file lacks one."""
-    records = _accepted(reports).select("ruta", "header", F.explode("records").alias("fields"))
+    records = _records(reports).select("ruta", *map(_value_of, names))
+    return records.toDF(*_storable_names(["ruta", *names]))
+
+
+def column_types(reports: DataFrame) -> dict[str, str]:
+    """For each header name in order, the narrowest type that holds its values in all reports."""
+    value = F.col("value")
+    is_integer = value.rlike(INTEGER_PATTERN) & F.isnotnull(value.try_cast("bigint"))
+    fitting = _fitting_type(F.when(value.isNotNull(), is_integer))
+    return dict(sorted(_cells(reports).groupBy("column_name").agg(fitting).collect()))
+
+
+def typed_records(reports: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The accepted records: `ruta`, `record_no` and each named column in its type."""
+    values = [_value_of(name).cast(data_type) for name, data_type in types.items()]
+    records = _records(reports).select("ruta", "record_no", *values)
+    return records.toDF(*_storable_names(["ruta", "record_no", *types]))
 
-    def value_of(name: Column | str) -> Column:
-        return null_if_token(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
-    values = [value_of(name) for name in names]
-    if with_other_fields:
-        others = F.array_except("header", F.lit(list(names)))
-        values.append(F.map_from_arrays(others, F.transform(others, value_of)))
-        names = [*names, "other_fields"]
-    return records.select("ruta", *values).toDF(*_storable_names(["ruta", *names]))
+def typed_values(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per non-null value of `typed_records`, whose columns have these header `names`."""
+
+    def cell(name: str, stored_name: str, stored_type: str) -> Column:
+        value = F.col(f"`{stored_name.replace('`', '``')}`")
+        slots = [
+            (value if data_type == stored_type else F.lit(None)).cast(data_type)
+            for data_type in ("bigint", "double", "string")
+        ]
+        return F.when(value.isNotNull(), F.struct(F.lit(name), F.lit(stored_type), *slots))
+
+    cells = F.array(*[cell(name, *stored) for name, stored in zip(names, table.dtypes[2:])])
+    return table.select("ruta", "record_no", F.inline(F.array_compact(cells.cast(_CELLS))))
 
 
 def _storable_names(names: Sequence[str]) -> list[str]:
@@ -91,20 +118,27 @@ def _storable_names(names: Sequence[str]) -> list[str]:
     return storable
 
 
-def describe_reports(reports: DataFrame) -> DataFrame:
-    """Per accepted report and column: how full it is, its extremes and the type that fits it."""
-    value, filled = F.col("value"), F.count("value")
-    cells = (
+def _cells(reports: DataFrame) -> DataFrame:
+    return (
         _accepted(reports)
         .select("ruta", "encoding", "header", F.explode_outer("records").alias("fields"))
         .select("*", F.posexplode("header").alias("index", "column_name"))
         .withColumn("value", null_if_token(F.get("fields", F.col("index"))))
     )
-    inferred_type = (
-        F.when(F.bool_and(value.rlike(INTEGER_PATTERN)), "bigint")
-        .when(F.bool_and(value.rlike(DECIMAL_PATTERN)), "double")
+
+
+def _fitting_type(is_integer: Column) -> Column:
+    return (
+        F.when(F.bool_and(is_integer), "bigint")
+        .when(F.bool_and(F.col("value").rlike(DECIMAL_PATTERN)), "double")
         .otherwise("string")
     )
+
+
+def describe_reports(reports: DataFrame) -> DataFrame:
+    """Per accepted report and column: how full it is, its extremes and the type that fits it."""
+    value, filled, cells = F.col("value"), F.count("value"), _cells(reports)
+    inferred_type = _fitting_type(value.rlike(INTEGER_PATTERN))
     position = (F.col("index") + 1).alias("column_position")
     return cells.groupBy("ruta", "column_name", "encoding", position).agg(
         F.count("fields").alias("records"),

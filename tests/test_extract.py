@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from carelake.analytics.queries import regulator_benchmark
 from carelake.inspection.contents import decoded_regulator_files, regulator_records
 from carelake.plans import extract
 from carelake.quality.queries import delivery_file_report
-from carelake.schemas import CALLS, REGULATOR_FILES, SOURCES
-from carelake.sources import regulator
+from carelake.schemas import CALLS, SOURCES
+from carelake.sources.csv_files import PIECE_LINES
 from carelake.sources.delivery import Delivery, MissingSourceError
 from tests import plain_parsers as plain
 from tests.made_up import (
@@ -24,7 +28,6 @@ from tests.made_up import (
     crm_file,
     csv_text,
     customer,
-    frame,
     write_lake,
 )
 from tests.support import (
@@ -106,12 +109,46 @@ def test_the_landed_regulator_table_holds_every_accepted_value(spark, delivery_d
     assert sorted(sorted(filter(None, row)) for row in landed) == sorted(expected)
 
 
-def test_rare_header_names_go_into_a_map_once_there_are_too_many(spark):
-    files = [("a", b"x,y\n1,2\n"), ("b", b"z,x,w\n3,4\n")]
-    reports = regulator.parse_reports(frame(spark, files, REGULATOR_FILES))
-    table, names = regulator.combine_reports(reports, max_columns=1)
-    assert names == 4 and table.columns == ["ruta", "x", "other_fields"]
-    assert rows(table) == [("a", "1", [("y", "2")]), ("b", "4", [("z", "3"), ("w", None)])]
+def test_every_header_name_is_a_column_however_many_there_are(spark, tmp_path):
+    names = [f"c{number:03d}" for number in range(230)]
+    files = [{"ruta": "wide", "contenido": f"{','.join(names)}\n{','.join(names)}".encode()}]
+    table = extract.land_regulator_table(spark, write_lake(tmp_path, archivos_regulador=files))
+    assert table.columns == ["ruta", *names] and rows(table) == [("wide", *names)]
+
+
+def test_the_typed_regulator_table_loses_no_value(spark, data_dir):
+    values = [
+        (path, number, name, value)
+        for path, _, _, body in plain.accepted_reports(data_dir)
+        for number, record in enumerate(body, 1)
+        for name, value in record.items()
+    ]
+    decimal = {name for *_, name, value in values if not plain.is_integer(value)}
+    text = {name for *_, name, value in values if not plain.is_decimal(value)}
+
+    def stored(name: str, value: str) -> tuple:
+        if name in text:
+            return "string", None, None, value
+        if name in decimal:
+            return "double", None, float(value), None
+        return "bigint", int(value), None, None
+
+    expected = [(path, number, name, *stored(name, value)) for path, number, name, value in values]
+    assert_same_rows(extract.regulator_typed_table(spark, data_dir), expected)
+
+
+def test_typed_columns_may_have_any_name_and_integers_must_fit(spark, tmp_path):
+    files = [{"ruta": "r", "contenido": b"ruta,a.`b,A.`B,,void\n+7,9223372036854775808,1e3, 1,NA"}]
+    typed = extract.regulator_typed_table(spark, write_lake(tmp_path, archivos_regulador=files))
+    assert_same_rows(
+        typed.drop("ruta", "record_no"),
+        [
+            ("ruta", "bigint", 7, None, None),
+            ("a.`b", "double", None, 2.0**63, None),
+            ("A.`B", "double", None, 1000.0, None),
+            ("", "string", None, None, " 1"),
+        ],
+    )
 
 
 def test_regulator_benchmark_adds_up_the_accepted_records(spark, data_dir):
@@ -214,15 +251,42 @@ def test_a_missing_required_source_stops_the_stage_before_any_write(spark, tmp_p
     assert not (tmp_path / "raw").exists()
 
 
-def test_an_unreadable_optional_source_is_skipped_with_a_warning(spark, tmp_path, caplog):
-    data_dir = write_lake(tmp_path, archivos_crm=SMALL_DELIVERY)
+def test_an_unreadable_optional_source_is_skipped_and_leaves_no_stale_rows(spark, tmp_path, caplog):
+    reports, raw_dir = [{"ruta": "r", "contenido": b"periodo\n2025-01"}], str(tmp_path / "raw")
+    data_dir = write_lake(tmp_path, archivos_crm=SMALL_DELIVERY, archivos_regulador=reports)
+    assert extract.land_regulator_table(spark, data_dir, raw_dir).count() == 1
     (tmp_path / "archivos_regulador.parquet").write_text("deliberately not Parquet")
 
-    report = extract.extract_sources(spark, data_dir)
+    report = extract.extract_sources(spark, data_dir, raw_dir)
 
     assert ("regulador", "skipped", 0, 0, 0, 0, 0) in rows(report)
-    assert "regulador" in caplog.text
+    assert "regulador" in caplog.text and plain.stored_rows(raw_dir, "regulador_raw") == []
     assert rows(extract.ingest_regulator_csv(spark, data_dir)) == []
+    assert rows(regulator_records(spark, data_dir)) == []
+
+
+def test_failing_to_write_the_optional_source_is_an_error(spark, supplied_dir, tmp_path):
+    (tmp_path / "raw").write_text("a file where the folder should be")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        extract.ingest_regulator_csv(spark, supplied_dir, str(tmp_path / "raw"))
+
+
+def test_json_numbers_land_as_written_and_nothing_may_follow_the_array(spark, tmp_path):
+    texts = [
+        '[{"id_log": 12345678.5, "version_app": 5.10, "detalle_json": {"version_app": 2}}]',
+        '[{"id_log": "say \\"-1.0\\"", "versi\\u006fn_app": -1E+2}]',
+        '[{"id_log": "x"}], "total": 1',
+        '[{"id_log": "x"}], "elements": []',
+        '[{"id_log": "x"}]}',
+    ]
+    files = [crm_file("logs_app", text, name=str(number)) for number, text in enumerate(texts)]
+    data_dir = write_lake(tmp_path / "in", archivos_crm=files)
+
+    landed = extract.ingest_app_logs_json(spark, data_dir, str(tmp_path))
+
+    expected = [("12345678.5", "5.10", '{"version_app":2}'), ('say "-1.0"', "-1E+2", "{}")]
+    assert_same_rows(landed.select("id_log", "version_app", "detalle_json"), expected)
+    assert len(plain.stored_rows(f"{tmp_path}/rejected", "logs_app")) == 3
 
 
 def test_loose_files_land_like_packed_ones(spark, tmp_path):
@@ -245,38 +309,51 @@ def test_a_loose_delivery_without_a_required_source_is_an_error(spark, tmp_path)
         extract.extract_sources(spark, str(tmp_path))
 
 
-def test_large_csv_files_land_like_small_ones(spark, tmp_path):
+@pytest.mark.parametrize("piece_lines, split_bytes", [(1, 10**8), (3, 20_000), (4096, 20_000)])
+def test_csv_files_land_alike_whole_and_in_pieces(spark, tmp_path, piece_lines, split_bytes):
     def calls(agents: list[str], copies: int = 1, **dialect) -> str:
         made = [call(f"A{n}", agente=agent) for n, agent in enumerate(agents * copies)]
         return csv_text(CALLS.names, made, **dialect)
 
     on_one_line = [text for text in AWKWARD_TEXT[:-1] if text.isprintable()]
+    spanning = [*AWKWARD_TEXT, "\n\n\r\n", ',\n",\n"\n,', 'line, "quoted"\r\n' * 3000]
     damage = "too,short\n\nA1,C1,t,many,2,G,r\nA2,C1,t,1,2,G,r,surplus\n,,,,,,\n"
-    files = {
-        "split + marked %.csv": (calls(on_one_line, 300) + damage).encode("utf-8-sig"),
-        "spans lines.csv": (calls(AWKWARD_TEXT, lineterminator="\n") + damage).encode(),
-        "latin.csv": (calls(["G1"], 900) + "A9,C1,t,1,2,Junín,r").encode("latin-1"),
-        "reordered.csv": csv_text(CALLS.names[::-1], [call()]).encode(),
-        "late header.csv": ("junk\n" + calls(["G1"])).encode(),
+    damage += 'A3,C1,t,1,2,lone\rreturn,r\nA4,C1,t,1,2,5" disk,r\n'
+    noise = "".join(random.Random(1).choices(['"', ",", ",", "\n", "\r\n", "a"], k=3000))
+    texts = {
+        "split+marked.csv": (calls(on_one_line, 100) + damage, "utf-8-sig"),
+        "spans-lines.csv": ("\n\r\n" + calls(spanning) + damage, "utf-8"),
+        "unclosed.csv": (calls(["G1"]) + 'A8,C1,t,1,2,G,"open\nA9,C1,t,1,2,G,r\n', "utf-8"),
+        "noise.csv": (f"{calls([])}{noise}\n", "utf-8"),
+        "latin.csv": (calls(["Ã©"], 900) + "A9,C1,t,1,2,Junín,r", "latin-1"),
+        "reordered.csv": (csv_text(CALLS.names[::-1], [call()]), "utf-8"),
+        "late-header.csv": ("junk\n" + calls(["G1"]), "utf-8"),
+        "blank.csv": ("\n\n", "utf-8"),
     }
-    folder = tmp_path / "in/call_center"
+    folder = tmp_path / "loose 100%/call_center"
     folder.mkdir(parents=True)
-    for name, content in files.items():
-        (folder / name).write_bytes(content)
-
-    def land(large_file_bytes: int):
-        delivery = Delivery(spark, str(folder.parent), large_file_bytes)
-        raw_dir = f"{tmp_path}/raw{large_file_bytes}"
-        landing = extract.land_source(delivery, "call_center", raw_dir)
-        return landing, pq.read_table(f"{raw_dir}/rejected/call_center.parquet").select(["reason"])
-
-    small, refused_when_small = land(10**9)
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        large, refused_when_large = land(0)
-
-    assert_same_table(large.table, small.table)
-    assert_same_table(refused_when_large, refused_when_small)
-    assert (large.files, large.rejected_files, len(refused_when_large)) == (5, 2, 6)
+    for name, (text, encoding) in texts.items():
+        (folder / name).write_bytes(text.encode(encoding))
+    files = [crm_file("call_center", text, name) for name, (text, _) in texts.items()]
+
+    def land(data_dir: str):
+        landed = extract.ingest_calls_csv(spark, data_dir, f"{data_dir}/raw")
+        refused = [
+            (Path(row["ruta"]).name, row["reason"], number, number and row["rejected_text"])
+            for row in plain.stored_rows(f"{data_dir}/raw/rejected", "call_center")
+            for number in [row["record_no"]]
+        ]
+        return landed, sorted(refused)
+
+    whole, refused_whole = land(write_lake(tmp_path / "packed", archivos_crm=files))
+    sizes = {PIECE_LINES: str(piece_lines), "spark.sql.files.maxPartitionBytes": str(split_bytes)}
+    with spark_settings(spark, sizes):
+        in_pieces, refused_in_pieces = land(str(folder.parent))
+
+    assert_same_table(in_pieces, whole)
+    assert refused_in_pieces == refused_whole
+    assert {("cr\r\nlf",), ("lone\rreturn",)} < set(rows(in_pieces.select("agente")))
+    assert ("unclosed.csv", "unclosed_quote") in [row[:2] for row in refused_in_pieces]
 
 
 def test_json_lines_land_beside_arrays_and_a_damaged_line_is_refused_alone(spark, tmp_path):
