@@ -31,7 +31,7 @@ from carelake.catalogs import (
 )
 from carelake.lake import Lake
 from carelake.session import spread, work_folder
-from carelake.sinks.layout import Layout
+from carelake.sinks.layout import by_key
 from carelake.sinks.stored_table import StoredTable
 from carelake.sources import regulator
 from carelake.sources.delivery import Delivery
@@ -183,7 +183,7 @@ def app_payments_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_retention_cohorts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many customers keep using the app in each month after their first use."""
-    return app_usage.retention_cohorts(Lake(spark, data_dir).app_logs(), as_of)
+    return app_usage.retention_cohorts(Lake(spark, data_dir).app_logs_with_copies(), as_of)
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +218,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that probably belong to one person by name alone, with a confidence."""
+    """Accounts that probably belong to one person by name and place, with a confidence."""
     return name_matching.match_names(Lake(spark, data_dir).customers())
 
 
@@ -232,7 +232,7 @@ def customer_timeline(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Each customer's support contacts in time order, stored sorted for lookups by customer."""
     timeline = journeys.contact_timeline(_contacts(Lake(spark, data_dir)))
     path = out_dir or work_folder(spark, "timeline")
-    table = StoredTable(spark, path, Layout(sort_by=["id_cliente", "contact_no"]))
+    table = StoredTable(spark, path, by_key("id_cliente", "contact_no"))
     table.replace(timeline)
     return table.read()
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -40,13 +40,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those that match a glob pattern, however many they are."""
-    fs, location = _locate(spark, pattern)
-    matches = fs.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
-
-
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and return its full URI."""
     fs, location = _locate(spark, path)
@@ -66,6 +59,15 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         fs.delete(location, True)
 
 
+def new_session_path(spark: SparkSession, parent: str, write: Callable[[str], None]) -> str:
+    """Let `write` make a uniquely named folder in `parent`, to last until Spark exits."""
+    path = f"{parent}/step-{uuid.uuid4().hex}"
+    write(path)
+    fs, location = _locate(spark, path)
+    fs.deleteOnExit(location)
+    return path
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     fs, location = _locate(spark, path)

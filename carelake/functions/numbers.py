@@ -29,6 +29,11 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column
 
 
 def as_decimal(number: Column | str) -> Column:
-    """The decimal that a double is written as, for sums that have to be exact."""
+    """The decimal that a double is written as, for exact sums; null from 10^12 on."""
     column = F.col(number) if isinstance(number, str) else number
     return column.try_cast("decimal(24, 12)")
+
+
+def beyond_decimal(number: Column) -> Column:
+    """The double itself if it is too large for `as_decimal`, else null. Sum these separately."""
+    return F.when(as_decimal(number).isNull(), number)

@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from carelake import filesystem
 from carelake.cleaning.complaints import OPEN, VALID, classify_complaints
-from carelake.functions.service import KPI_PARTS, kpi_parts, kpis_from_parts
+from carelake.functions.numbers import as_decimal, beyond_decimal
+from carelake.functions.service import KPI_PARTS, kpis_from_parts
 from carelake.functions.text import names_where
-from carelake.incremental.merge import INITIAL_BATCH, refresh_derived
+from carelake.incremental.merge import INITIAL_BATCH, merge_totals, pending_batches
 from carelake.operators.dedup import dedup_by_key
-from carelake.operators.rows import nan_to_null
+from carelake.operators.joins import rows_of_batch_keys
+from carelake.operators.rows import nan_to_null, union_all
 from carelake.schemas import COMPLAINTS
-from carelake.sinks.keyed_table import KeyedTable
-from carelake.sinks.layout import Layout, by_period
+from carelake.sinks.layout import Layout, by_key, by_period
 from carelake.sinks.stored_table import StoredTable
 
+KPI_GRAIN = "month"
+
+_KPI_GROUP = ["opened_day", "canal_ingreso", "standing"]
+
 
 def latest_states(states: DataFrame) -> DataFrame:
     """Per complaint the state of its latest change, whenever it arrived. Any change beats none."""
@@ -51,59 +56,83 @@ def current_complaints(states: DataFrame) -> DataFrame:
 
 
 class ComplaintStore:
-    """The latest state of every complaint, partitioned by period of opening.
+    """The clean complaints as two tables: those at the start, and the `changes` that took effect.
 
-    `grain` is the length of a period; an existing folder keeps the one it began with.
+    Any change beats a starting row, so a batch is weighed only against its own complaints' earlier
+    changes, and the starting table is never written again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
-        self.grain = filesystem.remember(spark, f"{folder}/grain", grain)
-        layout = Layout(by_period("fecha_apertura", self.grain))
-        self.states = KeyedTable(spark, f"{folder}/states", "id_reclamo", layout)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.starting = StoredTable(spark, f"{folder}/starting", by_key("id_reclamo"))
+        self.changes = StoredTable(spark, f"{folder}/changes", by_key("id_reclamo"))
 
     def load(self, valid_complaints: DataFrame) -> None:
         """Write the starting table, unless there is one."""
-        if not self.states.exists():
-            self.states.replace(unchanged_states(valid_complaints), INITIAL_BATCH)
+        if not self.starting.exists():
+            self.starting.replace(unchanged_states(valid_complaints), INITIAL_BATCH)
 
     def apply(self, changes: DataFrame, batch: str) -> None:
-        """Merge a batch of the change feed. Batches may come in any order, or twice."""
-        self.states.merge(states_from_changes(changes), latest_states, batch)
+        """Merge a batch of the change feed. Batches may come in any order, or twice.
+
+        A change that wins is stored together with the state that it `replaced`.
+        """
+        if self.changes.has_applied(batch):
+            return
+        arrived = latest_states(states_from_changes(changes))
+        stored = [table.read().drop("replaced") for table in self._rivals() if table.exists()]
+        earlier = arrived.limit(0)
+        if stored:
+            earlier = latest_states(rows_of_batch_keys(union_all(stored), changes, "id_reclamo"))
+        replaced = earlier.select("id_reclamo", F.struct(*arrived.columns).alias("replaced"))
+        stamp = ["fecha_cambio", "id_cambio"]
+        wins = F.struct(*stamp) > F.struct(*[f"replaced.{name}" for name in stamp])
+        self.changes.append(arrived.join(replaced, "id_reclamo", "left").where(wins), batch)
+        self.changes.compact(latest_states)
 
     def complaints(self) -> DataFrame:
         """The clean complaint table as it now stands."""
-        return current_complaints(self.states.read())
+        starting = self.starting.read()
+        changed = self.changes.read(if_new=starting.schema).drop("replaced")
+        untouched = starting.join(changed, "id_reclamo", "left_anti")
+        return current_complaints(untouched.unionByName(latest_states(changed)))
+
+    def _rivals(self) -> list[StoredTable]:
+        return [self.changes]
 
 
 class ComplaintKpiStore(ComplaintStore):
     """A complaint store that also keeps KPIs per opening day, channel and standing.
 
-    They are recomputed for the periods that a batch touched instead of being adjusted by
-    differences, so they cannot drift and a change cannot count twice.
+    Each change adds its new state to them and takes away the state it replaced. The sums are whole
+    numbers and decimals, so they cannot drift. They are partitioned by periods of `grain`; an
+    existing folder keeps the one it began with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
-        super().__init__(spark, folder, grain)
-        layout = Layout(by_period("opened_day", self.grain))
-        self.daily = StoredTable(spark, f"{folder}/daily_kpis", layout)
+    def __init__(self, spark: SparkSession, folder: str, grain: str = KPI_GRAIN):
+        super().__init__(spark, folder)
+        period = by_period("opened_day", filesystem.remember(spark, f"{folder}/kpi_grain", grain))
+        self.daily = StoredTable(spark, f"{folder}/daily_kpis", Layout(period))
 
     def load(self, valid_complaints: DataFrame) -> None:
-        """Write the starting tables, unless there are some."""
+        """Write the starting tables, unless there are some, and catch up."""
         super().load(valid_complaints)
-        refresh_derived(self.states, self.daily, _daily_parts)
+        if not self.daily.exists():
+            self.daily.replace(_add_up_days(_contributions(self.starting.read(), 1)), INITIAL_BATCH)
+        self._catch_up()
 
     def apply(self, changes: DataFrame, batch: str) -> None:
-        """Merge a batch of the change feed, and refresh the KPIs of the periods it touched."""
+        """Merge a batch of the change feed, and adjust the KPIs of the periods it touched."""
         super().apply(changes, batch)
-        refresh_derived(self.states, self.daily, _daily_parts)
+        self._catch_up()
 
     def daily_kpis(self) -> DataFrame:
         """The KPIs of valid complaints per day and channel, with the count before any change."""
         group = ["opened_day", "canal_ingreso"]
         count_then = F.col("complaints").alias("complaints_before")
         before = self.daily.written_by(INITIAL_BATCH).select(*group, count_then)
-        now = self.daily.read().where(F.col("standing") == VALID).select(*group, *kpis_from_parts())
-        return now.join(before, group, "left").fillna({"complaints_before": 0})
+        now = self._daily_parts().where(F.col("standing") == VALID)
+        kpis = now.select(*group, *kpis_from_parts())
+        return kpis.join(before, group, "left").fillna({"complaints_before": 0})
 
     def channel_kpis(self) -> DataFrame:
         """Per channel, its open complaints and the KPIs of its valid ones."""
@@ -111,17 +140,50 @@ class ComplaintKpiStore(ComplaintStore):
         def total(part: str, standing: str) -> Column:
             return F.sum(F.when(F.col("standing") == standing, F.col(part)))
 
-        channels = self.daily.read().groupBy("canal_ingreso")
+        channels = self._daily_parts().groupBy("canal_ingreso")
         return channels.agg(
             F.zeroifnull(total("complaints", OPEN)).alias("open_complaints"),
             *[total(part, VALID).alias(part) for part in KPI_PARTS],
         ).select("canal_ingreso", "open_complaints", *kpis_from_parts())
 
+    def _rivals(self) -> list[StoredTable]:
+        return [self.starting, self.changes]
+
+    def _catch_up(self) -> None:
+        for batch in pending_batches(self.changes, self.daily):
+            won = self.changes.written_by(batch)
+            differences = [_contributions(won, 1), _contributions(won.select("replaced.*"), -1)]
+            merge_totals(self.daily, union_all(differences), _add_up_days, batch)
+
+    def _daily_parts(self) -> DataFrame:
+        huge = F.when(F.col("huge_scores") > 0, F.col("huge_score_sum")).otherwise(0.0)
+        sums = {"hours_sum": F.col("hundredths") / 100, "csat_sum": F.col("csat_sum") + huge}
+        return self.daily.read().withColumns(sums)
+
+
+def _contributions(states: DataFrame, sign: int) -> DataFrame:
+    """What each state adds to its group's sums, or with a negative `sign` takes from them."""
+    hours, score = F.col("duracion_horas"), F.col("csat_score")
+    whole_numbers = {
+        "complaints": F.lit(1),
+        "hundredths": F.round(hours * 100),
+        "hours_count": hours.isNotNull(),
+        "fcr_count": F.col("resuelto_primer_contacto"),
+        "csat_count": score.isNotNull(),
+        "huge_scores": beyond_decimal(score).isNotNull(),
+    }
+    dated = states.withColumn("opened_day", F.to_date("fecha_apertura"))
+    return dated.where(F.isnotnull("standing")).select(
+        *_KPI_GROUP,
+        *[(sign * F.zeroifnull(n.cast("long"))).alias(name) for name, n in whole_numbers.items()],
+        (sign * as_decimal(score)).cast("decimal(38, 12)").alias("csat_sum"),
+        (sign * beyond_decimal(score)).alias("huge_score_sum"),
+    )
+
 
-def _daily_parts(states: DataFrame) -> DataFrame:
-    opened_day = F.to_date("fecha_apertura").alias("opened_day")
-    standing = states.where(F.isnotnull("standing"))
-    return standing.groupBy(opened_day, "canal_ingreso", "standing").agg(*kpi_parts())
+def _add_up_days(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in parts.columns if name not in _KPI_GROUP]
+    return parts.groupBy(*_KPI_GROUP).agg(*sums).where(F.col("complaints") > 0)
 
 
 def diff_complaints(before: DataFrame, after: DataFrame) -> DataFrame:

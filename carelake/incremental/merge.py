@@ -9,6 +9,8 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.joins import anti_join
+from carelake.session import cached
 from carelake.sinks.stored_table import StoredTable
 
 INITIAL_BATCH = "initial"
@@ -57,11 +59,9 @@ def pending_batches(source: StoredTable, derived: StoredTable) -> list[str]:
     return list(newest_first)[::-1]
 
 
-def refresh_derived(source: StoredTable, derived: StoredTable, derive: Combine) -> None:
-    """Recompute the partitions of `derived` that have changed in `source`.
-
-    Both tables must use the same partition labels.
-    """
-    for batch in pending_batches(source, derived):
-        touched = source.changed_by(batch)
-        derived.replace(derive(source.read(touched)), batch, touched)
+def replace_groups(table: StoredTable, rows: DataFrame, key: str, batch: str) -> None:
+    """Put `rows` in the place of their keys' stored rows, which lie in the same partitions."""
+    with cached(rows):
+        touched = table.partitions_of(rows)
+        others = anti_join(table.read(touched, if_new=rows.schema), rows, key)
+        table.replace(rows.unionByName(others), batch, touched)

@@ -11,7 +11,7 @@ from carelake.functions.text import normalize_text
 from carelake.functions.times import instant
 from carelake.incremental.merge import INITIAL_BATCH, pending_batches
 from carelake.operators.dedup import dedup_by_key
-from carelake.operators.joins import lookup, semi_join
+from carelake.operators.joins import lookup, rows_of_batch_keys, semi_join
 from carelake.operators.rows import union_all
 from carelake.operators.running import (
     across_blocks,
@@ -22,7 +22,7 @@ from carelake.operators.running import (
 )
 from carelake.operators.temporal import with_latest_event
 from carelake.session import materialize, materialize_all, scratch_space
-from carelake.sinks.keyed_table import KeyedTable
+from carelake.sinks.layout import by_key
 from carelake.sinks.stored_table import StoredTable
 
 
@@ -82,34 +82,50 @@ class PlanHistory:
     """A stored history that takes the feed batch by batch.
 
     A late change can split a version, or give effect to a later change that had none. So every
-    entry is kept in a ledger, from which the versions of a batch's customers are rebuilt.
+    entry is kept in a ledger, from which a batch's customers get a new `edition` of their history.
+    Both tables are only appended to, and are laid out so that few customers are quick to find.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.ledger = StoredTable(spark, f"{folder}/ledger")
-        self.versions = KeyedTable(spark, f"{folder}/versions", "id_cliente")
+        self.ledger = StoredTable(spark, f"{folder}/ledger", by_key("id_cliente"))
+        self.editions = StoredTable(spark, f"{folder}/editions", by_key("id_cliente"))
 
     def load(self, customers: DataFrame) -> None:
         """Give every clean customer a first version, unless that has been done, and catch up."""
         if not self.ledger.exists():
             self.ledger.replace(_registrations(customers), INITIAL_BATCH)
-        if not self.versions.exists():
+        if not self.editions.exists():
             registered = self.ledger.written_by(INITIAL_BATCH)
-            self.versions.replace(_as_versions(registered, F.lit(1), F.lit(None)), INITIAL_BATCH)
+            self._publish(_as_versions(registered, F.lit(1), F.lit(None)), INITIAL_BATCH)
         self._catch_up()
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         """Merge a batch of the feed. Batches may come in any order, or twice."""
         if not self.ledger.has_applied(batch):
-            self.ledger.append(_entries(changes, self.ledger.written_by(INITIAL_BATCH)), batch)
+            known = rows_of_batch_keys(self.ledger.written_by(INITIAL_BATCH), changes, "id_cliente")
+            self.ledger.append(_entries(changes, known), batch)
         self._catch_up()
 
+    def versions(self) -> DataFrame:
+        """Every customer's history as it now stands."""
+        return _latest_editions(self.editions.read()).drop("edition")
+
     def _catch_up(self) -> None:
-        for batch in pending_batches(self.ledger, self.versions):
-            entries = semi_join(self.ledger.read(), self.ledger.written_by(batch), "id_cliente")
+        for batch in pending_batches(self.ledger, self.editions):
+            arrived = self.ledger.written_by(batch)
             with scratch_space(self.spark):
-                self.versions.upsert(_versions(entries), batch)
+                entries = rows_of_batch_keys(self.ledger.read(), arrived, "id_cliente")
+                self._publish(_versions(entries), batch)
+
+    def _publish(self, versions: DataFrame, batch: str) -> None:
+        self.editions.append(versions.withColumn("edition", F.lit(self.editions.commits())), batch)
+
+
+def _latest_editions(versions: DataFrame) -> DataFrame:
+    changed = versions.where(F.col("edition") > 0).groupBy("id_cliente")
+    numbered = lookup(versions, changed.agg(F.max("edition").alias("latest")), "id_cliente")
+    return numbered.where(F.col("edition") == F.zeroifnull("latest")).drop("latest")
 
 
 def with_plan_at_opening(complaints: DataFrame, versions: DataFrame) -> DataFrame:

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.analytics.app_usage import with_plausible_clock
 from carelake.catalogs import AS_OF
-from carelake.incremental.complaints import ComplaintKpiStore, ComplaintStore, preview_changes
+from carelake.incremental.complaints import (
+    KPI_GRAIN,
+    ComplaintKpiStore,
+    ComplaintStore,
+    preview_changes,
+)
 from carelake.incremental.lateness import lateness_profile
 from carelake.incremental.merge import feed_batches
 from carelake.incremental.plan_history import PlanHistory, plan_versions, with_plan_at_opening
@@ -24,7 +29,7 @@ FEED_BATCHES = 3
 def _apply_complaint_feed(lake: Lake, store: ComplaintStore, batches: int) -> None:
     store.load(lake.valid_complaints())
     feed = lake.table("reclamos_cambios")
-    for name, changes in feed_batches(feed, batches, store.states.applied_batches()):
+    for name, changes in feed_batches(feed, batches, store.changes.applied_batches()):
         store.apply(changes, name)
 
 
@@ -33,17 +38,21 @@ def complaints_upsert(
 ) -> DataFrame:
     """The clean complaint table after the inserts, updates and deletions of the change feed."""
     lake, folder = Lake(spark, data_dir), out_dir or work_folder(spark, "complaints")
-    store = ComplaintStore(spark, folder, lake.partition_grain("reclamos_raw"))
+    store = ComplaintStore(spark, folder)
     _apply_complaint_feed(lake, store, batches)
     return store.complaints()
 
 
 def kpi_incremental_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = FEED_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = FEED_BATCHES,
+    grain: str = KPI_GRAIN,
 ) -> DataFrame:
     """Daily KPIs per channel, kept right by rewriting only the periods that changes touch."""
     lake, folder = Lake(spark, data_dir), out_dir or work_folder(spark, "daily-kpis")
-    store = ComplaintKpiStore(spark, folder, lake.partition_grain("reclamos_raw"))
+    store = ComplaintKpiStore(spark, folder, grain)
     _apply_complaint_feed(lake, store, batches)
     return store.daily_kpis()
 
@@ -64,7 +73,7 @@ def customer_plan_history(
     feed = lake.table("clientes_cambios")
     for name, changes in feed_batches(feed, batches, history.ledger.applied_batches()):
         history.apply(changes, name)
-    return history.versions.read()
+    return history.versions()
 
 
 def complaints_plan_at_opening(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,6 @@ TABLE_SCHEMAS = {
     "archivos_regulador": schemas.REGULATOR_FILES,
 }
 
-_GIB = 2**30
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a zone keeps the table `name`, as one Parquet file or a folder of them."""
@@ -45,10 +43,10 @@ class Lake:
         """A table as stored, with its declared schema. A missing table is an error."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(self.data_dir, name))
 
-    def partition_grain(self, name: str) -> str:
-        """The period that tables kept from this one should be partitioned by, given its size."""
-        size = filesystem.size_bytes(self.spark, table_path(self.data_dir, name))
-        return "day" if size > 100 * _GIB else "month" if size > _GIB else "quarter"
+    def missing_columns(self, name: str) -> set[str]:
+        """The declared columns that a table does not have, and that `table` reads as null."""
+        stored = self.spark.read.parquet(table_path(self.data_dir, name))
+        return set(TABLE_SCHEMAS[name].names) - set(stored.columns)
 
     def raw(self, source: str) -> DataFrame:
         """One of the four required sources, as landed."""
@@ -111,6 +109,10 @@ class Lake:
         """Clean app events of the named kinds, or of all."""
         return tables.clean_app_events(self.raw("logs_app"), *events)
 
+    def app_logs_with_copies(self) -> DataFrame:
+        """Clean app events as often as they were sent. This spares a shuffle if copies are moot."""
+        return tables.APP_LOG_RULES.clean_rows(self.raw("logs_app"))
+
     def fault_reports(self) -> DataFrame:
         """Faults that customers reported in the app."""
         return self.app_events(FAULT_EVENT)

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from carelake.operators.skew import hot_key_filter
 from carelake.session import materialize
 
+_FILTER_KEYS = 500
+_BROADCAST_BYTES = 128 * 2**20
+_BYTES_PER_HASHED_KEY = 64
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join facts to a dimension on `key`, in a shape that lets Spark split a hot key.
@@ -41,6 +45,20 @@ def _join_on_presence(df: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return df.join(present, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
 
 
+def rows_of_batch_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored table whose text `key` occurs in a batch.
+
+    A few keys become a filter, by which sorted files and Bloom filters skip nearly everything. More
+    are broadcast, and only a batch too large for that costs the table a shuffle.
+    """
+    keys = batch.select(key).dropna().distinct()
+    few = [row[0] for row in keys.orderBy(key).take(_FILTER_KEYS + 1)]
+    if len(few) <= _FILTER_KEYS:
+        return stored.where(F.col(key).isin(few))
+    (size,) = batch.agg(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_KEY)).first()
+    return stored.join(F.broadcast(keys) if size <= _BROADCAST_BYTES else keys, key, "left_semi")
+
+
 def rows_of_counted_keys(df: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
     """A `semi_join` to keys whose `count` of rows in `df` is known.
 

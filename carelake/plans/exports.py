@@ -31,9 +31,10 @@ def export_app_logs_json(
 ) -> DataFrame:
     """Export clean app events as JSON Lines with the payload nested; return its fields typed."""
     details = F.col("detalle_json")
-    nested = F.coalesce(payload.parse_payload(details), F.parse_json(F.lit("{}")))
-    logs = Lake(spark, data_dir).app_logs().withColumn("detalle_json", nested)
-    exported = json_sink(logs, f"{out_dir or work_folder(spark, 'export')}/logs_app.json")
+    logs = Lake(spark, data_dir).app_logs()
+    logs = logs.withColumn("detalle_json", payload.payload_on_one_line(details))
+    path = f"{out_dir or work_folder(spark, 'export')}/logs_app.json"
+    exported = json_sink(logs, path, nested=["detalle_json"])
     fields = {
         "fault_type": payload.fault_type(details),
         "signal_dbm": payload.signal_dbm(details),

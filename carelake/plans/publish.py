@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from carelake.operators.running import with_row_numbers
 from carelake.plans.transform import clean_path
 from carelake.quality.report import DuplicateKeyError, enforce_unique
 from carelake.schemas import SERVING_NAMES
-from carelake.session import configure, in_parallel, work_folder
-from carelake.sinks.layout import OTHER, Layout, by_category
+from carelake.session import configure, in_parallel, materialize, work_folder
+from carelake.sinks.layout import Layout, by_category, by_digest, by_period
 from carelake.sinks.stored_table import StoredTable
 
 # Serving tables that refuse a load in which a key is repeated.
@@ -29,21 +29,27 @@ def serving_layout(name: str) -> Layout:
     """The arrangement that stands in for indexes on the columns a table is searched by."""
     match name:
         case "reclamos":
+            categories = {
+                "canal_ingreso": catalogs.CHANNELS,
+                "tipo_reclamo": catalogs.COMPLAINT_TYPES,
+                "estado": catalogs.COMPLAINT_STATES,
+            }
             return Layout(
-                by_category("canal_ingreso", catalogs.CHANNELS),
+                {column: by_category(column, values) for column, values in categories.items()},
                 sort_by=["region", F.desc("fecha_apertura"), "id_reclamo"],
                 bloom_filters=["id_cliente"],
             )
         case "clientes":
-            return Layout(by_category("tipo_plan", catalogs.PLANS), sort_by=["id_cliente"])
+            return Layout({"region": by_digest("region")}, sort_by=["tipo_plan", "id_cliente"])
         case "logs_app":
             return Layout(
-                by_category("evento", catalogs.APP_EVENTS),
-                sort_by=["id_cliente", F.desc("timestamp"), "id_log"],
+                {"timestamp": by_period("timestamp", "month")},
+                sort_by=[F.to_date("timestamp"), "evento", "id_cliente"],
+                bloom_filters=["id_cliente"],
             )
         case "atenciones_callcenter":
             return Layout(
-                by_category("resultado", catalogs.CALL_RESULTS),
+                {"resultado": by_category("resultado", catalogs.CALL_RESULTS)},
                 sort_by=[F.desc("fecha_llamada"), "id_atencion"],
                 bloom_filters=["id_cliente", "agente"],
             )
@@ -73,8 +79,9 @@ def full_refresh(
     `DuplicateKeyError` is raised before anything is written. Readers keep seeing a table's
     earlier contents until its new ones are complete.
     """
+    tables = dict(tables)
     for name in tables.keys() & UNIQUE_KEYS.keys():
-        enforce_unique(tables[name], UNIQUE_KEYS[name])
+        tables[name] = enforce_unique(materialize(tables[name]), UNIQUE_KEYS[name])
 
     def refresh(name: str) -> None:
         serving_table(spark, serving_dir, name).replace(nan_to_null(tables[name]))
@@ -186,22 +193,36 @@ def customer_unique_gate(
     return union_all([offer(1, lake.customers()), offer(2, lake.raw("clientes"))])
 
 
+def look_up(table: StoredTable, **wanted: str | tuple[datetime, datetime]) -> DataFrame:
+    """The rows of a serving table with exactly these texts, and times from one to before another.
+
+    Only the folders that can hold such rows are opened, and the conditions reach the files.
+    """
+    least, greatest, matches = [], [], F.lit(True)
+    for column, value in wanted.items():
+        if isinstance(value, str):
+            low = high = F.lit(value)
+            matches &= F.col(column) == value
+        else:
+            low, high = instant(value[0]), instant(value[1] - timedelta(microseconds=1))
+            matches &= F.col(column).between(low, high)
+        least.append(low.alias(column))
+        greatest.append(high.alias(column))
+    bounds = table.spark.tvf.inline(F.array(F.struct(*least), F.struct(*greatest)))
+    return table.read(table.layout.labels_within(table.partitions(), bounds)).where(matches)
+
+
 def find_complaints(
     table: StoredTable, channel: str, region: str, opened_from: datetime, opened_before: datetime
 ) -> DataFrame:
     """A channel's complaints in one region and period, with a `recency_rank` from the newest.
 
-    Only the channel's folder is opened, and in it only row groups of that region and period.
+    Only the channel's folders are opened, and in them only pages of that region and period.
     """
-    opened, start, end = F.col("fecha_apertura"), instant(opened_from), instant(opened_before)
-    matching = table.read([channel if channel in catalogs.CHANNELS else OTHER]).where(
-        (F.col("canal_ingreso") == channel)
-        & (F.col("region") == region)
-        & (opened >= start)
-        & (opened < end)
-    )
+    period = opened_from, opened_before
+    matching = look_up(table, canal_ingreso=channel, region=region, fecha_apertura=period)
     shown = ["id_cliente", "fecha_apertura", "tipo_reclamo", "estado", "duracion_horas"]
-    newest_first = [-F.unix_seconds(opened), "id_reclamo"]
+    newest_first = [-F.unix_seconds("fecha_apertura"), "id_reclamo"]
     ranked = with_row_numbers(matching, ["canal_ingreso", "region"], newest_first, "recency_rank")
     return ranked.select("id_reclamo", "recency_rank", *shown)
 
@@ -221,3 +242,42 @@ def channel_region_lookup(
     table = StoredTable(spark, path, serving_layout("reclamos"))
     table.replace(complaints)
     return find_complaints(table, channel, region, opened_from, opened_before)
+
+
+def serving_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    logs_from: datetime = datetime(2025, 12, 29),
+    logs_before: datetime = datetime(2025, 12, 30),
+    complaint_type: str = "portabilidad",
+    state: str = "en_proceso",
+    region: str = "Orquenda",
+) -> DataFrame:
+    """Publish logs, complaints and customers, and answer four everyday lookups, newest first.
+
+    `look_up` answers any of them again from the published tables.
+    """
+    lookups = {
+        "logs_by_time": ("logs_app", {"timestamp": (logs_from, logs_before)}),
+        "complaints_by_type": ("reclamos", {"tipo_reclamo": complaint_type}),
+        "complaints_by_state": ("reclamos", {"estado": state}),
+        "customers_by_region": ("clientes", {"region": region}),
+    }
+    shown = {
+        "logs_app": ["id_log", "id_cliente", "timestamp", "evento"],
+        "reclamos": ["id_reclamo", "id_cliente", "fecha_apertura", "canal_ingreso"],
+        "clientes": ["id_cliente", "id_cliente", F.lit(None).cast("timestamp"), "tipo_plan"],
+    }
+    clean = Lake(spark, data_dir).clean_tables()
+    serving_dir = out_dir or work_folder(spark, "serving")
+    full_refresh(spark, {name: clean[name] for name in shown}, serving_dir)
+    found = union_all(
+        look_up(serving_table(spark, serving_dir, table), **wanted)
+        .select(F.lit(name), *shown[table])
+        .toDF("lookup_name", "record_id", "id_cliente", "record_time", "category")
+        for name, (table, wanted) in lookups.items()
+    )
+    order = [-F.unix_seconds("record_time"), F.isnull("record_id"), "record_id"]
+    numbered = with_row_numbers(found, ["lookup_name"], order, "result_position")
+    return numbered.select("lookup_name", "result_position", *found.columns[1:])

@@ -1,18 +1,28 @@
--- The rows of each serving table per catalog value of the column that it is partitioned by.
--- uses: clean_complaints, category_domains
-WITH per_value (table_name, column_value, in_catalog, row_count) AS (
-    SELECT table_name, column_value, in_catalog, row_count
-    FROM category_domains
-    WHERE table_name <> 'reclamos'
-    UNION ALL
-    SELECT 'reclamos', canal_ingreso, canal_ingreso IN (
-        'call_center', 'app_movil', 'portal_web', 'redes_sociales', 'tienda_fisica', 'desconocido'
-    ), 1
+-- The rows of each serving table per partition.
+-- uses: clean_complaints, clean_customers, clean_app_logs, clean_calls
+WITH labelled (table_name, partition_name) AS (
+    SELECT 'reclamos', concat_ws(
+        '.',
+        if(canal_ingreso IN (
+            'call_center', 'app_movil', 'portal_web', 'redes_sociales', 'tienda_fisica',
+            'desconocido'
+        ), canal_ingreso, 'other'),
+        replace(tipo_reclamo, 'ó', '_'),
+        if(estado IN ('cerrado', 'resuelto', 'en_proceso', 'escalado'), estado, 'other')
+    )
     FROM clean_complaints
+    UNION ALL
+    SELECT 'clientes', coalesce(md5(region)[1], 'other') FROM clean_customers
+    UNION ALL
+    SELECT 'logs_app', CASE
+        WHEN year("timestamp") < 2020 THEN '0001-01-01'
+        WHEN year("timestamp") >= 2100 THEN '2100-01-01'
+        ELSE strftime("timestamp", '%Y-%m-01')
+    END
+    FROM clean_app_logs
+    UNION ALL
+    SELECT 'atenciones_callcenter',
+        if(resultado IN ('resuelto', 'escalado', 'abandonado', 'callback'), resultado, 'other')
+    FROM clean_calls
 )
-SELECT
-    if(table_name = 'call_center', 'atenciones_callcenter', table_name) AS table_name,
-    if(in_catalog, column_value, 'other') AS partition_name,
-    sum(row_count)::BIGINT AS row_count
-FROM per_value
-GROUP BY ALL
+SELECT table_name, partition_name, count(*) AS row_count FROM labelled GROUP BY ALL

@@ -41,7 +41,7 @@ DEFAULT_SETTINGS = {
 # On one machine, files, folders and small tasks cost far less than on a cluster.
 SINGLE_MACHINE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
@@ -106,11 +106,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder and continue from that copy.
 
     The copy cuts the lineage and outlives any executor. Being Parquet, it also gives later
-    steps column pruning and a true size for choosing joins.
+    steps column pruning and a true size for choosing joins. It lasts until the application ends,
+    or the `scratch_space` that it is made in.
     """
     spark = df.sparkSession
-    path = f"{_scratch_folder.get() or shared_folder(spark)}/step-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    if scratch := _scratch_folder.get():
+        df.write.parquet(path := f"{scratch}/step-{uuid.uuid4().hex}")
+    else:
+        path = filesystem.new_session_path(spark, shared_folder(spark), df.write.parquet)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -6,6 +6,7 @@ import itertools
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -27,8 +28,8 @@ BatchWriter = Callable[[str, Sequence[str]], int]
 class DocumentStore(Protocol):
     """What a bulk load needs from a store."""
 
-    def start_load(self) -> BatchWriter:
-        """Make the target empty, and return a picklable writer for it."""
+    def loading(self) -> AbstractContextManager[BatchWriter]:
+        """Give a picklable writer for an empty target, which is the store's after the block."""
 
 
 class LoadResult(NamedTuple):
@@ -63,14 +64,15 @@ def batched_write(
 
 def bulk_load(df: DataFrame, store: DocumentStore, batch_size: int = BATCH_SIZE) -> LoadResult:
     """Replace the store's contents with one document per row."""
-    return batched_write(to_documents(df), store.start_load(), batch_size)
+    with store.loading() as writer:
+        return batched_write(to_documents(df), writer, batch_size)
 
 
 class FolderStore:
-    """A document store on shared storage, with a JSON Lines file per batch.
+    """A document store on shared storage: JSON Lines files in the subfolder `documents`.
 
-    It refuses documents whose member `required` is null. Each load starts in a new, empty
-    subfolder, and only the latest subfolder counts.
+    It refuses documents whose member `required` is null. Each load fills an empty working folder,
+    a file per batch, and replaces the earlier documents only once it is complete.
     """
 
     def __init__(self, spark: SparkSession, path: str, required: str):
@@ -78,24 +80,31 @@ class FolderStore:
         self.path = path
         self.required = required
 
-    def start_load(self) -> BatchWriter:
-        """Switch to an empty subfolder, and return a writer for it."""
-        loads = filesystem.list_names(self.spark, self.path)
-        uri = filesystem.make_folder(self.spark, f"{self.path}/load-{len(loads):06d}")
-        required = self.required
-
-        def write(batch_id: str, documents: Sequence[str]) -> int:
-            accepted = [text for text in documents if json.loads(text).get(required) is not None]
-            storage, folder = FileSystem.from_uri(uri)
-            draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-            with storage.open_output_stream(draft) as stream:
-                stream.write("".join(f"{text}\n" for text in accepted).encode())
-            storage.move(draft, f"{folder}/batch-{batch_id}.jsonl")
-            return len(accepted)
-
-        return write
+    @contextmanager
+    def loading(self) -> Iterator[BatchWriter]:
+        """Give a writer for an empty folder, whose documents are the store's after the block."""
+        with filesystem.temporary_folder(self.spark, self.path) as batches:
+            yield _folder_writer(filesystem.make_folder(self.spark, batches), self.required)
+            self.spark.read.text(batches).write.mode("overwrite").text(f"{self.path}/documents")
 
     def documents(self) -> DataFrame:
         """The stored documents, as the JSON text `document`."""
-        latest = filesystem.list_names(self.spark, self.path)[-1]
-        return self.spark.read.text(f"{self.path}/{latest}").toDF("document")
+        return self.spark.read.text(f"{self.path}/documents").toDF("document")
+
+
+def _folder_writer(uri: str, required: str) -> BatchWriter:
+    as_null = f"{json.dumps(required, ensure_ascii=False)}:null"
+
+    def is_accepted(document: str) -> bool:
+        return as_null not in document or json.loads(document).get(required) is not None
+
+    def write(batch_id: str, documents: Sequence[str]) -> int:
+        accepted = list(filter(is_accepted, documents))
+        storage, folder = FileSystem.from_uri(uri)
+        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+        with storage.open_output_stream(draft) as stream:
+            stream.write("".join(f"{text}\n" for text in accepted).encode())
+        storage.move(draft, f"{folder}/batch-{batch_id}.jsonl")
+        return len(accepted)
+
+    return write

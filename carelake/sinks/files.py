@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,18 @@ def csv_sink(df: DataFrame, path: str) -> DataFrame:
     return csv_scan(df.sparkSession, path, df.schema, multiLine=True, lineSep="\n")
 
 
-def json_sink(df: DataFrame, path: str) -> DataFrame:
-    """Replace a folder of UTF-8 JSON Lines files, accents unescaped, and return it as read back."""
-    df.write.json(path, mode="overwrite", timestampFormat=TIME_FORMAT, ignoreNullFields=False)
-    return json_scan(df.sparkSession, path, df.schema)
+def json_sink(df: DataFrame, path: str, nested: Sequence[str] = ()) -> DataFrame:
+    """Replace a folder of UTF-8 JSON Lines files, accents unescaped, and return it as read back.
+
+    The `nested` columns hold one line of JSON each. It is written as it is, and read as a variant.
+    """
+    options = {"timestampFormat": TIME_FORMAT, "ignoreNullFields": "false"}
+    plain = F.to_json(F.struct(*df.drop(*nested).columns), options)
+    members = [F.concat(F.lit(f"{json.dumps(name)}:"), name, F.lit(",")) for name in nested]
+    lines = df.select(F.concat(F.lit("{"), *members, F.substr(plain, F.lit(2))))
+    lines.write.mode("overwrite").text(path)
+    schema = df.withColumns(dict.fromkeys(nested, F.lit(None).cast("variant"))).schema
+    return json_scan(df.sparkSession, path, schema)
 
 
 def json_array_sink(df: DataFrame, path: str, rows_per_file: int = 10_000) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,41 +14,73 @@ OTHER = "other"
 # Wrong clocks and mistyped years would make thousands of tiny partitions outside these years.
 _PARTITIONED_YEARS = range(2020, 2100)
 
+# Pages this small let a lookup skip most of a sorted file.
+_SORTED_PAGE_ROWS = 2000
+
+_FACET_SEPARATOR = "."
+
 
 @dataclass(frozen=True)
 class Layout:
     """A folder per `partition` label, rows ordered by `sort_by`, Bloom filters on some columns.
 
     The label is computed from the row and is not one of its columns, so dirty values are stored
-    untouched and can neither multiply the folders nor break their names.
+    untouched and can neither multiply the folders nor break their names. `partition` may also map
+    several columns to a facet of the label each, so that a lookup by any one of them skips folders.
+    Within a partition, rows that agree in `cluster_by` share their files.
     """
 
-    partition: Column | None = None
+    partition: Column | Mapping[str, Column] | None = None
+    cluster_by: Sequence[Column | str] = ()
     sort_by: Sequence[Column | str] = ()
     bloom_filters: Sequence[str] = ()
 
     @property
     def label(self) -> Column:
         """A row's partition as text, never null."""
-        partition = F.lit(None) if self.partition is None else self.partition
-        return F.coalesce(partition.cast("string"), F.lit(OTHER))
+        is_faceted = isinstance(self.partition, Mapping)
+        facets = self.partition.values() if is_faceted else [F.lit(self.partition)]
+        return F.concat_ws(_FACET_SEPARATOR, *map(_as_label, facets))
+
+    def labels_within(self, labels: Sequence[str], bounds: DataFrame) -> list[str]:
+        """The labels that a lookup must open. `bounds` has its least and its greatest values."""
+        facets = [name for name in self.partition if name in bounds.columns]
+        least, greatest = bounds.select(*[_as_label(self.partition[n]) for n in facets]).collect()
+
+        def is_within(label: str) -> bool:
+            parts = dict(zip(self.partition, label.split(_FACET_SEPARATOR)))
+            return all(low <= parts[n] <= high for n, low, high in zip(facets, least, greatest))
+
+        return list(filter(is_within, labels))
 
     def write(self, df: DataFrame, path: str) -> None:
-        """Write `df` to a new folder. A large partition is shared among many tasks and files."""
-        rows = df.withColumn(PARTITION, self.label)
-        if self.sort_by:
-            order = [PARTITION, *self.sort_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
-            rows = rows.hint("rebalance", PARTITION)
+        """Write `df` to a new folder, in one pass. A large partition is shared among many files."""
+        rows = df.withColumn(PARTITION, self.label).hint("rebalance", PARTITION, *self.cluster_by)
         options = {f"parquet.bloom.filter.enabled#{name}": True for name in self.bloom_filters}
         options["parquet.bloom.filter.adaptive.enabled"] = True
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(PARTITION, *self.sort_by)
+            options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
         rows.write.options(**options).parquet(path, partitionBy=PARTITION, compression="snappy")
 
 
+def _as_label(facet: Column) -> Column:
+    return F.coalesce(facet.cast("string"), F.lit(OTHER))
+
+
+def by_key(key: str, *then: str) -> Layout:
+    """One partition whose files are quick to search for a few values of `key`."""
+    return Layout(cluster_by=[key], sort_by=[key, *then], bloom_filters=[key])
+
+
 def by_category(column: str, catalog: Sequence[str]) -> Column:
-    """A partition per catalog value, and one for all other values."""
-    return F.when(F.col(column).isin(*catalog), F.col(column))
+    """A partition per catalog value, named in ASCII, and one for all other values."""
+    return F.when(F.col(column).isin(*catalog), F.regexp_replace(column, r"\W", "_"))
+
+
+def by_digest(column: str) -> Column:
+    """Sixteen partitions for a column whose values no catalog lists."""
+    return F.substring(F.md5(column), 1, 1)
 
 
 def by_period(time: Column | str, grain: str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ from carelake import filesystem
 from carelake.operators.rows import empty_frame
 from carelake.sinks.layout import PARTITION, Layout
 
+_COMPACTION = "compaction"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -42,11 +44,23 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.layout = layout or Layout()
+        self._known_commits = 0
 
     def applied_batches(self) -> Iterator[str]:
         """The names of the committed batches, newest first."""
-        for number in reversed(range(self._next_number())):
-            yield self._commit(number=number).batch
+        batches = (self._numbered(number).batch for number in reversed(range(self.commits())))
+        return (batch for batch in batches if batch != _COMPACTION)
+
+    def commits(self) -> int:
+        """The number of commits. They are numbered without gaps, so a few probes find the last."""
+        step = 1
+        while step:
+            if filesystem.exists(self.spark, self._commit_file(self._known_commits + step - 1)):
+                self._known_commits += step
+                step *= 2
+            else:
+                step //= 2
+        return self._known_commits
 
     def has_applied(self, batch: str) -> bool:
         """Whether a batch of that name was committed."""
@@ -54,7 +68,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything was committed."""
-        return self._commit() is not None
+        return self.commits() > 0
 
     def partitions(self) -> list[str]:
         """The labels of the partitions that hold rows."""
@@ -98,15 +112,17 @@ class StoredTable:
         """Add the rows of `df`."""
         self._write(df, batch)
 
-    def compact(self, max_writes: int = 100) -> None:
-        """Rewrite the partitions that more than `max_writes` appends have left in small files."""
+    def compact(
+        self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_writes: int = 100
+    ) -> None:
+        """Rewrite, through `combine`, the partitions that many appends have left in small files."""
         current = self._current_partitions()
         if scattered := [label for label in current if len(current[label]) > max_writes]:
-            self._write(self.read(scattered), "compaction", replaced=scattered, changed=())
+            self._write(combine(self.read(scattered)), _COMPACTION, scattered)
 
     def superseded_folders(self) -> list[str]:
         """The data folders of earlier writes that the current table does not use."""
-        unfinished_from, current = f"{self._next_number():08d}", self._current_partitions()
+        unfinished_from, current = f"{self.commits():08d}", self._current_partitions()
         return [
             self._folder(write, label)
             for write in filesystem.list_names(self.spark, f"{self.path}/data")
@@ -123,34 +139,31 @@ class StoredTable:
         ]
         return self._scan(commit, folders)
 
-    def _write(
-        self,
-        df: DataFrame,
-        batch: str,
-        replaced: Collection[str] = (),
-        layout: Layout | None = None,
-        changed: Collection[str] | None = None,
-    ) -> None:
-        number, current = self._next_number(), self._current_partitions()
+    def _write(self, df: DataFrame, batch: str, replaced: Collection[str] = ()) -> None:
+        number, current = self.commits(), self._current_partitions()
         write = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        (layout or self.layout).write(df, f"{self.path}/data/{write}")
+        self.layout.write(df, f"{self.path}/data/{write}")
 
         kept = {label: writes for label, writes in current.items() if label not in replaced}
         added = {label: [*kept.get(label, ()), write] for label in self._labels_written(write)}
-        changed = {*replaced, *added} if changed is None else changed
-        commit = Commit(number, batch, df.schema.jsonValue(), kept | added, write, sorted(changed))
-        commit_file = f"{self.path}/commits/{number:08d}-{batch}.json"
-        filesystem.create_text(self.spark, commit_file, json.dumps(asdict(commit)))
-
-    def _commit(self, batch: str = "*", number: int | None = None) -> Commit | None:
-        """The latest commit, or the latest with the given batch name or number."""
-        digits = "?" * 8 if number is None else f"{number:08d}"
-        path = filesystem.last_match(self.spark, f"{self.path}/commits/{digits}-{batch}.json")
-        return Commit(**json.loads(filesystem.read_text(self.spark, path))) if path else None
-
-    def _next_number(self) -> int:
-        commit = self._commit()
-        return commit.number + 1 if commit else 0
+        changed = sorted({*replaced, *added})
+        commit = Commit(number, batch, df.schema.jsonValue(), kept | added, write, changed)
+        filesystem.make_folder(self.spark, f"{self.path}/batches/{batch}/{number:08d}")
+        filesystem.create_text(self.spark, self._commit_file(number), json.dumps(asdict(commit)))
+
+    def _commit(self, batch: str | None = None) -> Commit | None:
+        """The latest commit, or a batch's. A batch notes each number that it tries to commit as."""
+        if batch is None:
+            return self._numbered(commits - 1) if (commits := self.commits()) else None
+        tried = map(int, filesystem.list_names(self.spark, f"{self.path}/batches/{batch}")[::-1])
+        made = (self._numbered(number) for number in tried if number < self.commits())
+        return next((commit for commit in made if commit.batch == batch), None)
+
+    def _numbered(self, number: int) -> Commit:
+        return Commit(**json.loads(filesystem.read_text(self.spark, self._commit_file(number))))
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/commits/{number:08d}.json"
 
     def _current_partitions(self) -> dict[str, list[str]]:
         commit = self._commit()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.cleaning.tables import clean_app_events
+from carelake.cleaning.tables import CALL_RULES, clean_app_events
 from carelake.functions.service import service_kpis
 from carelake.lake import Lake, table_path
 from carelake.operators.sampling import stratified_sample
@@ -34,8 +34,8 @@ def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     complaints = lake.valid_complaints(up_to="fecha_cierre")
     routes = {
-        "app": lake.app_logs().select("id_cliente", "timestamp"),
-        "call": lake.calls().select("id_cliente", "fecha_llamada"),
+        "app": lake.app_logs_with_copies().select("id_cliente", "timestamp"),
+        "call": CALL_RULES.clean_rows(lake.raw("call_center"))["id_cliente", "fecha_llamada"],
         "complaint": complaints.select("id_cliente", "fecha_apertura"),
     }
     return audiences.route_overlap({r: df.toDF("id_cliente", "at") for r, df in routes.items()})

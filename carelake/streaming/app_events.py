@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from carelake.cleaning.tables import APP_LOG_RULES
 from carelake.functions.times import MINUTE, shift
 from carelake.operators.joins import anti_join, semi_join
 from carelake.operators.temporal import merge_intervals
-from carelake.sinks.layout import OTHER, Layout
+from carelake.sinks.layout import Layout
 from carelake.sinks.stored_table import StoredTable
 from carelake.streaming.job import EventJob
 
@@ -45,8 +47,8 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
 class AppSessions(EventJob):
     """Groups app events into visits. A late event may extend a visit or merge two.
 
-    The few sessions that cross from one period into another are kept in a partition of their
-    own. So a session of any length is found by reading that and the periods around an event.
+    A partition is named after its sessions' first and last period. So a session of any length is
+    found by reading only the partitions that reach into the periods around an event.
     """
 
     event_key = ("id_log",)
@@ -58,8 +60,8 @@ class AppSessions(EventJob):
     @property
     def sessions(self) -> StoredTable:
         """The result table."""
-        period = self.period("session_start")
-        return self.table("sessions", F.when(period == self.period("session_end"), period))
+        span = F.concat_ws("_", self.period("session_start"), self.period("session_end"))
+        return self.table("sessions", span)
 
     def prepare(self, raw_logs: DataFrame) -> DataFrame:
         clean = APP_LOG_RULES.clean_rows(raw_logs)
@@ -78,9 +80,9 @@ class AppSessions(EventJob):
             F.col("evento").eqNullSafe(CHAT_EVENT).cast("long").alias("chats"),
         )
         reach = [shift("session_start", side * SESSION_GAP_SECONDS) for side in (-1, 1)]
-        nearby = visits.select(F.explode(F.array(*reach)).alias("session_start"))
-        periods = sessions.partitions_of(nearby.withColumn("session_end", F.col("session_start")))
-        touched = [*periods, OTHER]
+        nearby = visits.select(F.explode(F.array(*reach)).alias("timestamp"))
+        periods = self.events.partitions_of(nearby)
+        touched = [span for span in sessions.partitions() if _reaches_into(span, periods)]
 
         stored = sessions.read(touched, if_new=visits.schema)
         merged = merge_sessions(visits.unionByName(semi_join(stored, visits, "id_cliente")))
@@ -89,3 +91,8 @@ class AppSessions(EventJob):
 
     def result(self) -> DataFrame:
         return self.sessions.read()
+
+
+def _reaches_into(span: str, periods: list[str]) -> bool:
+    first, last = span.split("_")
+    return bisect.bisect_left(periods, first) < bisect.bisect_right(periods, last)

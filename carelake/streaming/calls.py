@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from carelake.catalogs import ABANDONED
 from carelake.cleaning.tables import CALL_RULES
 from carelake.functions.times import HOUR, seconds_between, shift
-from carelake.incremental.merge import merge_totals
+from carelake.incremental.merge import merge_totals, replace_groups
 from carelake.operators.joins import semi_join
 from carelake.operators.rows import require_not_null
 from carelake.operators.temporal import with_events_in_range
 from carelake.session import materialize
-from carelake.sinks.keyed_table import KeyedTable
 from carelake.sinks.stored_table import StoredTable
 from carelake.streaming.faults import arriving_faults
 from carelake.streaming.job import EventJob
@@ -36,7 +35,7 @@ class CallWaits(EventJob):
     @property
     def windows(self) -> StoredTable:
         """The result table."""
-        return self.table("windows", self.period("window_start"))
+        return self.totals("windows", "window_start")
 
     def prepare(self, raw_calls: DataFrame) -> DataFrame:
         timed = require_not_null(CALL_RULES.clean_rows(raw_calls), ["fecha_llamada"])
@@ -79,9 +78,9 @@ class CallsAfterFault(EventJob):
         return self.table("events", F.col("period"))
 
     @property
-    def matches(self) -> KeyedTable:
+    def matches(self) -> StoredTable:
         """The result table. Reports only ever add up, so a matched call never has to go."""
-        return self.keyed_table("matches", "id_atencion")
+        return self.table("matches", self.period("fecha_llamada"))
 
     def prepare(self, raw_calls: DataFrame, raw_logs: DataFrame) -> DataFrame:
         columns = ("is_call", "record_id", "id_cliente", "at", "period")
@@ -100,7 +99,7 @@ class CallsAfterFault(EventJob):
         if not self.matches.has_applied(batch):
             logged = self.events.read(self.events.changed_by(batch))
             related = semi_join(logged, self.events.written_by(batch), "id_cliente", "period")
-            self.matches.upsert(_match_calls(materialize(related)), batch)
+            replace_groups(self.matches, _match_calls(materialize(related)), "id_atencion", batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()

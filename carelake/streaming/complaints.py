@@ -11,40 +11,53 @@ from carelake.cleaning.rules import survivors
 from carelake.functions.times import instant, parse_timestamp
 from carelake.incremental.complaints import ComplaintKpiStore
 from carelake.incremental.merge import merge_totals
+from carelake.operators.dedup import drop_copies
+from carelake.operators.joins import anti_join, rows_of_batch_keys, semi_join
 from carelake.operators.rows import nan_to_null, require_not_null
 from carelake.quality.report import FAIL, PASS, WARN
-from carelake.session import cached, spread
+from carelake.session import cached
+from carelake.sinks.layout import by_key
 from carelake.sinks.stored_table import StoredTable
 from carelake.sources.records import accepted_records, parse_source, refused_input
-from carelake.streaming.job import EventJob, StreamJob
+from carelake.streaming.job import GRAIN, EventJob, StreamJob
 
 
 class ComplaintFiles(StreamJob):
     """The valid complaints of all CSV files delivered so far; takes rows of `archivos_crm`.
 
-    A later file can bring a new survivor for a complaint, valid or not. So the table keeps each
-    complaint's raw survivor, and the row-by-row cleaning is applied when it is read.
+    A later file can bring a new survivor for a complaint, valid or not. So each batch adds its own
+    raw survivors to the table, and the choice among them and the cleaning are made when it is read.
+    The ledger `files` sees to it that a path takes effect once, however often it is delivered.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str, grain: str = GRAIN):
         super().__init__(spark, folder, grain)
-        self.survivors = self.keyed_table("survivors", "id_reclamo")
+        self.files = StoredTable(spark, f"{folder}/files", by_key("ruta"))
+        self.survivors = self.table("survivors")
         self.rejected = self.table("rejected")
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return files.where(F.col("fuente") == "reclamos")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        with cached(parse_source(spread(rows), "reclamos")) as parsed:
+        if not self.files.has_applied(batch):
+            paths = rows.select("ruta").distinct()
+            seen = rows_of_batch_keys(self.files.read(if_new=paths.schema), paths, "ruta")
+            self.files.append(anti_join(paths, seen, "ruta"), batch)
+        new = drop_copies(semi_join(rows, self.files.written_by(batch), "ruta"), "ruta")
+        with cached(parse_source(new, "reclamos")) as parsed:
             if not self.rejected.has_applied(batch):
                 self.rejected.append(refused_input(parsed), batch)
-            records = require_not_null(accepted_records(parsed), ["id_reclamo"])
-            arrived = records.withColumn("copies", F.lit(1).cast("long"))
-            self.survivors.merge(arrived, _survivors_with_copies, batch)
+            if not self.survivors.has_applied(batch):
+                records = require_not_null(accepted_records(parsed), ["id_reclamo"])
+                arrived = records.withColumn("copies", F.lit(1).cast("long"))
+                self.survivors.append(_survivors_with_copies(arrived), batch)
+        self.files.compact()
         self.rejected.compact()
+        self.survivors.compact(_survivors_with_copies)
 
     def result(self) -> DataFrame:
-        return COMPLAINT_RULES.clean_rows(self.survivors.read())
+        return COMPLAINT_RULES.clean_rows(_survivors_with_copies(self.survivors.read()))
 
 
 def _survivors_with_copies(records: DataFrame) -> DataFrame:
@@ -55,9 +68,9 @@ def _survivors_with_copies(records: DataFrame) -> DataFrame:
 class ComplaintKpis(StreamJob):
     """Service KPIs per channel from the change feed, where later changes correct earlier ones."""
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str, grain: str = GRAIN):
         super().__init__(spark, folder, grain)
-        self.store = ComplaintKpiStore(spark, folder, grain)
+        self.store = ComplaintKpiStore(spark, folder)
         self.channels = self.table("channel_kpis")
 
     def prepare(self, changes: DataFrame) -> DataFrame:
@@ -97,7 +110,7 @@ class QualityMonitor(EventJob):
     @property
     def report(self) -> StoredTable:
         """The result table."""
-        return self.table("report", self.period("change_day"))
+        return self.totals("report", "change_day")
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         outcomes = [

@@ -4,21 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelake.analytics.app_usage import with_fault_details
 from carelake.catalogs import FAULT_EVENT
 from carelake.cleaning.tables import APP_LOG_RULES
 from carelake.functions.times import DAY, MINUTE, shift, time_slot
+from carelake.incremental.merge import replace_groups
 from carelake.operators.dedup import dedup_by_key, top_per_group
-from carelake.operators.joins import lookup, semi_join
+from carelake.operators.joins import anti_join, lookup, semi_join
 from carelake.operators.temporal import with_events_in_range
 from carelake.session import materialize
-from carelake.sinks.keyed_table import KeyedTable
 from carelake.sinks.stored_table import StoredTable
-from carelake.streaming.job import EventJob
+from carelake.streaming.job import GRAIN, EventJob
 
 ALERT_FROM_FAULTS = 3
 
+_ALERTS = (
+    StructType()
+    .add("id_log", "string")
+    .add("id_cliente", "string")
+    .add("alert_at", "timestamp")
+    .add("recent_faults", "long")
+)
+
 
 def arriving_faults(raw_logs: DataFrame) -> DataFrame:
     """The clean fault reports among arriving app events, copies included."""
@@ -28,17 +37,15 @@ def arriving_faults(raw_logs: DataFrame) -> DataFrame:
 class FaultWindows(EventJob):
     """Fault reports per clock hour and region of the customer, to notice outages.
 
-    Distinct customers cannot be added up, so the hours that a batch touches are recounted.
+    Distinct customers cannot be added up, so the periods that a batch touches are recounted.
     """
 
     event_key = ("id_log",)
 
-    def __init__(
-        self, spark: SparkSession, folder: str, customers: DataFrame, grain: str = "month"
-    ):
+    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, grain: str = GRAIN):
         super().__init__(spark, folder, grain)
         self._regions = materialize(customers.select("id_cliente", "region"))
-        self.hours = self.keyed_table("hours", "window_start")
+        self.hours = self.totals("hours", "window_start")
 
     @property
     def events(self) -> StoredTable:
@@ -55,8 +62,7 @@ class FaultWindows(EventJob):
     def update(self, batch: str) -> None:
         if not self.hours.has_applied(batch):
             recounted = _hourly_faults(self.events.read(self.events.changed_by(batch)))
-            arrived = self.events.written_by(batch)
-            self.hours.upsert(semi_join(recounted, arrived, "window_start"), batch)
+            replace_groups(self.hours, recounted, "window_start", batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -75,7 +81,7 @@ class FaultAlerts(EventJob):
 
     A late report changes the counts of the next 24 hours only, but through the pauses it can shift
     all later alerts. So the few reports that qualify are kept as `candidates`, and a customer's
-    alerts are chosen again from those.
+    alerts are chosen again from the earliest candidate that a batch has changed.
     """
 
     event_key = ("id_log",)
@@ -85,30 +91,54 @@ class FaultAlerts(EventJob):
         return self.table("reports", self.period("day"))
 
     @property
-    def candidates(self) -> KeyedTable:
+    def candidates(self) -> StoredTable:
         """The reports that would raise an alert if there were no pause."""
-        return self.keyed_table("candidates", "id_log")
+        return self.table("candidates", self.period("alert_at"))
 
     @property
-    def alerts(self) -> KeyedTable:
+    def alerts(self) -> StoredTable:
         """The result table."""
-        return self.keyed_table("alerts", "id_cliente")
+        return self.table("alerts", self.period("alert_at"))
 
     def prepare(self, raw_logs: DataFrame) -> DataFrame:
         day = F.to_date("timestamp").alias("day")
         return arriving_faults(raw_logs).select("id_log", "id_cliente", "timestamp", day)
 
     def update(self, batch: str) -> None:
-        arrived = self.events.written_by(batch)
         if not self.candidates.has_applied(batch):
-            self.candidates.upsert(self._candidates_near(arrived), batch)
+            near = self._candidates_near(self.events.written_by(batch))
+            replace_groups(self.candidates, near.withColumn("batch", F.lit(batch)), "id_log", batch)
         if not self.alerts.has_applied(batch):
-            theirs = semi_join(self.candidates.read(), arrived, "id_cliente")
-            self.alerts.upsert(space_out(theirs), batch)
+            changed = self.candidates.written_by(batch).where(F.col("batch") == batch)
+            since = changed.groupBy("id_cliente").agg(F.min("alert_at").alias("since"))
+            self._choose_again(materialize(since), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _choose_again(self, since: DataFrame, batch: str) -> None:
+        """Restart each customer from the alert, if any, whose pause reaches up to `since`."""
+        pause_from = shift("since", -DAY)
+        periods = self.alerts.partitions_of(since.select(pause_from.alias("alert_at")))
+
+        def onwards(table: StoredTable, start: Column) -> DataFrame:
+            later = [label for label in table.partitions() if periods and label >= periods[0]]
+            theirs = lookup(table.read(later, if_new=_ALERTS), since, "id_cliente", "inner")
+            return theirs.where(F.col("alert_at") >= start).drop("batch")
+
+        before = onwards(self.alerts, pause_from)
+        pausing = before.where(F.col("alert_at") < F.col("since"))
+        offered = pausing.unionByName(onwards(self.candidates, F.col("since")))
+        before, after = before.drop("since"), space_out(materialize(offered.drop("since")))
+        both = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        netted = both.groupBy(*after.columns).agg(F.sum("sign").alias("sign"))
+        differences = materialize(netted.where("sign != 0"))
+
+        touched = self.alerts.partitions_of(differences)
+        others = anti_join(self.alerts.read(touched, if_new=_ALERTS), differences, "id_log")
+        added = differences.where("sign > 0").drop("sign")
+        self.alerts.replace(others.unionByName(added), batch, touched)
+
     def _candidates_near(self, arrived: DataFrame) -> DataFrame:
         """The candidates on a new report's day and the next, which also need the day before."""
 

@@ -11,20 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from carelake import filesystem
 from carelake.operators.dedup import drop_copies
 from carelake.session import cached, configure, scratch_space
-from carelake.sinks.keyed_table import KeyedTable
 from carelake.sinks.layout import Layout, by_period
 from carelake.sinks.stored_table import StoredTable
 
+GRAIN = "day"
+
 
 class StreamJob(ABC):
     """A job whose tables and stream checkpoint live together in `folder`.
 
     The tables know a batch by its number in the checkpoint, so keep or discard both together.
-    `grain` is the period that tables are partitioned by. Choose `day` once a month of data is
-    more than a micro-batch should read; an existing folder keeps the grain it began with.
+    `grain` is the period that tables are partitioned by, and so what a late row makes a
+    micro-batch read. An existing folder keeps the grain it began with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str, grain: str = GRAIN):
         self.spark = configure(spark)
         self.folder = folder
         self.grain = filesystem.remember(spark, f"{folder}/grain", grain)
@@ -70,9 +71,9 @@ class StreamJob(ABC):
         """One of the job's stored tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}", Layout(partition))
 
-    def keyed_table(self, name: str, key: str) -> KeyedTable:
-        """One of the job's tables whose rows are replaced by key."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", key)
+    def totals(self, name: str, time: str) -> StoredTable:
+        """One of the job's tables whose size is set by the calendar and not by the traffic."""
+        return self.table(name, by_period(time, "quarter"))
 
 
 class EventJob(StreamJob):

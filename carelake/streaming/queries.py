@@ -1,6 +1,6 @@
 """The streaming jobs, run over a folder of landed tables until they have caught up.
 
-Given the same `out_dir` again, a job resumes from its checkpoint and takes only new files.
+Given the same `out_dir` again, a job resumes from its checkpoint and takes only what is new.
 """
 
 from __future__ import annotations
@@ -16,82 +16,82 @@ from carelake.streaming.app_events import AppSessions, CleanAppLogs
 from carelake.streaming.calls import CallsAfterFault, CallWaits
 from carelake.streaming.complaints import ComplaintFiles, ComplaintKpis, QualityMonitor
 from carelake.streaming.faults import FaultAlerts, FaultWindows
-from carelake.streaming.job import StreamJob
+from carelake.streaming.job import GRAIN, StreamJob
 from carelake.streaming.replay import replay_table
 
 REPLAY_BATCHES = 3
 
 
 def _catch_up(
-    make_job: Callable[..., StreamJob], lake: Lake, out_dir: str | None, *tables: str
+    make_job: Callable[..., StreamJob], lake: Lake, out_dir: str | None, grain: str, *tables: str
 ) -> DataFrame:
     folder = out_dir or work_folder(lake.spark, "stream")
-    job = make_job(lake.spark, folder, grain=lake.partition_grain(tables[0]))
+    job = make_job(lake.spark, folder, grain=grain)
     staging_dir = f"{job.folder}/replay"
     return job.catch_up(*[replay_table(lake, name, staging_dir, REPLAY_BATCHES) for name in tables])
 
 
 def stream_clean_app_logs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grain: str = GRAIN
 ) -> DataFrame:
     """Clean app events as they arrive, and append each once to a table arranged by day."""
-    return _catch_up(CleanAppLogs, Lake(spark, data_dir), out_dir, "logs_app_raw")
+    return _catch_up(CleanAppLogs, Lake(spark, data_dir), out_dir, grain, "logs_app_raw")
 
 
 def stream_app_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grain: str = GRAIN
 ) -> DataFrame:
     """Group app events into visits, and count the faults and support chats in each."""
-    return _catch_up(AppSessions, Lake(spark, data_dir), out_dir, "logs_app_raw")
+    return _catch_up(AppSessions, Lake(spark, data_dir), out_dir, grain, "logs_app_raw")
 
 
 def stream_fault_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grain: str = GRAIN
 ) -> DataFrame:
     """Hourly fault reports per region, corrected as late reports arrive."""
     lake = Lake(spark, data_dir)
     make_job = partial(FaultWindows, customers=lake.customers())
-    return _catch_up(make_job, lake, out_dir, "logs_app_raw")
+    return _catch_up(make_job, lake, out_dir, grain, "logs_app_raw")
 
 
 def stream_fault_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grain: str = GRAIN
 ) -> DataFrame:
     """Alert when a customer reports three faults within a day, at most once per day."""
-    return _catch_up(FaultAlerts, Lake(spark, data_dir), out_dir, "logs_app_raw")
+    return _catch_up(FaultAlerts, Lake(spark, data_dir), out_dir, grain, "logs_app_raw")
 
 
 def stream_call_wait_sliding(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grain: str = GRAIN
 ) -> DataFrame:
     """Call-centre waiting and abandonment over the last hour, moving every quarter of an hour."""
-    return _catch_up(CallWaits, Lake(spark, data_dir), out_dir, "call_center_raw")
+    return _catch_up(CallWaits, Lake(spark, data_dir), out_dir, grain, "call_center_raw")
 
 
 def stream_calls_after_fault(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grain: str = GRAIN
 ) -> DataFrame:
     """Match incoming calls with faults that the same customer has just reported in the app."""
     lake = Lake(spark, data_dir)
-    return _catch_up(CallsAfterFault, lake, out_dir, "call_center_raw", "logs_app_raw")
+    return _catch_up(CallsAfterFault, lake, out_dir, grain, "call_center_raw", "logs_app_raw")
 
 
 def stream_complaint_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the clean complaint table current from CSV files as they are delivered."""
-    return _catch_up(ComplaintFiles, Lake(spark, data_dir), out_dir, "archivos_crm")
+    return _catch_up(ComplaintFiles, Lake(spark, data_dir), out_dir, GRAIN, "archivos_crm")
 
 
 def stream_complaint_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Live service KPIs per channel from the change feed."""
-    return _catch_up(ComplaintKpis, Lake(spark, data_dir), out_dir, "reclamos_cambios")
+    return _catch_up(ComplaintKpis, Lake(spark, data_dir), out_dir, GRAIN, "reclamos_cambios")
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grain: str = GRAIN
 ) -> DataFrame:
     """The status of each row-level quality rule per day of the change feed."""
-    return _catch_up(QualityMonitor, Lake(spark, data_dir), out_dir, "reclamos_cambios")
+    return _catch_up(QualityMonitor, Lake(spark, data_dir), out_dir, grain, "reclamos_cambios")

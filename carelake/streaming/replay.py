@@ -16,16 +16,22 @@ def replay_table(lake: Lake, name: str, staging_dir: str, batches: int) -> DataF
     """A file stream that delivers the table in about `batches` micro-batches, more if it is huge.
 
     A table that is a folder is streamed in place, so files added later arrive too. Spark cannot
-    stream a single file, so such a table is first copied into `staging_dir` in pieces, once.
+    stream a single file, so each call copies such a table's new rows into `staging_dir` in pieces.
     """
     spark, table = lake.spark, lake.table(name)
     path = table_path(lake.data_dir, name)
     if not filesystem.is_folder(spark, path):
         path = table_path(staging_dir, name)
-        if not filesystem.exists(spark, f"{path}/_SUCCESS"):
-            rows_per_file = math.ceil(table.count() / batches)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
+        _stage_new_rows(table, path, batches)
     batches = max(batches, math.ceil(filesystem.size_bytes(spark, path) / MAX_BATCH_BYTES))
     files = len(filesystem.list_names(spark, path))
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(path)
+
+
+def _stage_new_rows(table: DataFrame, path: str, files: int) -> None:
+    spark = table.sparkSession
+    is_resumed = filesystem.exists(spark, f"{path}/_SUCCESS")
+    new = table.exceptAll(spark.read.schema(table.schema).parquet(path)) if is_resumed else table
+    if (rows := new.count()) or not is_resumed:
+        new.write.option("maxRecordsPerFile", math.ceil(rows / files)).parquet(path, mode="append")

@@ -12,11 +12,13 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake import filesystem
 from carelake.lake import TABLE_SCHEMAS
 from carelake.operators.skew import HOT_KEY_ROWS
+from carelake.sinks.stored_table import StoredTable
 from carelake.sql_definitions import load_sql
 
 # Small tables take the paths of large ones: keys are hot, and no side of a join is small.
@@ -29,6 +31,8 @@ AS_IF_LARGE = {
 
 def supplied(scale: str) -> str:
     """The folder of the supplied tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -129,3 +133,16 @@ def stop_before_commit(number: int):
 
     with mock.patch.object(filesystem, "create_text", create_or_stop):
         yield
+
+
+@contextlib.contextmanager
+def folders_read():
+    """Collect the table name and partition label of every stored folder that is opened."""
+    scan, opened = StoredTable._scan, set()
+
+    def note_and_scan(table, commit, folders):
+        opened.update((Path(table.path).name, folder.rpartition("=")[2]) for folder in folders)
+        return scan(table, commit, folders)
+
+    with mock.patch.object(StoredTable, "_scan", note_and_scan):
+        yield opened

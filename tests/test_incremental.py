@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from carelake import schemas
@@ -35,8 +36,8 @@ def test_batches_may_come_backwards_and_twice(spark, awkward_dir, tmp_path):
 
     assert_same_table(store.complaints(), defined("current_complaints", awkward_dir))
     assert_same_table(store.daily_kpis(), defined("current_daily_kpis", awkward_dir))
-    assert_same_table(history.versions.read(), defined("customer_plan_history", awkward_dir))
-    assert list(store.states.applied_batches()) == ["b_again", "a", "b", "initial"]
+    assert_same_table(history.versions(), defined("customer_plan_history", awkward_dir))
+    assert list(store.changes.applied_batches()) == ["b_again", "a", "b"]
 
 
 @pytest.mark.parametrize(
@@ -78,6 +79,30 @@ def test_only_touched_periods_are_rewritten_and_deletions_stick(spark, tmp_path)
     assert rows(store.complaints().select("id_reclamo", "last_change")) == [("R1", 1), ("R3", None)]
 
 
+def test_a_batch_writes_the_same_against_a_table_ten_times_as_large(spark, tmp_path):
+    feed = [change(n, hour=1, id_reclamo=f"R{n}", csat_score=1.0) for n in range(20)]
+
+    def rows_written(size: int) -> int:
+        raw, out = [complaint(f"R{n}") for n in range(size)], tmp_path / f"out{size}"
+        queries.kpi_incremental_refresh(spark, write_lake(tmp_path, reclamos_raw=raw), str(out))
+        before = set(out.rglob("*.parquet"))
+        data_dir = write_lake(tmp_path, reclamos_cambios=feed)
+        kpis = queries.kpi_incremental_refresh(spark, data_dir, str(out), batches=1)
+        assert rows(kpis.select("complaints", "csat_avg")) == [(size, (4 * size - 60) / size)]
+        return sum(pq.read_metadata(file).num_rows for file in set(out.rglob("*.parquet")) - before)
+
+    assert rows_written(50) == rows_written(500) == len(feed) + 1
+
+
+def test_a_huge_score_counts_and_leaves_no_trace_once_it_is_corrected(spark, tmp_path):
+    store = ComplaintKpiStore(spark, str(tmp_path))
+    steps = [("R1", 4.1, 4.1), ("R2", 1e30, 5e29), ("R2", 2.1, 3.1)]
+    for number, (key, score, mean) in enumerate(steps):
+        changes = [change(number, hour=number, id_reclamo=key, csat_score=score)]
+        store.apply(frame(spark, changes, schemas.COMPLAINT_CHANGES), str(number))
+        assert rows(store.channel_kpis().select("csat_avg")) == [(mean,)]
+
+
 def test_a_later_run_takes_only_new_changes_unless_an_old_id_came_late(spark):
     def batches(ids: list[int], applied: list[str]) -> dict[str, list[tuple]]:
         feed = frame(spark, [(number,) for number in ids], "id_cambio long")

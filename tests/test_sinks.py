@@ -5,28 +5,34 @@ from __future__ import annotations
 import csv
 import json
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from carelake import filesystem
 from carelake.inspection.contents import customer_documents, table_manifest
+from carelake.operators.joins import rows_of_batch_keys
 from carelake.plans import exports
 from carelake.sinks.documents import FolderStore, batched_write, bulk_load, to_documents
 from carelake.sinks.files import csv_sink, json_array_sink, output_manifest
-from carelake.sinks.keyed_table import KeyedTable
-from carelake.sinks.layout import Layout
+from carelake.sinks.layout import Layout, by_key
 from carelake.sinks.stored_table import StoredTable
 from carelake.sources.readers import csv_scan, json_scan
 from tests.made_up import AWKWARD_TEXT, NAN, app_log, complaint, frame, write_lake
 from tests.plain_parsers import stored_rows
 from tests.support import (
+    AS_IF_LARGE,
     assert_same_rows,
     assert_same_table,
     defined,
+    executed_plan,
     records,
     rows,
+    spark_settings,
     stop_before_commit,
 )
 
@@ -99,31 +105,34 @@ def test_a_table_without_commits_cannot_be_read(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).read()
 
 
-def test_a_keyed_table_stores_only_a_batch_until_revisions_are_worth_folding(spark, tmp_path):
-    def valued(keys: range, value: int):
-        filler = F.md5(F.col("id").cast("string")).alias("filler")
-        return spark.range(keys.start, keys.stop).select("id", filler, F.lit(value).alias("value"))
+def test_commits_are_found_without_listing_them(spark, table):
+    with stop_before_commit(1), pytest.raises(OSError, match="stopped"):
+        table.append(spark.range(1), "stopped")
+    for number in range(4):
+        table.append(spark.range(0), f"batch_{number}")
 
-    def add_up(df):
-        return df.groupBy("id", "filler").agg(F.sum("value").cast("int").alias("value"))
+    reopened = StoredTable(spark, table.path)
+    with mock.patch.object(filesystem, "list_names", wraps=filesystem.list_names) as listing:
+        assert reopened.commits() == 5 and reopened.read().count() == 30
+        assert reopened.has_applied("batch_0") and not reopened.has_applied("stopped")
+    assert {Path(call.args[1]).name for call in listing.call_args_list} == {"batch_0", "stopped"}
 
-    def keys_by_value(partitions=None) -> dict[int, int]:
-        return dict(rows(table.read(partitions).groupBy("value").count()))
 
-    table = KeyedTable(spark, str(tmp_path), "id", Layout(F.col("value")))
-    table.replace(valued(range(10_000), 1), "first")
-    first_files = set(table.read().inputFiles())
+@pytest.mark.parametrize("wanted, step", [(3, "PushedFilters: [In("), (900, "BroadcastHashJoin")])
+def test_keys_are_fetched_from_sorted_files_without_a_shuffle(spark, tmp_path, wanted, step):
+    def keys(count: int):
+        return spark.range(count).select(F.md5(F.col("id").cast("string")).alias("key"))
 
-    batches = [("empty", range(0)), ("a", range(10)), ("a", range(10)), ("b", range(-5000, 5))]
-    for batch, keys in batches:
-        table.merge(valued(keys, 1), add_up, batch)
-    assert table.written_by("a").count() == 10 and first_files < set(table.read().inputFiles())
-    assert keys_by_value() == {1: 14_990, 2: 5, 3: 5} and keys_by_value(["2"]) == {2: 5}
-    assert (table.changed_by("a"), table.changed_by("b")) == (["1", "2"], ["1", "2", "3"])
+    table = StoredTable(spark, str(tmp_path), by_key("key"))
+    table.replace(keys(5000))
+    for file in tmp_path.rglob("*.parquet"):
+        stored = pq.ParquetFile(file).read()["key"].to_pylist()
+        assert stored == sorted(stored)
 
-    table.merge(valued(range(1), 1), add_up, "c")
-    assert keys_by_value() == {1: 14_990, 2: 5, 3: 4, 4: 1}
-    assert (table.partitions(), table.changed_by("c")) == (["1", "2", "3", "4"], ["3", "4"])
+    with spark_settings(spark, AS_IF_LARGE):
+        found = rows_of_batch_keys(table.read(), keys(wanted), "key")
+        assert_same_table(found, keys(wanted))
+        assert step in executed_plan(found) and "SortMergeJoin" not in executed_plan(found)
 
 
 def test_csv_keeps_every_kind_of_text(spark, tmp_path):
@@ -171,6 +180,13 @@ def test_exports_use_the_agreed_formats(spark, tmp_path):
     assert start in text
 
 
+def test_exported_payloads_keep_their_numbers_and_escapes(spark, tmp_path):
+    text = '{"intensidad_señal": -80.0,\r\n "tipo_falla": "\\\\u00f1 \\u0022 \\ud83d\\udcf5"}'
+    data_dir = write_lake(tmp_path / "in", logs_app_raw=[app_log(detalle_json=text)])
+    exported = exports.export_app_logs_json(spark, data_dir, str(tmp_path))
+    assert rows(exported.select("signal_dbm", "fault_type")) == [(None, '\\u00f1 " 📵')]
+
+
 def test_documents_have_explicit_nulls(spark, awkward_dir):
     df = frame(spark, [("", NAN, None)], "text string, score double, flag boolean")
     assert rows(to_documents(df)) == [('{"text":"","score":null,"flag":null}',)]
@@ -188,17 +204,24 @@ def test_a_bulk_load_is_batched_survives_refusals_and_replaces_the_last(spark, t
     bulk_load(df.limit(5), store, batch_size=1)
     assert bulk_load(df, store) == (11_999, 2)
 
-    sizes = store.documents().groupBy(F.input_file_name()).count().select("count")
-    assert sum(numbers(sizes)) == 11_999 and max(numbers(sizes)) == 5000
+    assert spark.read.text(store.path, recursiveFileLookup=True).count() == 11_999
+    full_batches = batched_write(to_documents(df), lambda _, batch: int(len(batch) == 5000))
+    assert full_batches.written == 2
+
+
+def test_loading_twice_leaves_one_set_of_documents(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        loaded = exports.bulk_load_documents(spark, awkward_dir, str(tmp_path))
+    assert spark.read.text(str(tmp_path), recursiveFileLookup=True).count() == loaded.count() > 0
 
 
 def test_batches_that_are_sent_again_store_nothing_twice(spark, tmp_path):
     store = FolderStore(spark, str(tmp_path), required="key")
-    writer = store.start_load()
-    for seed in (1, 2):
-        shuffled = spark.range(100).sortWithinPartitions(F.rand(seed))
-        df = shuffled.select((F.col("id") % 7).alias("key"))
-        batched_write(to_documents(df), writer, batch_size=4)
+    with store.loading() as writer:
+        for seed in (1, 2):
+            shuffled = spark.range(100).sortWithinPartitions(F.rand(seed))
+            df = shuffled.select((F.col("id") % 7).alias("key"))
+            batched_write(to_documents(df), writer, batch_size=4)
     assert_same_table(store.documents(), to_documents(df))
 
 

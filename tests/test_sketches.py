@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.analytics.queries import app_retention_cohorts
 from carelake.sketches import audiences, bloom, distributions, queries
 from tests.plain_parsers import stored_rows
-from tests.support import defined, records, rows, supplied
+from tests.support import defined, executed_plan, records, rows, supplied
 
 
 def is_near(estimate: int, truth: int, scale: int | None = None) -> bool:
@@ -161,3 +162,8 @@ def test_sample_kpis_are_within_five_standard_errors(spark, tmp_path):
             assert row[name] == pytest.approx(statistics.fmean(values), abs=error)
     weights = pq.read_table(tmp_path / "complaint_sample.parquet")["sample_weight"].to_pylist()
     assert sum(weights) == pytest.approx(sum(map(len, channels.values())))
+
+
+def test_counting_customers_needs_no_shuffle_of_the_events(spark, supplied_dir):
+    for job in (queries.approx_channel_overlap, app_retention_cohorts):
+        assert "hashpartitioning(id_log" not in executed_plan(job(spark, supplied_dir))

@@ -11,14 +11,21 @@ from pyspark.errors import StreamingQueryException
 
 from carelake import schemas
 from carelake.lake import TABLE_SCHEMAS, Lake
+from carelake.streaming import queries
 from carelake.streaming.app_events import AppSessions, CleanAppLogs
 from carelake.streaming.calls import CallsAfterFault, CallWaits
 from carelake.streaming.complaints import ComplaintFiles, ComplaintKpis, QualityMonitor
 from carelake.streaming.faults import FaultAlerts, FaultWindows
-from carelake.streaming.queries import stream_clean_app_logs, stream_complaint_files
-from tests.made_up import app_log, arrow_table, complaint, crm_file, frame
+from tests.made_up import app_log, arrow_table, call, complaint, crm_file, frame, write_lake
 from tests.plain_parsers import landed_records
-from tests.support import assert_same_rows, assert_same_table, defined, rows, stop_before_commit
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    defined,
+    folders_read,
+    rows,
+    stop_before_commit,
+)
 
 JOBS = {
     "app_logs_by_day": (CleanAppLogs, ["logs_app_raw"]),
@@ -71,7 +78,7 @@ def test_complaint_files_give_the_valid_complaints_of_all_records(spark, data_di
         "valid_complaints", data_dir, reclamos_raw=arrow_table(landed, schemas.COMPLAINTS)
     )
     expected = [(*row, ids.count(row[0])) for row in rows(valid)]
-    assert_same_rows(stream_complaint_files(spark, data_dir), expected)
+    assert_same_rows(queries.stream_complaint_files(spark, data_dir), expected)
 
 
 def test_a_later_file_can_remove_a_complaint_and_counts_once(spark, tmp_path):
@@ -124,7 +131,7 @@ def test_files_added_to_a_landed_folder_arrive_on_the_next_run(spark, tmp_path):
     for number, ids in enumerate([["L1", "L2"], ["L2", "L3"]]):
         logs = arrow_table([app_log(id_log) for id_log in ids], schemas.APP_LOGS)
         pq.write_table(logs, landed / f"{number}.parquet")
-        result = stream_clean_app_logs(spark, str(tmp_path), str(tmp_path / "job"))
+        result = queries.stream_clean_app_logs(spark, str(tmp_path), str(tmp_path / "job"))
     assert rows(result.select("id_log")) == [("L1",), ("L2",), ("L3",)]
 
 
@@ -133,3 +140,41 @@ def test_a_folder_keeps_the_grain_it_began_with(spark, tmp_path):
         job = CleanAppLogs(spark, str(tmp_path), grain)
         report_at(spark, job, grain, "03-15 10:00:00")
     assert job.events.partitions() == ["2025-03-15"] and job.result().count() == 1
+
+
+def test_a_single_file_that_has_grown_reaches_a_resumed_stream(spark, tmp_path):
+    for size in (2, 3, 3):
+        data_dir = write_lake(tmp_path, call_center_raw=[call(f"A{n}") for n in range(size)])
+        windows = queries.stream_call_wait_sliding(spark, data_dir, str(tmp_path / "job"))
+        assert rows(windows.select("calls")) == [(size,)] * 4
+
+
+def test_a_file_that_is_delivered_again_takes_effect_once(spark, tmp_path):
+    landed = tmp_path / "archivos_crm.parquet"
+    landed.mkdir()
+    files = arrow_table([crm_file("reclamos", [complaint()])] * 2, schemas.CRM_FILES)
+    for name in ("first", "again"):
+        pq.write_table(files, landed / f"{name}.parquet")
+        result = queries.stream_complaint_files(spark, str(tmp_path), str(tmp_path / "job"))
+        assert rows(result.select("copies")) == [(1,)]
+
+
+@pytest.mark.parametrize(
+    "job, definition",
+    [
+        (queries.stream_app_sessions, "app_sessions"),
+        (queries.stream_fault_windows, "hourly_faults"),
+        (queries.stream_fault_alerts, "fault_alerts"),
+    ],
+)
+def test_a_late_event_opens_no_day_before_its_reach(spark, tmp_path, job, definition):
+    times = [f"2025-03-{day} {time}" for day in range(10, 20) for time in ("0:5:0", "23:55:0")]
+    logs = [app_log(time, timestamp=time) for time in [*times, "2025-03-17 12:00:00"]]
+    job(spark, write_lake(tmp_path, logs_app_raw=logs[:-1]), str(tmp_path / "job"))
+
+    with folders_read() as opened:
+        result = job(spark, write_lake(tmp_path, logs_app_raw=logs), str(tmp_path / "job"))
+
+    assert_same_table(result, defined(definition, str(tmp_path)))
+    assert min(label for table, label in opened if table != "hours") >= "2025-03-16"
+    assert max(label for table, label in opened if table in ("events", "reports")) <= "2025-03-18"
