@@ -5,18 +5,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.lake import Lake
 from carelake.plans.publish import verify_load
 from carelake.quality import checks
 from carelake.quality.queries import landed_tables_to_grade, raw_quality_gate
 from carelake.quality.report import Check, enforce_unique, quality_verdict, run_checks
+from carelake.session import materialize
 
 
 def _run(spark: SparkSession, data_dir: str, chosen: Sequence[Check]) -> DataFrame:
     return run_checks(spark, landed_tables_to_grade(Lake(spark, data_dir)), chosen)
 
 
+def _run_catalog_check(spark: SparkSession, data_dir: str, chosen: Sequence[Check]) -> DataFrame:
+    """The check's row once per offending `column_value`, or per value found if it passes."""
+    tables, column = landed_tables_to_grade(Lake(spark, data_dir)), chosen[0].column
+    report = materialize(run_checks(spark, tables, chosen))
+    if "reclamos" in tables and column in tables["reclamos"].columns:
+        findings = checks.catalog_findings(tables["reclamos"], [column])
+        named = findings.where("offending OR offenders = 0").select("column_name", "column_value")
+        if not named.isEmpty():
+            return named.join(report, "column_name").select(*report.columns, "column_value")
+    return report.withColumn("column_value", F.lit(None).cast("string"))
+
+
 def grade_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table has its minimum of rows."""
     return _run(spark, data_dir, checks.check_min_rows())
@@ -58,13 +72,13 @@ def grade_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every complaint type is in the catalog."""
-    return _run(spark, data_dir, checks.check_type_catalog())
+    """Whether every complaint type is in the catalog, with a row for each that is not."""
+    return _run_catalog_check(spark, data_dir, checks.check_type_catalog(name_values=False))
 
 
 def grade_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every intake channel is in the catalog."""
-    return _run(spark, data_dir, checks.check_channel_catalog())
+    """Whether every intake channel is in the catalog, with a row for each that is not."""
+    return _run_catalog_check(spark, data_dir, checks.check_channel_catalog(name_values=False))
 
 
 def grade_customer_links(spark: SparkSession, data_dir: str) -> DataFrame:

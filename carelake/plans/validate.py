@@ -57,14 +57,25 @@ def validate_serving_zone(
 
 
 def _publishable_tables(lake: Lake) -> dict[str, DataFrame]:
-    """The clean tables whose landed inputs exist; the checks on any other will fail."""
+    """The clean tables and columns whose landed inputs exist; checks on any other will fail."""
+
+    def without_missing(table: DataFrame, landed: str) -> DataFrame:
+        missing = lake.missing_columns(landed)
+        if missing & {"fecha_apertura", "fecha_cierre"}:
+            missing.add("duracion_horas")
+        return table.drop(*missing)
+
     views = {
         "reclamos": (lake.enriched_complaints, ["reclamos_raw", "clientes_raw"]),
         "clientes": (lake.customers, ["clientes_raw"]),
         "logs_app": (lake.app_logs, ["logs_app_raw"]),
         "atenciones_callcenter": (lake.calls, ["call_center_raw"]),
     }
-    return {name: view() for name, (view, inputs) in views.items() if all(map(lake.has, inputs))}
+    return {
+        name: without_missing(view(), inputs[0])
+        for name, (view, inputs) in views.items()
+        if all(map(lake.has, inputs))
+    }
 
 
 def quality_report(
@@ -79,6 +90,10 @@ def quality_report(
     The graded columns are cleaned and stored once, instead of once for every check.
     """
     checks, clean = standard_checks(as_of, minimums), _publishable_tables(Lake(spark, data_dir))
-    graded = [table.select(graded_columns(checks, name)) for name, table in clean.items()]
-    tables = dict(zip(clean, in_parallel(spark, materialize, graded)))
+
+    def store(name: str) -> DataFrame:
+        graded = sorted(set(graded_columns(checks, name)) & set(clean[name].columns))
+        return materialize(clean[name].select(graded or "*"))
+
+    tables = dict(zip(clean, in_parallel(spark, store, clean)))
     return grade_tables(spark, tables, checks, out_dir or work_folder(spark, "report"))

@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 
 from carelake import catalogs
 from carelake.functions.times import instant
-from carelake.operators.counts import values_outside_catalog
 from carelake.operators.dedup import duplicate_keys
 from carelake.operators.joins import orphan_keys
-from carelake.operators.rows import union_all
 from carelake.operators.sampling import sample_n
 from carelake.quality.report import FAIL, PASS, WARN, Check, RowCheck, TableCheck, Tables
 from carelake.schemas import KEYS, SERVING_NAMES
+from carelake.session import materialize
 
 CRITICAL_COLUMNS = ("id_reclamo", "id_cliente", "fecha_apertura", "tipo_reclamo", "canal_ingreso")
 AUDIT_SAMPLE_SIZE = 100
 TOLERATED_ORPHANS = 5
 
-# Every offending value is counted; this many are also spelt out in the report's `detail`.
-NAMED_OFFENDERS = 50
+# Per checked column, its catalog and the status that a value outside it causes.
+CATALOG_RULES = {
+    "tipo_reclamo": (catalogs.COMPLAINT_TYPES, FAIL),
+    "canal_ingreso": (catalogs.CHANNELS, WARN),
+}
 
 
 def _unless_zero(status: str) -> Callable[[Column], Column]:
@@ -129,16 +131,24 @@ def check_csat_range() -> list[Check]:
     return [_complaint_rule("range", ["csat_score"], implausible, WARN, counts)]
 
 
-def _catalog_check(column: str, allowed: Sequence[str], status: str) -> Check:
+def _catalog_check(column: str, name_values: bool) -> Check:
+    """With `name_values`, the detail names all offenders or, if there are none, the values found.
+
+    That suits clean tables. Landed text can have more spellings than one row should hold, and
+    `catalog_findings` lists those a row each.
+    """
+    allowed, status = CATALOG_RULES[column]
+
     def measure(tables: Tables) -> DataFrame:
-        offenders = values_outside_catalog(tables["reclamos"], column, allowed)
-        quoted = F.concat(F.lit("'"), F.col(column), F.lit("'"))
-        listed = F.array_join(F.array_sort(F.collect_list(quoted)), ", ")
-        named = offenders.orderBy(column).limit(NAMED_OFFENDERS).agg(listed.alias("examples"))
-        return union_all([offenders, named]).agg(
-            F.count(column).alias("observed"),
-            F.nullif(F.max("examples"), F.lit("")).alias("examples"),
-        )
+        def listed(condition: Column) -> Column:
+            quoted = F.when(condition, F.concat(F.lit("'"), F.col(column), F.lit("'")))
+            return F.nullif(F.array_join(F.array_sort(F.collect_list(quoted)), ", "), F.lit(""))
+
+        offends = ~F.col(column).isin(*allowed)
+        named = F.coalesce(listed(offends), F.concat(F.lit("found only "), listed(~offends)))
+        values = tables["reclamos"].select(column).distinct()
+        measured = values.agg(F.count_if(offends).alias("observed"), named.alias("examples"))
+        return measured if name_values else measured.drop("examples")
 
     return TableCheck(
         table="reclamos",
@@ -151,14 +161,35 @@ def _catalog_check(column: str, allowed: Sequence[str], status: str) -> Check:
     )
 
 
-def check_type_catalog() -> list[Check]:
+def check_type_catalog(name_values: bool = True) -> list[Check]:
     """Complaint types outside the catalog fail, since cleaning should have mapped them all."""
-    return [_catalog_check("tipo_reclamo", catalogs.COMPLAINT_TYPES, FAIL)]
+    return [_catalog_check("tipo_reclamo", name_values)]
 
 
-def check_channel_catalog() -> list[Check]:
+def check_channel_catalog(name_values: bool = True) -> list[Check]:
     """Intake channels outside the catalog warn."""
-    return [_catalog_check("canal_ingreso", catalogs.CHANNELS, WARN)]
+    return [_catalog_check("canal_ingreso", name_values)]
+
+
+def catalog_findings(
+    complaints: DataFrame, columns: Sequence[str] = tuple(CATALOG_RULES)
+) -> DataFrame:
+    """Per `column_name` and non-null `column_value`: its `row_count`, and if it is `offending`.
+
+    Every row also has its column's number of `offenders`, and the `status` of that column's check.
+    """
+    name, value = F.col("column_name"), F.col("column_value")
+    offending = F.coalesce(*[F.when(name == c, ~value.isin(*CATALOG_RULES[c][0])) for c in columns])
+    severity = F.coalesce(*[F.when(name == c, CATALOG_RULES[c][1]) for c in columns])
+    values = materialize(
+        complaints.unpivot([], list(columns), "column_name", "column_value")
+        .where(value.isNotNull())
+        .groupBy(name, value)
+        .agg(F.count("*").alias("row_count"), offending.alias("offending"))
+    )
+    totals = values.groupBy(name).agg(F.count_if("offending").alias("offenders"))
+    status = F.when(F.col("offenders") == 0, PASS).otherwise(severity)
+    return values.join(F.broadcast(totals), "column_name").withColumn("status", status)
 
 
 def check_referential(sample_size: int | None = AUDIT_SAMPLE_SIZE) -> list[Check]:
@@ -196,6 +227,7 @@ def standard_checks(
     as_of: datetime = catalogs.AS_OF,
     minimums: Mapping[str, int] = catalogs.MINIMUM_ROWS,
     sample_size: int | None = AUDIT_SAMPLE_SIZE,
+    name_values: bool = True,
 ) -> list[Check]:
     """All 21 checks."""
     return [
@@ -207,7 +239,7 @@ def standard_checks(
         *check_date_order(),
         *check_duration_range(),
         *check_csat_range(),
-        *check_type_catalog(),
-        *check_channel_catalog(),
+        *check_type_catalog(name_values),
+        *check_channel_catalog(name_values),
         *check_referential(sample_size),
     ]

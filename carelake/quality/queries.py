@@ -14,8 +14,8 @@ from carelake.cleaning.tables import RULES
 from carelake.functions.times import parse_timestamp
 from carelake.lake import Lake, table_path
 from carelake.operators.rows import nan_to_null, union_all
-from carelake.quality import audits, completeness, profiles, spellings
-from carelake.quality.checks import standard_checks
+from carelake.quality import audits, completeness, payloads, profiles, spellings
+from carelake.quality.checks import catalog_findings, standard_checks
 from carelake.quality.report import FAIL, raise_on_failure, run_checks
 from carelake.schemas import KEYS, SERVING_NAMES, SOURCES
 from carelake.session import in_parallel, materialize, spread, work_folder
@@ -49,7 +49,7 @@ def raw_quality_gate(
 
     The referential check examines every complaint. `stop_on_failure` raises `QualityError`.
     """
-    checks = standard_checks(as_of, minimums, sample_size=None)
+    checks = standard_checks(as_of, minimums, sample_size=None, name_values=False)
     report = run_checks(spark, landed_tables_to_grade(Lake(spark, data_dir)), checks).drop("detail")
     if stop_on_failure:
         report = materialize(report)
@@ -58,6 +58,20 @@ def raw_quality_gate(
     return report.withColumn("success", F.bool_and(F.col("status") != FAIL).over(all_checks))
 
 
+def catalog_check_findings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store every complaint type and channel, as landed and as published, with its verdict."""
+    lake = Lake(spark, data_dir)
+    stages = {"landed": lake.raw("reclamos"), "published": lake.enriched_complaints()}
+
+    def findings(stage: str) -> DataFrame:
+        return catalog_findings(stages[stage]).select(F.lit(stage).alias("stage"), "*")
+
+    path = table_path(out_dir or work_folder(spark, "report"), "catalog_findings")
+    return parquet_overwrite(union_all(in_parallel(spark, findings, stages)), path)
+
+
 def delivery_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each delivered file without landing it, to tell source owners which to send again."""
     delivery = Delivery(spark, data_dir)
@@ -159,3 +173,8 @@ def complaint_type_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_synonym_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog entries to propose for misspelt complaint types."""
     return spellings.synonym_suggestions(complaint_type_mapping(spark, data_dir))
+
+
+def payload_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member path and JSON type in each app event's payloads, how often and when."""
+    return payloads.discover_payloads(Lake(spark, data_dir).app_logs())

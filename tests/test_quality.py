@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -14,7 +16,7 @@ from carelake.lake import Lake
 from carelake.plans.validate import quality_report
 from carelake.quality import checks, queries
 from carelake.quality.report import QualityError, quality_verdict, run_checks
-from tests.made_up import arrow_table, call, complaint, frame, write_lake
+from tests.made_up import app_log, arrow_table, call, complaint, frame, write_lake
 from tests.support import assert_same_rows, defined, records, rows
 
 SECOND = timedelta(seconds=1)
@@ -149,15 +151,78 @@ def test_the_report_applies_the_gates_rules_to_the_clean_tables(spark, data_dir)
     assert_same_rows(quality_report(spark, data_dir).select(GRADED), expected)
 
 
-def test_offending_values_are_named(spark, tmp_path):
-    raw = [complaint(canal_ingreso=channel) for channel in ("fax", "carta", "fax", "app_movil")]
-    report = single_checks.grade_channels(spark, write_lake(tmp_path, reclamos_raw=raw))
-    assert rows(report.select("detail")) == [("2 values outside the catalog: 'carta', 'fax'",)]
+def test_all_offending_values_are_named_or_else_the_values_found(spark, tmp_path):
+    unlisted = [f"fax {number:03d}" for number in range(120)]
+    raw = [complaint(name, canal_ingreso=name) for name in [*unlisted, *unlisted, "app_movil"]]
+    data_dir = write_lake(tmp_path, reclamos_raw=raw)
+
+    shown = "observed", "status", "column_value"
+    channels = single_checks.grade_channels(spark, data_dir)
+    assert rows(channels.select(*shown)) == [(120, "WARN", name) for name in unlisted]
+    assert rows(single_checks.grade_types(spark, data_dir)[shown]) == [(0, "PASS", "cobertura")]
+    assert rows(quality_report(spark, data_dir).where("rule = 'catalog'").select("detail")) == [
+        ("0 values outside the catalog: found only 'cobertura'",),
+        (f"120 values outside the catalog: {', '.join(map(repr, unlisted))}",),
+    ]
+
+
+@pytest.mark.parametrize(
+    "lost",
+    [
+        ["tipo_reclamo", "canal_ingreso", "csat_score", "duracion_horas", "id_reclamo"],
+        ["id_cliente", "fecha_apertura", "fecha_cierre"],
+    ],
+)
+def test_the_report_fails_the_checks_on_columns_that_were_not_landed(spark, tmp_path, lost):
+    data_dir = write_lake(tmp_path)
+    landed = arrow_table([complaint()], schemas.COMPLAINTS).drop(lost)
+    pq.write_table(landed, tmp_path / "reclamos_raw.parquet")
+
+    report = records(quality_report(spark, data_dir))
+
+    on_lost = [r for r in report if r["table_name"] == "reclamos" and r["column_name"] in lost]
+    assert {(r["column_name"], r["status"]) for r in on_lost} == {(name, "FAIL") for name in lost}
+    assert len(report) == 21 and sum(row["observed"] is not None for row in report) >= 12
+
+
+def test_payload_paths_are_those_that_a_plain_walk_finds(spark, data_dir, tmp_path):
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+
+    def walk(value, path: str) -> set[tuple]:
+        inner = [(v, f"{path}.{k}") for k, v in value.items()] if isinstance(value, dict) else []
+        inner += [(element, f"{path}[]") for element in value] if isinstance(value, list) else []
+        return {(path, names.get(type(value), "number"))}.union(*[walk(*pair) for pair in inner])
+
+    def paths(text: str | None) -> set[tuple]:
+        if text is None:
+            return {("$", "missing")}
+        try:
+            return walk(json.loads(text, parse_constant=int), "$")
+        except ValueError:
+            return {("$", "broken")}
+
+    # Made up for the test, some of them deliberately damaged.
+    odd = ['{"a.b": 1, "a": {"b": 2e3}, "\\u00417" : [[], [null, "1\\":", -1]], "": false}', " 7 "]
+    odd += ['{"a": [1], "a": "x"}', "null", '"text"', "1, 2", "01", "NaN", "{} x", ""]
+    logs = pq.read_table(f"{data_dir}/logs_app_raw.parquet").to_pylist()
+    logs += [app_log(f"odd {text}", evento=None, detalle_json=text) for text in odd if logs]
+    data_dir = write_lake(tmp_path, logs_app_raw=logs)
+
+    clean, seen = records(defined("clean_app_logs", data_dir)), defaultdict(list)
+    for log in clean:
+        for path in paths(log["detalle_json"]):
+            seen[log["evento"], *path].append(log["timestamp"])
+    totals = Counter(log["evento"] for log in clean)
+    expected = [
+        (*key, len(times), 100 * len(times) / totals[key[0]], min(times), max(times))
+        for key, times in seen.items()
+    ]
+    assert_same_rows(queries.payload_schema_discovery(spark, data_dir), expected)
 
 
 def test_the_single_checks_add_up_to_the_gate(spark, awkward_dir):
     jobs = [job for name, job in vars(single_checks).items() if name.startswith("grade_")]
-    results = [row for job in jobs for row in rows(job(spark, awkward_dir).select(GRADED))]
+    results = [row for job in jobs for row in set(rows(job(spark, awkward_dir).select(GRADED)))]
     assert_same_rows(defined("raw_quality_gate", awkward_dir).select(GRADED), results)
 
 
