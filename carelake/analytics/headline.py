@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.numbers import as_decimal, rounded_ratio
+from carelake.functions.numbers import as_decimal, beyond_decimal, rounded_ratio
 from carelake.functions.service import add_kpi_parts
 from carelake.session import materialize
 
@@ -32,6 +32,7 @@ def _exact_parts(complaints: DataFrame, *group: str) -> DataFrame:
         count_if(F.isnotnull("duracion_horas")).alias("hours_count"),
         count_if(F.col("resuelto_primer_contacto")).alias("fcr_count"),
         exact_sum("csat_score").alias("csat_sum"),
+        F.sum(beyond_decimal(F.col("csat_score")) * copies).alias("huge_score_sum"),
         count_if(F.isnotnull("csat_score")).alias("csat_count"),
     )
 
@@ -42,12 +43,15 @@ def _rounded_kpis(total: Callable[[str], Column]) -> list[Column]:
     def mean(amount: Column, count: str) -> Column:
         return F.coalesce(rounded_ratio(amount, total(count), 2), F.lit(0.0))
 
+    # Only if a score is too large for the exact sum is the mean taken in floating point.
+    all_scores = total("huge_score_sum") + F.zeroifnull(total("csat_sum"))
+    huge_mean = F.round(F.try_divide(all_scores, total("csat_count")), 2)
     return [
         F.zeroifnull(total("complaints")).alias("complaints"),
         F.zeroifnull(total("fcr_count")).alias("fcr_count"),
         mean(total("fcr_count") * 100, "complaints").alias("fcr_pct"),
         mean(total("hours_sum"), "hours_count").alias("ttr_hours"),
-        mean(total("csat_sum"), "csat_count").alias("csat_avg"),
+        F.coalesce(huge_mean, mean(total("csat_sum"), "csat_count")).alias("csat_avg"),
     ]
 
 
@@ -77,10 +81,11 @@ def kpi_summary(complaints: DataFrame, top: int = 3) -> DataFrame:
     """
     order = [F.desc("is_total"), F.desc("complaints"), F.asc_nulls_last("canal_ingreso")]
     in_order = Window.orderBy(*order)
+    parts = [*add_kpi_parts(), F.sum("huge_score_sum").alias("huge_score_sum")]
     busiest = (
         _exact_parts(complaints, "canal_ingreso")
         .rollup("canal_ingreso")
-        .agg(F.grouping("canal_ingreso").alias("is_total"), *add_kpi_parts())
+        .agg(F.grouping("canal_ingreso").alias("is_total"), *parts)
         .orderBy(*order)
         .limit(top + 1)
         .select(

@@ -1,8 +1,9 @@
 """Accounts that probably belong to one person although no identifier links them.
 
 Names are never compared pairwise. Each is reduced to a key that ignores case, accents, word order,
-notes and typing slips, and every account is matched to one representative of its key. The work
-therefore stays linear even if a third of all customers bear the same name.
+notes and typing slips, and every account is matched to one representative of its key in its
+district, its region or anywhere. The work therefore stays linear even if a third of all customers
+bear the same name.
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.analytics.identity import with_person_ids
+from carelake.functions.text import normalize_text
+from carelake.operators.dedup import dedup_by_key
 from carelake.operators.joins import lookup
+from carelake.operators.rows import union_all
 from carelake.session import materialize
 
 # Nicknames in quotes, and remarks after a line break, a backslash or ", label:".
@@ -24,7 +28,9 @@ _WRITTEN, _HEARD = "vz", "bs"
 
 # A word is a slip if a word one letter away is this many times as common.
 _SLIP_RATIO = 10
-_CORRECTABLE_LENGTHS = (4, 40)
+
+# What two accounts can have in common, narrowest first, and the columns that say so.
+_PLACES = {"district": ["region", "departamento"], "region": ["region"], "none": []}
 
 
 def _bare(name: Column | str) -> Column:
@@ -42,7 +48,7 @@ def _words(name: Column) -> Column:
 
 
 def _key(words: Column | str) -> Column:
-    return F.array_join(F.sort_array(words), " ")
+    return F.md5(F.array_join(F.sort_array(words), " "))
 
 
 def _standard_spellings(words: DataFrame) -> DataFrame:
@@ -52,11 +58,10 @@ def _standard_spellings(words: DataFrame) -> DataFrame:
     is enough to know the commonest word behind each such stem.
     """
     word, length = F.col("word"), F.length("word")
-    deletions = F.transform(
+    stems = F.transform(
         F.sequence(F.lit(1), length + 1),
-        lambda at: F.concat(F.left(word, at - 1), F.substr(word, at + 1)),
+        lambda at: F.xxhash64(F.concat(F.left(word, at - 1), F.substr(word, at + 1))),
     )
-    stems = F.when(length.between(*_CORRECTABLE_LENGTHS), deletions).otherwise(F.array(word))
     vocabulary = words.groupBy("word").agg(F.struct(F.count("*").alias("uses"), word).alias("own"))
     stemmed = vocabulary.select("own", F.explode(F.array_distinct(stems)).alias("stem"))
     commonest = stemmed.groupBy("stem").agg(F.max("own").alias("rival"))
@@ -71,74 +76,94 @@ def _standard_spellings(words: DataFrame) -> DataFrame:
     )
 
 
-def _with_name_keys(accounts: DataFrame) -> DataFrame:
-    """Add the corrected words, their `key`, and the `namesakes` expected by chance alone."""
-    population = accounts.count()
+def _with_name_keys(accounts: DataFrame, population: int) -> DataFrame:
+    """Add the corrected words, their `key`, and the `name_share` of accounts likely to have it."""
     words = accounts.select("id_cliente", F.posexplode("words").alias("position", "written"))
     words = words.withColumn("word", F.translate("written", _WRITTEN, _HEARD))
     in_order = F.sort_array(F.collect_list(F.struct("position", "standard.word")))
+    # The two accounts of a match say nothing about how common their words are among the others.
+    other_uses = F.greatest(F.col("standard.uses") - 2, F.lit(0.5))
     corrected = (
         lookup(words, _standard_spellings(words), "word")
         .groupBy("id_cliente")
         .agg(
             in_order["word"].alias("corrected"),
-            (F.product(F.col("standard.uses") / population) * population).alias("namesakes"),
+            F.product(other_uses / population).alias("name_share"),
         )
     )
     return accounts.join(corrected, "id_cliente").withColumn("key", _key("corrected"))
 
 
-def _sole_longer_names(names: DataFrame) -> DataFrame:
-    """Per short `key`, the one name that gives it when a word after the first is left out."""
-    words = F.col("namesake.corrected")
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.size(words) - 1),
-        lambda left_out: _key(F.filter(words, lambda _, position: position != left_out)),
-    )
-    return (
-        names.where(F.size(words).between(3, 8))
-        .select("namesake", F.explode(F.array_distinct(shortened)).alias("key"))
-        .groupBy("key")
-        .agg(F.when(F.count("*") == 1, F.min("namesake")).alias("longer"))
-    )
+def _in_places(accounts: DataFrame, population: int) -> DataFrame:
+    """Each account in each of its places, with the `chance` that another has its name and place."""
+
+    def place(kind: str) -> Column:
+        parts = [F.nullif(normalize_text(column), F.lit("")) for column in _PLACES[kind]]
+        named = F.struct(F.lit(kind).alias("kind"), F.concat_ws("\n", *parts).alias("name"))
+        return F.when(F.isnotnull(F.concat(*parts)), named)
+
+    placed = accounts.withColumn("place", F.explode(F.array_compact(F.array(*map(place, _PLACES)))))
+    account = F.struct("id_cliente", "nombre", "person_id", "words", "corrected").alias("account")
+    chance = (F.col("name_share") * F.col("count") / population).alias("chance")
+    sizes = placed.groupBy("place").count()
+    return lookup(placed, sizes, "place").select("key", "place", account, chance)
+
+
+def _shortened(namesakes: DataFrame) -> DataFrame:
+    """Each name's representative, with that of each longer name that it is short for there."""
+    words = F.col("match.corrected")
+
+    def without(left_out: Column) -> Column:
+        return _key(F.filter(words, lambda _, position: position != left_out))
+
+    short_keys = F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(words) - 1), without))
+    longer = namesakes.where(F.size(words) > 1).withColumn("key", F.explode(short_keys))
+    short = namesakes.withColumnRenamed("match", "account")
+    rivals = longer.groupBy("key", "place").agg(F.count("*").alias("rivals"))
+    return longer.drop("chance").join(short.join(rivals, ["key", "place"]), ["key", "place"])
 
 
 def match_names(
-    customers: DataFrame, min_confidence: float = 0.5, second_account_rate: float = 0.1
+    customers: DataFrame, max_chance: float = 1e-5, second_account_rate: float = 0.1
 ) -> DataFrame:
-    """Accounts whose name points to an account of another identity cluster, for review.
+    """Accounts whose name and place point to an account of another identity cluster, for review.
 
-    `difference` is `none`, `reordered`, `misspelt` or `shortened`. `confidence` weighs the chance
-    that a person has a second account against the namesakes that words this common would have
-    anyway, so common and short names score low. A short name is matched only if it is unambiguous.
+    A match is listed if the `chance` that an unrelated account agrees as well in name and
+    `shared_place` is at most `max_chance`. That does not depend on the number of customers.
+    `confidence` does: it weighs the rate of second accounts against all the namesakes to be
+    expected, and is divided among the longer names that a short one fits. `difference` is `none`,
+    `reordered`, `misspelt` or `shortened`.
     """
-    named = with_person_ids(customers, "nombre").withColumn(
-        "words", _words(_given_name_first(_bare("nombre")))
-    )
-    accounts = materialize(_with_name_keys(materialize(named).where(F.size("words") >= 2)))
-    names = accounts.groupBy("key").agg(
-        F.min(F.struct("id_cliente", "nombre", "person_id", "words", "corrected")).alias("namesake")
+    people = with_person_ids(customers, "nombre", "region", "departamento")
+    named = materialize(people.withColumn("words", _words(_given_name_first(_bare("nombre")))))
+    population = max(named.count(), 1)
+    placed = _in_places(materialize(_with_name_keys(named, population)), population)
+    telling = materialize(placed.where(F.col("chance") <= max_chance))
+    namesakes = telling.groupBy("key", "place").agg(
+        F.min("account").alias("match"), F.min("chance").alias("chance")
     )
-    targets = names.join(_sole_longer_names(names), "key", "left").select(
-        "key", F.coalesce("longer", "namesake").alias("match")
+    alike = telling.join(namesakes.drop("chance"), ["key", "place"])
+
+    account, match = F.col("account"), F.col("match")
+    candidates = (
+        union_all([alike.withColumn("rivals", F.lit(1)), _shortened(namesakes)])
+        .where(account["person_id"] != match["person_id"])
+        .select("*", account["id_cliente"].alias("id"), _key(match["corrected"]).alias("matched"))
     )
-    words, match = F.col("words"), F.col("match")
     difference = (
-        F.when(F.size(words) < F.size(match["words"]), "shortened")
-        .when(_key(words) != _key(match["words"]), "misspelt")
-        .when(_words(_bare("nombre")) != _words(_bare(match["nombre"])), "reordered")
+        F.when(F.size(account["words"]) < F.size(match["words"]), "shortened")
+        .when(_key(account["words"]) != _key(match["words"]), "misspelt")
+        .when(_words(_bare(account["nombre"])) != _words(_bare(match["nombre"])), "reordered")
         .otherwise("none")
     )
-    confidence = second_account_rate / (second_account_rate + F.col("namesakes"))
-    return (
-        lookup(accounts, targets, "key")
-        .where((F.col("person_id") != match["person_id"]) & (confidence >= min_confidence))
-        .select(
-            "id_cliente",
-            "nombre",
-            match["id_cliente"].alias("matched_id"),
-            match["nombre"].alias("matched_name"),
-            difference.alias("difference"),
-            confidence.alias("confidence"),
-        )
+    confidence = second_account_rate / (second_account_rate + F.col("chance") * population)
+    return dedup_by_key(candidates, ["id", "matched"], ["chance", "place", "match"]).select(
+        "account.id_cliente",
+        "account.nombre",
+        match["id_cliente"].alias("matched_id"),
+        match["nombre"].alias("matched_name"),
+        difference.alias("difference"),
+        F.col("place.kind").alias("shared_place"),
+        "chance",
+        (confidence / F.col("rivals")).alias("confidence"),
     )

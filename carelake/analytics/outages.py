@@ -15,6 +15,9 @@ from carelake.session import materialize
 # The kinds of contact that an outage causes, and what their counts are called.
 SIGNALS = {"fault": "fault_reports", "call": "calls", "complaint": "complaints"}
 
+# A week with less than this share of a typical week's contacts holds only strays from wrong clocks.
+_STRAY_SHARE = 0.02
+
 
 @dataclass(frozen=True)
 class Sensitivity:
@@ -69,12 +72,12 @@ def find_incidents(activity: DataFrame, sensitivity: Sensitivity = Sensitivity()
         .orderBy(F.unix_seconds("hour"))
         .rangeBetween(-reach, reach)
     )
-    # The hour itself counts as one customer, which keeps a silent baseline above zero.
-    expected = {
-        name: (F.sum(name).over(like_hours) - F.col(name) + 1) / F.count("*").over(like_hours)
-        for name in signals
-    }
-    scored = seen.select(
+    # Silent hours have no row but belong to the baseline. The hour itself counts as one customer,
+    # which keeps a wholly silent baseline above zero.
+    hours = F.greatest("weeks", F.count("*").over(like_hours))
+    expected = {name: (F.sum(name).over(like_hours) - F.col(name) + 1) / hours for name in signals}
+    seen = materialize(seen.withColumn("week", F.date_trunc("week", "hour")))
+    scored = seen.join(F.broadcast(_weeks_on_record(seen, reach)), "week").select(
         "region",
         F.col("hour").alias("started_at"),
         shift("hour", HOUR).alias("ended_at"),
@@ -94,6 +97,17 @@ def find_incidents(activity: DataFrame, sensitivity: Sensitivity = Sensitivity()
     return incidents.select("region", "started_at", "ended_at", score.alias("score"))
 
 
+def _weeks_on_record(seen: DataFrame, reach: int) -> DataFrame:
+    """Per `week` of the calendar, the `weeks` within reach in which contacts were recorded."""
+    volume = F.col("volume")
+    weekly = seen.groupBy("week").agg(F.sum(sum(map(F.col, SIGNALS.values()))).alias("volume"))
+    everything, nearby = Window.partitionBy(), Window.orderBy(F.unix_seconds("week"))
+    typical = F.sum(volume**2).over(everything) / F.sum(volume).over(everything)
+    marked = weekly.withColumn("on_record", volume >= _STRAY_SHARE * typical)
+    weeks = F.count_if("on_record").over(nearby.rangeBetween(-reach, reach))
+    return marked.select("week", weeks.alias("weeks"))
+
+
 def affected_customers(incidents: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per incident and customer of its region who made contact while it lasted."""
     hours = F.sequence("started_at", shift("ended_at", -HOUR), F.expr("INTERVAL 1 HOUR"))

@@ -4,58 +4,62 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carelake.catalogs import CHANNELS
 from carelake.functions.times import each_day
+from carelake.operators.rows import union_all
 
 FORECAST_START = date(2025, 12, 4)
 BASELINE_DAYS = 28
+HALF_LIFE_DAYS = 91.0
 
 
 def forecast_volume(
-    complaints: DataFrame, start: date = FORECAST_START, days: int = 28, history_weeks: int = 26
+    complaints: DataFrame,
+    start: date = FORECAST_START,
+    days: int = 28,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Per channel and day from `start`: the `forecast`, a flat `baseline` and the `actual` count.
 
     The forecast is the channel's straight-line trend times a factor for the day of the week, which
-    all channels share. The final rows are a fixed grid of catalog channels by days, so the
-    windows over them stay tiny however many complaints there are.
+    all channels share. Both are fitted to every earlier day that has complaints, and a day's weight
+    halves with each `half_life_days` of age. The rows are a grid of catalog channels by days, so
+    the windows over them stay tiny however many complaints there are.
     """
-    first, last = start - timedelta(weeks=history_weeks), start + timedelta(days=days - 1)
-    cell = ["canal_ingreso", "forecast_day"]
-    counted = (
-        complaints.withColumn("forecast_day", F.to_date("fecha_apertura"))
-        .where(F.col("canal_ingreso").isin(*CHANNELS) & F.col("forecast_day").between(first, last))
-        .groupBy(*cell)
-        .agg(F.count("*").alias("actual"))
-    )
+    first, last = start - timedelta(days=BASELINE_DAYS), start + timedelta(days=days - 1)
+    opened = complaints.select("canal_ingreso", F.to_date("fecha_apertura").alias("forecast_day"))
+    calendar = complaints.sparkSession.range(1).select(each_day(first, last).alias("forecast_day"))
     grid = (
-        complaints.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(CHANNELS))).alias("canal_ingreso"))
-        .withColumn("forecast_day", each_day(first, last))
-        .join(F.broadcast(counted), cell, "left")
-        .fillna({"actual": 0})
+        union_all([opened.where(F.col("forecast_day") <= last), calendar])
+        .groupBy("forecast_day")
+        .agg(*[F.count_if(F.col("canal_ingreso") == name).alias(name) for name in CHANNELS])
+        .unpivot("forecast_day", list(CHANNELS), "canal_ingreso", "actual")
     )
 
-    offset = F.datediff("forecast_day", F.lit(start))
+    offset = F.datediff("forecast_day", F.lit(start)).cast("double")
     known = F.when(offset < 0, F.col("actual"))
+    weight = F.when(offset < 0, F.pow(2.0, offset / half_life_days))
     channel = Window.partitionBy("canal_ingreso")
 
-    def known_mean(*group: Column) -> Column:
-        return F.avg(known).over(Window.partitionBy(*group))
+    def mean(value: Column, among: WindowSpec = channel) -> Column:
+        weights = F.sum(F.when(value.isNotNull(), weight)).over(among)
+        return F.try_divide(F.sum(weight * value).over(among), weights)
 
-    factor = F.col("weekday_factor")
+    weekday, factor = Window.partitionBy(F.weekday("forecast_day")), F.col("weekday_factor")
     level = F.try_divide(known, factor)
-    slope = F.regr_slope(level, offset).over(channel)
-    trend = F.regr_intercept(level, offset).over(channel) + offset * slope
+    day = F.when(level.isNotNull(), offset)
+    spread = mean(day * day) - mean(day) * mean(day)
+    slope = F.zeroifnull(F.try_divide(mean(day * level) - mean(day) * mean(level), spread))
+    trend = mean(level) + (offset - mean(day)) * slope
+    overall = mean(known, Window.partitionBy())
     return (
-        grid.withColumn(
-            "weekday_factor", F.try_divide(known_mean(F.weekday("forecast_day")), known_mean())
-        )
+        grid.withColumn("weekday_factor", F.try_divide(mean(known, weekday), overall))
         .select(
-            *cell,
+            "canal_ingreso",
+            "forecast_day",
             "actual",
             F.avg(F.when(offset >= -BASELINE_DAYS, known)).over(channel).alias("baseline"),
             F.greatest(trend * factor, F.lit(0.0)).alias("forecast"),

@@ -92,10 +92,11 @@ def complaint_volume_forecast(
     data_dir: str,
     out_dir: str | None = None,
     start: date = forecast.FORECAST_START,
+    half_life_days: float = forecast.HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Daily complaints per channel four weeks ahead, beside what then happened."""
     opened = Lake(spark, data_dir).valid_and_open_complaints(up_to="canal_ingreso")
-    forecasts = forecast.forecast_volume(opened, start)
+    forecasts = forecast.forecast_volume(opened, start, half_life_days=half_life_days)
     return _record(forecasts, metrics.forecast_quality, out_dir or work_folder(spark, "forecast"))
 
 

@@ -44,7 +44,10 @@ def test_variants_of_a_name_are_matched_and_explained(spark):
 
     differences = ["none", "reordered", "misspelt", "misspelt", "shortened"]
     expected = [(f"A{n}", "A0", difference) for n, difference in enumerate(differences, 1)]
-    assert_same_rows(matches.select("id_cliente", "matched_id", "difference"), expected)
+    shown = "id_cliente", "matched_id", "difference"
+    assert_same_rows(matches.where("confidence > 0.5").select(*shown), expected)
+    ambiguous = [("B2", "B0", "shortened"), ("B2", "B1", "shortened")]
+    assert_same_rows(matches.where("confidence <= 0.5").select(*shown), ambiguous)
 
 
 def test_names_recover_the_persons_that_hidden_identifiers_define(spark):
@@ -56,19 +59,70 @@ def test_names_recover_the_persons_that_hidden_identifiers_define(spark):
 
     matches = match_names(Lake(spark, data_dir).customers().withColumns(hidden))
 
-    matched = dict(rows(matches.select("id_cliente", "matched_id")))
+    matched = dict(rows(matches.where("confidence >= 0.5").select("id_cliente", "matched_id")))
     siblings = [(account, person) for account, person in persons if account != person]
     found = sum(matched.get(a, a) == matched.get(b, b) for a, b in siblings)
     assert found >= 0.9 * len(siblings) and found >= 0.7 * len(matched)
 
 
-def test_name_matches_never_share_an_identity_cluster(spark, data_dir):
-    person = dict(
-        rows(defined("customer_identity_clusters", data_dir).select(["id_cliente", "person_id"]))
+def test_name_matches_never_share_an_identity_cluster(spark, awkward_dir, empty_dir):
+    for data_dir, least in ((supplied("sf0.01"), 50), (awkward_dir, 0), (empty_dir, 0)):
+        clusters = defined("customer_identity_clusters", data_dir)
+        person = dict(rows(clusters.select(["id_cliente", "person_id"])))
+        matches = records(queries.customer_fuzzy_match(spark, data_dir))
+        assert len(matches) >= least
+        for match in matches:
+            assert person[match["id_cliente"]] != person[match["matched_id"]]
+            assert match["chance"] <= 1e-5 and 0 < match["confidence"] <= 1
+
+
+@pytest.mark.parametrize("population", [3000, 60_000])
+def test_planted_variants_are_found_however_many_customers_there_are(spark, tmp_path, population):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("acdegilmnoprtu", k=8)) for _ in range(400)]
+    names = [draw.sample(words, 3) for _ in range(population)]
+    changes = [lambda a, b, c: [a, b, c[1:]], lambda a, b, c: [a, b], lambda a, b, c: [c, a, b]]
+    variants = [changes[n % 3](*names[n]) for n in range(150)]
+    accounts = [
+        customer(f"{kind}{n:05d}", nombre=" ".join(name), departamento=f"D{n % 40}")
+        for kind, listed in (("A", names), ("B", variants))
+        for n, name in enumerate(listed)
+    ]
+
+    matches = queries.customer_fuzzy_match(spark, write_lake(tmp_path, clientes_raw=accounts))
+
+    pairs = rows(matches.select("id_cliente", "matched_id", "difference"))
+    found = Counter(difference for one, other, difference in pairs if one[1:] == other[1:])
+    assert all(found[difference] >= 47 for difference in ("misspelt", "shortened", "reordered"))
+
+
+def test_names_of_any_length_are_matched(spark):
+    long_word, many = "corequez" * 8, [letter * 5 for letter in "acdefghijk"]
+    crowd = [customer(f"X{n}", nombre="Cliente", departamento="Lejos") for n in range(2000)]
+    names = [*[long_word] * 10, long_word[1:], "Ulosa", "Ulosa", *map(" ".join, (many, many[:-1]))]
+    planted = [customer(f"A{n:02d}", nombre=name) for n, name in enumerate(names)]
+
+    matches = match_names(frame(spark, crowd + planted, schemas.CUSTOMERS), max_chance=1e-4)
+
+    assert rows(matches.select("id_cliente", "matched_id", "difference"))[-3:] == [
+        ("A10", "A00", "misspelt"),
+        ("A12", "A11", "none"),
+        ("A14", "A13", "shortened"),
+    ]
+
+
+def test_an_outage_is_found_in_a_region_whose_hours_are_mostly_silent(spark, tmp_path):
+    draw, start = random.Random(2), datetime(2025, 1, 6)
+    times = [start + timedelta(hours=draw.randrange(24 * 140)) for _ in range(300)]
+    times += [began := datetime(2025, 3, 12, 22)] * 8
+    contacts = [(f"C{n}", str(time)) for n, time in enumerate(times)]
+    data_dir = write_lake(
+        tmp_path,
+        clientes_raw=[customer(who) for who, _ in contacts],
+        logs_app_raw=[app_log(who, id_cliente=who, timestamp=at) for who, at in contacts[::2]],
+        call_center_raw=[call(who, id_cliente=who, fecha_llamada=at) for who, at in contacts[1::2]],
     )
-    for match in records(queries.customer_fuzzy_match(spark, data_dir)):
-        assert person[match["id_cliente"]] != person[match["matched_id"]]
-        assert 0.5 <= match["confidence"] <= 1
+    assert rows(queries.outage_incidents(spark, data_dir).select("started_at")) == [(began,)]
 
 
 def test_a_planted_outage_is_the_only_incident(spark):
@@ -104,8 +158,14 @@ def test_a_planted_outage_is_the_only_incident(spark):
     assert_same_rows(outages.incident_summary(affected).drop("score"), [expected])
 
 
-def test_incidents_of_a_region_never_overlap(spark, data_dir):
+def test_tables_without_bursts_have_no_incidents(spark, empty_dir):
+    assert queries.outage_affected_customers(spark, empty_dir).isEmpty()
+
+
+def test_incidents_of_a_region_never_overlap(spark):
+    data_dir = supplied("sf0.1")
     incidents = sorted(rows(queries.outage_incidents(spark, data_dir)))
+    assert len(incidents) > 5
     for (region, _, ended, *_), (next_region, next_start, *_) in zip(incidents, incidents[1:]):
         assert region != next_region or ended < next_start
     affected = queries.outage_affected_customers(spark, data_dir)

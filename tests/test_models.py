@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.lake import Lake
 from carelake.models import churn, complaints, forecast, queries, segments
-from tests.made_up import frame
+from tests.made_up import complaint, frame, write_lake
 from tests.support import assert_same_rows, defined, records, rows, supplied
 
 LARGE = "sf0.1"
@@ -172,3 +172,17 @@ def test_models_cope_without_any_history(spark, awkward_dir, empty_dir, tmp_path
     assert sound.count() == recent.count()
     forecasts = queries.complaint_volume_forecast(spark, empty_dir)
     assert rows(forecasts.select("forecast")) == [(0.0,)] * 168
+
+
+def test_the_forecast_learns_from_days_long_past(spark, tmp_path):
+    def forecast(ages: range) -> list[tuple]:
+        days = [date(2025, 12, 4) - timedelta(age) for age in [*range(1, 200), *ages, *ages]]
+        raw = [
+            complaint(f"R{n}", fecha_apertura=f"{day} 10:00:00", fecha_cierre=None)
+            for n, day in enumerate(days)
+        ]
+        forecasts = queries.complaint_volume_forecast(spark, write_lake(tmp_path, reclamos_raw=raw))
+        return rows(forecasts.where("canal_ingreso = 'call_center'").select("forecast"))
+
+    assert forecast(range(0)) == [(pytest.approx(1),)] * 28
+    assert max(forecast(range(200, 500))) < (0.95,)
