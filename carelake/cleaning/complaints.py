@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.catalogs import FALLBACK_TYPE, TYPE_OF_SPELLING, UNKNOWN_CHANNEL
@@ -41,18 +41,19 @@ CUSTOMER_ATTRIBUTES = {
 }
 
 
+def time_fault(opened: str, closed: str) -> Column:
+    """The reason, if any, for which two times that have been read make no usable complaint."""
+    seconds = seconds_between(opened, closed)
+    return F.when(seconds.isNull(), BAD_TIME).when(seconds < MIN_DURATION_SECONDS, BAD_DURATION)
+
+
 def assess_complaints(rows: DataFrame) -> DataFrame:
     """Read both times and add the `reason`, if any, for which the row cannot be used."""
     timed = with_computed_once(
         rows, _opened=parse_timestamp("fecha_apertura"), _closed=parse_timestamp("fecha_cierre")
     )
-    seconds = seconds_between("_opened", "_closed")
-    return timed.withColumn(
-        "reason",
-        F.when(F.isnull("id_cliente") | F.isnull("fecha_apertura"), MISSING_REQUIRED)
-        .when(seconds.isNull(), BAD_TIME)
-        .when(seconds < MIN_DURATION_SECONDS, BAD_DURATION),
-    )
+    incomplete = F.when(F.isnull("id_cliente") | F.isnull("fecha_apertura"), MISSING_REQUIRED)
+    return timed.withColumn("reason", incomplete.otherwise(time_fault("_opened", "_closed")))
 
 
 def standardise_complaints(

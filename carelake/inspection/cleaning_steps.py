@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.catalogs import FALLBACK_TYPE, TYPE_OF_SPELLING, UNKNOWN_CHANNEL
-from carelake.cleaning.complaints import CUSTOMER_ATTRIBUTES
+from carelake.cleaning.complaints import CUSTOMER_ATTRIBUTES, time_fault
+from carelake.cleaning.rules import BAD_TIME
 from carelake.cleaning.tables import CALL_RULES, RULES
 from carelake.functions.payload import parse_payload, serialize_payload
 from carelake.functions.service import first_contact_flag
@@ -52,7 +53,7 @@ def complaints_with_readable_times(spark: SparkSession, data_dir: str) -> DataFr
     """The complaints whose opening and closing can both be read."""
     times = ["opened", "closed"]
     parsed = parsed_complaint_times(spark, data_dir).select("id_reclamo", *times)
-    return require_not_null(parsed, times)
+    return parsed.where(~time_fault(*times).eqNullSafe(BAD_TIME))
 
 
 def chronological_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def complaint_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaints_with_positive_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complaints whose duration does not round to zero."""
-    return complaint_durations(spark, data_dir).where(F.col("hours") > 0)
+    return complaint_durations(spark, data_dir).where(time_fault("opened", "closed").isNull())
 
 
 def mapped_complaint_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ JOB_MODULES = (
     "plans.publish",
     "plans.validate",
     "plans.exports",
+    "plans.star_schema",
     "quality.queries",
     "analytics.queries",
     "incremental.queries",

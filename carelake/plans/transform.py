@@ -10,10 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.cleaning import recovery
 from carelake.cleaning.tables import RULES
 from carelake.lake import Lake, table_path
+from carelake.operators.joins import anti_join
 from carelake.operators.rows import union_all
-from carelake.session import in_parallel, work_folder
+from carelake.session import in_parallel, materialize, work_folder
 from carelake.sinks.files import parquet_overwrite
 
 log = logging.getLogger(__name__)
@@ -96,3 +98,21 @@ def clean_complaints_once(
     """Replace the clean complaint table, enriched from clean customers so that none is repeated."""
     lake, clean_dir = Lake(spark, data_dir), out_dir or work_folder(spark, "clean")
     return transform_source(lake, "reclamos", clean_dir, enrich_from_clean=True).table
+
+
+def recover_rejected_complaints(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Win back dropped complaints by mending times or taking another copy, and list the lost ones.
+
+    The recovered complaints and the raw rows of the lost ones are stored beside the clean tables.
+    """
+    clean_dir = out_dir or work_folder(spark, "clean")
+    raw = Lake(spark, data_dir).raw("reclamos")
+    dropped = materialize(recovery.rows_of_dropped_complaints(raw))
+    recovered = recovery.recover_complaints(dropped)
+    recovered = parquet_overwrite(recovered, table_path(clean_dir, "reclamos_recovered"))
+    lost = anti_join(dropped, recovered, "id_reclamo")
+    lost = parquet_overwrite(lost, table_path(clean_dir, "reclamos_lost"))
+    lost_ids = lost.select("id_reclamo", F.lit(recovery.LOST).alias("outcome")).distinct()
+    return union_all([recovered, lost_ids]).select("id_reclamo", "outcome", *raw.columns[1:])

@@ -14,13 +14,16 @@ from pyspark.errors import AnalysisException
 
 from carelake import cli, schemas
 from carelake.analytics.headline import overall_kpis
+from carelake.analytics.queries import kpi_summary
 from carelake.catalogs import AS_OF, CALL_RESULTS, EARLIEST_TIME
+from carelake.inspection.figures import mean_satisfaction
 from carelake.jobs import all_jobs
 from carelake.lake import Lake
-from carelake.plans import publish
+from carelake.plans import publish, star_schema
 from carelake.plans.daily import STAGES, DailyRun, StageError, daily_run
-from carelake.plans.transform import transform_all
+from carelake.plans.transform import recover_rejected_complaints, transform_all
 from carelake.plans.validate import quality_report
+from carelake.quality.report import QualityError
 from carelake.quality.report import DuplicateKeyError
 from tests.made_up import NAN, crm_file, customer, frame, write_lake
 from tests.plain_parsers import landed_records
@@ -130,6 +133,7 @@ def test_missing_input_replaces_nothing(spark, awkward_dir, tmp_path):
 def test_repeated_customers_stop_the_whole_load(spark, tmp_path):
     def load(customers: list[dict], score: float):
         columns = "id_reclamo string, canal_ingreso string, region string, fecha_apertura timestamp"
+        columns += ", tipo_reclamo string, estado string"
         tables = {
             "clientes": frame(spark, customers, schemas.CUSTOMERS),
             "reclamos": frame(spark, [{"csat_score": score}], f"{columns}, csat_score double"),
@@ -153,11 +157,69 @@ def test_a_lookup_opens_only_its_channels_files(spark, awkward_dir, tmp_path):
 
     for channel, folder in [("app_movil", "part=app_movil"), (" a/b=c", "part=other")]:
         found = publish.find_complaints(table, channel, "Valmerí", EARLIEST_TIME, AS_OF)
-        assert {file.split("/")[-2] for file in found.inputFiles()} == {folder}
+        assert {file.split("/")[-2].partition(".")[0] for file in found.inputFiles()} == {folder}
         assert "PushedFilters: [IsNotNull(canal_ingreso)" in executed_plan(found)
         assert not found.isEmpty()
 
 
+def test_everyday_lookups_open_only_the_folders_that_can_match(spark, supplied_dir, tmp_path):
+    publish.serving_lookups(spark, supplied_dir, str(tmp_path))
+
+    def opened(name: str, facet: int, **wanted) -> set[str]:
+        found = publish.look_up(publish.serving_table(spark, str(tmp_path), name), **wanted)
+        assert not found.isEmpty()
+        return {re.search("part=(.*)/", file)[1].split(".")[facet] for file in found.inputFiles()}
+
+    last_week = datetime(2025, 11, 24), datetime(2025, 12, 1)
+    assert opened("logs_app", 0, timestamp=last_week) == {"2025-11-01"}
+    assert opened("reclamos", 1, tipo_reclamo="facturación") == {"facturaci_n"}
+    assert opened("reclamos", 2, estado="resuelto") == {"resuelto"}
+    assert len(opened("clientes", 0, region="Orquenda")) == 1
+
+
+def test_the_star_schema_is_repeatable_and_refuses_dangling_facts(spark, awkward_dir, tmp_path):
+    def stored_model() -> dict:
+        star_schema.dashboard_star_schema(spark, awkward_dir, str(tmp_path))
+        return {path.stem: spark.read.parquet(str(path)) for path in tmp_path.iterdir()}
+
+    first = {name: rows(table) for name, table in stored_model().items()}
+    model = stored_model()
+    assert len(first) == 5 and first == {name: rows(table) for name, table in model.items()}
+    with pytest.raises(QualityError, match="dim_customer"):
+        star_schema.verify_model(model | {"dim_customer": model["dim_customer"].dropna()})
+
+
+def test_dropped_complaints_are_mended_replaced_or_set_aside(spark, tmp_path):
+    raw = [
+        complaint("fine"),
+        complaint("slashes", fecha_apertura=" 05/01/2025 10:00:00"),
+        complaint("open", fecha_apertura="2025-01-05T10:00:00", fecha_cierre=None),
+        complaint("copied", fecha_apertura=""),
+        complaint("copied"),
+        *[complaint("day only", fecha_apertura="05/01/2025")] * 2,
+    ]
+    data_dir = write_lake(tmp_path / "in", reclamos_raw=raw)
+
+    outcomes = recover_rejected_complaints(spark, data_dir, str(tmp_path))
+
+    assert rows(outcomes.select("id_reclamo", "outcome", "duracion_horas")) == [
+        ("copied", "other_copy", 2.0),
+        ("day only", "lost", None),
+        ("open", "mended", None),
+        ("slashes", "mended", 2.0),
+    ]
+    written = pq.read_table(tmp_path / "reclamos_recovered.parquet")["fecha_apertura_written"]
+    assert " 05/01/2025 10:00:00" in written.to_pylist()
+    assert pq.read_table(tmp_path / "reclamos_lost.parquet").to_pylist() == raw[-2:]
+
+
+def test_a_huge_score_counts_in_the_headline_mean(spark, tmp_path):
+    raw = [complaint("R1", csat_score=4.0), complaint("R2", csat_score=1e12)]
+    for job in (kpi_summary, mean_satisfaction):
+        figures = job(spark, write_lake(tmp_path, reclamos_raw=raw))
+        assert rows(figures.select("csat_avg")) == [(500_000_000_002.0,)]
+
+
 def test_headline_figures_round_half_up_and_count_unknown_flags_against(spark):
     columns = "duracion_horas double, resuelto_primer_contacto boolean, csat_score double"
     complaints = frame(spark, [(2.67, True, 1.0), (2.68, False, 1.01), (None, None, None)], columns)
