@@ -19,30 +19,17 @@ from carelake.functions.times import DAY, HOUR, TIME_FORMAT, duration_hours, ins
 from carelake.session import configure
 from carelake.sinks.files import csv_sink, json_array_sink
 
-# Regions of Peru with some of their districts.
+# Made-up places: twelve regions, each of four districts.
 DISTRICTS = {
-    "Lima": ("Lima", "Lima Norte", "Lima Este", "Lima Sur", "Lima Centro"),
-    "Arequipa": ("Arequipa", "Camaná", "Islay"),
-    "La Libertad": ("Trujillo", "Pacasmayo", "Ascope"),
-    "Piura": ("Piura", "Sullana", "Paita"),
-    "Cusco": ("Cusco", "Urubamba", "Canchis"),
-    "Junín": ("Huancayo", "Chanchamayo", "Satipo"),
-    "Lambayeque": ("Chiclayo", "Ferreñafe", "Lambayeque"),
-    "Áncash": ("Huaraz", "Chimbote", "Carhuaz"),
-    "Loreto": ("Iquitos", "Requena", "Maynas"),
-    "Ica": ("Ica", "Chincha", "Pisco", "Nazca"),
-    "San Martín": ("Tarapoto", "Moyobamba", "Rioja"),
-    "Cajamarca": ("Cajamarca", "Jaén", "Cutervo"),
-    "Puno": ("Puno", "Juliaca", "Azángaro"),
-    "Huánuco": ("Huánuco", "Leoncio Prado", "Ambo"),
-    "Callao": ("Callao", "Bellavista", "La Punta"),
+    f"Región {number}": tuple(f"Distrito {number}{letter}" for letter in "ABCD")
+    for number in range(1, 13)
 }
 
 # The percentage of complaints with each number of escalations.
 ESCALATION_PERCENT = {0: 60, 1: 20, 2: 10, 3: 7, 4: 3}
 
 # Values that app events and names are drawn from.
-APP_VERSIONS = ("3.1.0", "3.2.1", "3.3.0", "4.0.0")
+APP_VERSIONS = tuple(f"1.{minor}.0" for minor in range(6))
 SYSTEMS = ("Android", "iOS")
 FAULT_TYPES = ("sin_señal", "lentitud", "caída_llamada")
 SYLLABLES = ("al", "be", "cor", "da", "el", "fén", "ga", "lu", "mi", "ña", "os", "re", "su", "ve")
