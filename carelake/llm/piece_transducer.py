@@ -83,7 +83,8 @@ class PieceTransducer:
         if self.model.adds_prefix:
             prefixes = pc.if_else(pc.equal(texts, ""), "", " ")
             texts = pc.binary_join_element_wise(prefixes, texts, "")
-        return pc.replace_substring(texts, BLANK, " ")
+        texts = pc.replace_substring(texts, BLANK, " ")
+        return pc.utf8_rtrim(texts, " ") if self.model.squeezes_blanks else texts
 
     def _compose(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lattice of words: for each arc, the position where it ends and its piece."""
