@@ -71,6 +71,19 @@ def binaries_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def numbers_in(packed: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and offsets that `binaries_of` was given."""
+    data, offsets = text_bytes(pa.chunked_array(packed).combine_chunks())
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
+def by_shard(hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that sorted hashes fall in, and the offsets of their hashes."""
+    shards = below(hashes, n_shards)
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    return shards[starts], np.append(starts, len(hashes))
+
+
 def hash_texts(texts: pa.Array) -> np.ndarray:
     """A 64-bit hash of each text, the same in every process."""
     data, offsets = text_bytes(texts)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.arrays import below, binaries_of, mix, offsets_of, text_bytes, unroll
+from carelake.llm.arrays import below, binaries_of, by_shard, mix, numbers_in, offsets_of, unroll
 from carelake.llm.batches import map_slices
 from carelake.session import materialize
 
@@ -36,13 +36,6 @@ def typical_counts(levels: np.ndarray) -> np.ndarray:
     return np.append(0, 1.5 * 2.0 ** np.arange(_HIGHEST_LEVEL) - 0.5)[levels]
 
 
-def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that sorted keys fall in, and the offsets of their keys."""
-    shards = below(keys, n_shards)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    return shards[starts], np.append(starts, len(keys))
-
-
 @dataclass(frozen=True)
 class Bits:
     """Shards in memory: their `words` end to end, with `offsets`."""
@@ -158,8 +151,8 @@ def _place(keys: np.ndarray, levels: np.ndarray, size) -> tuple[np.ndarray, np.n
 def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = np.empty(0, np.uint64), np.empty(0)
     for batch in batches:
-        keys = np.append(keys, text_bytes(batch["keys"])[0].view(np.uint64))
-        counts = np.append(counts, text_bytes(batch["counts"])[0].view(np.uint32))
+        keys = np.append(keys, numbers_in(batch["keys"], np.uint64)[0])
+        counts = np.append(counts, numbers_in(batch["counts"], np.uint32)[0])
         keys, places = np.unique(keys, return_inverse=True)
         counts = np.bincount(places, counts)
     return keys, counts

@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.arrays import lists_of, offsets_of, row_sums
+from carelake.llm.arrays import lists_of, offsets_of
 from carelake.llm.batches import map_column
 from carelake.llm.dart_minhash import WeightedSets
+from carelake.llm.shared_weight import shares_in_other_classes
 from carelake.operators.graphs import connected_components
 from carelake.operators.joins import lookup, semi_join
 from carelake.session import materialize
@@ -154,12 +155,15 @@ def _links_across_classes(
     classed = classed.withColumn("class", F.coalesce("component", "node"))
     entries = classed.select("node", "class", "size", F.inline("buckets"))
     crowded = entries.where(F.col("count") > similarity.crowded_above)
-    unsettled = materialize(_in_several_classes(crowded, "bucket"))
-    if unsettled.isEmpty():
+    spans = crowded.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("several"))
+    unsettled = materialize(lookup(crowded, spans.where("several"), "bucket", "left_semi"))
+    (size,) = unsettled.select("node", "size").distinct().agg(F.sum("size")).first()
+    if size is None:
         return unsettled.select("node", F.col("class").alias("other"))
 
-    least = similarity.threshold - 1e-9
-    shares = _shares_in_other_classes(semi_join(classed, unsettled, "node"), similarity)
+    least, n_blocks = similarity.threshold - 1e-9, size // similarity.chunk_bytes + 1
+    texts = semi_join(classed, unsettled, "node")
+    shares = shares_in_other_classes(texts, similarity.shingle_words, n_blocks)
     able = materialize(unsettled.join(shares.where(F.col("share") >= least), "node"))
     largest = F.max_by("class", F.struct("count", "class")).alias("largest")
     by_bucket = able.groupBy("bucket", "class").count().groupBy("bucket")
@@ -175,27 +179,6 @@ def _links_across_classes(
     return materialize(_compare(members.distinct(), covers, suspects, similarity))
 
 
-def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
-    spans = rows.groupBy(key).agg((F.min("class") != F.max("class")).alias("several"))
-    return lookup(rows, spans.where("several").select(key), key, "left_semi")
-
-
-def _shares_in_other_classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `share` of each `node`'s weight that texts of other classes have too, if any."""
-
-    def strips_of(part: pa.Array) -> pa.Array:
-        sets = WeightedSets.of_shingles(part, similarity.shingle_words)
-        _, hashes, _ = sets.strips()
-        return lists_of(hashes.view(np.int64), offsets_of(row_sums(sets.weights, sets.offsets)))
-
-    strips = map_column("text", strips_of, "array<long>").alias("strips")
-    units = texts.select("node", "class", strips).select(
-        "node", "class", F.size("strips").alias("weight"), F.explode_outer("strips").alias("strip")
-    )
-    shared = _in_several_classes(units, "strip").groupBy("node")
-    return shared.agg((F.count("*") / F.min("weight")).alias("share"))
-
-
 def _compare(
     members: DataFrame, covers: list[str], suspects: DataFrame, similarity: Similarity
 ) -> DataFrame:

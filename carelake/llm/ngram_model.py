@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carelake.llm import arrays
 from carelake.llm.arrays import Terms
 from carelake.llm.batches import SLICE_BYTES, map_column
-from carelake.llm.bloom_counts import KEYS_PER_SHARD, BloomCounts, by_shard, typical_counts
+from carelake.llm.bloom_counts import KEYS_PER_SHARD, BloomCounts, typical_counts
 from carelake.llm.vocabulary import sum_over_terms, term_counts, text_key
 from carelake.session import materialize
 
@@ -142,13 +142,13 @@ class NgramModel:
         def ask(block: pa.Table) -> pa.Table:
             keys, _, _ = smoothing.ngrams(block["text"].combine_chunks())
             keys, _ = np.unique(keys, return_counts=True)
-            shards, offsets = by_shard(keys, n_shards)
+            shards, offsets = arrays.by_shard(keys, n_shards)
             packed = arrays.binaries_of(keys, offsets)
             number = pa.repeat(block["block"][0], len(shards))
             return pa.table({"block": number, "shard": shards, "keys": packed})
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-            levels, _ = arrays.text_bytes(answers.sort_by("shard")["levels"].combine_chunks())
+            levels, _ = arrays.numbers_in(answers.sort_by("shard")["levels"], np.uint8)
             scores = smoothing.score(block["text"].combine_chunks(), lambda _: levels)
             return block.select(["doc_id", "text_key"]).append_column("score", scores)
 
