@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.batches import SLICE_BYTES, map_column
+from carelake.llm.batches import SLICE_BYTES, map_column, map_slices
 from carelake.llm.piece_model import PieceModel
 from carelake.llm.piece_transducer import PieceTransducer
 
@@ -37,16 +39,24 @@ class PieceCodec:
         text = map_column(ids, lambda part: transducer.value.decode(part), "string", _SLICE_IDS)
         return F.when(ids.isNotNull(), text)
 
+    def encode_documents(self, docs: DataFrame) -> DataFrame:
+        """`doc_id`, `ids`, `n_tokens` and whether the text `round_trips`, for every row.
 
-def encode_documents(docs: DataFrame, codec: PieceCodec) -> DataFrame:
-    """`doc_id`, `ids`, `n_tokens` and whether the text `round_trips`, for every row.
+        Repeated rows are each encoded. A null text has null ids and 0 tokens. Each slice is decoded
+        where it was encoded, which takes half the workers of `encode` followed by `decode`.
+        """
+        transducer = self._transducer
 
-    Repeated rows are each encoded. A null text has null ids and 0 tokens, and comes back as null.
-    """
-    encoded = docs.select("doc_id", "text", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens"),
-        codec.decode(F.col("ids")).eqNullSafe(F.col("text")).alias("round_trips"),
-    )
+        def both_ways(batch: pa.RecordBatch) -> dict:
+            texts = batch["text"]
+            ids = transducer.value.encode(texts)
+            return {
+                "doc_id": batch["doc_id"],
+                "ids": pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null()),
+                "n_tokens": ids.value_lengths().cast(pa.int64()),
+                "round_trips": pc.equal(transducer.value.decode(ids), texts.fill_null("")),
+            }
+
+        id_type = dict(docs.dtypes)["doc_id"]
+        schema = f"doc_id {id_type}, ids array<int>, n_tokens long, round_trips boolean"
+        return map_slices(docs.select("doc_id", "text"), both_ways, schema)

@@ -16,7 +16,7 @@ from carelake.llm.language_id import LanguageModel, identify_languages
 from carelake.llm.near_duplicates import duplicate_classes
 from carelake.llm.ngram_model import NgramModel
 from carelake.llm.packing import pack
-from carelake.llm.piece_codec import PieceCodec, encode_documents
+from carelake.llm.piece_codec import PieceCodec
 from carelake.llm.pseudonyms import pseudonymise
 from carelake.llm.quality_rules import judge_quality
 from carelake.llm.token_counts import count_tokens
@@ -106,7 +106,7 @@ def piece_encodings(
 ) -> DataFrame:
     """Every text's SentencePiece ids, and whether decoding them gives the text again."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
-    return encode_documents(read_table(spark, data_dir, "documents"), codec)
+    return codec.encode_documents(read_table(spark, data_dir, "documents"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
