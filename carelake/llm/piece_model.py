@@ -1,4 +1,4 @@
-"""What a SentencePiece model file says: its pieces and how it treats blanks."""
+"""What a SentencePiece model file says: its pieces and its normaliser."""
 
 from __future__ import annotations
 
@@ -9,8 +9,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# Stands for a blank in the text of a piece.
-BLANK = "\N{LOWER ONE EIGHTH BLOCK}"
+from carelake.llm.piece_normaliser import BLANK, Normaliser
 
 # Field numbers in the model's protocol buffer: of the model, a piece, the trainer's settings and
 # the normaliser's.
@@ -47,8 +46,7 @@ class PieceModel:
 
     pieces: list[Piece]
     is_bpe: bool
-    adds_prefix: bool
-    squeezes_blanks: bool
+    normaliser: Normaliser
     unknown_surface: str
 
     @classmethod
@@ -61,13 +59,15 @@ class PieceModel:
         model = cls(
             [_piece(_last_values(message)) for message in fields[_PIECES]],
             algorithm == _BPE,
-            bool(normaliser.get(_ADDS_PREFIX, True)),
-            bool(normaliser.get(_SQUEEZES_BLANKS, True)),
+            Normaliser(
+                normaliser.get(_CHARACTER_MAP, b""),
+                bool(normaliser.get(_ADDS_PREFIX, True)),
+                bool(normaliser.get(_SQUEEZES_BLANKS, True)),
+            ),
             trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode()).decode(),
         )
         unsupported = {
             "an algorithm other than unigram and BPE": algorithm not in (_UNIGRAM, _BPE),
-            "a character map": normaliser.get(_CHARACTER_MAP),
             "no byte fallback": len(model.ids_of(Kind.BYTE)) != 256,
             "user-defined or unused pieces": model.ids_of(Kind.USER_DEFINED, Kind.UNUSED),
             "pieces across words": any(BLANK in p.text.lstrip(BLANK) for p in model.pieces),

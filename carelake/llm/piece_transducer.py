@@ -1,8 +1,8 @@
 """A SentencePiece model as a weighted finite-state transducer from bytes to piece ids.
 
 The lexicon is a trie whose final states emit a piece and return to the start, with fallback arcs
-for the bytes of characters that are no piece. Composed with an input, it gives a lattice whose
-shortest path in the tropical semiring is the encoding.
+for the bytes of characters that are no piece. Composed with a normalised input, it gives a lattice
+whose shortest path in the tropical semiring is the encoding.
 
 In a unigram model a piece weighs its negated score. The scores of a BPE model are merge priorities,
 and their sum means nothing. But a sequence of pieces is what BPE gives exactly if BPE reproduces
@@ -23,7 +23,8 @@ import pyarrow.compute as pc
 
 from carelake.llm import arrays
 from carelake.llm.arrays import Terms
-from carelake.llm.piece_model import BLANK, Kind, PieceModel
+from carelake.llm.piece_model import Kind, PieceModel
+from carelake.llm.piece_normaliser import BLANK
 
 _DEAD, _START = 0, 1
 _NO_PIECE = -1
@@ -52,7 +53,7 @@ class PieceTransducer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Every path passes between words, so each word is solved once."""
-        data, offsets = arrays.text_bytes(self._normalise(texts.cast(pa.string())))
+        data, offsets = arrays.text_bytes(self.model.normaliser.apply(texts))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
         is_cut[offsets] = True
@@ -65,7 +66,7 @@ class PieceTransducer:
         is_known = (numbers >= 0) & (numbers < len(self.texts))
         numbers = np.where(is_known, numbers, self._unknown_id)
         offsets = arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        if self.model.adds_prefix:
+        if self.model.normaliser.adds_prefix:
             visible = np.flatnonzero(pc.binary_length(self._surfaces).to_numpy()[numbers])
             firsts = np.unique(np.searchsorted(visible, offsets[:-1]))
             numbers[visible[firsts[firsts < len(visible)]]] += len(self.texts)
@@ -77,15 +78,6 @@ class PieceTransducer:
             texts = [text.decode(errors="surrogateescape") for text in raw.to_pylist()]
             return pa.array([text.translate(_STRAY_BYTES) for text in texts])
 
-    def _normalise(self, texts: pa.Array) -> pa.Array:
-        if self.model.squeezes_blanks:
-            texts = pc.replace_substring_regex(pc.utf8_trim(texts, " "), "  +", " ")
-        if self.model.adds_prefix:
-            prefixes = pc.if_else(pc.equal(texts, ""), "", " ")
-            texts = pc.binary_join_element_wise(prefixes, texts, "")
-        texts = pc.replace_substring(texts, BLANK, " ")
-        return pc.utf8_rtrim(texts, " ") if self.model.squeezes_blanks else texts
-
     def _compose(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lattice of words: for each arc, the position where it ends and its piece."""
         transitions, outputs = self._lexicon

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from functools import cache
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from carelake.llm import queries
 from carelake.llm.piece_codec import PieceCodec
@@ -24,11 +25,16 @@ AS_UNIGRAM = bytes([0x12, 2, 0x18, 1])
 AS_WORD_MODEL = bytes([0x12, 2, 0x18, 3])
 WITHOUT_PREFIX = bytes([0x1A, 2, 0x18, 0])
 SQUEEZING_BLANKS = bytes([0x1A, 2, 0x20, 1])
+ESCAPING_BLANKS = bytes([0x1A, 2, 0x28, 1])
+TO_NFKC = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto() + ESCAPING_BLANKS
 
 
 @cache
 def both(override: bytes = b"") -> tuple[PieceTransducer, SentencePieceProcessor]:
     content = Path(queries.tokenizer_file(queries.PIECE_MODEL_FILE)).read_bytes() + override
+    if override == AS_UNIGRAM:
+        # The blanks' merge priority would swamp the library's single-precision sums.
+        content = content.replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4))
     return PieceTransducer(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
 
 
@@ -48,6 +54,15 @@ def test_the_shortest_path_is_the_result_of_merging(override, texts):
     assert transducer.encode(pa.array(texts)).to_pylist() == list(map(library.encode, texts))
 
 
+@settings(deadline=None, derandomize=True)
+@given(tricky_texts)
+def test_a_character_map_is_applied_before_the_lexicon(texts):
+    transducer, library = both(TO_NFKC)
+    texts = [*texts, "ﬁ ｶﾞ ①", "e", "\N{COMBINING ACUTE ACCENT}"]
+    assert transducer.encode(pa.array(texts)).to_pylist() == list(map(library.encode, texts))
+    assert library.decode(library.encode("ﬁ")) == "fi"
+
+
 def test_a_unigram_model_takes_the_path_of_highest_score():
     transducer, library = both(AS_UNIGRAM)
     texts = [f"{prose(seed, 6, lang)}😀" for seed in range(50) for lang in ("en", "de", "es")]
@@ -55,9 +70,7 @@ def test_a_unigram_model_takes_the_path_of_highest_score():
     assert transducer.decode(found).to_pylist() == texts
     assert found != both()[0].encode(pa.array(texts))
     for ids, expected in zip(found.to_pylist(), library.encode(texts)):
-        own, theirs = (sum(map(library.get_score, path)) for path in (ids, expected))
-        # The library adds in single precision, and so can miss the best path by a hair.
-        assert theirs <= own <= theirs * (1 - 1e-6)
+        assert sum(map(library.get_score, ids)) == sum(map(library.get_score, expected))
 
 
 @pytest.mark.parametrize("override", [b"", WITHOUT_PREFIX])
