@@ -1,8 +1,8 @@
 """Accounts that probably belong to one person although no identifier links them.
 
 Names are never compared pairwise. Each is reduced to a key that ignores case, accents, word order,
-notes and typing slips, and every account is matched to one representative of its key in its
-district, its region or anywhere. The work therefore stays linear even if a third of all customers
+notes and typing slips, and every account is matched to its key's representatives in its
+district, its region and anywhere. The work therefore stays linear even if a third of all customers
 bear the same name.
 """
 
@@ -148,7 +148,7 @@ def match_names(
     candidates = (
         union_all([alike.withColumn("rivals", F.lit(1)), _shortened(namesakes)])
         .where(account["person_id"] != match["person_id"])
-        .select("*", account["id_cliente"].alias("id"), _key(match["corrected"]).alias("matched"))
+        .select("*", "account.id_cliente", match["id_cliente"].alias("matched_id"))
     )
     difference = (
         F.when(F.size(account["words"]) < F.size(match["words"]), "shortened")
@@ -157,10 +157,10 @@ def match_names(
         .otherwise("none")
     )
     confidence = second_account_rate / (second_account_rate + F.col("chance") * population)
-    return dedup_by_key(candidates, ["id", "matched"], ["chance", "place", "match"]).select(
-        "account.id_cliente",
+    return dedup_by_key(candidates, ["id_cliente", "matched_id"], ["chance", "place"]).select(
+        "id_cliente",
         "account.nombre",
-        match["id_cliente"].alias("matched_id"),
+        "matched_id",
         match["nombre"].alias("matched_name"),
         difference.alias("difference"),
         F.col("place.kind").alias("shared_place"),

@@ -6,13 +6,14 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelake import schemas
 from carelake.analytics import outages, queries
 from carelake.analytics.name_matching import match_names
 from carelake.lake import Lake
-from tests.made_up import customer, frame
+from tests.made_up import app_log, call, customer, frame, write_lake
 from tests.support import assert_same_rows, defined, records, rows, supplied
 
 
@@ -59,7 +60,7 @@ def test_names_recover_the_persons_that_hidden_identifiers_define(spark):
 
     matches = match_names(Lake(spark, data_dir).customers().withColumns(hidden))
 
-    matched = dict(rows(matches.where("confidence >= 0.5").select("id_cliente", "matched_id")))
+    matched = dict(rows(matches.groupBy("id_cliente").agg(F.min("matched_id"))))
     siblings = [(account, person) for account, person in persons if account != person]
     found = sum(matched.get(a, a) == matched.get(b, b) for a, b in siblings)
     assert found >= 0.9 * len(siblings) and found >= 0.7 * len(matched)

@@ -25,7 +25,7 @@ from carelake.plans.transform import recover_rejected_complaints, transform_all
 from carelake.plans.validate import quality_report
 from carelake.quality.report import QualityError
 from carelake.quality.report import DuplicateKeyError
-from tests.made_up import NAN, crm_file, customer, frame, write_lake
+from tests.made_up import NAN, complaint, crm_file, customer, frame, write_lake
 from tests.plain_parsers import landed_records
 from tests.support import assert_same_rows, assert_same_table, defined, executed_plan, records, rows
 
