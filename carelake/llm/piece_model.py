@@ -9,13 +9,13 @@ from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from carelake.llm.piece_normaliser import BLANK, Normaliser
+from carelake.llm.piece_normaliser import Normaliser
 
 # Field numbers in the model's protocol buffer: of the model, a piece, the trainer's settings and
 # the normaliser's.
 _PIECES, _TRAINER, _NORMALISER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_ALGORITHM, _UNKNOWN_SURFACE = 3, 44
+_ALGORITHM, _BLANK_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _CHARACTER_MAP, _ADDS_PREFIX, _SQUEEZES_BLANKS = 2, 3, 4
 
 _UNIGRAM, _BPE = 1, 2
@@ -70,7 +70,7 @@ class PieceModel:
             "an algorithm other than unigram and BPE": algorithm not in (_UNIGRAM, _BPE),
             "no byte fallback": len(model.ids_of(Kind.BYTE)) != 256,
             "user-defined or unused pieces": model.ids_of(Kind.USER_DEFINED, Kind.UNUSED),
-            "pieces across words": any(BLANK in p.text.lstrip(BLANK) for p in model.pieces),
+            "blanks as suffixes": trainer.get(_BLANK_AS_SUFFIX),
         }
         if found := [feature for feature, present in unsupported.items() if present]:
             raise ValueError(f"the model has {' and '.join(found)}")

@@ -52,10 +52,14 @@ class PieceTransducer:
         return PieceTransducer, (self.model,)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Every path passes between words, so each word is solved once."""
+        """The ids of each text.
+
+        Every path passes between two characters that no piece joins. Texts are cut into words
+        there, and each distinct word is solved once.
+        """
         data, offsets = arrays.text_bytes(self.model.normaliser.apply(texts))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        is_cut[1:-1] = self._is_gap[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         words = Terms.cut(data, offsets, is_cut)
         return words.concatenate(self._shortest_paths(*arrays.text_bytes(words.distinct)))
@@ -168,6 +172,14 @@ class PieceTransducer:
             parts[place] += parts.pop(place + 1)
         return parts == wanted
 
+    @cached_property
+    def _is_gap(self) -> np.ndarray:
+        """For each two bytes, whether the second starts a character and no piece holds both."""
+        is_gap = np.tile(np.arange(256) >> 6 != 2, 256)
+        pairs = {pair for text in self.scores for pair in itertools.pairwise(text.encode())}
+        is_gap[[first << 8 | second for first, second in pairs]] = False
+        return is_gap
+
     @cached_property
     def _remembered(self) -> np.ndarray:
         return np.full(_REMEMBERED_PAIRS, -1)
