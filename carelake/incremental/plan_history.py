@@ -103,9 +103,11 @@ class PlanHistory:
     def apply(self, changes: DataFrame, batch: str) -> None:
         """Merge a batch of the feed. Batches may come in any order, or twice."""
         if not self.ledger.has_applied(batch):
-            known = rows_of_batch_keys(self.ledger.written_by(INITIAL_BATCH), changes, "id_cliente")
+            known = rows_of_batch_keys(self.ledger.read(), changes, "id_cliente")
             self.ledger.append(_entries(changes, known), batch)
         self._catch_up()
+        self.ledger.compact()
+        self.editions.compact(_latest_editions)
 
     def versions(self) -> DataFrame:
         """Every customer's history as it now stands."""

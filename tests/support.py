@@ -6,6 +6,7 @@ import contextlib
 import itertools
 import math
 import os
+import threading
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -136,12 +137,13 @@ def stop_before_commit(number: int):
 
 
 @contextlib.contextmanager
-def folders_read():
-    """Collect the table name and partition label of every stored folder that is opened."""
-    scan, opened = StoredTable._scan, set()
+def folders_read_by_batches():
+    """Collect the table name and partition label of every stored folder that a stream opens."""
+    scan, opened, caller = StoredTable._scan, set(), threading.current_thread()
 
     def note_and_scan(table, commit, folders):
-        opened.update((Path(table.path).name, folder.rpartition("=")[2]) for folder in folders)
+        if threading.current_thread() is not caller:
+            opened.update((Path(table.path).name, folder.rpartition("=")[2]) for folder in folders)
         return scan(table, commit, folders)
 
     with mock.patch.object(StoredTable, "_scan", note_and_scan):

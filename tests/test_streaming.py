@@ -22,7 +22,7 @@ from tests.support import (
     assert_same_rows,
     assert_same_table,
     defined,
-    folders_read,
+    folders_read_by_batches,
     rows,
     stop_before_commit,
 )
@@ -172,7 +172,7 @@ def test_a_late_event_opens_no_day_before_its_reach(spark, tmp_path, job, defini
     logs = [app_log(time, timestamp=time) for time in [*times, "2025-03-17 12:00:00"]]
     job(spark, write_lake(tmp_path, logs_app_raw=logs[:-1]), str(tmp_path / "job"))
 
-    with folders_read() as opened:
+    with folders_read_by_batches() as opened:
         result = job(spark, write_lake(tmp_path, logs_app_raw=logs), str(tmp_path / "job"))
 
     assert_same_table(result, defined(definition, str(tmp_path)))
