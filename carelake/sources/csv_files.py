@@ -154,7 +154,8 @@ def _read_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.concat("value", F.lit("\n")).alias("line"),
     )
-    piece = F.call_function("div", "position", F.lit(size)).alias("piece")
+    # If the number could be null, joins would add filters, and uses would not share one scan.
+    piece = F.coalesce(F.call_function("div", "position", F.lit(size)), F.lit(0)).alias("piece")
     in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
     return lines.groupBy("ruta", "split", piece).agg(F.array_join(in_order, "").alias("text"))
 

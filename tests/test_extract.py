@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from collections import defaultdict
 from pathlib import Path
 
@@ -31,8 +32,10 @@ from tests.made_up import (
     write_lake,
 )
 from tests.support import (
+    AS_IF_LARGE,
     assert_same_rows,
     assert_same_table,
+    executed_plan,
     records,
     rows,
     spark_settings,
@@ -356,6 +359,14 @@ def test_csv_files_land_alike_whole_and_in_pieces(spark, tmp_path, piece_lines,
     assert ("unclosed.csv", "unclosed_quote") in [row[:2] for row in refused_in_pieces]
 
 
+def test_loose_csv_files_are_read_once(spark, tmp_path):
+    (tmp_path / "call_center.csv").write_text(csv_text(CALLS.names, [call(agente="two\nlines")]))
+    with spark_settings(spark, AS_IF_LARGE | {PIECE_LINES: "1"}):
+        parsed = Delivery(spark, str(tmp_path)).parsed("call_center")
+        assert len(rows(parsed)) == 1
+    assert len(set(re.findall(r"FileScan text \[value#(\d+)", executed_plan(parsed)))) == 1
+
+
 def test_json_lines_land_beside_arrays_and_a_damaged_line_is_refused_alone(spark, tmp_path):
     lines = [json.dumps(app_log("L2", detalle_json={"a": 1})), "", '{"id_log": "cut', "7"]
     (tmp_path / "logs_app.jsonl").write_text("\n".join(lines))
