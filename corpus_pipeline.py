@@ -7,6 +7,8 @@ passes through every stage, and texts are always processed whole.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +20,23 @@ from carelake.llm.pseudonyms import with_pseudonyms
 from carelake.llm.quality_rules import quality_verdict
 from carelake.session import configure, materialize
 
+log = logging.getLogger(__name__)
+
 LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one of the languages that the `lang` labels teach.
 
-    Null texts and those without letters go, as does everything if no document has a label. A
+    Null texts and those without letters go. If no document has a label, all others stay. A
     document's own label, null or not, is not looked at when it is judged.
     """
     configure(spark)
-    return docs.where(LanguageModel.fit(docs).identify("text")["score"] >= LEAST_LANGUAGE_SCORE)
+    model = LanguageModel.fit(docs)
+    if not model.languages:
+        log.warning("no document has a language label, so no language is rejected")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(model.identify("text")["score"] >= LEAST_LANGUAGE_SCORE)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
