@@ -31,6 +31,11 @@ def test_a_stage_keeps_whole_odd_rows_and_passes_an_empty_table(spark, name, odd
     assert_same_table(STAGES[name](spark, frame(spark, []), odd_corpus), table([]))
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_letters(spark, odd_corpus):
+    docs = [(1, prose(1, 60)), (2, "1 + 2"), (3, None)]
+    assert_same_table(STAGES["language_id"](spark, frame(spark, docs), odd_corpus), table(docs[:1]))
+
+
 def test_the_last_stage_packs_odd_rows(spark, odd_corpus):
     pieces = STAGES["packing"](spark, frame(spark, odd_documents()), odd_corpus)
     assert_packed(records(pieces), [row[:2] for row in odd_documents()])
