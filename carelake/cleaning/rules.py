@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carelake.operators.dedup import columns_up_to, dedup_by_key, surplus_rows
@@ -18,6 +18,7 @@ DUPLICATES = "duplicates"
 MISSING_REQUIRED = "missing_required"
 BAD_TIME = "bad_time"
 BAD_DURATION = "bad_duration"
+FAULTS = (MISSING_REQUIRED, BAD_TIME, BAD_DURATION)
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -43,6 +44,15 @@ class CleaningRules:
         """The sound survivors in their standard form."""
         return self.clean_rows(survivors(raw))
 
+    def clean_and_count(self, raw: DataFrame, outcomes: Observation) -> DataFrame:
+        """Like `clean`, observing the survivors dropped for each fault, and `rows_kept`.
+
+        Write the result without a further shuffle: only in a job's last stage does a task that is
+        run again count once.
+        """
+        assessed = self.assess(survivors(raw)).observe(outcomes, *_outcome_counts())
+        return self.standardise(assessed.where(F.isnull("reason")))
+
     def clean_rows(self, rows: DataFrame) -> DataFrame:
         """Like `clean` but row by row, without deduplicating, so it also works on a stream."""
         return self.standardise(self.assess(rows).where(F.isnull("reason")))
@@ -67,21 +77,18 @@ class CleaningRules:
         return rows_of_counted_keys(raw, doubtful, key)
 
     def funnel(self, raw: DataFrame) -> DataFrame:
-        """One row: `rows_in`, the rows dropped for each reason, and `rows_kept`.
-
-        These are aggregates rather than metrics observed during a write, which count a task
-        twice when it has to be run again.
-        """
-        reason = F.col("reason")
-        faults = (MISSING_REQUIRED, BAD_TIME, BAD_DURATION)
+        """A dry run, as one row: `rows_in`, the rows dropped for each reason, and `rows_kept`."""
         arrived = raw.agg(F.count("*").alias("rows_in"))
         survived = self.assess(survivors(columns_up_to(raw, self.assessed_up_to))).agg(
-            F.count("*").alias("survivors"),
-            *[F.count_if(reason == fault).alias(fault) for fault in faults],
-            F.count_if(reason.isNull()).alias("rows_kept"),
+            F.count("*").alias("survivors"), *_outcome_counts()
         )
         return union_all([arrived, survived]).agg(
             F.sum("rows_in").alias("rows_in"),
             (F.sum("rows_in") - F.sum("survivors")).alias(DUPLICATES),
-            *[F.sum(name).alias(name) for name in (*faults, "rows_kept")],
+            *[F.sum(name).alias(name) for name in (*FAULTS, "rows_kept")],
         )
+
+
+def _outcome_counts() -> list[Column]:
+    dropped = [F.count_if(F.col("reason") == fault).alias(fault) for fault in FAULTS]
+    return [*dropped, F.count_if(F.isnull("reason")).alias("rows_kept")]

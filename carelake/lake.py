@@ -63,10 +63,12 @@ class Lake:
         them and the quality report shows it. `enrich_from_clean` gives one row per complaint.
         """
         clean = tables.RULES[source].clean(self.raw(source))
-        if source != "reclamos":
-            return clean
-        customers = self.customers() if enrich_from_clean else self.raw("clientes")
-        return complaints.enrich_customers(clean, customers)
+        return self.with_customers(clean, enrich_from_clean) if source == "reclamos" else clean
+
+    def with_customers(self, clean_complaints: DataFrame, from_clean: bool) -> DataFrame:
+        """Complaints with the attributes of the clean customers, or of those landed."""
+        customers = self.customers() if from_clean else self.raw("clientes")
+        return complaints.enrich_customers(clean_complaints, customers)
 
     def clean_tables(self) -> dict[str, DataFrame]:
         """All four clean tables under the names they are served by."""

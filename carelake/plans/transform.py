@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-import operator
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.cleaning import recovery
+from carelake.cleaning.rules import DUPLICATES, FAULTS
 from carelake.cleaning.tables import RULES
 from carelake.lake import Lake, table_path
 from carelake.operators.joins import anti_join
@@ -37,12 +36,16 @@ def transform_source(
     lake: Lake, source: str, clean_dir: str, enrich_from_clean: bool = False
 ) -> Cleaned:
     """Replace one clean table, and log what became of its rows."""
-    clean = lake.clean_table(source, enrich_from_clean)
-    write = partial(parquet_overwrite, clean, clean_path(clean_dir, source))
-    count = RULES[source].funnel(lake.raw(source)).first
-    table, funnel = in_parallel(lake.spark, operator.call, [write, count])
-
-    counts = funnel.asDict()
+    raw, observation = lake.raw(source), Observation()
+    clean = RULES[source].clean_and_count(raw, observation)
+    if source == "reclamos":
+        clean = lake.with_customers(materialize(clean), enrich_from_clean)
+    table = parquet_overwrite(clean, clean_path(clean_dir, source))
+
+    # Spark observes nothing of a table that it finds to be empty.
+    rows_in = raw.count()
+    outcomes = observation.get if rows_in else dict.fromkeys([*FAULTS, "rows_kept"], 0)
+    counts = {"rows_in": rows_in, DUPLICATES: rows_in - sum(outcomes.values())} | outcomes
     rows_out = table.count()
     counts |= {"join_added": rows_out - counts.pop("rows_kept"), "rows_out": rows_out}
     log.info("%s: %s", source, ", ".join(f"{name} {rows}" for name, rows in counts.items()))
