@@ -15,7 +15,6 @@ from carelake.functions.times import (
     month_start,
     seconds_between,
     shift,
-    time_slot,
 )
 from carelake.operators.rows import require_not_null, union_all
 from carelake.operators.running import (
@@ -25,7 +24,7 @@ from carelake.operators.running import (
     rows_before,
     with_running,
 )
-from carelake.operators.temporal import with_events_in_range
+from carelake.operators.temporal import with_events_in_range, with_next_event
 from carelake.session import materialize, materialize_all
 
 # The kinds of contact from mildest to gravest, which also orders contacts of the same second.
@@ -125,22 +124,17 @@ def support_funnel(contacts: DataFrame, within_seconds: int = WEEK) -> DataFrame
 
 
 def _advance(journeys: DataFrame, contacts: DataFrame, within_seconds: int) -> DataFrame:
-    """The journeys that reach one of the contacts in time, each at its earliest such contact.
-
-    Time is cut into slots as long as a journey may last. A customer starts one journey a day at
-    most, so a contact meets only the handful that started in its own slot or the one before.
-    """
-    first_slot = time_slot("started_at", within_seconds)
-    in_time = F.col("contact_at").between(F.col("reached_at"), shift("started_at", within_seconds))
-    slotted = contacts.withColumn("slot", time_slot("contact_at", within_seconds))
-    return (
-        journeys.drop("kind")
-        .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
-        .join(slotted, ["id_cliente", "slot"])
-        .where(in_time)
-        .groupBy("id_cliente", "started_at", "kind")
-        .agg(F.min("contact_at").alias("reached_at"))
+    """The journeys that reach one of the contacts in time, each at its earliest such contact."""
+    met = with_next_event(
+        journeys.drop("kind"),
+        contacts,
+        ["id_cliente"],
+        "contact_at",
+        start=F.col("reached_at"),
+        end=shift("started_at", within_seconds),
     )
+    reached = "event.kind", F.col("event.contact_at").alias("reached_at")
+    return materialize(met.where(F.isnotnull("event")).select("id_cliente", "started_at", *reached))
 
 
 def fault_before_complaint(

@@ -51,6 +51,7 @@ JOBS_THAT_SPLIT_HOT_KEYS = [
     "contact_transitions",
     "customer_plan_history",
     "customer_timeline",
+    "dashboard_star_schema",
     "double_filed_complaints",
     "duplicate_key_report",
     "fault_before_complaint",
@@ -58,8 +59,10 @@ JOBS_THAT_SPLIT_HOT_KEYS = [
     "rejected_rows",
     "repeat_complaint_chains",
     "repeat_complaints",
+    "serving_lookups",
     "stream_calls_after_fault",
     "stream_fault_alerts",
+    "support_funnel",
     "ttr_percentiles",
 ]
 
