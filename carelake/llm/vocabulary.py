@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 import numpy as np
@@ -45,13 +46,11 @@ def sum_over_terms(
     Every row comes back with its `doc_id`, `text_key`, `n_bytes` and `n_terms`, the `n_known` of
     these that the vocabulary has, and the `total` of their values.
 
-    The `common_terms` most frequent terms of up to 64 bytes are broadcast and joined where the
-    text is read. They are most of any corpus and all of its hot keys. The frequencies of all other
-    terms meet the whole vocabulary in a shuffle, so the result does not depend on that number.
+    At most `common_terms` of the most frequent terms, of up to 64 bytes, are broadcast and joined
+    where the text is read. They are most of any corpus and all of its hot keys. The frequencies of
+    all other terms meet the whole vocabulary in a shuffle, so that number never changes the result.
     """
-    short = vocabulary.where(F.octet_length("term") <= _LONGEST_COMMON_TERM)
-    most_frequent = short.orderBy(F.desc("count"), "term").limit(common_terms).drop("count")
-    common = docs.sparkSession.sparkContext.broadcast(most_frequent.toArrow().combine_chunks())
+    common = docs.sparkSession.sparkContext.broadcast(_most_frequent(vocabulary, common_terms))
 
     def frequencies(batch: pa.RecordBatch) -> dict:
         terms = split(batch["text"])
@@ -106,6 +105,16 @@ def sum_over_terms(
     )
 
 
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """A histogram of the counts gives the cut, where sorting would bring too much to one task."""
+    short = vocabulary.where(F.octet_length("term") <= _LONGEST_COMMON_TERM)
+    magnitude = F.floor(8 * F.log2("count"))
+    histogram = sorted(short.groupBy(magnitude).count().collect(), reverse=True)
+    totals = itertools.accumulate(terms for _, terms in histogram)
+    too_rare = next((low for (low, _), total in zip(histogram, totals) if total > limit), -1)
+    return short.where(magnitude > too_rare).select("term", "value").toArrow().combine_chunks()
+
+
 def _frequencies_of(terms: Terms, is_wanted: np.ndarray) -> pa.ListArray:
     """For each text, its wanted terms and how often each occurs."""
     rows, _ = unroll(terms.lengths)
