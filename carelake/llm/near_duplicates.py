@@ -34,6 +34,9 @@ _BROADCAST_IDS = 1_000_000
 # A text counts as at least this long, which bounds the number of texts in a tile.
 _LEAST_TEXT_BYTES = 2048
 
+# Chunks may be this many times smaller than usual.
+_FINEST_CUT = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -185,14 +188,18 @@ def _compare(
     """Links `node` - `other` that connect the similar texts of each `group`.
 
     Each of the `covers` is a flag that at least one text of every pair in question has. The texts
-    of a group's smallest cover fill its first chunks, and only those chunks meet all others.
+    of a group's smallest cover fill its first chunks, and only those chunks meet all others. A
+    small cover is cheap to repeat, so the others are then cut finer.
     """
-    members = materialize(members)
-    sizes = F.array(*[F.sum(F.col("size") * F.col(cover).cast("long")) for cover in covers])
+    members, full = materialize(members), F.lit(similarity.chunk_bytes)
+    size = F.least("size", full)
+    sizes = F.array(*[F.sum(F.when(F.col(cover), size).otherwise(0)) for cover in covers])
+    smallest = F.array_min(sizes)
+    finer = F.least(F.greatest(smallest * _FINEST_CUT, full / _FINEST_CUT), full)
     layouts = members.groupBy("group").agg(
-        (F.array_position(sizes, F.array_min(sizes)) - 1).alias("cover"),
-        F.ceil(F.array_min(sizes) / similarity.chunk_bytes).alias("firsts"),
-        F.ceil((F.sum("size") - F.array_min(sizes)) / similarity.chunk_bytes).alias("others"),
+        (F.array_position(sizes, smallest) - 1).alias("cover"),
+        F.ceil(smallest / full).alias("firsts"),
+        F.ceil((F.sum(size) - smallest) / finer).alias("others"),
     )
     firsts, others, chunk = F.col("firsts"), F.col("others"), F.col("chunk")
     in_cover, ticket = F.array(*covers)[F.col("cover")], F.xxhash64("node")
