@@ -41,7 +41,7 @@ DEFAULT_SETTINGS = {
 # On one machine, files, folders and small tasks cost far less than on a cluster.
 SINGLE_MACHINE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
@@ -68,7 +68,7 @@ def build_session(app_name: str = "carelake", settings: dict | None = None) -> S
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare any session for this library's jobs."""
     defaults = dict(DEFAULT_SETTINGS)
-    if _on_one_machine(spark):
+    if on_one_machine(spark):
         defaults |= SINGLE_MACHINE_SETTINGS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
@@ -77,7 +77,8 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _on_one_machine(spark: SparkSession) -> bool:
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in a single local process."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
 
@@ -91,7 +92,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not _on_one_machine(spark):
+    if not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="carelake-"))
     return context.getCheckpointDir()

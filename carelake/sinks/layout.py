@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.session import on_one_machine
+
 PARTITION = "part"
 OTHER = "other"
 
@@ -55,7 +57,12 @@ class Layout:
 
     def write(self, df: DataFrame, path: str) -> None:
         """Write `df` to a new folder, in one pass. A large partition is shared among many files."""
-        rows = df.withColumn(PARTITION, self.label).hint("rebalance", PARTITION, *self.cluster_by)
+        rows, together = df.withColumn(PARTITION, self.label), [PARTITION, *self.cluster_by]
+        if self.partition is not None and on_one_machine(df.sparkSession):
+            # Rebalancing would leave all the many folders of a small batch to one core.
+            rows = rows.repartition(df.sparkSession.sparkContext.defaultParallelism, *together)
+        else:
+            rows = rows.hint("rebalance", *together)
         options = {f"parquet.bloom.filter.enabled#{name}": True for name in self.bloom_filters}
         options["parquet.bloom.filter.adaptive.enabled"] = True
         if self.sort_by:
