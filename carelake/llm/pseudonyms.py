@@ -24,8 +24,31 @@ _PASSES = 10
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _DAY_RADICES = [17, 4297]
 
-# Six days in ten lie after the 12th, so this many steps all but certainly reach one.
-_WALKING_STEPS = 64
+# Over a fifth of all days fit any one layout, so this many steps all but certainly reach one.
+_WALKING_STEPS = 128
+
+_USUAL_CARD_DIGITS, _MOST_CARD_DIGITS = 16, 19
+
+# The countries whose IBANs have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 
 # A character of a mailbox name stays within its alphabet.
 _ALPHABETS = [
@@ -97,18 +120,44 @@ def _luhn_digit(payload: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """The first digit, which tells the network, stays, and the check digit is computed anew."""
+    """The first digit, which tells the network, stays, and the check digit is computed anew.
+
+    In a run of more than four groups the card is the first four that pass the check, preferably
+    with the first digit of a major network. The groups around it stay.
+    """
 
     def pseudonym(digits: Column) -> Column:
-        network, account = F.slice(digits, 1, 1), F.slice(digits, 2, F.size(digits) - 2)
-        payload = F.concat(network, cipher.permute_digits(account, "card"))
-        whole = bind(payload, lambda new: F.concat(new, F.array(_luhn_digit(new))))
-        is_valid = _luhn_digit(F.concat(network, account)) == F.element_at(digits, -1)
-        return F.when(is_valid, _refill(value, whole))
+        size = F.size(digits)
+        length = F.when(size > _MOST_CARD_DIGITS, _USUAL_CARD_DIGITS).otherwise(size)
+
+        def is_valid(start: Column) -> Column:
+            check_digit = F.element_at(digits, start + length - 1)
+            return _luhn_digit(F.slice(digits, start, length - 1)) == check_digit
+
+        def replaced_from(start: Column) -> Column:
+            network, account = F.slice(digits, start, 1), F.slice(digits, start + 1, length - 2)
+            payload = F.concat(network, cipher.permute_digits(account, "card"))
+            card = bind(payload, lambda new: F.concat(new, F.array(_luhn_digit(new))))
+            before, after = F.slice(digits, 1, start - 1), F.slice(digits, start + length, size)
+            return F.when(start.isNotNull(), _refill(value, F.concat(before, card, after)))
+
+        valid = F.filter(F.sequence(F.lit(1), size - length + 1, F.lit(4)), is_valid)
+        likely = F.filter(valid, lambda start: F.element_at(digits, start).between(3, 6))
+        return bind(F.get(F.concat(likely, valid), 0), replaced_from)
 
     return bind(_numbers(value), pseudonym)
 
 
+def _iban_pattern() -> str:
+    """A country's length keeps a number that follows out of the match. Others go by their look."""
+    known = [
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ]
+    other = r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?![A-Z]{4})[A-Z\d]{4}){1,6}(?: ?\d{1,3})?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join([*known, other])})"
+
+
 def _iban_check(country: Column, account: Column) -> Column:
     def append(rest: Column, symbol: Column) -> Column:
         number = F.conv(symbol, 36, 10).cast("int")
@@ -167,7 +216,8 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 def _date(value: Column, cipher: Feistel) -> Column:
     """A day has one pseudonym in all layouts. Day first is assumed wherever it is possible.
 
-    A date that can only be month first is permuted until it is such a date again.
+    A date that can only be month first, or has a field of one digit, is permuted until it is such
+    a date again.
     """
 
     def step(day: Column) -> Column:
@@ -177,22 +227,36 @@ def _date(value: Column, cipher: Feistel) -> Column:
         days = bind(moved, lambda new: new[0] * size + new[1])
         return F.date_add(F.lit(_FIRST_DAY), days.cast("int"))
 
-    def walk(start: Column) -> Column:
-        def onward(day: Column, number: Column) -> Column:
-            return F.when((number == 1) | (F.dayofmonth(day) <= 12), step(day)).otherwise(day)
+    parts = F.split(value, r"\D")
+
+    def read_as(order: str) -> Column:
+        year, month, day = (parts[order.index(name)] for name in "ymd")
+        start = F.concat_ws("-", year, month, day).try_cast("date")
+        reading = F.struct(
+            start.alias("start"),
+            F.lit(["ymd".index(name) for name in order]).alias("places"),
+            F.lit(13 if order == "mdy" else 1).alias("first_day"),
+            F.when(F.length(day) == 1, 9).otherwise(31).alias("last_day"),
+            F.when(F.length(month) == 1, 9).otherwise(12).alias("last_month"),
+        )
+        return F.when(start.between(_FIRST_DAY, _LAST_DAY), reading)
 
-        return F.aggregate(F.sequence(F.lit(1), F.lit(_WALKING_STEPS)), start, onward)
+    def pseudonym(reading: Column) -> Column:
+        def onward(day: Column, number: Column) -> Column:
+            fits = F.dayofmonth(day).between(reading["first_day"], reading["last_day"])
+            fits &= F.month(day) <= reading["last_month"]
+            return F.when((number > 1) & fits, day).otherwise(step(day))
 
-    def in_layout(order: str, permute: Callable[[Column], Column]) -> Column:
         def written(day: Column) -> Column:
-            fields = F.split(day.cast("string"), "-")
-            return _refill(value, F.array(*[fields["ymd".index(name)] for name in order]), r"\d+")
+            def field(place: Column, old: Column) -> Column:
+                return F.right(F.split(day.cast("string"), "-")[place], F.length(old))
+
+            return _refill(value, F.zip_with(reading["places"], parts, field), r"\d+")
 
-        parts = F.split(value, r"\D")
-        day = F.concat_ws("-", *[parts[order.index(name)] for name in "ymd"]).try_cast("date")
-        return F.when(day.between(_FIRST_DAY, _LAST_DAY), bind(permute(day), written))
+        steps = F.sequence(F.lit(1), F.lit(_WALKING_STEPS))
+        return F.when(reading.isNotNull(), F.aggregate(steps, reading["start"], onward, written))
 
-    return F.coalesce(in_layout("ymd", step), in_layout("dmy", step), in_layout("mdy", walk))
+    return bind(F.coalesce(*map(read_as, ("ymd", "dmy", "mdy"))), pseudonym)
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
@@ -215,11 +279,15 @@ def _email(value: Column, cipher: Feistel) -> Column:
 # Each kind's pattern, and its pseudonym for a match, which is null unless the match is valid.
 _KINDS = {
     "email": (r"[\p{L}\d_%+][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,}", _email),
-    "iban": (r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?![A-Z]{4})[A-Z\d]{4}){1,6}(?: ?\d{1,3})?", _iban),
-    "card": (r"\d{4}(?:[ -]?\d{4}){3}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
+    "iban": (_iban_pattern(), _iban),
+    "card": (
+        r"\d{4}(?:(?:[ -]\d{4}){4,6}(?![ -]\d{4}|[-/]\d)|(?:[ -]?\d{4}){3})"
+        r"|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
+        _card,
+    ),
     "ip_address": (r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _ip_address),
     "social_security": (r"\d{3}-\d\d-\d{4}", _social_security),
-    "date": (r"\d{4}[-/.]\d\d[-/.]\d\d|\d\d[-/.]\d\d[-/.]\d{4}", _date),
+    "date": (r"\d{4}[-/.]\d\d[-/.]\d\d|\d\d?[-/.]\d\d?[-/.]\d{4}", _date),
     "phone": (
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:\)?[ .-]?\(?\d){7,14}",
         _phone,
@@ -237,8 +305,9 @@ def with_pseudonyms(text: Column, key: str, inverse: bool = False) -> Column:
 
     The whole text is searched, however long, and keeps its length. Null stays null and empty stays
     empty, both with nothing replaced. `inverse` restores the original. As in any permutation, a
-    value may by rare chance be its own pseudonym. The key is part of the query plan, so plans and
-    event logs need the same protection as the key.
+    value may by rare chance be its own pseudonym. Where a card overlaps another likely card in one
+    run of digits, it is changed but may be neither linked nor restored. The key is part of the
+    query plan, so plans and event logs need the same protection as the key.
     """
     cipher = Feistel(key, inverse)
     any_kind = "|".join(pattern for pattern, _ in _KINDS.values())

@@ -119,3 +119,36 @@ def test_no_address_or_phone_number_of_the_supplied_corpus_survives(spark, suppl
     found = [(number, value) for number, text in texts for value in personal.findall(text)]
     assert found and not [value for number, value in found if value in hidden[number]]
     assert all(hidden[number] == text for number, text in texts if not re.search(r"\d", text))
+
+
+def test_a_number_next_to_a_card_or_iban_does_not_hide_it(spark):
+    values = [
+        "4111 1111 1111 1111",
+        "5555-5555-5555-4444",
+        "ES91 2100 0418 4502 0005 1332",
+        "ES91 2100 0418 45 0200051332",
+        "BE68539007547034",
+    ]
+    settings = ["in 2024 {}", "order 7310 {}", "{} 0428 ok", "{} 12 times", "{0} {0}"]
+    texts = [setting.format(value) for setting in settings for value in values]
+    alone, new = replaced(spark, values), replaced(spark, texts)
+    assert not set(alone) & set(values)
+    assert new == [setting.format(value) for setting in settings for value in alone]
+    assert replaced(spark, new, inverse=True) == texts
+
+
+def test_no_card_survives_whatever_four_digits_come_before_it(spark):
+    card = "4012 8888 8888 1881"
+    new = replaced(spark, [f"{number:04d} {card}" for number in range(0, 10_000, 37)])
+    assert not [text for text in new if card in text]
+
+
+def test_dates_without_leading_zeros_are_permuted_within_their_widths(spark):
+    days = [date(1984, 1, 1) + timedelta(n) for n in range(366)]
+    values = [f"{day.day}.{day.month}.{day.year}" for day in days]
+    values += [f"{day.month}/{day.day}/{day.year}" for day in days]
+    new = replaced(spark, values)
+    assert list(map(shape, new)) == list(map(shape, values))
+    assert sum(map(str.__eq__, new, values)) < 3
+    assert all(datetime.strptime(text, "%d.%m.%Y") for text in new[: len(days)])
+    assert replaced(spark, new, inverse=True) == values
