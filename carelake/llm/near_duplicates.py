@@ -28,8 +28,8 @@ from carelake.operators.graphs import connected_components
 from carelake.operators.joins import lookup, semi_join
 from carelake.session import materialize
 
-# Up to this many ids are broadcast to pick documents, which spares their texts a shuffle.
-_BROADCAST_IDS = 1_000_000
+# Up to this many nodes are broadcast to pick documents, which spares their texts a shuffle.
+_BROADCAST_NODES = 500_000
 
 # A text counts as at least this long, which bounds the number of texts in a tile.
 _LEAST_TEXT_BYTES = 2048
@@ -59,49 +59,55 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Equal texts are always in one class, even empty ones, and texts of any length are compared
     whole. A null text is like no other. A row without an id takes no part, and its class is null.
-    Rows that share an id are one document, and each comes back.
+    Rows that share an id are each judged by their own text. A repeated row is compared once, and
+    comes back each time.
     """
-    has_id = F.col("doc_id").isNotNull()
-    signed = materialize(
-        docs.select(
-            "doc_id",
-            F.when(has_id, F.unhex(F.sha2("text", 256))).alias("digest"),
-            _buckets(similarity).alias("buckets"),
-        )
-    )
-    least_id = F.min("doc_id").alias("node")
-    copies = signed.where(F.col("digest").isNotNull()).groupBy("digest")
-    suspects = _suspects(docs, copies.agg(least_id, F.first("buckets").alias("buckets")))
-
-    components = connected_components(_links_around_leaders(suspects, similarity))
-    further = _links_across_classes(suspects, components, similarity)
-    if not further.isEmpty():
-        known = components.withColumnRenamed("component", "other")
-        components = connected_components(known.unionByName(further))
-
-    members = lookup(signed.select("doc_id", "digest"), copies.agg(least_id), "digest")
-    classes = lookup(members, components, "node")
-    return classes.select("doc_id", F.coalesce("component", "node", "doc_id").alias("class_id"))
+    classes = _classes(docs, similarity)
+    return classes.select("node.doc_id", F.col("class.doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One whole row of each class, that with the least id, and all rows without an id."""
-    is_copy = F.min("class_id") != F.col("doc_id")
-    by_id = duplicate_classes(docs, similarity).dropna().groupBy("doc_id")
-    judged = by_id.agg(is_copy.alias("is_copy"), F.count("*").alias("rows"))
-    surplus = materialize(judged.where(F.col("is_copy") | (F.col("rows") > 1)))
+    is_copy = (F.col("class") != F.col("node")).alias("is_copy")
+    classes = _classes(docs, similarity).where(F.isnotnull("node.doc_id"))
+    judged = classes.groupBy("node", is_copy).count()
+    surplus = materialize(judged.where(F.col("is_copy") | (F.col("count") > 1)))
     kept, repeated = _pick(docs, surplus, "left_anti"), surplus.where(~F.col("is_copy"))
     if repeated.isEmpty():
         return kept
-    rows = _pick(docs, repeated, "left_semi").select("doc_id", F.struct("*").alias("row"))
-    once = rows.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    rows = _pick(docs, repeated, "left_semi").select(_node(), F.struct("*").alias("row"))
+    once = rows.groupBy("node").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return kept.union(once.select("row.*"))
 
 
+def _node() -> Column:
+    """A document is an id with a text, so that unlike texts under one id never form one group."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("node")
+
+
+def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every row's `node`, and as its `class` the least node that it is linked to."""
+    digest = F.when(F.isnotnull("doc_id"), F.unhex(F.sha2("text", 256))).alias("digest")
+    signed = materialize(docs.select(_node(), digest, _buckets(similarity).alias("buckets")))
+    least_node = F.min("node").alias("node")
+    copies = signed.where(F.isnotnull("digest")).groupBy("digest")
+    suspects = _suspects(docs, copies.agg(least_node, F.first("buckets").alias("buckets")))
+
+    components = connected_components(_links_around_leaders(suspects, similarity))
+    further = _links_across_classes(suspects, components, similarity)
+    if not further.isEmpty():
+        known = components.withColumnRenamed("component", "other")
+        components = connected_components(known.unionByName(further))
+
+    rows = signed.select(F.col("node").alias("own"), "digest")
+    classes = lookup(lookup(rows, copies.agg(least_node), "digest"), components, "node")
+    return classes.select("own", F.coalesce("component", "node", "own")).toDF("node", "class")
+
+
 def _pick(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    ids = stored.select("doc_id")
-    ids = F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+    nodes = stored.select("node")
+    nodes = F.broadcast(nodes) if nodes.count() <= _BROADCAST_NODES else nodes
+    return docs.join(nodes, _node() == nodes["node"], how)
 
 
 def _buckets(similarity: Similarity) -> Column:
@@ -123,12 +129,13 @@ def _suspects(docs: DataFrame, representatives: DataFrame) -> DataFrame:
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     nodes = materialize(
         lookup(entries, shared, "bucket", "inner")
-        .groupBy(F.col("node").alias("doc_id"))
+        .groupBy("node")
         .agg(F.collect_list(F.struct("bucket", "count")).alias("buckets"))
     )
-    suspects = _pick(docs.select("doc_id", "text"), nodes, "left_semi").join(nodes, "doc_id")
+    texts = _pick(docs.select("doc_id", "text"), nodes, "left_semi").select(_node(), "text")
+    suspects = texts.dropDuplicates(["node"]).join(nodes, "node")
     size = F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES)).alias("size")
-    return materialize(suspects.select(F.col("doc_id").alias("node"), "buckets", size, "text"))
+    return materialize(suspects.select("node", "buckets", size, "text"))
 
 
 def _links_around_leaders(suspects: DataFrame, similarity: Similarity) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.llm import queries
 from carelake.llm.dart_minhash import WeightedSets
@@ -94,6 +95,24 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert_same_table(drop_near_duplicates(frame(spark, docs)), table(expected))
 
 
+def test_unlike_texts_under_one_id_are_judged_apart(spark):
+    one, other = prose(1, 200), prose(2, 200)
+    docs = [(1, one), (5, edited(one, 1, 1)), (5, other), (7, other), (5, prose(3, 200))]
+    classes = duplicate_classes(frame(spark, docs))
+    assert_same_rows(classes, [(1, 1), (5, 1), (5, 5), (7, 5), (5, 5)])
+    kept = drop_near_duplicates(frame(spark, docs))
+    assert_same_rows(kept.select("doc_id", "text"), docs[::2])
+
+
+def test_a_row_repeated_very_often_is_compared_once(spark):
+    text = prose(1, 60)
+    docs = frame(spark, [(1, f"{text} more"), (2, text)])
+    copies = F.when(F.col("doc_id") == 2, 100_000).otherwise(1)
+    repeated = docs.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).repartition(8)
+    sizes = duplicate_classes(repeated).groupBy("doc_id", "class_id").count()
+    assert_same_rows(sizes, [(1, 1, 1), (2, 1, 100_000)])
+
+
 def test_exact_similarity_weighs_repeats():
     texts = ["a b c d e " * 3, "a b c d e " * 9, prose(1, 9000), edited(prose(1, 9000), 1, 99), "a"]
     found = WeightedSets.of_shingles(pa.array(texts), 5).similarities()
