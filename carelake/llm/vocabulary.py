@@ -75,18 +75,19 @@ def sum_over_terms(
         f" total {value_type}, rare array<struct<term string, frequency long>>",
     )
 
+    # Repeats of a row are summed and restored per partition, so that no task gets all of them.
+    summed, row = summed.withColumn("part", F.spark_partition_id()), ["doc_id", "text_key", "part"]
+
     # A row's own sums travel with its rare terms, under a stand-in term that spreads them evenly.
-    stand_in = F.struct(
-        F.hex(F.xxhash64("doc_id", "text_key")).alias("term"), F.lit(None).alias("frequency")
-    )
+    stand_in = F.struct(F.hex(F.xxhash64(*row)).alias("term"), F.lit(None).alias("frequency"))
     entries = summed.select("*", F.inline(F.concat("rare", F.array(stand_in))))
     own = F.when(F.isnull("frequency"), F.struct("n_bytes", "n_terms", "n_known", "total"))
-    entries = entries.select("doc_id", "text_key", "term", "frequency", own.alias("own"))
+    entries = entries.select(*row, "term", "frequency", own.alias("own"))
 
     known = F.when(F.isnotnull("value"), F.col("frequency"))
     sums = (
         lookup(entries, vocabulary.select("term", "value"), "term")
-        .groupBy("doc_id", "text_key")
+        .groupBy(*row)
         .agg(
             F.count("own").alias("copies"),
             F.max("own.n_bytes").alias("n_bytes"),

@@ -8,13 +8,14 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
+from pyspark.sql import functions as F
 
 from carelake.llm import queries
 from carelake.llm.byte_bpe import ByteBpe
 from carelake.llm.token_counts import count_tokens
 from tests.llm import corpus as made_up
 from tests.llm.corpus import byte_bpe_path, frame, library_ids
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, spark_settings
 
 
 @cache
@@ -37,6 +38,16 @@ def test_counts_do_not_depend_on_how_many_terms_are_broadcast(spark, any_size):
     assert_same_rows(counts.select("doc_id", "n_tokens"), expected)
 
 
+def test_the_repeats_of_one_row_are_shared_among_tasks(spark):
+    text = made_up.prose(1, 20)
+    docs = spark.range(4000, numPartitions=16).select(F.lit(7), F.lit(text)).toDF("doc_id", "text")
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        counts = count_tokens(docs, byte_bpe_path(), common_terms=3)
+        tasks = counts.groupBy(F.spark_partition_id(), "n_tokens").count().collect()
+    assert {task["n_tokens"] for task in tasks} == {len(library_ids(text))}
+    assert len(tasks) > 1 and sum(task["count"] for task in tasks) == 4000
+
+
 @settings(deadline=None, derandomize=True, max_examples=300)
 @given(made_up.tricky_texts)
 def test_texts_are_cut_and_merged_as_by_the_library(texts):
