@@ -48,7 +48,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each class of near duplicates, and a repeated row once.
 
-    Rows with a null text or id are like no other, and stay.
+    Rows with a null text or id are like no other, and stay. So do unlike texts under one id.
     """
     configure(spark)
     return drop_near_duplicates(docs)
