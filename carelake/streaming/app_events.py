@@ -12,7 +12,6 @@ from carelake.cleaning.tables import APP_LOG_RULES
 from carelake.functions.times import MINUTE, shift
 from carelake.operators.joins import anti_join, semi_join
 from carelake.operators.temporal import merge_intervals
-from carelake.sinks.layout import Layout
 from carelake.sinks.stored_table import StoredTable
 from carelake.streaming.job import EventJob
 
@@ -20,14 +19,14 @@ SESSION_GAP_SECONDS = 30 * MINUTE
 
 
 class CleanAppLogs(EventJob):
-    """Appends each clean app event once, sorted by `event_day` within its period."""
+    """Appends each clean app event once, with its `event_day`, in order of time."""
 
     event_key = ("id_log",)
+    event_time = "timestamp"
 
     @property
     def events(self) -> StoredTable:
-        layout = Layout(self.period("event_day"), sort_by=["event_day", "id_log"])
-        return StoredTable(self.spark, f"{self.folder}/events", layout)
+        return self.log("events")
 
     def prepare(self, raw_logs: DataFrame) -> DataFrame:
         return APP_LOG_RULES.clean_rows(raw_logs).withColumn("event_day", F.to_date("timestamp"))
@@ -52,10 +51,11 @@ class AppSessions(EventJob):
     """
 
     event_key = ("id_log",)
+    event_time = "timestamp"
 
     @property
     def events(self) -> StoredTable:
-        return self.table("events", self.period("timestamp"))
+        return self.log("events")
 
     @property
     def sessions(self) -> StoredTable:

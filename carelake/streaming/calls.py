@@ -27,10 +27,11 @@ class CallWaits(EventJob):
     """
 
     event_key = ("id_atencion",)
+    event_time = "fecha_llamada"
 
     @property
     def events(self) -> StoredTable:
-        return self.table("calls", self.period("fecha_llamada"))
+        return self.log("calls")
 
     @property
     def windows(self) -> StoredTable:
@@ -72,10 +73,11 @@ class CallsAfterFault(EventJob):
     """
 
     event_key = ("is_call", "record_id", "period")
+    event_time = "at"
 
     @property
     def events(self) -> StoredTable:
-        return self.table("events", F.col("period"))
+        return self.log("events", F.col("period"))
 
     @property
     def matches(self) -> StoredTable:
@@ -96,10 +98,15 @@ class CallsAfterFault(EventJob):
         return calls.toDF(*columns).unionByName(faults.toDF(*columns))
 
     def update(self, batch: str) -> None:
-        if not self.matches.has_applied(batch):
-            logged = self.events.read(self.events.changed_by(batch))
-            related = semi_join(logged, self.events.written_by(batch), "id_cliente", "period")
-            replace_groups(self.matches, _match_calls(materialize(related)), "id_atencion", batch)
+        if self.matches.has_applied(batch):
+            return
+        arrived, lead = self.events.written_by(batch), FAULT_TO_CALL_SECONDS
+        reach = self.reach(arrived)
+        # The calls up to an hour after a new event may change, and need the hour before them.
+        logged = self.events.read(reach.partitions).where(reach.includes(lead, lead))
+        needed = logged.where(~F.col("is_call") | reach.includes(after=lead))
+        related = semi_join(needed, arrived, "id_cliente", "period")
+        replace_groups(self.matches, _match_calls(materialize(related)), "id_atencion", batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()

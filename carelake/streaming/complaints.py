@@ -102,10 +102,11 @@ class QualityMonitor(EventJob):
     """The row-level quality rules applied to each change as it is, with a status per day."""
 
     event_key = ("id_cambio",)
+    event_time = "fecha_cambio"
 
     @property
     def events(self) -> StoredTable:
-        return self.table("checked", self.period("change_day"))
+        return self.log("checked")
 
     @property
     def report(self) -> StoredTable:
@@ -123,6 +124,7 @@ class QualityMonitor(EventJob):
         ]
         return nan_to_null(changes.where(~F.col("borrado"))).select(
             "id_cambio",
+            "fecha_cambio",
             F.to_date("fecha_cambio").alias("change_day"),
             F.array(*outcomes).alias("outcomes"),
         )

@@ -10,16 +10,18 @@ from carelake.analytics.app_usage import with_fault_details
 from carelake.catalogs import FAULT_EVENT
 from carelake.cleaning.tables import APP_LOG_RULES
 from carelake.functions.times import DAY, MINUTE, shift, time_slot
-from carelake.incremental.merge import replace_groups
+from carelake.incremental.merge import merge_totals, replace_groups
 from carelake.operators.dedup import dedup_by_key, top_per_group
 from carelake.operators.joins import anti_join, lookup, semi_join
 from carelake.operators.temporal import with_events_in_range
-from carelake.session import materialize
+from carelake.session import cached, materialize
 from carelake.sinks.stored_table import StoredTable
 from carelake.streaming.job import GRAIN, EventJob
 
 ALERT_FROM_FAULTS = 3
 
+_HOUR = ("window_start", "region")
+
 _ALERTS = (
     StructType()
     .add("id_log", "string")
@@ -37,10 +39,12 @@ def arriving_faults(raw_logs: DataFrame) -> DataFrame:
 class FaultWindows(EventJob):
     """Fault reports per clock hour and region of the customer, to notice outages.
 
-    Distinct customers cannot be added up, so the periods that a batch touches are recounted.
+    Hours hold sums. A customer adds to an hour's distinct customers in the batch that brings their
+    first report in it, so earlier reports are only looked up and never recounted.
     """
 
     event_key = ("id_log",)
+    event_time = "window_start"
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, grain: str = GRAIN):
         super().__init__(spark, folder, grain)
@@ -49,7 +53,7 @@ class FaultWindows(EventJob):
 
     @property
     def events(self) -> StoredTable:
-        return self.table("reports", self.period("window_start"))
+        return self.log("reports")
 
     def prepare(self, raw_logs: DataFrame) -> DataFrame:
         hour = F.date_trunc("hour", "timestamp").alias("window_start")
@@ -60,20 +64,37 @@ class FaultWindows(EventJob):
         super().apply(lookup(rows, self._regions, "id_cliente"), batch)
 
     def update(self, batch: str) -> None:
-        if not self.hours.has_applied(batch):
-            recounted = _hourly_faults(self.events.read(self.events.changed_by(batch)))
-            replace_groups(self.hours, recounted, "window_start", batch)
+        if self.hours.has_applied(batch):
+            return
+        arrived = self.events.written_by(batch)
+        reach = self.reach(arrived)
+        logged = self.events.read(reach.partitions).where(reach.includes())
+        with cached(_hourly_additions(arrived, logged)) as additions:
+            merge_totals(self.hours, additions, _add_up_hours, batch)
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        mean_signal = F.try_divide("signal_sum", "signals").alias("avg_signal")
+        return self.hours.read().select(*_HOUR, "reports", "customers", mean_signal)
+
+
+def _hourly_additions(arrived: DataFrame, logged: DataFrame) -> DataFrame:
+    """What each customer's new reports add to an hour. The log holds them already."""
+    group = [*_HOUR, "id_cliente"]
+    theirs = semi_join(logged.select(group), arrived, *group)
+    both = arrived.withColumn("is_new", F.lit(True)).unionByName(theirs, allowMissingColumns=True)
+    are_their_first = F.count("is_new") == F.count_if(F.isnull("is_new"))
+    sums = both.groupBy(group).agg(
+        F.count("is_new").alias("reports"),
+        are_their_first.cast("long").alias("customers"),
+        F.sum(F.col("signal_dbm").cast("double")).alias("signal_sum"),
+        F.count("signal_dbm").alias("signals"),
+    )
+    return sums.drop("id_cliente")
 
 
-def _hourly_faults(reports: DataFrame) -> DataFrame:
-    return reports.groupBy("window_start", "region").agg(
-        F.count("*").alias("reports"),
-        F.count_distinct("id_cliente").alias("customers"),
-        F.avg("signal_dbm").alias("avg_signal"),
-    )
+def _add_up_hours(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("reports", "customers", "signal_sum", "signals")]
+    return parts.groupBy(*_HOUR).agg(*sums)
 
 
 class FaultAlerts(EventJob):
@@ -85,10 +106,11 @@ class FaultAlerts(EventJob):
     """
 
     event_key = ("id_log",)
+    event_time = "timestamp"
 
     @property
     def events(self) -> StoredTable:
-        return self.table("reports", self.period("day"))
+        return self.log("reports", self.period("day"))
 
     @property
     def candidates(self) -> StoredTable:

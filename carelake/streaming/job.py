@@ -13,6 +13,7 @@ from carelake.operators.dedup import drop_copies
 from carelake.session import cached, configure, scratch_space
 from carelake.sinks.layout import Layout, by_period
 from carelake.sinks.stored_table import StoredTable
+from carelake.streaming.reach import Reach
 
 GRAIN = "day"
 
@@ -79,17 +80,28 @@ class StreamJob(ABC):
 class EventJob(StreamJob):
     """A job that logs each event once, and updates its result from what is new in the log.
 
-    Copies of an event are identical and so share a partition. However long after the original
-    one arrives, only that partition's keys have to be searched for it.
+    Copies of an event are identical and so share their time. However long after the original one
+    arrives, only the keys logged around that time have to be searched for it.
     """
 
     event_key: Sequence[str]
+    event_time: str
 
     @property
     @abstractmethod
     def events(self) -> StoredTable:
         """The log."""
 
+    def log(self, name: str, partition: Column | None = None) -> StoredTable:
+        """A table in order of event time, partitioned by its period unless told otherwise."""
+        partition = self.period(self.event_time) if partition is None else partition
+        layout = Layout(partition, sort_by=[self.event_time])
+        return StoredTable(self.spark, f"{self.folder}/{name}", layout)
+
+    def reach(self, arrived: DataFrame) -> Reach:
+        """Where in the log these events lie."""
+        return Reach.of(arrived, self.event_time, self.events.layout.label)
+
     def update(self, batch: str) -> None:
         """Bring the result up to date with a batch that the log has committed."""
 
@@ -98,9 +110,10 @@ class EventJob(StreamJob):
         events, key = self.events, list(self.event_key)
         if not events.has_applied(batch):
             with cached(drop_copies(rows, *key)) as arrived:
-                stored = events.read(events.partitions_of(arrived), if_new=arrived.schema)
+                reach = self.reach(arrived)
+                stored = events.read(reach.partitions, if_new=arrived.schema)
                 # Narrowing the log to the batch's keys first lets the small side be broadcast.
-                seen = stored.join(arrived, key, "left_semi")
+                seen = stored.where(reach.includes()).join(arrived, key, "left_semi")
                 events.append(arrived.join(seen, key, "left_anti").select(*rows.columns), batch)
         self.update(batch)
         events.compact()

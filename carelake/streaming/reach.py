@@ -1,0 +1,50 @@
+"""Which part of a log of events a micro-batch has to read."""
+
+from __future__ import annotations
+
+import operator
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# More spans than this are joined across their shortest gaps, which only makes a scan skip less.
+_MOST_SPANS = 32
+
+
+@dataclass(frozen=True)
+class Reach:
+    """The `partitions` of a batch's events, and `spans` of seconds that hold all their times."""
+
+    time: str
+    partitions: list[str]
+    spans: list[tuple[int, int]]
+
+    @classmethod
+    def of(cls, events: DataFrame, time: str, partition: Column) -> Reach:
+        """Measure a batch. However large it is, each partition gives one row per clock hour."""
+        second = F.col(time).cast("long")
+        hours = events.groupBy(partition, F.hour(time)).agg(F.min(second), F.max(second)).collect()
+        spans = [(first, last) for *_, first, last in hours if first is not None]
+        return cls(time, sorted({hour[0] for hour in hours}), cover(spans, _MOST_SPANS))
+
+    def includes(self, before: int = 0, after: int = 0) -> Column:
+        """A filter that scans can use: the time is null, or at most so many seconds from a span."""
+        time = F.col(self.time)
+        within = [
+            (time >= F.timestamp_seconds(F.lit(first - before)))
+            & (time < F.timestamp_seconds(F.lit(last + after + 1)))
+            for first, last in self.spans
+        ]
+        return reduce(operator.or_, within, time.isNull())
+
+
+def cover(spans: list[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """At most `most` disjoint spans that hold the given ones and leave out the longest gaps."""
+    if not spans:
+        return []
+    firsts, lasts = map(sorted, zip(*spans))
+    gaps = sorted(((firsts[n] - lasts[n - 1], n) for n in range(1, len(spans))), reverse=True)
+    cuts = sorted(place for gap, place in gaps[: most - 1] if gap > 0)
+    return [(firsts[start], lasts[end - 1]) for start, end in zip([0, *cuts], [*cuts, len(spans)])]
