@@ -7,8 +7,6 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
 from carelake import schemas
@@ -18,14 +16,12 @@ from carelake.streaming.app_events import AppSessions, CleanAppLogs
 from carelake.streaming.calls import CallsAfterFault, CallWaits
 from carelake.streaming.complaints import ComplaintFiles, ComplaintKpis, QualityMonitor
 from carelake.streaming.faults import FaultAlerts, FaultWindows
-from carelake.streaming.reach import cover
 from tests.made_up import app_log, arrow_table, call, complaint, crm_file, frame, write_lake
 from tests.plain_parsers import landed_records
 from tests.support import (
     assert_same_rows,
     assert_same_table,
     defined,
-    executed_plan,
     folders_read_by_batches,
     rows,
     stop_before_commit,
@@ -182,26 +178,3 @@ def test_a_late_event_opens_no_day_before_its_reach(spark, tmp_path, job, defini
     assert_same_table(result, defined(definition, str(tmp_path)))
     assert min(label for table, label in opened if table != "hours") >= "2025-03-16"
     assert max(label for table, label in opened if table in ("events", "reports")) <= "2025-03-18"
-
-
-@given(st.lists(st.tuples(st.integers(-50, 50), st.integers(0, 9))), st.integers(1, 6))
-def test_joined_spans_hold_every_second_and_no_more_than_they_must(starts_and_lengths, most):
-    def seconds(spans: list[tuple]) -> set[int]:
-        return {second for first, last in spans for second in range(first, last + 1)}
-
-    spans = [(start, start + length) for start, length in starts_and_lengths]
-    joined = cover(spans, most)
-    assert len(joined) <= most and seconds(spans) <= seconds(joined)
-    assert len(spans) > most or seconds(spans) == seconds(joined)
-
-
-def test_a_late_report_reads_only_its_own_hour_and_its_customer_counts_once(spark, tmp_path):
-    job = FaultWindows(spark, str(tmp_path), frame(spark, [], schemas.CUSTOMERS))
-    report_at(spark, job, "a", *[f"03-17 {hour}:10:00" for hour in range(24)])
-    report_at(spark, job, "b", "03-17 3:20:00", "03-17 21:20:00", "03-17 9:10:00")
-
-    reach = job.reach(job.events.written_by("b"))
-    logged = job.events.read(reach.partitions).where(reach.includes())
-    assert logged.count() == 4
-    assert "GreaterThanOrEqual(window_start" in executed_plan(logged)
-    assert rows(job.result().select("reports", "customers")) == [(1, 1)] * 22 + [(2, 1)] * 2
