@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from carelake.llm import queries
+from carelake.llm import ngram_model, queries
 from carelake.llm.arrays import mix
 from carelake.llm.bloom_counts import BloomCounts
 from carelake.llm.ngram_model import NgramModel
@@ -88,6 +89,19 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, any_size):
     assert_same_table(model.score(docs, broadcast_bytes=0), model.score(docs))
 
 
+def test_a_block_of_texts_sends_few_requests_to_thousands_of_shards(spark, monkeypatch):
+    monkeypatch.setattr(ngram_model, "KEYS_PER_SHARD", 2)
+    texts = [" ".join(f"w{n * step}" for n in range(100)) for step in range(1, 41)]
+    docs = frame(spark, list(enumerate(texts)))
+    model = NgramModel.fit(docs.where("doc_id % 2 = 1"))
+    assert model.counts.n_shards > 2000
+
+    answer = BloomCounts.answer
+    with mock.patch.object(BloomCounts, "answer", autospec=True, side_effect=answer) as asked:
+        assert_same_table(model.score(docs, broadcast_bytes=0), model.score(docs))
+    assert asked.call_args.args[1].count() <= 256
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1000])
 def test_a_model_of_nothing_gives_every_text_probability_one(spark, broadcast_bytes):
     scores = NgramModel.fit(frame(spark, [])).score(frame(spark, [(1, "a b")]), broadcast_bytes)
