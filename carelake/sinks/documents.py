@@ -20,6 +20,9 @@ from carelake.operators.rows import nan_to_null
 
 BATCH_SIZE = 5000
 
+# Every document repeats the names of its members, so even the fastest level saves most bytes.
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # Takes a batch's id and its JSON documents, and returns how many the store accepted. A task that
 # is run again sends the same documents under the same id, which must replace the earlier ones.
 BatchWriter = Callable[[str, Sequence[str]], int]
@@ -69,7 +72,7 @@ def bulk_load(df: DataFrame, store: DocumentStore, batch_size: int = BATCH_SIZE)
 
 
 class FolderStore:
-    """A document store on shared storage: JSON Lines files in the subfolder `documents`.
+    """A document store on shared storage: gzipped JSON Lines files in the subfolder `documents`.
 
     It refuses documents whose member `required` is null. Each load fills an empty working folder,
     a file per batch, and replaces the earlier documents only once it is complete.
@@ -85,7 +88,8 @@ class FolderStore:
         """Give a writer for an empty folder, whose documents are the store's after the block."""
         with filesystem.temporary_folder(self.spark, self.path) as batches:
             yield _folder_writer(filesystem.make_folder(self.spark, batches), self.required)
-            self.spark.read.text(batches).write.mode("overwrite").text(f"{self.path}/documents")
+            loaded = self.spark.read.text(batches)
+            loaded.write.mode("overwrite").options(**_FAST_GZIP).text(f"{self.path}/documents")
 
     def documents(self) -> DataFrame:
         """The stored documents, as the JSON text `document`."""

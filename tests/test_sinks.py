@@ -209,6 +209,16 @@ def test_a_bulk_load_is_batched_survives_refusals_and_replaces_the_last(spark, t
     assert full_batches.written == 2
 
 
+def bytes_in(folder: Path) -> int:
+    return sum(file.stat().st_size for file in folder.rglob("*") if file.is_file())
+
+
+def test_stored_collections_take_a_fraction_of_their_text(spark, supplied_dir, tmp_path):
+    exports.bulk_load_collections(spark, supplied_dir, str(tmp_path))
+    lines = rows(spark.read.text(str(tmp_path), recursiveFileLookup=True))
+    assert 0 < bytes_in(tmp_path) < sum(len(line) for (line,) in lines) / 3
+
+
 def test_loading_twice_leaves_one_set_of_documents(spark, awkward_dir, tmp_path):
     for _ in range(2):
         loaded = exports.bulk_load_documents(spark, awkward_dir, str(tmp_path))
