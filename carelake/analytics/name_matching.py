@@ -3,19 +3,19 @@
 Names are never compared pairwise. Each is reduced to a key that ignores case, accents, word order,
 notes and typing slips, and every account is matched to its key's representatives in its
 district, its region and anywhere. The work therefore stays linear even if a third of all customers
-bear the same name.
+bear the same name. Matches are found between ids, and names are fetched only for the pairs found.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.analytics.identity import with_person_ids
 from carelake.functions.text import normalize_text
 from carelake.operators.dedup import dedup_by_key
 from carelake.operators.joins import lookup
-from carelake.operators.rows import union_all
+from carelake.operators.rows import union_all, with_computed_once
 from carelake.session import materialize
 
 # Nicknames in quotes, and remarks after a line break, a backslash or ", label:".
@@ -47,8 +47,12 @@ def _words(name: Column) -> Column:
     return F.regexp_extract_all(name, F.lit(r"\p{L}++"), 0)
 
 
+def _name_words(name: Column | str) -> Column:
+    return _words(_given_name_first(_bare(name)))
+
+
 def _key(words: Column | str) -> Column:
-    return F.md5(F.array_join(F.sort_array(words), " "))
+    return F.unhex(F.md5(F.array_join(F.sort_array(words), " ")))
 
 
 def _standard_spellings(words: DataFrame) -> DataFrame:
@@ -76,51 +80,86 @@ def _standard_spellings(words: DataFrame) -> DataFrame:
     )
 
 
-def _with_name_keys(accounts: DataFrame, population: int) -> DataFrame:
-    """Add the corrected words, their `key`, and the `name_share` of accounts likely to have it."""
+def _with_corrected_names(accounts: DataFrame, population: int) -> DataFrame:
+    """Add the `corrected` words, and the `name_share` of accounts likely to have them."""
     words = accounts.select("id_cliente", F.posexplode("words").alias("position", "written"))
     words = words.withColumn("word", F.translate("written", _WRITTEN, _HEARD))
     in_order = F.sort_array(F.collect_list(F.struct("position", "standard.word")))
     # The two accounts of a match say nothing about how common their words are among the others.
     other_uses = F.greatest(F.col("standard.uses") - 2, F.lit(0.5))
     corrected = (
-        lookup(words, _standard_spellings(words), "word")
+        lookup(words, materialize(_standard_spellings(words)), "word")
         .groupBy("id_cliente")
         .agg(
             in_order["word"].alias("corrected"),
             F.product(other_uses / population).alias("name_share"),
         )
     )
-    return accounts.join(corrected, "id_cliente").withColumn("key", _key("corrected"))
+    return accounts.join(corrected, "id_cliente")
 
 
-def _in_places(accounts: DataFrame, population: int) -> DataFrame:
-    """Each account in each of its places, with the `chance` that another has its name and place."""
+def _in_places(accounts: DataFrame) -> DataFrame:
+    """Each account once for each `place` that it is known to be in."""
 
     def place(kind: str) -> Column:
         parts = [F.nullif(normalize_text(column), F.lit("")) for column in _PLACES[kind]]
         named = F.struct(F.lit(kind).alias("kind"), F.concat_ws("\n", *parts).alias("name"))
         return F.when(F.isnotnull(F.concat(*parts)), named)
 
-    placed = accounts.withColumn("place", F.explode(F.array_compact(F.array(*map(place, _PLACES)))))
-    account = F.struct("id_cliente", "nombre", "person_id", "words", "corrected").alias("account")
+    placed = accounts.withColumn("place", F.explode(F.array(*map(place, _PLACES))))
+    return placed.where(F.isnotnull("place"))
+
+
+def _namesakes(accounts: DataFrame, population: int, max_chance: float) -> DataFrame:
+    """Each account in each place where the `chance` that another has its name is small enough.
+
+    The least id of a name and place represents it, with the least chance of all who share them.
+    The others have that id as `matched_id`. The chance limit keeps common names out of the window.
+    """
+    sizes = _in_places(accounts.where(F.size("words") > 0)).groupBy("place").count()
+    places = materialize(sizes.withColumn("place_no", F.monotonically_increasing_id()))
     chance = (F.col("name_share") * F.col("count") / population).alias("chance")
-    sizes = placed.groupBy("place").count()
-    return lookup(placed, sizes, "place").select("key", "place", account, chance)
+    telling = (
+        lookup(_in_places(_with_corrected_names(accounts, population)), places, "place")
+        .select("id_cliente", "corrected", "place_no", "place.kind", chance)
+        .where(F.col("chance") <= max_chance)
+    )
+    alike = Window.partitionBy("key", "place_no")
+    least = {f"least_{name}": F.min(name).over(alike) for name in ("id_cliente", "chance")}
+    represents = F.col("id_cliente") == F.col("least_id_cliente")
+    return (
+        telling.withColumn("key", _key("corrected"))
+        .withColumns(least)
+        .select(
+            *["id_cliente", "corrected", "place_no", "kind"],
+            F.when(~represents, F.col("least_id_cliente")).alias("matched_id"),
+            F.when(represents, F.col("least_chance")).otherwise(F.col("chance")).alias("chance"),
+        )
+    )
 
 
-def _shortened(namesakes: DataFrame) -> DataFrame:
+def _shortened(representatives: DataFrame) -> DataFrame:
     """Each name's representative, with that of each longer name that it is short for there."""
-    words = F.col("match.corrected")
+    words, name_and_place = F.col("corrected"), ["key", "place_no"]
 
     def without(left_out: Column) -> Column:
         return _key(F.filter(words, lambda _, position: position != left_out))
 
     short_keys = F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(words) - 1), without))
-    longer = namesakes.where(F.size(words) > 1).withColumn("key", F.explode(short_keys))
-    short = namesakes.withColumnRenamed("match", "account")
-    rivals = longer.groupBy("key", "place").agg(F.count("*").alias("rivals"))
-    return longer.drop("chance").join(short.join(rivals, ["key", "place"]), ["key", "place"])
+    longer = representatives.where(F.size(words) > 1).select(
+        F.explode(short_keys).alias("key"), "place_no", F.col("id_cliente").alias("matched_id")
+    )
+    short = representatives.withColumn("key", _key(words)).drop("corrected", "matched_id")
+    rivals = F.count("*").over(Window.partitionBy(*name_and_place))
+    return longer.join(short, name_and_place).withColumn("rivals", rivals)
+
+
+def _with_accounts(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the structs `account` and `match`: the name and person behind either id."""
+    for key, role in {"id_cliente": "account", "matched_id": "match"}.items():
+        details = F.struct("nombre", "person_id").alias(role)
+        pairs = lookup(pairs, accounts.select(F.col("id_cliente").alias(key), details), key)
+    return pairs
 
 
 def match_names(
@@ -135,35 +174,33 @@ def match_names(
     `reordered`, `misspelt` or `shortened`.
     """
     people = with_person_ids(customers, "nombre", "region", "departamento")
-    named = materialize(people.withColumn("words", _words(_given_name_first(_bare("nombre")))))
+    named = materialize(people.withColumn("words", _name_words("nombre")))
     population = max(named.count(), 1)
-    placed = _in_places(materialize(_with_name_keys(named, population)), population)
-    telling = materialize(placed.where(F.col("chance") <= max_chance))
-    namesakes = telling.groupBy("key", "place").agg(
-        F.min("account").alias("match"), F.min("chance").alias("chance")
-    )
-    alike = telling.join(namesakes.drop("chance"), ["key", "place"])
+    namesakes = materialize(_namesakes(named, population, max_chance))
+    alike = namesakes.where(F.isnotnull("matched_id")).withColumn("rivals", F.lit(1))
+    candidates = union_all([alike, _shortened(namesakes.where(F.isnull("matched_id")))])
+    pairs = dedup_by_key(candidates, ["id_cliente", "matched_id"], ["chance", "kind"])
 
     account, match = F.col("account"), F.col("match")
-    candidates = (
-        union_all([alike.withColumn("rivals", F.lit(1)), _shortened(namesakes)])
-        .where(account["person_id"] != match["person_id"])
-        .select("*", "account.id_cliente", match["id_cliente"].alias("matched_id"))
+    matches = with_computed_once(
+        _with_accounts(pairs, named).where(account["person_id"] != match["person_id"]),
+        words=_name_words(account["nombre"]),
+        matched_words=_name_words(match["nombre"]),
     )
     difference = (
-        F.when(F.size(account["words"]) < F.size(match["words"]), "shortened")
-        .when(_key(account["words"]) != _key(match["words"]), "misspelt")
+        F.when(F.size("words") < F.size("matched_words"), "shortened")
+        .when(_key("words") != _key("matched_words"), "misspelt")
         .when(_words(_bare(account["nombre"])) != _words(_bare(match["nombre"])), "reordered")
         .otherwise("none")
     )
     confidence = second_account_rate / (second_account_rate + F.col("chance") * population)
-    return dedup_by_key(candidates, ["id_cliente", "matched_id"], ["chance", "place"]).select(
+    return matches.select(
         "id_cliente",
         "account.nombre",
         "matched_id",
         match["nombre"].alias("matched_name"),
         difference.alias("difference"),
-        F.col("place.kind").alias("shared_place"),
+        F.col("kind").alias("shared_place"),
         "chance",
         (confidence / F.col("rivals")).alias("confidence"),
     )

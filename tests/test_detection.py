@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from carelake import schemas
-from carelake.analytics import outages, queries
+from carelake.analytics import name_matching, outages, queries
 from carelake.analytics.name_matching import match_names
 from carelake.lake import Lake
 from tests.made_up import app_log, call, customer, frame, write_lake
@@ -97,6 +98,20 @@ def test_planted_variants_are_found_however_many_customers_there_are(spark, tmp_
     assert all(found[difference] >= 47 for difference in ("misspelt", "shortened", "reordered"))
 
 
+def test_names_are_stored_once_per_account_and_nameless_ones_fill_no_place(spark):
+    crowd = [customer(f"X{n}", nombre="Cliente", departamento="Lejos") for n in range(96)]
+    planted = [customer(f"A{n}", nombre=name) for n, name in enumerate(["Ulosa", "Ulosa", "", "7"])]
+    customers = frame(spark, crowd + planted, schemas.CUSTOMERS)
+
+    with mock.patch.object(name_matching, "materialize", wraps=name_matching.materialize) as store:
+        matches = match_names(customers, max_chance=1).where("nombre = 'Ulosa'")
+
+    stored = [made.args[0] for made in store.call_args_list]
+    assert sum(df.count() for df in stored if "nombre" in df.schema.simpleString()) == 100
+    shown = matches.select("id_cliente", "matched_id", "shared_place", "chance")
+    assert_same_rows(shown, [("A1", "A0", "district", 0.5 / 100 * 2 / 100)])
+
+
 def test_names_of_any_length_are_matched(spark):
     long_word, many = "corequez" * 8, [letter * 5 for letter in "acdefghijk"]
     crowd = [customer(f"X{n}", nombre="Cliente", departamento="Lejos") for n in range(2000)]
