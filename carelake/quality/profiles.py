@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType, StringType, StructField
@@ -26,53 +27,81 @@ CATEGORICAL_COLUMNS = {
     "call_center": {"resultado": catalogs.CALL_RESULTS},
 }
 
+CELLS_PER_TASK = 4_000_000
 
-def _cell(field: StructField, value: Column) -> Column:
-    """A value of any type in one shape, so that all columns can share a single shuffle."""
+
+def _as_text(field: StructField) -> Column:
+    """A column of any type as text, so that all columns can share a single shuffle."""
+    value = F.col(field.name)
     if isinstance(field.dataType, FractionalType):
         value = value + 0.0  # Turns -0.0 into 0.0, which would otherwise differ as text.
-    number = value if isinstance(field.dataType, NumericType) else F.lit(None)
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.lit(isinstance(field.dataType, StringType)).alias("is_text"),
-        value.cast("string").alias("text"),
-        number.cast("double").alias("number"),
-    )
+    return value.cast("string").alias(field.name)
+
 
+def _value_counts(df: DataFrame, cells_per_task: int) -> DataFrame:
+    """Each distinct `text` of the column at each `position`, with its number of `rows`.
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: nulls, distinct values, blank and padded text, longest text and numeric range."""
-    cells = F.array(*[_cell(field, F.col(field.name)) for field in df.schema])
-    values = (
+    A plain grouping would hold all distinct values of an input split in one task. Here repeats are
+    merged a batch at a time, which is enough to shrink hot values, and the shuffle gets more
+    partitions as the table grows.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = []
+            for position, column in enumerate(batch.columns):
+                texts, rows = column.value_counts().flatten()
+                values = {"position": pa.repeat(position, len(rows)), "text": texts, "rows": rows}
+                counted.append(pa.record_batch(values))
+            yield pa.concat_batches(counted)
+
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, df.count() * len(df.columns) // cells_per_task + 1)
+    return (
         nan_to_null(df)
-        .select(F.inline(cells))
-        .groupBy("column_name", "is_text", "text", "number")
-        .agg(F.count("*").alias("rows"))
+        .select(*map(_as_text, df.schema))
+        .mapInArrow(count, "position long, text string, rows long")
+        .repartition(tasks, "position", "text")
+        .groupBy("position", "text")
+        .agg(F.sum("rows").alias("rows"))
     )
+
+
+def column_profile(df: DataFrame, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
+    """Per column: nulls, distinct values, blank and padded text, longest text and numeric range.
+
+    A task holds the distinct values of about `cells_per_task` cells, however large the table is.
+    """
+    values, position, text = _value_counts(df, cells_per_task), F.col("position"), F.col("text")
     # A weightless cell per column keeps the columns of an empty table in the profile.
-    no_cells = F.array(*[_cell(field, F.lit(None)) for field in df.schema])
-    columns = df.sparkSession.range(1).select(F.inline(no_cells), F.lit(0).alias("rows"))
+    columns = df.sparkSession.range(len(df.columns), numPartitions=1).select(
+        F.col("id").alias("position"), F.lit(0).alias("rows")
+    )
+
+    def is_of(kind: type) -> Column:
+        return F.lit([isinstance(field.dataType, kind) for field in df.schema])[position]
 
-    text, is_text = F.col("text"), F.col("is_text")
+    is_text, number = is_of(StringType), F.when(is_of(NumericType), text.try_cast("double"))
     is_blank = F.trim(text) == ""
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     return (
-        values.unionByName(columns)
-        .groupBy("column_name", "is_text")
+        union_all([values, columns])
+        .groupBy("position")
         .agg(
+            F.lit(df.columns)[position].alias("column_name"),
             F.sum("rows").alias("row_count"),
             rows_where(text.isNull()).alias("null_count"),
             F.count(text).alias("distinct_values"),
             F.when(is_text, rows_where(is_blank)).alias("blank_count"),
             F.when(is_text, rows_where(~is_blank & (F.trim(text) != text))).alias("padded_count"),
             F.when(is_text, F.max(F.length(text)).cast("long")).alias("max_length"),
-            F.min("number").alias("min_number"),
-            F.max("number").alias("max_number"),
+            F.min(number).alias("min_number"),
+            F.max(number).alias("max_number"),
         )
-        .drop("is_text")
+        .drop("position")
     )
 
 

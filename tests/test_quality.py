@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -14,10 +15,10 @@ from carelake.catalogs import AS_OF, EARLIEST_TIME, TYPE_OF_SPELLING
 from carelake.inspection import single_checks
 from carelake.lake import Lake
 from carelake.plans.validate import quality_report
-from carelake.quality import checks, queries
+from carelake.quality import checks, profiles, queries
 from carelake.quality.report import QualityError, quality_verdict, run_checks
 from tests.made_up import app_log, arrow_table, call, complaint, frame, write_lake
-from tests.support import assert_same_rows, defined, records, rows
+from tests.support import assert_same_rows, defined, executed_plan, records, rows
 
 SECOND = timedelta(seconds=1)
 GRADED = ["table_name", "rule", "column_name", "observed", "status"]
@@ -234,6 +235,23 @@ def test_the_gate_stops_a_run_only_on_request(spark, empty_dir):
     assert rows(report.select("success")) == [(True,)] * 21
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_a_larger_table_is_profiled_by_more_tasks(spark, tasks_per_core):
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    count = 50 * tasks
+    table = spark.range(count).selectExpr("id", "' a' AS text")
+
+    profile = profiles.column_profile(table, cells_per_task=100)
+
+    shuffles = re.findall(r"hashpartitioning\(.*text.*, (\d+)\)", executed_plan(profile))
+    assert min(map(int, shuffles)) >= tasks
+    expected = [
+        ("id", count, 0, count, None, None, None, 0.0, count - 1.0),
+        ("text", count, 0, 1, 0, count, 2, None, None),
+    ]
+    assert_same_rows(profile, expected)
+
+
 def test_column_profile_counts_every_value(spark, data_dir):
     expected = []
     for source, schema in schemas.SOURCES.items():
