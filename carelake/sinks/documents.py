@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import itertools
 import json
 import uuid
@@ -106,9 +107,10 @@ def _folder_writer(uri: str, required: str) -> BatchWriter:
         accepted = list(filter(is_accepted, documents))
         storage, folder = FileSystem.from_uri(uri)
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+        lines = "".join(f"{text}\n" for text in accepted).encode()
         with storage.open_output_stream(draft) as stream:
-            stream.write("".join(f"{text}\n" for text in accepted).encode())
-        storage.move(draft, f"{folder}/batch-{batch_id}.jsonl")
+            stream.write(gzip.compress(lines, compresslevel=1))
+        storage.move(draft, f"{folder}/batch-{batch_id}.jsonl.gz")
         return len(accepted)
 
     return write

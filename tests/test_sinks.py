@@ -242,3 +242,12 @@ def test_the_manifest_describes_present_and_missing_tables(spark, awkward_dir):
         assert list(table.values())[1:] == [True, len(stored), len(stored[0]), size]
     lost = output_manifest(spark, {"lost": f"{awkward_dir}/lost"})
     assert rows(lost) == [("lost", False, 0, 0, 0)]
+
+
+def test_the_batches_of_a_running_load_take_a_fraction_of_their_text(spark, tmp_path):
+    documents = [json.dumps(complaint(f"R{number}")) for number in range(500)]
+    store = FolderStore(spark, str(tmp_path), required="id_reclamo")
+    with store.loading() as writer:
+        assert writer("only", documents) == 500
+        assert bytes_in(tmp_path) < sum(map(len, documents)) / 3
+    assert_same_rows(store.documents(), zip(documents))
