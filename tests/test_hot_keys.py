@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.analytics.queries import kpi_summary
@@ -10,6 +11,7 @@ from carelake.operators.dedup import dedup_by_key
 from carelake.operators.joins import lookup
 from carelake.operators.temporal import merge_intervals, with_events_in_range
 from carelake.quality.queries import complaint_audit_sample
+from carelake.sketches.bloom import split_repeated
 from tests.made_up import complaint, customer, write_lake
 from tests.support import AS_IF_LARGE, executed_plan, rows, spark_settings
 
@@ -66,3 +68,12 @@ def test_figures_and_samples_count_published_copies_without_making_them(spark, t
     assert rows(figures) == [(2_000_000_000, 2_000_000_000, 2.0, 4.0)]
     sample = complaint_audit_sample(spark, data_dir)
     assert rows(sample.groupBy("id_reclamo").count().select("count")) == [(100,)]
+
+
+@pytest.mark.parametrize("words, most_others", [(1, 1000), (2**20, 110)])
+def test_a_filter_of_any_size_sets_all_repeated_keys_apart(spark, words, most_others):
+    key = F.when(F.col("id") >= 100, F.col("id")).when(F.col("id") >= 10, F.col("id") % 7)
+    single, others = split_repeated(spark.range(1000).withColumn("key", key), "key", words)
+    single, others = ([number for number, _ in rows(part)] for part in (single, others))
+    assert sorted(single + others) == list(range(1000))
+    assert set(range(100)) <= set(others) and len(others) <= most_others

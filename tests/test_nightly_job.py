@@ -7,6 +7,7 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from carelake import cli, schemas
 from carelake.analytics.headline import overall_kpis
 from carelake.analytics.queries import kpi_summary
 from carelake.catalogs import AS_OF, CALL_RESULTS, EARLIEST_TIME
+from carelake.cleaning import rules
 from carelake.inspection.figures import mean_satisfaction
 from carelake.jobs import all_jobs
 from carelake.lake import Lake
@@ -25,7 +27,7 @@ from carelake.plans.transform import recover_rejected_complaints, transform_all
 from carelake.plans.validate import quality_report
 from carelake.quality.report import QualityError
 from carelake.quality.report import DuplicateKeyError
-from tests.made_up import NAN, complaint, crm_file, customer, frame, write_lake
+from tests.made_up import NAN, app_log, complaint, crm_file, customer, frame, write_lake
 from tests.plain_parsers import landed_records
 from tests.support import assert_same_rows, assert_same_table, defined, executed_plan, records, rows
 
@@ -262,3 +264,15 @@ def test_the_command_line_passes_parameters_to_a_job(spark, awkward_dir, tmp_pat
 def test_the_documentation_lists_every_job():
     text = (Path(__file__).parent.parent / "docs/jobs.md").read_text("utf-8")
     assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(all_jobs())
+
+
+def test_publishing_deduplicates_only_the_rows_of_repeated_keys(spark, tmp_path):
+    logs = [app_log(f"L{number}") for number in [*range(200), 0, 0, 1]]
+    complaints = [complaint(), complaint(id_cliente=None), complaint("R2")]
+    data_dir = write_lake(tmp_path / "in", logs_app_raw=logs, reclamos_raw=complaints)
+
+    with mock.patch.object(rules, "survivors", wraps=rules.survivors) as deduplicate:
+        sizes = publish.serving_partition_sizes(spark, data_dir, str(tmp_path / "out"))
+
+    assert rows(sizes.drop("partition_name")) == [("logs_app", 200), ("reclamos", 2)]
+    assert sum(made.args[0].count() for made in deduplicate.call_args_list) == 7
