@@ -276,3 +276,10 @@ def test_publishing_deduplicates_only_the_rows_of_repeated_keys(spark, tmp_path)
 
     assert rows(sizes.drop("partition_name")) == [("logs_app", 200), ("reclamos", 2)]
     assert sum(made.args[0].count() for made in deduplicate.call_args_list) == 7
+
+
+def test_serving_tables_are_compressed_tightly(spark, tmp_path):
+    data_dir = write_lake(tmp_path / "in", logs_app_raw=[app_log()], reclamos_raw=[complaint()])
+    publish.publish_serving_tables(spark, data_dir, str(tmp_path / "out"))
+    files = map(pq.read_metadata, (tmp_path / "out").rglob("*.parquet"))
+    assert [file.row_group(0).column(0).compression for file in files] == ["ZSTD"] * 2
