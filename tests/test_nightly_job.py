@@ -283,3 +283,14 @@ def test_serving_tables_are_compressed_tightly(spark, tmp_path):
     publish.publish_serving_tables(spark, data_dir, str(tmp_path / "out"))
     files = map(pq.read_metadata, (tmp_path / "out").rglob("*.parquet"))
     assert [file.row_group(0).column(0).compression for file in files] == ["ZSTD"] * 2
+
+
+def test_lookups_are_served_without_deduplicating_single_rows(spark, tmp_path):
+    logs = [app_log(key, timestamp="2025-12-29 10:00:00") for key in ("L1", "L2", "L2", "L3")]
+    data_dir = write_lake(tmp_path / "in", logs_app_raw=logs)
+
+    with mock.patch.object(rules, "survivors", wraps=rules.survivors) as deduplicate:
+        found = publish.serving_lookups(spark, data_dir, str(tmp_path / "out"))
+
+    assert rows(found.select("result_position", "record_id")) == [(1, "L1"), (2, "L2"), (3, "L3")]
+    assert sum(made.args[0].count() for made in deduplicate.call_args_list) == 2
