@@ -74,8 +74,16 @@ def _versions(entries: DataFrame) -> DataFrame:
 
 
 def plan_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
-    """The whole history in one go, from clean customers and the feed of their changes."""
-    return _versions(union_all([_registrations(customers), _entries(changes, customers)]))
+    """The whole history in one go, from clean customers and the feed of their changes.
+
+    `customers` is read once, and only those who have changes are sorted into timelines.
+    """
+    with_changes = changes.select("id_cliente", F.lit(True).alias("changed")).distinct()
+    registered = materialize(lookup(_registrations(customers), with_changes, "id_cliente"))
+    changed = registered.where("changed").drop("changed")
+    histories = _versions(union_all([changed, _entries(changes, changed)]))
+    unchanged = _as_versions(registered.where(F.isnull("changed")), F.lit(1), F.lit(None))
+    return union_all([histories, unchanged])
 
 
 class PlanHistory:

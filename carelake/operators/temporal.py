@@ -1,20 +1,29 @@
-"""As-of joins, range joins and interval merging that never pair rows with each other.
+"""As-of joins, range joins and interval merging that never pair a row with a key's many events.
 
-Rows and events are laid on one timeline per key and answered from running aggregates, so the work
-is linear in the input even for an account whose every row overlaps thousands of others. The joins
-read their inputs more than once, so these should be stored or cheap to compute.
+Rows and events are laid on one timeline per key and answered from running aggregates, or a row is
+led to a few events around its time. So the work keeps pace with the input even for an account whose
+every row overlaps thousands of others. Unless a join says otherwise, it reads its inputs more than
+once, so these should be stored or cheap to compute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.times import seconds_between
 from carelake.operators.rows import require_not_null, union_all
-from carelake.operators.running import Running, next_value, previous_value, sum_before, with_running
+from carelake.operators.running import (
+    Running,
+    next_value,
+    previous_value,
+    rows_before,
+    sum_before,
+    with_running,
+)
+from carelake.session import materialize
 
 # Where a row stands on the timeline relative to events of the very same time.
 _BEFORE, _EVENT, _AFTER = -1, 0, 1
@@ -22,6 +31,9 @@ _BEFORE, _EVENT, _AFTER = -1, 0, 1
 # Makes the epoch second of any time positive.
 _EPOCH_OFFSET = 2**40
 
+# One join compares a row with at most this many periods.
+_PERIODS_PER_RUN = 32
+
 
 def _mark(time: Column, side: int) -> Column:
     return F.struct(time.alias("_at"), F.lit(side).alias("_side"))
@@ -48,16 +60,84 @@ def _read_timeline(
     return read.where(F.col("_side") != _EVENT)
 
 
+def _periods(
+    events: DataFrame, keys: Sequence[str], event_time: str, succession: Sequence[str]
+) -> DataFrame:
+    """Each `_event` with its `_number` from 0, and its period as the latest: `_from`, `_to`."""
+    details = [name for name in events.columns if name not in (*keys, event_time, *succession)]
+    event = F.struct(event_time, *details).alias("_event")
+    happened = require_not_null(events, [*keys, event_time]).select(
+        *keys, F.col(event_time).alias("_from"), event, *succession
+    )
+    if succession:
+        number, next_time = map(F.col, succession)
+        return happened.withColumns({"_number": number - 1, "_to": next_time}).drop(*succession)
+    following = {"_number": rows_before(), "_to": next_value(F.col("_from"))}
+    return materialize(with_running(happened, keys, ["_from", "_event"], **following))
+
+
+def _run_number(length: int) -> Column:
+    return F.call_function("div", F.col("_number"), F.lit(length))
+
+
+def _runs(periods: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """Every `length` consecutive periods as one, numbered from 0. A key's first is left out."""
+    later = periods.where(F.col("_number") >= length)
+    runs = later.groupBy(*keys, _run_number(length).alias("_run")).agg(
+        F.min("_from").alias("_from"), F.max_by("_to", "_number").alias("_to")
+    )
+    return materialize(runs.withColumnRenamed("_run", "_number"))
+
+
+def _with_period(rows: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the period of each row's key and `_run` that holds at `_at`, if there is one.
+
+    Spark sorts by one number much faster than by text. So the only equality is that of a hash, and
+    the keys themselves are compared as a range.
+    """
+    at, renamed = F.col("_at"), {key: f"_key_{key}" for key in keys}
+
+    def place(names: Iterable[str], run: Column) -> Column:
+        return F.xxhash64(*[F.col(name).cast("string") for name in names], run.cast("long"))
+
+    matches = [
+        place(keys, F.col("_run")) == place(renamed.values(), _run_number(_PERIODS_PER_RUN)),
+        *[F.col(key).between(F.col(other), F.col(other)) for key, other in renamed.items()],
+        (F.col("_from") <= at) & (F.isnull("_to") | (at < F.col("_to"))),
+    ]
+    return rows.join(periods.withColumnsRenamed(renamed), matches, "left")
+
+
 def with_latest_event(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], event_time: str, until: Column
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    event_time: str,
+    until: Column,
+    *,
+    succession: Sequence[str] = (),
 ) -> DataFrame:
     """Add the struct `event`: the key's latest event at or before `until`, null if none.
 
     Of events at the same time, the greatest by their other columns is taken.
+
+    `rows` is read once, and joined so that Spark can split a hot key. Where a key has many events,
+    its rows first find ever shorter runs of them, in tables that leave out all other keys.
+
+    If the events already have their number from 1 per key and the time of the next one, name those
+    two columns in `succession`. That spares sorting the events, and `event` omits the two.
     """
-    readings = {"event": previous_value(F.col("_event"))}
-    read = _read_timeline(rows, [_mark(until, _AFTER)], events, keys, event_time, readings)
-    return read.select(*rows.columns, "event")
+    periods = _periods(events, keys, event_time, succession)
+    (last_number,) = periods.agg(F.zeroifnull(F.max("_number"))).first()
+    lengths = [1]
+    while lengths[0] * _PERIODS_PER_RUN <= last_number:
+        lengths.insert(0, lengths[0] * _PERIODS_PER_RUN)
+
+    placed = rows.withColumns({"_at": until, "_run": F.lit(0)})
+    for length in lengths[:-1]:
+        narrowed = _with_period(placed, _runs(periods, keys, length), keys)
+        placed = narrowed.select(*rows.columns, "_at", F.zeroifnull("_number").alias("_run"))
+    return _with_period(placed, periods, keys).select(*rows.columns, F.col("_event").alias("event"))
 
 
 def with_next_event(

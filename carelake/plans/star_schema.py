@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.catalogs import REPORT_PERIOD
-from carelake.functions.service import add_kpi_parts, kpi_parts, kpis_from_parts
+from carelake.functions.service import add_kpi_parts, kpis_from_parts, own_kpi_parts
 from carelake.functions.times import each_day, instant, month_start
 from carelake.incremental.plan_history import plan_versions
 from carelake.lake import Lake, table_path
@@ -21,7 +21,7 @@ from carelake.operators.joins import anti_join, lookup
 from carelake.operators.rows import union_all
 from carelake.operators.temporal import with_latest_event
 from carelake.quality.report import QualityError, enforce_unique
-from carelake.session import in_parallel, materialize, scratch_space, work_folder
+from carelake.session import in_parallel, scratch_space, work_folder
 from carelake.sinks.files import parquet_overwrite
 
 UNKNOWN_DAY, UNKNOWN_CUSTOMER = 0, "unknown"
@@ -60,10 +60,12 @@ def calendar_dimension(facts: Model, period: tuple[date, date]) -> DataFrame:
 
 def fact_table(records: DataFrame, time: str, customers: DataFrame) -> DataFrame:
     """Each record with the keys of its day and of the customer version that held at its `time`."""
-    timed = materialize(records.withColumnRenamed(time, "happened_at"))
+    timed, succession = records.withColumnRenamed(time, "happened_at"), ("version_no", "valid_to")
     since = F.coalesce("valid_from", instant(date.min)).alias("since")
-    periods = customers.select("id_cliente", since, "customer_key")
-    held = with_latest_event(timed, periods, ["id_cliente"], "since", F.col("happened_at"))
+    periods = customers.select("id_cliente", since, "customer_key", *succession)
+    held = with_latest_event(
+        timed, periods, ["id_cliente"], "since", F.col("happened_at"), succession=succession
+    )
     customer_key = F.coalesce("event.customer_key", F.lit(UNKNOWN_CUSTOMER)).alias("customer_key")
     return held.select(_day_key("happened_at"), customer_key, *timed.drop("id_cliente").columns)
 
@@ -81,24 +83,30 @@ def monthly_report(model: Model) -> DataFrame:
     """Complaints, calls and app use per month, region and plan. Facts are summed before joining."""
     calendar = model["dim_calendar"].select("day_key", "month_start")
 
-    def summed(fact: str, *sums: Column) -> DataFrame:
-        dated = lookup(model[fact], calendar, "day_key")
-        return dated.groupBy("month_start", "customer_key").agg(*sums)
+    def amounts(fact: str, **parts: Column) -> DataFrame:
+        return model[fact].withColumns(parts).select(*DIMENSION_KEYS.values(), *parts)
 
-    waited = F.sum(F.col("tiempo_espera_seg").cast("double")).alias("wait_sum")
-    parts = [
-        summed("fact_complaints", *kpi_parts()),
-        summed("fact_calls", F.count("*").alias("calls"), waited),
-        summed("fact_app_events", F.count("*").alias("app_events")),
-    ]
+    waited = F.col("tiempo_espera_seg").cast("double")
+    facts = union_all(
+        [
+            amounts("fact_complaints", **own_kpi_parts()),
+            amounts("fact_calls", calls=F.lit(1), wait_sum=waited),
+            amounts("fact_app_events", app_events=F.lit(1)),
+        ]
+    )
+    sums = [F.sum(name).alias(name) for name in facts.drop(*DIMENSION_KEYS.values()).columns]
+    summed = lookup(facts, calendar, "day_key").groupBy("month_start", "customer_key").agg(*sums)
+    # A customer with a single version has one row a month, so only the others can count twice.
+    is_single = (F.col("version_no") == 1) & F.col("is_current")
+    customers = F.count_if(is_single) + F.count_distinct(F.when(~is_single, F.col("id_cliente")))
     return (
-        lookup(union_all(parts), model["dim_customer"], "customer_key")
+        lookup(summed, model["dim_customer"], "customer_key")
         .groupBy("month_start", "region", "tipo_plan")
         .agg(
             *add_kpi_parts(),
             *[F.zeroifnull(F.sum(name)).alias(name) for name in ("calls", "app_events")],
             F.try_divide(F.sum("wait_sum"), F.sum("calls")).alias("avg_wait_sec"),
-            F.count_distinct("id_cliente").alias("customers"),
+            customers.alias("customers"),
         )
         .select(
             *["month_start", "region", "tipo_plan"],
@@ -117,9 +125,9 @@ def dashboard_star_schema(
     """Replace and verify the dashboard's tables, and report from them by month, region and plan."""
     lake, folder = Lake(spark, data_dir), out_dir or work_folder(spark, "dashboard")
     records = {
-        "fact_complaints": (lake.valid_complaints(), "fecha_apertura"),
+        "fact_complaints": (lake.valid_complaints(in_place=True), "fecha_apertura"),
         "fact_calls": (lake.calls(), "fecha_llamada"),
-        "fact_app_events": (lake.app_logs().drop("detalle_json"), "timestamp"),
+        "fact_app_events": (lake.app_logs(in_place=True).drop("detalle_json"), "timestamp"),
     }
 
     def store(name: str, table: DataFrame) -> DataFrame:
@@ -129,7 +137,7 @@ def dashboard_star_schema(
         return store(name, fact_table(*records[name], customers))
 
     with scratch_space(spark):
-        versions = plan_versions(lake.customers(), lake.table("clientes_cambios"))
+        versions = plan_versions(lake.customers(in_place=True), lake.table("clientes_cambios"))
         customers = store("dim_customer", customer_dimension(versions))
         facts = dict(zip(records, in_parallel(spark, store_facts, records)))
     calendar = store("dim_calendar", calendar_dimension(facts, period))

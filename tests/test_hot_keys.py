@@ -9,7 +9,7 @@ from carelake.analytics.queries import kpi_summary
 from carelake.lake import Lake
 from carelake.operators.dedup import dedup_by_key
 from carelake.operators.joins import lookup
-from carelake.operators.temporal import merge_intervals, with_events_in_range
+from carelake.operators.temporal import merge_intervals, with_events_in_range, with_latest_event
 from carelake.quality.queries import complaint_audit_sample
 from carelake.sketches.bloom import split_repeated
 from tests.made_up import complaint, customer, write_lake
@@ -77,3 +77,21 @@ def test_a_filter_of_any_size_sets_all_repeated_keys_apart(spark, words, most_ot
     single, others = ([number for number, _ in rows(part)] for part in (single, others))
     assert sorted(single + others) == list(range(1000))
     assert set(range(100)) <= set(others) and len(others) <= most_others
+
+
+@pytest.mark.parametrize("count", [32, 33, 2100])
+def test_rows_find_the_latest_of_many_events_without_a_timeline(spark, any_size, count):
+    at = F.timestamp_seconds(F.floor(F.col("id") / 3) * 2).alias("at")
+    events = spark.range(count).select(F.lit(0).alias("key"), at, "id")
+    events = events.union(events.where("id = 0").withColumn("key", F.lit(1)))
+    keys = F.explode(F.lit([0, 1, 2, None]).cast("array<long>")).alias("key")
+    asked = spark.range(-1, count).select(F.col("id").alias("second"), keys)
+
+    held = with_latest_event(asked, events, ["key"], "at", F.timestamp_seconds("second"))
+
+    busy = [(0, second, min(second // 2 * 3 + 2, count - 1)) for second in range(count)]
+    quiet = [(1, second, 0) for second in range(count)]
+    found = rows(held.select("key", "second", "event.id"))
+    assert sorted(row for row in found if row[2] is not None) == busy + quiet
+    assert len(found) == 4 * (count + 1)
+    assert "Window" not in executed_plan(held)
