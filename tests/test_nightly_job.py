@@ -29,7 +29,15 @@ from carelake.quality.report import QualityError
 from carelake.quality.report import DuplicateKeyError
 from tests.made_up import NAN, app_log, complaint, crm_file, customer, frame, write_lake
 from tests.plain_parsers import landed_records
-from tests.support import assert_same_rows, assert_same_table, defined, executed_plan, records, rows
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    defined,
+    executed_plan,
+    records,
+    rows,
+    spark_settings,
+)
 
 CLEAN_DEFINITIONS = {
     "clientes": "clean_customers",
@@ -294,3 +302,23 @@ def test_lookups_are_served_without_deduplicating_single_rows(spark, tmp_path):
 
     assert rows(found.select("result_position", "record_id")) == [(1, "L1"), (2, "L2"), (3, "L3")]
     assert sum(made.args[0].count() for made in deduplicate.call_args_list) == 2
+
+
+@pytest.mark.parametrize("large_above, files", [(100, 2), (2**20, 1)])
+def test_a_large_load_writes_logs_and_customers_from_where_they_are(
+    spark, tmp_path, large_above, files
+):
+    data_dir = write_lake(
+        tmp_path / "100% in+out",
+        logs_app_raw=[app_log(key, timestamp="2025-12-29 10:00:00") for key in ("L1", "L2", "L2")],
+        clientes_raw=[customer(key, region="Orquenda") for key in ("C1", "C2", "C2")],
+        reclamos_raw=[complaint(key, estado="en_proceso") for key in ("R1", "R2", "R2")],
+    )
+
+    with spark_settings(spark, {"spark.carelake.largeWriteBytes": str(large_above)}):
+        found = publish.serving_lookups(spark, data_dir, str(tmp_path / "out"))
+
+    assert_same_table(found, defined("serving_lookups", data_dir))
+    # Single and repeated rows are cleaned by different tasks, so only a shuffle unites them.
+    written = Counter(path.parents[3].name for path in (tmp_path / "out").rglob("*.parquet"))
+    assert written == {"logs_app": files, "clientes": files, "reclamos": 1}
